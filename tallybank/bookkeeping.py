@@ -31,10 +31,11 @@ class Run:
 def apply_commands(
     writer: SnapshotWriter, journal: DataFrame, rule: Rule, as_patch: bool = False
 ) -> Snapshot:
-    """Apply the journal's commands of the rule's kinds, and publish the result as the next snapshot.
+    """Apply the journal's commands of the rule's kinds, and publish the next snapshot.
 
-    The log of outcomes is published together with the tables, and commands that are in it are passed
-    over. So a batch can be run again after a stop at any point, or arrive again within a later one.
+    The log of outcomes is published together with the tables, and commands that are in it are
+    passed over. So a batch can be run again after a stop at any point, or arrive again within a
+    later one.
     """
     before = writer.latest
     commands = of_kind(journal, *rule.kinds)
@@ -49,7 +50,9 @@ def apply_commands(
         log = writer.stage_edit(OUTCOMES, Edit(inserted=rule.decide(before.bank, commands)))
         accepted = log.read_folders(writer.spark, log.folders[-1:]).where("accepted")
         edits = rule.edits(before.bank, accepted)
-        staged = in_parallel(writer.spark, lambda name: writer.stage_edit(name, edits[name], as_patch), edits)
+        staged = in_parallel(
+            writer.spark, lambda name: writer.stage_edit(name, edits[name], as_patch), edits
+        )
     return writer.publish({OUTCOMES: log, **staged})
 
 

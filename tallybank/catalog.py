@@ -1,11 +1,18 @@
-"""The bank for SQL users."""
+"""The bank for SQL users: its tables and views by name, and its lookups as functions."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tallybank.bank import Bank
-from tallybank.operators.reports.branches import employee_feedback_summary
+from tallybank.operators.common.ownership import card_owners
+from tallybank.operators.lookups.customers import document_holders
+from tallybank.operators.lookups.staff import get_active_service_requests, town_staff
+from tallybank.operators.lookups.transactions import get_recent_transactions
+from tallybank.operators.reports.branches import employee_feedback_summary, find_best_branches
+from tallybank.operators.reports.requests import requests_with_status
 from tallybank.operators.reports.transactions import top_customers, transaction_history
-from tallybank.schema import TABLES
+from tallybank.schema import CLOSED, TABLES
 
 VIEWS = {
     "transaction_history": transaction_history,
@@ -13,10 +20,60 @@ VIEWS = {
     "employee_feedback_summary": employee_feedback_summary,
 }
 
+# Each function filters one of the views that ``register_functions`` defines.
+_FUNCTIONS = (
+    """count_completed_service_requests(employee BIGINT, since DATE) RETURNS BIGINT
+       RETURN SELECT count(*) FROM closed_requests
+       WHERE employee_id = employee AND date_resolved >= since""",
+    """count_transactions_by_month_and_year(customer BIGINT, m INT, y INT) RETURNS BIGINT
+       RETURN SELECT count(*) FROM owned_transactions
+       WHERE customer_id = customer
+         AND month(transaction_date) = m AND year(transaction_date) = y""",
+    """calculate_transaction_sum(customer BIGINT, first_day DATE, last_day DATE)
+       RETURNS DECIMAL(38, 2)
+       RETURN SELECT sum(amount::DECIMAL(28, 2)) FROM owned_transactions
+       WHERE customer_id = customer AND transaction_date BETWEEN first_day AND last_day""",
+    """find_best_branches() RETURNS TABLE RETURN SELECT * FROM best_branches""",
+    """get_recent_transactions(customer BIGINT) RETURNS TABLE
+       RETURN SELECT * EXCEPT (customer_id) FROM latest_payments WHERE customer_id = customer""",
+    """get_active_service_requests(employee BIGINT) RETURNS TABLE
+       RETURN SELECT * EXCEPT (employee_id) FROM work_queues WHERE employee_id = employee""",
+    """get_employees_by_town(town STRING) RETURNS TABLE
+       RETURN SELECT * EXCEPT (town_name) FROM town_staff WHERE town_name = town""",
+    """check_customer_registration(document STRING) RETURNS TABLE
+       RETURN SELECT customer_id, full_name FROM document_holders
+       WHERE document_number = document""",
+)
+
+
+def _define(views: dict[str, DataFrame]) -> list[str]:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return list(views)
+
 
 def register_views(bank: Bank) -> list[str]:
     """Define, or redefine, a temporary view for each table and view, and return their names."""
-    relations = {name: bank[name] for name in TABLES} | {name: view(bank) for name, view in VIEWS.items()}
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
-    return list(relations)
+    return _define(
+        {name: bank[name] for name in TABLES} | {name: view(bank) for name, view in VIEWS.items()}
+    )
+
+
+def register_functions(bank: Bank) -> None:
+    """Define, or redefine, the lookups as temporary SQL functions, meant for single calls.
+
+    For example: ``SELECT calculate_transaction_sum(7, DATE '2023-01-01', DATE '2023-03-31')``.
+    """
+    _define(
+        {
+            "closed_requests": requests_with_status(bank, CLOSED),
+            "owned_transactions": bank.card_transactions.join(card_owners(bank), "bank_card_id"),
+            "best_branches": find_best_branches(bank),
+            "latest_payments": get_recent_transactions(bank),
+            "work_queues": get_active_service_requests(bank),
+            "town_staff": town_staff(bank),
+            "document_holders": document_holders(bank),
+        }
+    )
+    for definition in _FUNCTIONS:
+        bank.cities.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

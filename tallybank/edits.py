@@ -18,7 +18,7 @@ def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def update_rows(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table with ``rows`` in place of those with the same key. Rows with a new key are added."""
+    """The table with ``rows`` in place of those with the same key. New keys are added."""
     return append_rows(delete_rows(table, rows.select(*key)), rows)
 
 

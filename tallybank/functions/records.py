@@ -29,7 +29,9 @@ _CATALOGUE = json.dumps(
     }
 )
 _CONVERTED_TYPES = list(
-    dict.fromkeys(field.type for table in TABLES.values() for field in table.fields if field.type != TEXT)
+    dict.fromkeys(
+        field.type for table in TABLES.values() for field in table.fields if field.type != TEXT
+    )
 )
 
 

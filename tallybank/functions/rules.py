@@ -28,8 +28,10 @@ def _is_among(value: Column, listed: Column | tuple[str, ...]) -> Column:
     return F.array_contains(listed, value) if isinstance(listed, Column) else value.isin(*listed)
 
 
-def broken_rules(field: Field, column: str, rules: Iterable[str] = VALUE_RULES) -> dict[str, Column]:
-    """For each of ``rules`` that ``field`` declares, a test that is true when ``column`` breaks it."""
+def broken_rules(
+    field: Field, column: str, rules: Iterable[str] = VALUE_RULES
+) -> dict[str, Column]:
+    """For each of ``rules`` that ``field`` declares, a test of whether ``column`` breaks it."""
     tests = {}
     for rule in rules:
         attribute, test = RULES[rule]

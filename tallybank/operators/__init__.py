@@ -1 +1 @@
-"""The bank's logic, as functions from DataFrames to DataFrames. They know nothing of input folders."""
+"""The bank's logic, as functions from DataFrames to DataFrames."""

@@ -1,8 +1,8 @@
 """Grouping the customer records that share a phone or a document, directly or through others.
 
-This is a connected-components problem, solved in the manner of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). Links are rewired towards lower ids until each group is a star around
-its lowest. Every pass shortens all chains by a constant factor and none adds links.
+This is a connected-components problem, solved in the manner of Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014). Links are rewired towards lower ids until each group is
+a star around its lowest. Every pass shortens all chains by a constant factor and none adds links.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def linked_customers(bank: Bank) -> DataFrame:
 
 
 def _shared_number_links(customers: DataFrame) -> DataFrame:
-    """Link each holder of a number to its lowest holder: n - 1 links for n holders, not all pairs."""
+    """Link each holder of a number to its lowest holder only: n - 1 links for n holders."""
     numbers = customers.selectExpr(
         "customer_id AS higher",
         """stack(3, 'phone', phone_number,
@@ -44,11 +44,15 @@ def _shared_number_links(customers: DataFrame) -> DataFrame:
         .agg(F.min("higher").alias("lower"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    return skew_join(numbers, shared, ["kind", "number"]).where("higher > lower").select("higher", "lower")
+    return (
+        skew_join(numbers, shared, ["kind", "number"])
+        .where("higher > lower")
+        .select("higher", "lower")
+    )
 
 
 def star_forest(links: DataFrame) -> DataFrame:
-    """Turn ``(higher, lower)`` links into one link from each node to the lowest of its component."""
+    """Turn ``(higher, lower)`` links into one from each node to the lowest of its component."""
     while True:
         links = materialize(_contract_partitions(links))
         nodes = (

@@ -26,7 +26,9 @@ def reconcile_accounts(before: Bank, after: Bank, outcomes: DataFrame) -> DataFr
         .groupBy("account_id")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    closing = after.accounts.selectExpr("account_id", "balance AS closing_balance", "account_status")
+    closing = after.accounts.selectExpr(
+        "account_id", "balance AS closing_balance", "account_status"
+    )
     return (
         before.accounts.selectExpr("account_id", "balance AS opening_balance")
         .join(closing, "account_id")

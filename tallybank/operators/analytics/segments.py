@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
 from tallybank.functions.dates import in_year
-from tallybank.functions.money import money_sum
+from tallybank.functions.money import card_sum
 from tallybank.operators.common.ownership import card_owners
 from tallybank.sources.scratch import materialize
 
@@ -18,10 +18,10 @@ SEEDS = (1, 2, 3)
 
 
 def usage_per_customer(bank: Bank, year: int) -> DataFrame:
-    """How often and how much each active customer transacted in a year, and how often internally."""
+    """How often, how much and how often internally each customer transacted in a year."""
     measures = {
         "transaction_count": F.count("*"),
-        "gross_amount": money_sum(F.abs("amount")),
+        "gross_amount": card_sum(F.abs("amount")),
         "internal_count": F.count_if("is_internal"),
     }
     return (
@@ -55,7 +55,9 @@ def segment_customers(bank: Bank, year: int, segments: int = 5) -> DataFrame:
     model = _fit(points, segments)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return model.transform(points).select(*usage.columns, numbers[F.col("prediction")].alias("segment"))
+    return model.transform(points).select(
+        *usage.columns, numbers[F.col("prediction")].alias("segment")
+    )
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:

@@ -1,9 +1,9 @@
 """Predicting which service requests will miss the standard, from what is known when they are made.
 
-The log-odds of being slow are those of the request's type plus an offset for its branch. Offsets are
-shrunk towards 0 by empirical Bayes: a branch counts only as far as its record supports it, and if
-branches differ by no more than chance, the type decides alone. Training is one aggregation of the
-requests, and the model is a small table that can be read and queried like any other.
+The log-odds of being slow are those of the request's type plus an offset for its branch. Offsets
+are shrunk towards 0 by empirical Bayes: a branch counts only as far as its record supports it, and
+if branches differ by no more than chance, the type decides alone. Training is one aggregation of
+the requests, and the model is a small table that can be read and queried like any other.
 """
 
 from __future__ import annotations
@@ -32,19 +32,25 @@ def _same_type() -> Column:
 def train(requests: DataFrame, standard_days: int = SERVICE_STANDARD_DAYS) -> DataFrame:
     """Learn from the resolved ones of ``requests``.
 
-    The result has one ``log_odds`` per ``factor``: each ``type``, any ``unseen_type``, each ``branch``.
+    The result has one ``log_odds`` per ``factor``: each ``type``, any ``unseen_type``, each
+    ``branch``.
     """
     cells = materialize(
         requests.where((F.col("request_status") == CLOSED) & F.col("date_resolved").isNotNull())
         .groupBy("request_type", "branch_id")
-        .agg(F.count("*").alias("resolved"), F.count_if(days_to_resolve() > standard_days).alias("slow"))
+        .agg(
+            F.count("*").alias("resolved"),
+            F.count_if(days_to_resolve() > standard_days).alias("slow"),
+        )
     )
     slow, resolved = (F.coalesce(F.sum(name), F.lit(0)) for name in ("slow", "resolved"))
     overall = cells.agg(((slow + 1) / (resolved + 2)).alias("share"))
     types = cells.groupBy(F.col("request_type").alias("known_type")).agg(
         slow.alias("slow"), resolved.alias("resolved")
     )
-    smoothed = (F.col("slow") + PRIOR_REQUESTS * overall.scalar()) / (F.col("resolved") + PRIOR_REQUESTS)
+    smoothed = (F.col("slow") + PRIOR_REQUESTS * overall.scalar()) / (
+        F.col("resolved") + PRIOR_REQUESTS
+    )
     types = types.select("known_type", smoothed.alias("share"))
 
     share, excess, information = F.col("share"), F.col("excess"), F.col("information")

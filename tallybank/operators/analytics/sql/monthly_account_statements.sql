@@ -11,7 +11,7 @@ WITH months AS (
     LEFT JOIN transaction_types USING (transaction_type_id)
     GROUP BY ALL
 ), closed AS (
-    SELECT this.*, this.balance - coalesce(sum(later.credited - later.debited), 0) AS closing_balance
+    SELECT this.*, coalesce(sum(later.credited - later.debited), 0) AS later_net
     FROM months this
     LEFT JOIN months later ON later.account_id = this.account_id AND later.month_start > this.month_start
     GROUP BY ALL
@@ -21,6 +21,6 @@ SELECT account_id,
        transaction_count,
        credited,
        debited,
-       closing_balance - credited + debited AS opening_balance,
-       closing_balance
+       balance - later_net - credited + debited AS opening_balance,
+       balance - later_net AS closing_balance
 FROM closed

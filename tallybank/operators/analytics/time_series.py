@@ -28,7 +28,7 @@ def monthly_customer_activity(bank: Bank) -> DataFrame:
 
 
 def monthly_account_statements(bank: Bank) -> DataFrame:
-    """Each account's credits, debits and balances per active month, worked back from its balance."""
+    """Each account's credits, debits and balances per month, worked back from its balance."""
     typed = bank.card_transactions.join(bank.transaction_types, "transaction_type_id", "left")
     credit, turnover = F.col("is_credit"), F.col("turnover")
     months = (
@@ -58,13 +58,18 @@ def turnover_by_region(bank: Bank) -> DataFrame:
     every level.
     """
     period = ["transaction_year", "currency"]
-    per_card = activity_per_card(bank.card_transactions, F.year("transaction_date").alias(period[0]))
+    per_card = activity_per_card(
+        bank.card_transactions, F.year("transaction_date").alias(period[0])
+    )
     located = per_card.join(card_owners(bank).join(bank.cities, "city_id"), "bank_card_id")
     level = F.when(F.grouping("region") == 1, "bank").when(F.grouping("city_id") == 1, "region")
     return (
         roll_up_activity(located, *period, "region", "city_id", "customer_id")
         .groupingSets(
-            [[*period, "region", "city_id"], [*period, "region"], period], *period, "region", "city_id"
+            [[*period, "region", "city_id"], [*period, "region"], period],
+            *period,
+            "region",
+            "city_id",
         )
         .agg(
             level.otherwise("city").alias("area_level"),
@@ -73,12 +78,20 @@ def turnover_by_region(bank: Bank) -> DataFrame:
             F.sum("turnover").alias("turnover"),
         )
         .select(
-            "area_level", *period, "region", "city_id", "transaction_count", "customer_count", "turnover"
+            "area_level",
+            *period,
+            "region",
+            "city_id",
+            "transaction_count",
+            "customer_count",
+            "turnover",
         )
     )
 
 
-def request_backlog_by_day(bank: Bank, year: int, standard_days: int = SERVICE_STANDARD_DAYS) -> DataFrame:
+def request_backlog_by_day(
+    bank: Bank, year: int, standard_days: int = SERVICE_STANDARD_DAYS
+) -> DataFrame:
     """Each branch's opened, resolved, waiting and overdue requests on every day of a year.
 
     A request is three events at most: it opens, falls overdue, and is resolved. Running sums of
@@ -91,7 +104,9 @@ def request_backlog_by_day(bank: Bank, year: int, standard_days: int = SERVICE_S
     fell_overdue = F.when(resolved.isNull() | (resolved > deadline_passed), deadline_passed)
 
     def event(day: Column, waiting: int, overdue: Column | int) -> Column:
-        return F.struct(day.alias("day"), F.lit(waiting).alias("waiting"), F.lit(overdue).alias("overdue"))
+        return F.struct(
+            day.alias("day"), F.lit(waiting).alias("waiting"), F.lit(overdue).alias("overdue")
+        )
 
     events = F.array(
         event(requested, 1, 0),
@@ -114,7 +129,9 @@ def request_backlog_by_day(bank: Bank, year: int, standard_days: int = SERVICE_S
     )
     so_far = Window.partitionBy("branch_id").orderBy("report_date")
     return (
-        bank.branches.select("branch_id", F.explode(F.sequence(first_day, last_day)).alias("report_date"))
+        bank.branches.select(
+            "branch_id", F.explode(F.sequence(first_day, last_day)).alias("report_date")
+        )
         .join(changes, ["branch_id", "report_date"], "left")
         .fillna(0, ["opened_count", "resolved_count", "waiting", "overdue"])
         .select(

@@ -1,4 +1,4 @@
-"""Updating accounts. Any accepted change of an account resets its cards' validity from its status."""
+"""Updating accounts. Any accepted change resets the cards' validity from the status."""
 
 from __future__ import annotations
 
@@ -24,12 +24,14 @@ def unlisted_status() -> Column:
 
 def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
     commands = look_up(commands_of(journal, KIND), bank.accounts, "account_id", "true AS found")
-    reason = first_reason(account_not_found=F.col("found").isNull(), constraint_violation=unlisted_status())
+    reason = first_reason(
+        account_not_found=F.col("found").isNull(), constraint_violation=unlisted_status()
+    )
     return as_outcomes(with_verdict(commands, reason))
 
 
 def account_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    """The accounts as accepted updates and postings left them, and the cards that changed with them."""
+    """The accounts as updates and postings left them, and the cards that changed with them."""
     latest = accepted.groupBy("account_id").agg(
         last_given("coalesce(balance_after, balance)").alias("new_balance"),
         last_given("new_status").alias("new_status"),

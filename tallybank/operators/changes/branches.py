@@ -27,11 +27,13 @@ CASCADE = ("branches", "employees", "service_requests")
 
 
 def _branch_facts(bank: Bank) -> DataFrame:
-    """Per ``branch_id``: whether it is stored, its rows in the cascade, and whether staff is reviewed."""
+    """Per ``branch_id``: is it stored, is its staff reviewed, and what would go with it?"""
     reviewed = bank.feedback.selectExpr("employee_id", "true AS reviewed").distinct()
     rows = [
         bank.branches.selectExpr("branch_id", "true AS found"),
-        bank.employees.join(reviewed, "employee_id", "left").select("branch_id", "employee_id", "reviewed"),
+        bank.employees.join(reviewed, "employee_id", "left").select(
+            "branch_id", "employee_id", "reviewed"
+        ),
         bank.service_requests.select("branch_id", "request_id"),
     ]
     return union_all(rows).groupBy("branch_id").agg(
@@ -43,7 +45,7 @@ def _branch_facts(bank: Bank) -> DataFrame:
 
 
 def _borrowers(bank: Bank) -> DataFrame:
-    """Each ``branch_id`` beside each other branch, ``borrower_id``, whose requests name its staff."""
+    """Each ``branch_id`` beside each other branch whose requests name its staff."""
     return (
         bank.service_requests.selectExpr("employee_id", "branch_id AS borrower_id")
         .distinct()
@@ -103,10 +105,14 @@ def decide_from_history(bank: Bank, journal: DataFrame) -> DataFrame:
     mentions = union_all(
         [
             bank.feedback.selectExpr("employee_id", "true AS by_review", *LIFETIME),
-            bank.service_requests.selectExpr("employee_id", "false AS by_review", "branch_id AS user_id", *LIFETIME),
+            bank.service_requests.selectExpr(
+                "employee_id", "false AS by_review", "branch_id AS user_id", *LIFETIME
+            ),
         ]
     ).distinct()
-    staff = bank.employees.selectExpr("employee_id", "branch_id", "inserted_at AS hired_at", "deleted_at AS left_at")
+    staff = bank.employees.selectExpr(
+        "employee_id", "branch_id", "inserted_at AS hired_at", "deleted_at AS left_at"
+    )
     obstacles = (
         skew_join(mentions, staff, "employee_id")
         .where("by_review OR user_id <> branch_id")
@@ -118,8 +124,12 @@ def decide_from_history(bank: Bank, journal: DataFrame) -> DataFrame:
         )
     )
     commands = look_up_greatest(commands_of(journal, KIND), obstacles, "branch_id", "by_review")
-    obstacle = first_reason(blocked_by_feedback=F.col("by_review"), blocked_by_request=~F.col("by_review"))
-    return as_outcomes(with_deletion_verdict(commands, bank.branches, "branch_id", obstacle, "branch_not_found"))
+    obstacle = first_reason(
+        blocked_by_feedback=F.col("by_review"), blocked_by_request=~F.col("by_review")
+    )
+    return as_outcomes(
+        with_deletion_verdict(commands, bank.branches, "branch_id", obstacle, "branch_not_found")
+    )
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from tallybank.bank import Bank
 from tallybank.edits import Edit
 from tallybank.functions.rules import any_of, first_reason, unfit
-from tallybank.operators.changes.inserts import ID_COLUMN, claim, with_key_conflicts
-from tallybank.operators.changes.rule import Rule, as_outcomes, new_id, new_rows, of_kind, with_verdict
+from tallybank.operators.changes.inserts import ID_COLUMN, id_claim, text_claim, with_key_conflicts
+from tallybank.operators.changes.rule import (
+    Rule,
+    as_outcomes,
+    new_id,
+    new_rows,
+    of_kind,
+    with_verdict,
+)
 from tallybank.operators.common.claims import NEEDS, TAKES
 from tallybank.schema import BANK_CARDS, ID
 from tallybank.sources.journal import NEW_CARD, commands_of
@@ -23,13 +30,18 @@ KEYED_COLUMNS = {"accounts": ["account_id"], "bank_cards": ["card_number", "acco
 def as_inserts(commands: DataFrame) -> DataFrame:
     """Add each new card's own ``fault`` and its ``claims`` on its account and its number."""
     account = F.col("account_id")
-    faults = [account.isNull(), *(unfit(BANK_CARDS[name], f"new_card.{name}") for name in NEW_CARD.names)]
+    faults = [
+        account.isNull(),
+        *(unfit(BANK_CARDS[name], f"new_card.{name}") for name in NEW_CARD.names),
+    ]
     claims = F.array(
-        claim("accounts", ID_COLUMN, account, NEEDS),
-        claim("bank_cards", "account_id", account, TAKES),
-        claim("bank_cards", "card_number", F.col("new_card.card_number"), TAKES),
+        id_claim("accounts", ID_COLUMN, account, NEEDS),
+        id_claim("bank_cards", "account_id", account, TAKES),
+        text_claim("bank_cards", "card_number", F.col("new_card.card_number"), TAKES),
+    )
+    return commands.withColumns(
+        {"fault": first_reason(constraint_violation=any_of(faults)), "claims": claims}
     )
-    return commands.withColumns({"fault": first_reason(constraint_violation=any_of(faults)), "claims": claims})
 
 
 def reason() -> Column:

@@ -35,7 +35,9 @@ def _update_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
         *(last_given(name).alias(f"new_{name}") for name in CONTACTS)
     )
     contacts = {name: F.coalesce(f"new_{name}", name) for name in CONTACTS}
-    return {"customers": Edit(updated=bank.customers.join(latest, "customer_id").withColumns(contacts))}
+    return {
+        "customers": Edit(updated=bank.customers.join(latest, "customer_id").withColumns(contacts))
+    }
 
 
 def _decide_deletions(bank: Bank, journal: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def _decide_deletions(bank: Bank, journal: DataFrame) -> DataFrame:
     commands = look_up_greatest(commands_of(journal, DELETION), dependants, "customer_id", "in_use")
     obstacle = first_reason(still_referenced=F.col("in_use"))
     return as_outcomes(
-        with_deletion_verdict(commands, bank.customers, "customer_id", obstacle, "customer_not_found")
+        with_deletion_verdict(
+            commands, bank.customers, "customer_id", obstacle, "customer_not_found"
+        )
     )
 
 
@@ -55,4 +59,6 @@ def _deletion_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
 
 
 UPDATE_CONTACTS = Rule((UPDATE,), ("customers",), _decide_updates, _update_edits)
-DELETE_CUSTOMERS = Rule((DELETION,), ("customers", *DEPENDENT_TABLES), _decide_deletions, _deletion_edits)
+DELETE_CUSTOMERS = Rule(
+    (DELETION,), ("customers", *DEPENDENT_TABLES), _decide_deletions, _deletion_edits
+)

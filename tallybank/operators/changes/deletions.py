@@ -1,4 +1,4 @@
-"""The part that all deletions share: the first unobstructed attempt on a row is the one that counts."""
+"""What all deletions share: the first unobstructed attempt on a row is the one that counts."""
 
 from __future__ import annotations
 
@@ -16,12 +16,14 @@ def with_deletion_verdict(
 ) -> DataFrame:
     """Decide attempts to delete ``rows`` by ``key``.
 
-    ``obstacle`` is the reason, if any, why the row cannot go at the time of the attempt. An attempt on
-    a row that does not exist, or no longer does, is refused as ``not_found``.
+    ``obstacle`` is the reason, if any, why the row cannot go at the time of the attempt. An attempt
+    on a row that does not exist, or no longer does, is refused as ``not_found``.
     """
     attempts = look_up(commands, with_lifetime(rows), key, "inserted_at AS row_since")
     attempts = materialize(attempts.withColumn("obstacle", obstacle))
     row = [key, "row_since"]
     successes = attempts.where("obstacle IS NULL").groupBy(*row).agg(F.min("seq").alias("gone_at"))
-    reason = F.when(F.expr("row_since IS NULL OR seq > gone_at"), not_found).otherwise(F.col("obstacle"))
+    reason = F.when(F.expr("row_since IS NULL OR seq > gone_at"), not_found).otherwise(
+        F.col("obstacle")
+    )
     return with_verdict(skew_join(attempts, successes, row, "left"), reason)

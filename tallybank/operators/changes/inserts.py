@@ -1,4 +1,4 @@
-"""The keys that new rows claim and stored rows hold: ids, unique values and an account's one card."""
+"""The keys that new rows claim and stored rows hold: ids, unique values and card slots."""
 
 from __future__ import annotations
 
@@ -6,55 +6,96 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallybank.bank import Bank
+from tallybank.functions.bitmaps import bit_of, is_set, word_of
 from tallybank.operators.common import claims
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.operators.common.lifetimes import lifetime_of
-from tallybank.schema import TABLES
+from tallybank.schema import ID, TABLES, TEXT
 from tallybank.sources.scratch import materialize
 
 # Stands for a table's id column in a key, so that a foreign key can name it by the table alone.
 ID_COLUMN = "id"
 
 
-def claim(table: Column | str, column: Column | str, value: Column, role: Column | str) -> Column:
-    """A claim on the key ``table.column=value``. It is void if any part is null."""
-    key = F.concat(F.lit(table), F.lit("."), F.lit(column), F.lit("="), value.cast("string"))
-    return F.struct(key.alias("key"), F.lit(role).alias("role"))
+def id_claim(table: Column | str, column: str, value: Column, role: str) -> Column:
+    """A claim on a whole number in ``table.column``. It is void if the number is null."""
+    return _claim(table, column, value, F.lit(None).cast(TEXT), role)
 
 
-def _stored_keys(bank: Bank, table: str, columns: Iterable[str]) -> DataFrame:
+def text_claim(table: Column | str, column: Column | str, value: Column, role: str) -> Column:
+    """A claim on a text in ``table.column``. It is void if the text is null."""
+    return _claim(table, column, F.lit(None).cast(ID), value, role)
+
+
+def _claim(
+    table: Column | str, column: Column | str, number: Column, text: Column, role: str
+) -> Column:
+    place = F.concat(F.lit(table), F.lit("."), F.lit(column))
+    return F.struct(
+        place.alias("place"), number.alias("number"), text.alias("text"), F.lit(role).alias("role")
+    )
+
+
+def _stored_values(bank: Bank, table: str, column: str) -> DataFrame:
     rows = bank[table]
-    labels = {column: ID_COLUMN if column == TABLES[table].key else column for column in columns}
-    keys = ", ".join(f"'{table}.{label}=' || string({column})" for column, label in labels.items())
     held_from, held_until = lifetime_of(rows) or ("bigint(NULL)", "bigint(NULL)")
     return rows.selectExpr(
-        f"explode(array({keys})) AS key", f"{held_from} AS held_from", f"{held_until} AS held_until"
+        f"'{table}.{ID_COLUMN if column == TABLES[table].key else column}' AS place",
+        f"{column} AS value",
+        f"{held_from} AS held_from",
+        f"{held_until} AS held_until",
+    )
+
+
+def _stored_holds(bank: Bank, keyed: Mapping[str, Iterable[str]], asked: DataFrame) -> DataFrame:
+    """The holds of stored rows on the keys asked for. Ids meet the claims as bitmaps."""
+
+    def stored(data_type: DataType) -> DataFrame:
+        columns = [(table, column) for table in keyed for column in keyed[table]]
+        return union_all(
+            _stored_values(bank, t, c) for t, c in columns if TABLES[t][c].type == data_type
+        )
+
+    keys = asked.select("key", "place", "number", "text").distinct()
+    bitmaps = (
+        stored(ID)
+        .groupBy("place", F.expr(f"{word_of('value')} AS word"), "held_from", "held_until")
+        .agg(F.expr(f"bit_or({bit_of('value')}) AS bits"))
+    )
+    numbers = keys.withColumn("word", F.expr(word_of("number"))).join(bitmaps, ["place", "word"])
+    texts = skew_join(stored(TEXT).withColumnRenamed("value", "text"), keys, ["place", "text"])
+    return (
+        union_all([numbers.where(is_set("bits", "number")), texts])
+        .groupBy("key", "held_from")
+        .agg(F.max("held_until").alias("held_until"))
     )
 
 
-def with_key_conflicts(bank: Bank, inserts: DataFrame, keyed: Mapping[str, Iterable[str]]) -> DataFrame:
+def with_key_conflicts(
+    bank: Bank, inserts: DataFrame, keyed: Mapping[str, Iterable[str]]
+) -> DataFrame:
     """Add ``taken``, the ``table.column`` of each key that an insert found held, and ``lacks_parent``.
 
     ``inserts`` is a written table with ``seq``, ``turn``, ``until``, an array of ``claims`` and a
-    ``fault``. An insert with a fault is told of its conflicts but holds nothing. ``keyed`` names the
-    columns, per table, whose stored values are held from the start.
+    ``fault``. An insert with a fault is told of its conflicts but holds nothing. ``keyed`` names
+    the columns, per table, whose stored values are held from the start.
     """
-    asked = inserts.select("seq", "turn", "until", "fault", F.inline("claims")).where("key IS NOT NULL")
-    every_key = union_all(_stored_keys(bank, table, columns) for table, columns in keyed.items())
-    stored = materialize(
-        skew_join(every_key, asked.select("key").distinct(), "key", "left_semi")
-        .groupBy("key", "held_from")
-        .agg(F.max("held_until").alias("held_until"))
+    asked = (
+        inserts.select("seq", "turn", "until", "fault", F.inline("claims"))
+        .withColumn("key", F.expr("place || '=' || coalesce(text, string(number))"))
+        .where("key IS NOT NULL")
     )
+    stored = materialize(_stored_holds(bank, keyed, asked))
     holds = union_all([stored, claims.grant(asked.where("fault IS NULL"), stored)])
     conflicts = (
         claims.with_held(asked, holds)
         .where(f"role = if(held, '{claims.TAKES}', '{claims.NEEDS}')")
         .groupBy("seq")
         .agg(
-            F.expr("collect_set(if(held, substring_index(key, '=', 1), NULL)) AS taken"),
+            F.expr("collect_set(if(held, place, NULL)) AS taken"),
             F.expr("bool_or(NOT held) AS lacks_parent"),
         )
     )

@@ -2,8 +2,8 @@
 
 A posting is refused if its card is invalid, if it is a debit larger than the balance, or if it is
 incomplete, names something unknown or would overflow the balance. Like any change of an account, an
-accepted posting resets the validity of the account's cards, so a card left valid on a frozen account
-gets exactly one posting through.
+accepted posting resets the validity of the account's cards, so a card left valid on a frozen
+account gets exactly one posting through.
 """
 
 from __future__ import annotations
@@ -17,7 +17,14 @@ from tallybank.functions.money import balance_from_cents, is_credit, to_cents
 from tallybank.functions.rules import first_reason
 from tallybank.functions.statuses import validity_for
 from tallybank.operators.changes import accounts
-from tallybank.operators.changes.rule import Rule, as_outcomes, new_id, new_rows, of_kind, with_verdict
+from tallybank.operators.changes.rule import (
+    Rule,
+    as_outcomes,
+    new_id,
+    new_rows,
+    of_kind,
+    with_verdict,
+)
 from tallybank.operators.changes.running_balance import REASONS, UNSET, run_entries
 from tallybank.operators.common.frames import union_all
 from tallybank.operators.common.lifetimes import look_up, with_lifetime
@@ -28,7 +35,13 @@ from tallybank.sources.scratch import materialize
 POSTING = "post_transaction"
 KINDS = (POSTING, accounts.KIND)
 
-_TABLES = ("accounts", "bank_cards", "card_transactions", "transaction_counterparts", "transaction_types")
+_TABLES = (
+    "accounts",
+    "bank_cards",
+    "card_transactions",
+    "transaction_counterparts",
+    "transaction_types",
+)
 
 
 def _or_unset(value: Column) -> Column:
@@ -36,7 +49,7 @@ def _or_unset(value: Column) -> Column:
 
 
 def _entries(bank: Bank, commands: DataFrame) -> DataFrame:
-    """The commands as ``run_entries`` wants them. ``account_id`` is null if there is no such account."""
+    """The commands as ``run_entries`` wants them. An unknown ``account_id`` becomes null."""
     found = look_up(
         commands,
         with_lifetime(bank.bank_cards),
@@ -46,10 +59,19 @@ def _entries(bank: Bank, commands: DataFrame) -> DataFrame:
         "inserted_at AS card_since",
     ).withColumn("account_id", F.coalesce("account_id", "card_account_id"))
     found = look_up(
-        found, bank.accounts, "account_id", "account_id AS known_id", "balance AS stored", "account_status"
+        found,
+        bank.accounts,
+        "account_id",
+        "account_id AS known_id",
+        "balance AS stored",
+        "account_status",
+    )
+    found = look_up(
+        found, bank.transaction_types, "transaction_type_id", "is_positive", "true AS type_found"
+    )
+    found = look_up(
+        found, bank.transaction_counterparts, "counterpart_id", "true AS counterpart_found"
     )
-    found = look_up(found, bank.transaction_types, "transaction_type_id", "is_positive", "true AS type_found")
-    found = look_up(found, bank.transaction_counterparts, "counterpart_id", "true AS counterpart_found")
 
     incomplete = F.expr(
         """amount IS NULL OR value_date IS NULL OR type_found IS NULL
@@ -76,7 +98,8 @@ def _entries(bank: Bank, commands: DataFrame) -> DataFrame:
 def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
     entries = materialize(_entries(bank, commands_of(journal, *KINDS)))
     run = with_verdict(
-        run_entries(entries.where("account_id IS NOT NULL")), F.get(F.lit(list(REASONS)), F.col("verdict"))
+        run_entries(entries.where("account_id IS NOT NULL")),
+        F.get(F.lit(list(REASONS)), F.col("verdict")),
     )
     homeless = with_verdict(
         entries.where("account_id IS NULL"),
@@ -95,9 +118,15 @@ def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
     postings = new_rows(
-        of_kind(accepted, POSTING), CARD_TRANSACTIONS, bank_card_id="card_id", transaction_date="value_date"
+        of_kind(accepted, POSTING),
+        CARD_TRANSACTIONS,
+        bank_card_id="card_id",
+        transaction_date="value_date",
     )
-    return {"card_transactions": postings, **accounts.account_edits(bank, of_kind(accepted, *KINDS))}
+    return {
+        "card_transactions": postings,
+        **accounts.account_edits(bank, of_kind(accepted, *KINDS)),
+    }
 
 
 POST_TRANSACTIONS = Rule((POSTING,), _TABLES, _decide, _edits)

@@ -16,7 +16,7 @@ from tallybank.edits import Edit
 from tallybank.functions.records import breaks, declared_columns, is_ill_typed, well_shaped
 from tallybank.functions.rules import any_of, first_reason
 from tallybank.functions.text_forms import from_text
-from tallybank.operators.changes.inserts import ID_COLUMN, claim, with_key_conflicts
+from tallybank.operators.changes.inserts import ID_COLUMN, id_claim, text_claim, with_key_conflicts
 from tallybank.operators.changes.rule import Rule, as_outcomes, of_kind, with_verdict
 from tallybank.operators.common.claims import NEEDS, TAKES
 from tallybank.schema import ID, INTEGER, TABLES, Table
@@ -32,16 +32,19 @@ _FAULTS = ("bad_shape", "bad_type", "null_value", "bad_value")
 def _gravest_fault(text: Column, declared: Column) -> Column:
     """The place in ``_FAULTS`` of a value's gravest fault, or null."""
     textual = any_of(breaks(rule, text, declared) for rule in ("domain", "pattern", "length"))
+    out_of_range = declared["bounds"].isNotNull() & breaks(
+        "range", from_text(text, INTEGER), declared
+    )
     return (
         F.when(is_ill_typed(text, declared) | breaks("width", text, declared), 1)
         .when(breaks("not_null", text, declared), 2)
-        .when(textual | breaks("range", from_text(text, INTEGER), declared), 3)
+        .when(textual | out_of_range, 3)
     )
 
 
 def _claim_of(text: Column, declared: Column) -> Column:
-    own = claim(F.col("target_table"), declared["name"], text, TAKES)
-    parent = claim(declared["parent"], ID_COLUMN, from_text(text, ID), NEEDS)
+    own = text_claim(F.col("target_table"), declared["name"], text, TAKES)
+    parent = id_claim(declared["parent"], ID_COLUMN, from_text(text, ID), NEEDS)
     return F.when(declared["unique"], own).when(declared["parent"].isNotNull(), parent)
 
 
@@ -52,7 +55,7 @@ def raw_id(position: int = 0) -> Column:
 def as_inserts(records: DataFrame) -> DataFrame:
     """Add each record's own ``fault`` and its ``claims`` on ids, unique values and parents."""
     gravest = F.array_min(F.zip_with("raw_values", declared_columns(), _gravest_fault))
-    own_id = claim(F.col("target_table"), ID_COLUMN, raw_id(), TAKES)
+    own_id = id_claim(F.col("target_table"), ID_COLUMN, raw_id(), TAKES)
     others = F.array_compact(F.zip_with("raw_values", declared_columns(), _claim_of))
     return records.withColumn(
         "fault", F.get(F.lit(list(_FAULTS)), F.when(well_shaped(), gravest).otherwise(0))
@@ -68,7 +71,9 @@ def keyed_columns(names: Iterable[str]) -> dict[str, list[str]]:
 
 def reason() -> Column:
     """Why a record that has been through ``with_key_conflicts`` is refused."""
-    conflict = first_reason(duplicate_key=F.array_size("taken") > 0, missing_parent=F.col("lacks_parent"))
+    conflict = first_reason(
+        duplicate_key=F.array_size("taken") > 0, missing_parent=F.col("lacks_parent")
+    )
     return F.coalesce("fault", conflict)
 
 
@@ -78,7 +83,9 @@ def loaded_rows(accepted: DataFrame, table: Table, *extra: Column) -> DataFrame:
         from_text(F.get("raw_values", position), field.type).alias(field.name)
         for position, field in enumerate(table.fields)
     ]
-    return of_kind(accepted, KIND).where(F.col("target_table") == table.name).select(*values, *extra)
+    return (
+        of_kind(accepted, KIND).where(F.col("target_table") == table.name).select(*values, *extra)
+    )
 
 
 def _decide(bank: Bank, journal: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Replaying every kind of change in one order.
 
-Kinds depend on each other in one direction: loads, then requests, then reviews; loads, then cards, then
-the ledger. So each is decided in bulk against tables whose rows carry lifetimes. Only deletions close a
-circle, as they depend on all of these and all depend on them. They are guessed, everything else is
-decided under the guess, and the deletions are decided afresh, until they come out as guessed. A command
-depends only on earlier ones, so each pass corrects at least the earliest wrong guess, and a guess that
-confirms itself is the one that running the commands one by one would give.
-
-Ids that the replay itself gives out (to issued cards, opened requests, postings and reviews) lie above
-all stored and loaded ids. They become known when it is published, so its own commands cannot name them.
+Kinds depend on each other in one direction: loads, then requests, then reviews; loads, then cards,
+then the ledger. So each is decided in bulk against tables whose rows carry lifetimes. Only
+deletions close a circle, as they depend on all of these and all depend on them. They are guessed,
+everything else is decided under the guess, and the deletions are decided afresh, until they come
+out as guessed. A command depends only on earlier ones, so each pass corrects at least the earliest
+wrong guess, and a guess that confirms itself is the one that running the commands one by one would
+give.
+
+Ids that the replay itself gives out (to issued cards, opened requests, postings and reviews) lie
+above all stored and loaded ids. They become known when it is published, so its own commands cannot
+name them.
 """
 
 from __future__ import annotations
@@ -22,8 +24,16 @@ from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
 from tallybank.edits import Edit
-from tallybank.operators.changes import branches, cards, customers, ledger, loading, requests, reviews
-from tallybank.operators.changes.inserts import claim, with_key_conflicts
+from tallybank.operators.changes import (
+    branches,
+    cards,
+    customers,
+    ledger,
+    loading,
+    requests,
+    reviews,
+)
+from tallybank.operators.changes.inserts import id_claim, with_key_conflicts
 from tallybank.operators.changes.rule import Rule, as_outcomes, new_id, of_kind, with_verdict
 from tallybank.operators.common.claims import MARKS
 from tallybank.operators.common.frames import union_all
@@ -46,9 +56,11 @@ _INTERLOCKED = ("cities", "customers", "accounts", "feedback", *branches.CASCADE
 
 
 def _deletions(outcomes: DataFrame) -> DataFrame:
-    """The accepted deletions, each with the span in which the rows that it removes were inserted."""
+    """The accepted deletions, each with the span in which the rows it removes were inserted."""
     accepted = of_kind(outcomes, customers.DELETION, branches.KIND).where("accepted")
-    previous = F.lag("deleted_at", default=BEGINNING).over(Window.partitionBy("fate").orderBy("deleted_at"))
+    previous = F.lag("deleted_at", default=BEGINNING).over(
+        Window.partitionBy("fate").orderBy("deleted_at")
+    )
     return accepted.selectExpr(
         "kind || string(coalesce(customer_id, branch_id)) AS fate", "seq AS deleted_at"
     ).withColumn("inserted_at", previous)
@@ -79,18 +91,25 @@ def _timeline(bank: Bank, deletions: DataFrame, loads: DataFrame | None = None)
 
 
 def _inserts(journal: DataFrame) -> DataFrame:
-    """The loads and card issues with their claims, and the deletion (``fate``) that would end each."""
+    """The loads and card issues with their claims and ``fate``, the deletion that ends them."""
     target = F.col("target_table")
     fate = F.coalesce(
         *(
-            F.when(target == name, F.concat(F.lit(kind), loading.raw_id(TABLES[name].columns.index(column))))
+            F.when(
+                target == name,
+                F.concat(F.lit(kind), loading.raw_id(TABLES[name].columns.index(column))),
+            )
             for name, (kind, column) in _DELETED_BY.items()
         )
     )
     # A loaded card may be its account's second, but no card can be issued after it.
-    account = F.when(target == BANK_CARDS.name, loading.raw_id(BANK_CARDS.columns.index("account_id")))
-    marked = F.array_append("claims", claim("bank_cards", "account_id", account, MARKS))
-    loads = loading.as_inserts(commands_of(journal, loading.KIND)).withColumns({"fate": fate, "claims": marked})
+    account = F.when(
+        target == BANK_CARDS.name, loading.raw_id(BANK_CARDS.columns.index("account_id"))
+    )
+    marked = F.array_append("claims", id_claim("bank_cards", "account_id", account, MARKS))
+    loads = loading.as_inserts(commands_of(journal, loading.KIND)).withColumns(
+        {"fate": fate, "claims": marked}
+    )
     issues = cards.as_inserts(commands_of(journal, cards.KIND))
     return union_all([loads, issues]).withColumn("turn", F.col("seq"))
 
@@ -122,7 +141,9 @@ def _decide_under(
         lambda: materialize(requests.OPEN_REQUESTS.decide(timeline, journal)),
         lambda: materialize(requests.decide_together(timeline, journal)),
     )
-    history = timeline.with_tables(service_requests=materialize(requests.request_history(timeline, changes)))
+    history = timeline.with_tables(
+        service_requests=materialize(requests.request_history(timeline, changes))
+    )
     ratings = materialize(reviews.decide_reviews(history, journal, today))
 
     def with_new_rows(table: str, outcomes: DataFrame, *columns: str) -> DataFrame:
@@ -143,7 +164,9 @@ def _decide_under(
 
 def _decide(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
     inserts, guess = side_by_side(
-        journal.sparkSession, lambda: materialize(_inserts(journal)), lambda: _first_guess(bank, journal)
+        journal.sparkSession,
+        lambda: materialize(_inserts(journal)),
+        lambda: _first_guess(bank, journal),
     )
     interlocked = F.col("target_table").isin(*_INTERLOCKED).eqNullSafe(True)
     while True:
@@ -157,7 +180,9 @@ def _decide(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
 
     keyed = loading.keyed_columns(name for name in TABLES if name not in _INTERLOCKED)
     keyed["bank_cards"].append("account_id")
-    later = _decide_inserts(timeline, inserts.where(~interlocked).withColumn("until", F.lit(None).cast(ID)), keyed)
+    later = _decide_inserts(
+        timeline, inserts.where(~interlocked).withColumn("until", F.lit(None).cast(ID)), keyed
+    )
     loads = union_all([loads, later])
     timeline = _timeline(bank, guess, loads)
     issued_id = new_id(timeline, BANK_CARDS, journal, cards.KIND)
@@ -173,19 +198,27 @@ def _decide(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    timeline = _timeline(bank, materialize(_deletions(accepted)), accepted)
-    survivors = Bank(lambda name: timeline[name].where(F.col("deleted_at") == END))
+    deletions, survives = materialize(_deletions(accepted)), F.col("deleted_at") == END
+    timeline = _timeline(bank, deletions, accepted)
+    survivors = Bank(lambda name: timeline[name].where(survives))
 
     def on_survivors(table: str, kinds: Collection[str]) -> DataFrame:
         """Leaves out the changes to rows that were deleted afterwards."""
         changes = of_kind(accepted, *kinds)
-        return look_up(changes, survivors[table], TABLES[table].key, "true AS survives").where("survives")
+        return look_up(changes, survivors[table], TABLES[table].key, "true AS kept").where("kept")
 
+    issued = of_kind(accepted, cards.KIND).selectExpr(
+        "new_id AS card_id", "new_card.*", "account_id", "seq AS inserted_at"
+    )
+    with_issued = survivors.with_tables(bank_cards=union_all([survivors.bank_cards, issued]))
+    opened = _with_fate(of_kind(accepted, requests.OPENING), "service_requests", deletions)
     by_rules = [
         cards.ISSUE_CARDS.edits(survivors, accepted),
-        ledger.RUN_LEDGER.edits(survivors, accepted),
-        requests.OPEN_REQUESTS.edits(survivors, accepted),
-        requests.request_edits(survivors, on_survivors("service_requests", [requests.ASSIGNMENT, requests.UPDATE])),
+        ledger.RUN_LEDGER.edits(with_issued, accepted),
+        requests.OPEN_REQUESTS.edits(survivors, opened.where(survives)),
+        requests.request_edits(
+            survivors, on_survivors("service_requests", [requests.ASSIGNMENT, requests.UPDATE])
+        ),
         reviews.review_edits(survivors, accepted),
         customers.UPDATE_CONTACTS.edits(survivors, on_survivors("customers", [customers.UPDATE])),
     ]
@@ -193,10 +226,12 @@ def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
     def edit_of(name: str) -> Edit:
         table, edits = TABLES[name], [rule[name] for rule in by_rules if name in rule]
         loaded = survivors[name].where(F.col("inserted_at") > BEGINNING).select(*table.columns)
-        deleted = timeline[name].where(F.col("deleted_at") < END).select(table.key)
+        deleted = timeline[name].where(~survives).select(table.key)
         return Edit(
             deleted=deleted if name in _DELETED_BY else None,
-            inserted=union_all([loaded, *(edit.inserted for edit in edits if edit.inserted is not None)]),
+            inserted=union_all(
+                [loaded, *(edit.inserted for edit in edits if edit.inserted is not None)]
+            ),
             updated=next((edit.updated for edit in edits if edit.updated is not None), None),
         )
 

@@ -9,7 +9,14 @@ from tallybank.bank import Bank
 from tallybank.edits import Edit
 from tallybank.functions.rules import first_reason, unfit
 from tallybank.functions.statuses import incomplete_closure
-from tallybank.operators.changes.rule import Rule, as_outcomes, new_id, new_rows, of_kind, with_verdict
+from tallybank.operators.changes.rule import (
+    Rule,
+    as_outcomes,
+    new_id,
+    new_rows,
+    of_kind,
+    with_verdict,
+)
 from tallybank.operators.common.frames import union_all
 from tallybank.operators.common.lifetimes import look_up, with_lifetime
 from tallybank.operators.common.neighbours import with_next, with_previous
@@ -23,14 +30,19 @@ _REQUEST = ["request_id", "request_since"]
 
 
 def _decide_openings(bank: Bank, journal: DataFrame) -> DataFrame:
-    commands = look_up(commands_of(journal, OPENING), bank.customers, "customer_id", "true AS customer_found")
+    commands = look_up(
+        commands_of(journal, OPENING), bank.customers, "customer_id", "true AS customer_found"
+    )
     commands = look_up(commands, bank.branches, "branch_id", "true AS branch_found")
     reason = first_reason(
         customer_not_found=F.col("customer_found").isNull(),
         branch_not_found=F.col("branch_found").isNull(),
-        constraint_violation=F.col("value_date").isNull() | unfit(SERVICE_REQUESTS["request_type"], "request_type"),
+        constraint_violation=F.col("value_date").isNull()
+        | unfit(SERVICE_REQUESTS["request_type"], "request_type"),
+    )
+    return as_outcomes(
+        with_verdict(commands, reason), new_id=new_id(bank, SERVICE_REQUESTS, journal, OPENING)
     )
-    return as_outcomes(with_verdict(commands, reason), new_id=new_id(bank, SERVICE_REQUESTS, journal, OPENING))
 
 
 def _opening_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
@@ -48,7 +60,9 @@ def _opening_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
 def _with_request(bank: Bank, commands: DataFrame) -> DataFrame:
     """Add the ``request`` as it was before the batch changed it, and the employee's branch."""
     requests = with_lifetime(bank.service_requests)
-    found = look_up(commands, requests, "request_id", "inserted_at AS request_since", "struct(*) AS request")
+    found = look_up(
+        commands, requests, "request_id", "inserted_at AS request_since", "struct(*) AS request"
+    )
     return look_up(found, bank.employees, "employee_id", "branch_id AS employee_branch_id")
 
 
@@ -57,7 +71,8 @@ def _update_reason() -> Column:
     unknown_employee = F.expr("employee_id IS NOT NULL AND employee_branch_id IS NULL")
     return first_reason(
         request_not_found=F.col("request_since").isNull(),
-        constraint_violation=unfit(SERVICE_REQUESTS["request_status"], "new_status") | unknown_employee,
+        constraint_violation=unfit(SERVICE_REQUESTS["request_status"], "new_status")
+        | unknown_employee,
         incomplete_closure=incomplete_closure("new_status", "value_date"),
     )
 
@@ -124,14 +139,18 @@ def request_history(bank: Bank, decided: DataFrame) -> DataFrame:
         "changed_at",
     )
     states = union_all([originals.select(*successors.columns), successors])
-    return states.withColumn("deleted_at", F.coalesce("changed_at", "deleted_at")).drop("changed_at")
+    return states.withColumn("deleted_at", F.coalesce("changed_at", "deleted_at")).drop(
+        "changed_at"
+    )
 
 
 def request_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
     """The requests as accepted assignments and updates left them."""
     latest = of_kind(accepted, ASSIGNMENT, UPDATE).groupBy("request_id").agg(
         F.max_by("employee_id", "seq").alias("assignee"),
-        F.expr(f"max_by(struct(new_status, value_date), if(kind = '{UPDATE}', seq, NULL)) AS updated"),
+        F.expr(
+            f"max_by(struct(new_status, value_date), if(kind = '{UPDATE}', seq, NULL)) AS updated"
+        ),
     )
     requests = bank.service_requests.join(latest, "request_id").withColumns(
         {
@@ -143,6 +162,10 @@ def request_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
     return {"service_requests": Edit(updated=requests)}
 
 
-OPEN_REQUESTS = Rule((OPENING,), ("service_requests", "customers", "branches"), _decide_openings, _opening_edits)
-ASSIGN_REQUESTS = Rule((ASSIGNMENT,), ("service_requests", "employees"), _decide_assignments, request_edits)
+OPEN_REQUESTS = Rule(
+    (OPENING,), ("service_requests", "customers", "branches"), _decide_openings, _opening_edits
+)
+ASSIGN_REQUESTS = Rule(
+    (ASSIGNMENT,), ("service_requests", "employees"), _decide_assignments, request_edits
+)
 UPDATE_REQUESTS = Rule((UPDATE,), ("service_requests", "employees"), _decide_updates, request_edits)

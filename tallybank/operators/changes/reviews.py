@@ -12,7 +12,14 @@ from tallybank.bank import Bank
 from tallybank.edits import Edit
 from tallybank.functions.dates import within_months
 from tallybank.functions.rules import first_reason, unfit
-from tallybank.operators.changes.rule import Rule, as_outcomes, new_id, new_rows, of_kind, with_verdict
+from tallybank.operators.changes.rule import (
+    Rule,
+    as_outcomes,
+    new_id,
+    new_rows,
+    of_kind,
+    with_verdict,
+)
 from tallybank.operators.common.lifetimes import lifetime_of, look_up, look_up_greatest
 from tallybank.operators.reports.requests import requests_with_status
 from tallybank.schema import CLOSED, FEEDBACK
@@ -29,7 +36,10 @@ REVIEW_MONTHS = 1
 def decide_reviews(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
     # The lowest id with a code is the one with the greatest complement.
     codes = bank.customers.withColumns(
-        {"document_number": F.col("identification_code_number"), "complement": F.bitwise_not("customer_id")}
+        {
+            "document_number": F.col("identification_code_number"),
+            "complement": F.bitwise_not("customer_id"),
+        }
     )
     reviews = look_up_greatest(commands_of(journal, KIND), codes, "document_number", "complement")
     reviews = reviews.withColumn("customer_id", F.bitwise_not("complement"))
@@ -49,7 +59,9 @@ def decide_reviews(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
         constraint_violation=unfit(FEEDBACK["rating"], "rating") | F.col("employee_found").isNull(),
     )
     return as_outcomes(
-        with_verdict(reviews, reason), value_date=F.lit(today), new_id=new_id(bank, FEEDBACK, journal, KIND)
+        with_verdict(reviews, reason),
+        value_date=F.lit(today),
+        new_id=new_id(bank, FEEDBACK, journal, KIND),
     )
 
 

@@ -19,9 +19,9 @@ from tallybank.sources.scratch import materialize
 class Rule:
     """How commands of some ``kinds`` are applied to the ``tables`` they read or change.
 
-    ``decide`` turns the bank and a journal into one outcome per command. ``edits`` turns the bank and
-    the accepted outcomes into changes of tables. Outcomes are written down between the two steps, so
-    every table follows from the same decisions even if tasks are run again.
+    ``decide`` turns the bank and a journal into one outcome per command. ``edits`` turns the bank
+    and the accepted outcomes into changes of tables. Outcomes are written down between the two
+    steps, so every table follows from the same decisions even if tasks are run again.
     """
 
     kinds: tuple[str, ...]
@@ -58,8 +58,8 @@ def as_outcomes(decided: DataFrame, **results: Column) -> DataFrame:
 def new_id(bank: Bank, table: Table, journal: DataFrame, kind: str) -> Column:
     """For an accepted command of ``kind``, an id above all of the table's, rising with ``seq``.
 
-    Ids follow the distance from the batch's first ``seq``. That leaves gaps but needs no global sort,
-    and a task that is run again arrives at the same ids.
+    Ids follow the distance from the batch's first ``seq``. That leaves gaps but needs no global
+    sort, and a task that is run again arrives at the same ids.
     """
     first_seq = of_kind(journal, kind).agg(F.min("seq")).scalar()
     numbered = F.col("accepted") & (F.col("kind") == kind)
@@ -67,11 +67,11 @@ def new_id(bank: Bank, table: Table, journal: DataFrame, kind: str) -> Column:
 
 
 def new_rows(accepted: DataFrame, table: Table, **columns: str) -> Edit:
-    """Insert a row per outcome under its ``new_id``. Columns are SQL, or taken by their own name."""
+    """Insert a row per outcome under its ``new_id``. Columns are SQL, or taken by name."""
     columns = {table.key: "new_id", **columns}
     values = [
-        f"CAST({columns.get(field.name, field.name)} AS {field.type.simpleString()}) AS {field.name}"
-        for field in table.fields
+        f"CAST({columns.get(name, name)} AS {table[name].type.simpleString()}) AS {name}"
+        for name in table.columns
     ]
     return Edit(inserted=accepted.selectExpr(*values), fresh_ids=True)
 

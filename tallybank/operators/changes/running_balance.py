@@ -1,14 +1,15 @@
 """Running each account's ledger entries in order.
 
-This is not a running sum. A refused debit leaves the balance alone, so from 100, debits of 80, 50 and
-20 are accepted, refused and accepted. Accounts are independent, though, so they are spread over tasks,
-sorted by Spark and folded in one streaming pass each.
-
-An account with too many entries for one task is cut into blocks that are folded side by side, each from
-a guess at its opening state. The blocks' results give better guesses, and blocks whose guess changed
-are folded again, as in the parareal method (Lions, Maday and Turinici, 2001). When every block opens
-exactly as the one before it closed, the result is that of a single fold. Each pass fixes at least one
-more block, and an account that stays clear of its limits needs about three however long it is.
+This is not a running sum. A refused debit leaves the balance alone, so from 100, debits of 80, 50
+and 20 are accepted, refused and accepted. Accounts are independent, though, so they are spread over
+tasks, sorted by Spark and folded in one streaming pass each.
+
+An account with too many entries for one task is cut into blocks that are folded side by side, each
+from a guess at its opening state. The blocks' results give better guesses, and blocks whose guess
+changed are folded again, as in the parareal method (Lions, Maday and Turinici, 2001). When every
+block opens exactly as the one before it closed, the result is that of a single fold. Each pass
+fixes at least one more block, and an account that stays clear of its limits needs about three
+however long it is.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ _ENTRY = (
 def run_entries(entries: DataFrame) -> DataFrame:
     """Add each entry's ``verdict`` and its account's ``cents_after`` it.
 
-    ``entries`` is a written table with ``account_id``, the ``_ENTRY`` columns and the account's stored
-    state in the ``_OPENING`` columns. Other columns are carried along.
+    ``entries`` is a written table with ``account_id``, the ``_ENTRY`` columns and the account's
+    stored state in the ``_OPENING`` columns. Other columns are carried along.
     """
     busy = entries.groupBy("account_id").count().where(F.col("count") > BLOCK_ENTRIES)
     busy_entries = busy.agg(F.sum("count")).first()[0]
@@ -110,7 +111,9 @@ def _fold(entries: DataFrame) -> DataFrame:
             yield batch.append_column("cents_after", pa.array(balances, pa.int64()))
 
     schema = T.StructType(list(entries.schema)).add("verdict", "integer").add("cents_after", "long")
-    return entries.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "seq").mapInArrow(fold, schema)
+    return (
+        entries.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "seq").mapInArrow(fold, schema)
+    )
 
 
 def _opened_with(blocks: DataFrame, openings: DataFrame) -> DataFrame:
@@ -138,7 +141,9 @@ def _summaries(folded: DataFrame) -> DataFrame:
     then says more than its net change about how it would close from another opening.
     """
     accepted = F.col("verdict") == ACCEPTED
-    hit_limit = F.col("verdict").isin(INSUFFICIENT_FUNDS, CONSTRAINT_VIOLATION) & (F.col("malformed") == 0)
+    hit_limit = F.col("verdict").isin(INSUFFICIENT_FUNDS, CONSTRAINT_VIOLATION) & (
+        F.col("malformed") == 0
+    )
     status_set_at = F.when(accepted & (F.col("sets_validity") != UNSET), F.col("seq"))
     return folded.groupBy(*_BLOCK, *_OPENING).agg(
         F.max_by("cents_after", "seq").alias("closing_cents"),
@@ -160,7 +165,9 @@ def _with_next_guess(summaries: DataFrame) -> DataFrame:
     chained = F.coalesce(anchor, F.first("opening_cents").over(in_order)) + net
     plausible = F.least(F.greatest(chained, F.least(closing, F.lit(0))), F.lit(LIMIT - 1))
     guess = [
-        F.coalesce(F.last(result, ignorenulls=True).over(earlier), F.first(name).over(in_order)).alias(name)
+        F.coalesce(
+            F.last(result, ignorenulls=True).over(earlier), F.first(name).over(in_order)
+        ).alias(name)
         for name, result in zip(_OPENING, ("expected_cents", "validity", "synced_at"))
     ]
     return (

@@ -1,6 +1,7 @@
 """A day at the service desk: assignments, updates and reviews in their joint order.
 
-A request that was just closed cannot be assigned and may earn a review; a reopened one is the reverse.
+A request that was just closed cannot be assigned and may earn a review; a reopened one is the
+reverse.
 """
 
 from __future__ import annotations

@@ -1,13 +1,13 @@
 """Deciding which inserts get the keys they ask for, as if they ran one by one.
 
 An insert is accepted if every key that it *takes* is free and every key that it *needs* is held. It
-then holds the keys it takes and those it merely *marks*. A refused insert holds nothing, which frees
-its keys for a later one, so "the first claim on each key wins" would be wrong.
+then holds the keys it takes and those it merely *marks*. A refused insert holds nothing, which
+frees its keys for a later one, so "the first claim on each key wins" would be wrong.
 
 ``claims`` has a row per insert and key: ``turn`` (the insert's unique place in the order), ``key``,
 ``role`` and ``until``, the turn after which the insert's keys are free again or null for never.
-``holds`` has a row per period in which a key is held: ``key``, ``held_from`` and ``held_until``, where
-null means no bound.
+``holds`` has a row per period in which a key is held: ``key``, ``held_from`` and ``held_until``,
+where null means no bound.
 """
 
 from __future__ import annotations
@@ -40,9 +40,10 @@ def with_held(claims: DataFrame, holds: DataFrame) -> DataFrame:
 def grant(claims: DataFrame, holds: DataFrame) -> DataFrame:
     """The holds that the accepted inserts add to the existing ``holds``.
 
-    Each pass settles, in parallel, all inserts that wait for no earlier one, and drops those they shut
-    out. A key wanted by millions therefore takes one pass. Only a chain of conflicts takes many, so
-    once few conflicts remain, or passes stop paying off, a bounded number is decided one by one.
+    Each pass settles, in parallel, all inserts that wait for no earlier one, and drops those they
+    shut out. A key wanted by millions therefore takes one pass. Only a chain of conflicts takes
+    many, so once few conflicts remain, or passes stop paying off, a bounded number is decided one
+    by one.
     """
     granted, tangled_before = [], None
     while True:
@@ -65,18 +66,23 @@ def grant(claims: DataFrame, holds: DataFrame) -> DataFrame:
 
 def _as_holds(winners: DataFrame) -> DataFrame:
     holding = winners.where(F.col("role") != NEEDS)
-    return holding.groupBy("key", F.col("until").alias("held_until")).agg(F.min("turn").alias("held_from"))
+    return holding.groupBy("key", F.col("until").alias("held_until")).agg(
+        F.min("turn").alias("held_from")
+    )
 
 
 def _standing(claims: DataFrame, holds: DataFrame) -> DataFrame:
     """The open claims of the inserts that ``holds`` has not ruled out.
 
-    An insert is ``tangled`` if another has a claim on one of its keys, and ``waiting`` if an earlier,
-    undecided one may yet come to hold a key that it takes or needs.
+    An insert is ``tangled`` if another has a claim on one of its keys, and ``waiting`` if an
+    earlier, undecided one may yet come to hold a key that it takes or needs.
     """
     rivals = (
         claims.groupBy("key")
-        .agg(F.expr(f"min(if(role = '{NEEDS}', NULL, turn)) AS first_turn"), F.expr("count(*) AS claims"))
+        .agg(
+            F.expr(f"min(if(role = '{NEEDS}', NULL, turn)) AS first_turn"),
+            F.expr("count(*) AS claims"),
+        )
         .where("claims > 1")
     )
     refused = f"CASE role WHEN '{TAKES}' THEN held WHEN '{NEEDS}' THEN NOT behind ELSE false END"
@@ -107,7 +113,9 @@ def _one_by_one(claims: DataFrame) -> DataFrame:
 
         for turn, group in groupby(rows, itemgetter("turn")):
             own = list(group)
-            if all(c["role"] == MARKS or is_held(c["key"], turn) == (c["role"] == NEEDS) for c in own):
+            if all(
+                c["role"] == MARKS or is_held(c["key"], turn) == (c["role"] == NEEDS) for c in own
+            ):
                 held_until.update((c["key"], c["until"]) for c in own if c["role"] != NEEDS)
                 accepted += own
         if accepted:

@@ -1,8 +1,9 @@
 """Looking rows up as they stood when a command ran.
 
-Rows that come and go during a batch carry a *lifetime*: ``inserted_at`` and ``deleted_at``, the ``seq``
-of the commands that made and ended them. A command sees a row if its own ``seq`` lies between the
-two, ends included. Rows without these columns are seen by every command, at the cost of a plain join.
+Rows that come and go during a batch carry a *lifetime*: ``inserted_at`` and ``deleted_at``, the
+``seq`` of the commands that made and ended them. A command sees a row if its own ``seq`` lies
+between the two, ends included. Rows without these columns are seen by every command, at the cost of
+a plain join.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def with_lifetime(rows: DataFrame) -> DataFrame:
 
 
 def look_up(commands: DataFrame, rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Add SQL ``columns`` of the one row that each command's ``key`` names; nulls if there is none."""
+    """Add SQL ``columns`` of the one row that each command's ``key`` names, or else nulls."""
     lifetime = [f"{name} AS _{name}" for name in lifetime_of(rows)]
     alive = F.expr("seq BETWEEN _inserted_at AND _deleted_at") if lifetime else None
     found = skew_join(commands, rows.selectExpr(key, *columns, *lifetime), key, "left", alive)
@@ -40,12 +41,12 @@ def look_up(commands: DataFrame, rows: DataFrame, key: str, *columns: str) -> Da
 
 
 def look_up_greatest(commands: DataFrame, rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add the greatest ``value`` among the rows with each command's ``key``; null if there are none.
+    """Add the greatest ``value`` among the rows with each command's ``key``, or else null.
 
-    With lifetimes, a key may have many commands and many rows, so they are not paired. Each lifetime
-    is cut into *tiles*, aligned ranges of ``seq`` whose sizes are powers of two, and a command reads
-    the one tile of each size that it lies in. Sizes stop at the span of the key's commands, so a key
-    that is asked about once has a single tile.
+    With lifetimes, a key may have many commands and many rows, so they are not paired. Each
+    lifetime is cut into *tiles*, aligned ranges of ``seq`` whose sizes are powers of two, and a
+    command reads the one tile of each size that it lies in. Sizes stop at the span of the key's
+    commands, so a key that is asked about once has a single tile.
     """
     greatest = F.max(value).alias(value)
     if not lifetime_of(rows):
@@ -54,7 +55,9 @@ def look_up_greatest(commands: DataFrame, rows: DataFrame, key: str, value: str)
     asked = commands.groupBy(key).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
     tiles = (
         skew_join(rows, asked, key)
-        .selectExpr(key, value, "greatest(inserted_at, first) AS first", "least(deleted_at, last) AS last")
+        .selectExpr(
+            key, value, "greatest(inserted_at, first) AS first", "least(deleted_at, last) AS last"
+        )
         .where("first <= last")
         .selectExpr("*", _TILE_SIZES)
         .selectExpr(
@@ -66,7 +69,9 @@ def look_up_greatest(commands: DataFrame, rows: DataFrame, key: str, value: str)
         )
         .where("low <= high")
         # Of the tiles that fit, those at either end are kept unless a larger tile covers them.
-        .selectExpr("*", "explode(array(if(low % 2 <> 0, low, NULL), if(high % 2 = 0, high, NULL))) AS tile")
+        .selectExpr(
+            "*", "explode(array(if(low % 2 <> 0, low, NULL), if(high % 2 = 0, high, NULL))) AS tile"
+        )
         .where("tile IS NOT NULL")
         .groupBy(key, "bits", "tile")
         .agg(greatest)

@@ -1,8 +1,8 @@
 """The previous or next value among the commands on one key, without a window over the whole key.
 
-Commands are cut into blocks by the square root of their ``seq``. One window runs inside each block and
-a second over one row per block. As ``seq`` is unique, neither sees more than about ``2 * sqrt(seq)``
-rows at once: two million when a key has a trillion commands.
+Commands are cut into blocks by the square root of their ``seq``. One window runs inside each block
+and a second over one row per block. As ``seq`` is unique, neither sees more than about ``2 *
+sqrt(seq)`` rows at once: two million when a key has a trillion commands.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ def _with_nearest(
     blocks = commands.withColumns({"_value": value, "_order": order}).withColumn("_block", block)
 
     def last_before(partition: Sequence[str], by: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = (
+            Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        )
         return F.last("_value", ignorenulls=True).over(earlier)
 
     carried = (
@@ -42,5 +44,5 @@ def _with_nearest(
     return (
         blocks.join(carried, [*keys, "_block"], "left")
         .withColumn(name, F.coalesce(last_before([*keys, "_block"], "_order"), "_carried"))
-        .drop("_value", "_order", "_block", "_carried")
+        .selectExpr(*commands.columns, name)
     )

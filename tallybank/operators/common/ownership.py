@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
-from tallybank.functions.money import money_sum
+from tallybank.functions.money import card_sum
 
 
 def cards(bank: Bank) -> DataFrame:
@@ -34,7 +34,7 @@ def activity_per_card(transactions: DataFrame, *more_keys: Column | str) -> Data
     """
     return transactions.groupBy("bank_card_id", *more_keys).agg(
         F.count("*").alias("transaction_count"),
-        money_sum("amount").alias("turnover"),
+        card_sum("amount").alias("turnover"),
         F.max("transaction_date").alias("last_transaction_date"),
     )
 

@@ -15,13 +15,10 @@ def customers_by_id(bank: Bank, questions: DataFrame) -> DataFrame:
     return skew_join(questions, bank.customers, "customer_id")
 
 
-def check_customer_registration(bank: Bank, questions: DataFrame) -> DataFrame:
-    """Whether ``document_number`` is a customer's identification code or passport, and whose.
-
-    If it fits several customers, the one with the lowest id is named.
-    """
+def document_holders(bank: Bank) -> DataFrame:
+    """Each identification code or passport number with its customer; the lowest id if several."""
     documents = F.array("identification_code_number", "passport_number")
-    holders = (
+    return (
         bank.customers.withColumn("document_number", F.explode(documents))
         .groupBy("document_number")
         .agg(
@@ -29,8 +26,15 @@ def check_customer_registration(bank: Bank, questions: DataFrame) -> DataFrame:
             F.min_by(first_then_last(), "customer_id").alias("full_name"),
         )
     )
-    return skew_join(questions, holders, "document_number", "left").select(
-        *questions.columns, F.col("customer_id").isNotNull().alias("found"), "customer_id", "full_name"
+
+
+def check_customer_registration(bank: Bank, questions: DataFrame) -> DataFrame:
+    """Whether ``document_number`` is a customer's identification code or passport, and whose."""
+    return skew_join(questions, document_holders(bank), "document_number", "left").select(
+        *questions.columns,
+        F.col("customer_id").isNotNull().alias("found"),
+        "customer_id",
+        "full_name",
     )
 
 
@@ -43,6 +47,9 @@ def card_balance(bank: Bank, questions: DataFrame) -> DataFrame:
 def account_card_status(bank: Bank, questions: DataFrame) -> DataFrame:
     """The status of each ``account_id`` beside the validity of each of its cards."""
     statuses = bank.accounts.join(bank.bank_cards, "account_id").select(
-        "account_id", "card_id", "account_status", F.col("validity").alias("associated_card_validity")
+        "account_id",
+        "card_id",
+        "account_status",
+        F.col("validity").alias("associated_card_validity"),
     )
     return skew_join(questions, statuses, "account_id")

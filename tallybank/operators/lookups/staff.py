@@ -24,8 +24,10 @@ def count_completed_service_requests(bank: Bank, questions: DataFrame) -> DataFr
 
 
 def get_active_service_requests(bank: Bank, questions: DataFrame | None = None) -> DataFrame:
-    """The work queue of each ``employee_id`` asked about, or of all: their branch's open requests."""
-    staff = bank.employees.select("employee_id", "branch_id").join(bank.branches, "branch_id", "left_semi")
+    """The open requests at the branch of each ``employee_id`` asked about, or of everyone."""
+    staff = bank.employees.select("employee_id", "branch_id").join(
+        bank.branches, "branch_id", "left_semi"
+    )
     if questions is not None:
         staff = skew_join(questions, staff, "employee_id")
     waiting = requests_with_status(bank, OPEN).select(
@@ -34,9 +36,9 @@ def get_active_service_requests(bank: Bank, questions: DataFrame | None = None)
     return skew_join(staff, waiting, "branch_id").drop("branch_id")
 
 
-def get_employees_by_town(bank: Bank, questions: DataFrame) -> DataFrame:
-    """The staff of the branches in every city called ``town_name``."""
-    staff = bank.employees.join(bank.branches.join(bank.cities, "city_id"), "branch_id").select(
+def town_staff(bank: Bank) -> DataFrame:
+    """Each employee with the name of their branch and of its city."""
+    return bank.employees.join(bank.branches.join(bank.cities, "city_id"), "branch_id").select(
         F.col("city_name").alias("town_name"),
         "employee_id",
         "last_name",
@@ -45,10 +47,16 @@ def get_employees_by_town(bank: Bank, questions: DataFrame) -> DataFrame:
         "speciality",
         "branch_name",
     )
-    return skew_join(questions, staff, "town_name")
+
+
+def get_employees_by_town(bank: Bank, questions: DataFrame) -> DataFrame:
+    """The staff of the branches in every city called ``town_name``."""
+    return skew_join(questions, town_staff(bank), "town_name")
 
 
 def branch_employees(bank: Bank, questions: DataFrame) -> DataFrame:
     """The full records of the staff of each ``branch_id``."""
     others = questions.drop("branch_id").columns
-    return skew_join(questions, bank.employees, "branch_id").select(*others, *bank.employees.columns)
+    return skew_join(questions, bank.employees, "branch_id").select(
+        *others, *bank.employees.columns
+    )

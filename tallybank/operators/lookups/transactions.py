@@ -11,41 +11,54 @@ from tallybank.functions.money import TOTAL
 from tallybank.operators.common.frames import skew_join
 from tallybank.operators.common.ownership import activity_per_card, card_owners
 from tallybank.operators.lookups.periods import totals_from_day
+from tallybank.sources.scratch import materialize
 
 
 def _cards_of(bank: Bank, questions: DataFrame) -> DataFrame:
-    """The cards, with their owners, of the customers asked about."""
-    asked = bank.customers.join(questions.select("customer_id").distinct(), "customer_id", "left_semi")
-    return card_owners(bank.with_tables(customers=asked))
+    """The cards of the customers asked about, written down so that the planner knows how many."""
+    asked = bank.customers.join(
+        questions.select("customer_id").distinct(), "customer_id", "left_semi"
+    )
+    owners = card_owners(bank.with_tables(customers=asked))
+    return materialize(owners.select("bank_card_id", "card_number", "customer_id"))
+
+
+def _activity_of(bank: Bank, questions: DataFrame, *more_keys: Column) -> DataFrame:
+    """``activity_per_card`` with its ``customer_id``, for the customers asked about.
+
+    When their cards are few enough to broadcast, Spark moves the semi-join down to the scan, and a
+    handful of questions shuffles next to nothing. Otherwise the transactions are aggregated first.
+    """
+    cards = _cards_of(bank, questions)
+    activity = activity_per_card(bank.card_transactions, *more_keys)
+    return activity.join(cards, "bank_card_id", "left_semi").join(cards, "bank_card_id")
 
 
 def count_transactions_by_month_and_year(bank: Bank, questions: DataFrame) -> DataFrame:
     """How often ``customer_id`` transacted in ``target_month`` of ``target_year``; 0 if never."""
     month = ["target_year", "target_month"]
     counts = (
-        activity_per_card(
-            bank.card_transactions,
+        _activity_of(
+            bank,
+            questions,
             F.year("transaction_date").alias("target_year"),
             F.month("transaction_date").alias("target_month"),
         )
-        .join(_cards_of(bank, questions), "bank_card_id")
         .groupBy("customer_id", *month)
         .agg(F.sum("transaction_count").alias("transaction_count"))
     )
-    return skew_join(questions, counts, ["customer_id", *month], "left").fillna(0, "transaction_count")
+    return skew_join(questions, counts, ["customer_id", *month], "left").fillna(
+        0, "transaction_count"
+    )
 
 
 def calculate_transaction_sum(bank: Bank, questions: DataFrame) -> DataFrame:
-    """The gross turnover of ``customer_id`` from ``date_from`` to ``date_to``; null if there is none.
+    """The gross turnover of ``customer_id`` from ``date_from`` to ``date_to``; null if none.
 
     It is the turnover from the first day onwards less that from the day after the last.
     """
     measures = ("transaction_count", "turnover")
-    daily = (
-        activity_per_card(bank.card_transactions, F.col("transaction_date").alias("day"))
-        .join(_cards_of(bank, questions), "bank_card_id")
-        .select("customer_id", "day", *measures)
-    )
+    daily = _activity_of(bank, questions, F.col("transaction_date").alias("day"))
     ends = {"from_start": F.col("date_from"), "after_end": F.date_add("date_to", 1)}
     asked = questions.select("customer_id", F.explode(F.array(*ends.values())).alias("day"))
     onwards = totals_from_day(daily, asked, "customer_id", measures)
@@ -55,7 +68,9 @@ def calculate_transaction_sum(bank: Bank, questions: DataFrame) -> DataFrame:
         totals = onwards.select("customer_id", "day", F.struct(*measures).alias(end))
         answers = skew_join(answers.withColumn("day", day), totals, ["customer_id", "day"], "left")
     count, turnover = (F.col("from_start")[name] - F.col("after_end")[name] for name in measures)
-    return answers.select(*questions.columns, F.when(count > 0, turnover).cast(TOTAL).alias("total_amount"))
+    return answers.select(
+        *questions.columns, F.when(count > 0, turnover).cast(TOTAL).alias("total_amount")
+    )
 
 
 def card_statement(bank: Bank, questions: DataFrame) -> DataFrame:
@@ -65,12 +80,22 @@ def card_statement(bank: Bank, questions: DataFrame) -> DataFrame:
     and a question is compared only with the months that it covers.
     """
     transactions = bank.card_transactions.select("*", month_start("transaction_date"))
-    months_on_record = transactions.select("month_start").distinct().agg(F.collect_list("month_start"))
-    covered = F.filter("months", lambda month: month.between(F.trunc("date_from", "month"), F.col("date_to")))
-    return (
-        questions.withColumns({"bank_card_id": F.col("card_id"), "months": months_on_record.scalar()})
+    months_on_record = (
+        transactions.select("month_start").distinct().agg(F.collect_list("month_start"))
+    )
+    covered = F.filter(
+        "months", lambda month: month.between(F.trunc("date_from", "month"), F.col("date_to"))
+    )
+    # Written down so that the planner broadcasts them if they are few, sparing the large shuffle.
+    monthly_questions = materialize(
+        questions.withColumns(
+            {"bank_card_id": F.col("card_id"), "months": months_on_record.scalar()}
+        )
         .withColumn("month_start", F.explode(covered))
-        .join(transactions, ["bank_card_id", "month_start"])
+        .drop("months")
+    )
+    return (
+        monthly_questions.join(transactions, ["bank_card_id", "month_start"])
         .where(F.col("transaction_date").between(F.col("date_from"), F.col("date_to")))
         .select(*questions.columns, *bank.card_transactions.columns)
     )
@@ -78,13 +103,17 @@ def card_statement(bank: Bank, questions: DataFrame) -> DataFrame:
 
 def _latest_per(transactions: DataFrame, key: str, top: int) -> DataFrame:
     """Spark applies the limit inside each task before the shuffle, which defuses a hot key."""
-    latest_first = Window.partitionBy(key).orderBy(F.desc("transaction_date"), F.desc("transaction_id"))
+    latest_first = Window.partitionBy(key).orderBy(
+        F.desc("transaction_date"), F.desc("transaction_id")
+    )
     ranked = transactions.withColumn("recency_rank", F.row_number().over(latest_first))
     return ranked.where(F.col("recency_rank") <= top)
 
 
-def get_recent_transactions(bank: Bank, questions: DataFrame | None = None, top: int = 5) -> DataFrame:
-    """The latest transactions that have a counterpart, per ``customer_id`` asked about or for all."""
+def get_recent_transactions(
+    bank: Bank, questions: DataFrame | None = None, top: int = 5
+) -> DataFrame:
+    """The latest transactions with a counterpart, per ``customer_id`` asked about or for all."""
     owners = card_owners(bank) if questions is None else _cards_of(bank, questions)
     payments = bank.card_transactions.join(bank.transaction_types, "transaction_type_id").join(
         bank.transaction_counterparts, "counterpart_id"

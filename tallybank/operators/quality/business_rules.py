@@ -18,7 +18,9 @@ def business_rule_violations(bank: Bank) -> DataFrame:
     homes = bank.employees.select("employee_id", F.col("branch_id").alias("home_branch_id"))
 
     def rows(rule: str, table: str, key: str, offenders: DataFrame) -> DataFrame:
-        return offenders.selectExpr(f"'{rule}' AS rule", f"'{table}' AS table_name", f"{key} AS row_id")
+        return offenders.selectExpr(
+            f"'{rule}' AS rule", f"'{table}' AS table_name", f"{key} AS row_id"
+        )
 
     second_cards = skew_join(cards, first_cards, "account_id").where("card_id > first_card_id")
     mismatched = cards.join(bank.accounts.where(due_validity.isNotNull()), "account_id").where(

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
+from tallybank.functions.bitmaps import is_set
 from tallybank.functions.records import breaks, declared_columns, is_ill_typed, well_shaped
 from tallybank.functions.rules import first_reason
 from tallybank.functions.text_forms import from_text
-from tallybank.operators.common.frames import skew_join, union_all
+from tallybank.operators.common.frames import skew_join
+from tallybank.operators.quality.stored import id_bitmaps, id_word
 from tallybank.schema import ID, TABLES
 
 
@@ -52,15 +54,14 @@ def unusable_ids(bank: Bank, records: DataFrame) -> DataFrame:
         F.col("target_table").alias("table_name"),
         from_text(F.get("raw_values", 0), ID).alias("row_id"),
     )
-    claims = delivered.groupBy(*row).agg(F.count("*").alias("claims"))
-    stored = union_all(
-        bank[name].selectExpr(f"'{name}' AS table_name", f"{table.key} AS row_id", "true AS stored")
-        for name, table in TABLES.items()
-    )
+    words = " ".join(f"WHEN '{name}' THEN {id_word(name, 'row_id')}" for name in TABLES)
     clashes = (
-        union_all([stored.join(claims, row), claims.where("claims > 1")])
-        .groupBy(*row)
-        .agg(F.max("stored").alias("stored"), F.max("claims").alias("claims"))
+        delivered.groupBy(*row)
+        .agg(F.count("*").alias("claims"))
+        .withColumn("word", F.expr(f"CASE table_name {words} END"))
+        .join(id_bitmaps(bank), "word", "left")
+        .selectExpr(*row, "claims", f"{is_set('bits', 'row_id')} AS stored")
+        .where("stored OR claims > 1")
     )
     problem = first_reason(
         missing=F.col("row_id").isNull(), stored=F.col("stored"), repeated=F.col("claims") > 1

@@ -1,54 +1,83 @@
-"""Per-column figures of a table, and of a copy against its original."""
+"""Per-column figures of the bank, and of a copy against its original."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallybank.schema import TEXT, Field, Table
+from tallybank.bank import Bank
+from tallybank.functions.bitmaps import bit_of, word_of
+from tallybank.operators.common.frames import union_all
+from tallybank.schema import TABLES, TEXT, Field, Table
 
+_COLUMNS = [(table, field) for table in TABLES.values() for field in table.fields]
 
-def _per_column(rows: DataFrame, table: Table, figures: Callable[[int, Field], str]) -> DataFrame:
-    """Evaluate the SQL aggregates ``figures`` for all columns in one scan, a row per column."""
-    columns = ", ".join(
-        f"struct('{table.name}' AS table_name, '{field.name}' AS column_name, {figures(place, field)})"
-        for place, field in enumerate(table.fields, start=1)
-    )
-    return rows.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+# How to map each type but text to whole numbers, one to one.
+_AS_NUMBER = {T.DateType: "unix_date({})", T.DecimalType: "{} * 100", T.StringType: "NULL"}
 
 
-def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """Each column's number of rows, of nulls and, exactly, of different values."""
+def _cells(rows: DataFrame, table: Table) -> DataFrame:
+    """Each value as a ``number`` or a ``text``, beside its ``column`` in ``_COLUMNS``."""
+    cells = ", ".join(
+        f"""struct(
+            {_COLUMNS.index((table, field))} AS column,
+            bigint({_AS_NUMBER.get(type(field.type), "{}").format(field.name)}) AS number,
+            string({field.name if field.type == TEXT else "NULL"}) AS text
+        )"""
+        for field in table.fields
+    )
+    return rows.selectExpr(f"inline(array({cells}))")
+
 
-    def figures(place: int, field: Field) -> str:
-        return f"""
-            {place} AS column_position,
-            count(*) AS row_count,
-            count(*) - count({field.name}) AS null_count,
-            count(DISTINCT {field.name}) AS distinct_count
-        """
+def profile_columns(bank: Bank) -> DataFrame:
+    """Every column's number of rows, of nulls and, exactly, of different values.
 
-    return _per_column(rows, table, figures)
+    All tables share one aggregation, in which everything but text is counted in bitmaps.
+    """
+    figures = (
+        union_all(_cells(bank[name], table) for name, table in TABLES.items())
+        .groupBy("column", F.expr(f"{word_of('number')} AS word"), "text")
+        .agg(F.expr("count(*) AS rows"), F.expr(f"bit_or({bit_of('number')}) AS bits"))
+        .groupBy("column")
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(rows) FILTER (WHERE word IS NULL AND text IS NULL) AS null_count"),
+            F.expr("count(text) + coalesce(sum(bit_count(bits)), 0) AS distinct_count"),
+        )
+    )
+    declared = ", ".join(
+        f"({column}, '{table.name}', '{field.name}', {table.fields.index(field) + 1})"
+        for column, (table, field) in enumerate(_COLUMNS)
+    )
+    names = figures.sparkSession.sql(
+        f"VALUES {declared} AS t(column, table_name, column_name, column_position)"
+    )
+    return names.join(figures, "column", "left").drop("column").fillna(0)
 
 
 def compare_copy(original: DataFrame, copy: DataFrame, table: Table) -> DataFrame:
-    """Each column's rows, nulls and text length in a copy, and the original rows it lost or changed."""
+    """Each column's rows, nulls and text length in a copy, and the rows it lost or changed."""
 
-    def figures(_: int, field: Field) -> str:
+    def figures(field: Field) -> str:
         ours, theirs = f"copy.{field.name}", f"original.{field.name}"
         length = f"coalesce(sum(length({ours})), 0)" if field.type == TEXT else "bigint(NULL)"
-        return f"""
+        return f"""struct(
+            '{table.name}' AS table_name,
+            '{field.name}' AS column_name,
             count(copy.present) AS row_count,
             count(copy.present) - count({ours}) AS null_count,
             {length} AS total_length,
             count_if(original.present AND (copy.present IS NULL OR NOT {ours} <=> {theirs}))
                 AS changed_count
-        """
+        )"""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr("*", "true AS present").alias(name)
 
-    same_id = F.expr(f"original.{table.key} = copy.{table.key}")
-    return _per_column(side(original, "original").join(side(copy, "copy"), same_id, "full"), table, figures)
+    return (
+        side(original, "original")
+        .join(side(copy, "copy"), F.expr(f"original.{table.key} = copy.{table.key}"), "full")
+        .selectExpr(f"array({', '.join(map(figures, table.fields))}) AS columns")
+        .select(F.inline("columns"))
+    )

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
+from tallybank.functions.bitmaps import bit_of, is_set, word_of
 from tallybank.functions.rules import VALUE_RULES, any_of, broken_rules
 from tallybank.operators.common.frames import skew_join, union_all
-from tallybank.schema import TABLES, Field, Table
+from tallybank.schema import TABLES, Table
 from tallybank.sources.scratch import materialize
 
-FOREIGN_KEYS = [(table, field) for table in TABLES.values() for field in table.foreign_keys]
-
-_CELL_VALUE = ["table_name", "column_name", "value"]
+_FOREIGN_KEYS = [(table, field) for table in TABLES.values() for field in table.foreign_keys]
+_PARENTS = list(dict.fromkeys(field.parent for _, field in _FOREIGN_KEYS))
 
 
 def _cell(table: Table, column: str, value: str) -> str:
@@ -49,65 +49,102 @@ def bad_values(bank: Bank, rules: Collection[str] = VALUE_RULES) -> DataFrame:
     return union_all(found)
 
 
-def _cells(bank: Bank, table: Table, columns: Iterable[str]) -> DataFrame:
-    cells = ", ".join(f"struct({_cell(table, column, column)})" for column in columns)
-    return bank[table.name].selectExpr(f"inline(array({cells}))")
-
-
-def _repeated(cells: DataFrame) -> DataFrame:
-    counted = cells.groupBy(*_CELL_VALUE).agg(F.count("value").alias("occurrences"))
-    return counted.where("occurrences > 1")
-
-
 def shared_values(bank: Bank) -> DataFrame:
     """Every row whose value in a unique column is held by another too, with its ``occurrences``."""
-    tables = [table for table in TABLES.values() if table.unique_columns]
-    cells = union_all(_cells(bank, table, table.unique_columns) for table in tables)
-    return skew_join(cells, _repeated(cells), _CELL_VALUE)
 
+    def unique_cells(table: Table) -> DataFrame:
+        cells = ", ".join(f"struct({_cell(table, name, name)})" for name in table.unique_columns)
+        return bank[table.name].selectExpr(f"inline(array({cells}))")
 
-def shared_ids(bank: Bank) -> DataFrame:
-    """Every row whose id is held by another row of its table too."""
-    cells = union_all(_cells(bank, table, [table.key]) for table in TABLES.values())
-    # Nearly always empty. Once the planner knows that, it does not shuffle all the ids again.
-    return skew_join(cells, materialize(_repeated(cells)), _CELL_VALUE)
+    cells = union_all(unique_cells(table) for table in TABLES.values() if table.unique_columns)
+    value = ["table_name", "column_name", "value"]
+    counted = cells.groupBy(*value).agg(F.count("value").alias("occurrences"))
+    return skew_join(cells, counted.where("occurrences > 1"), value)
 
 
-def _parent_ids(bank: Bank, foreign_key: Field, name: str) -> DataFrame:
-    return bank[foreign_key.parent].selectExpr(f"{TABLES[foreign_key.parent].key} AS {name}")
+def id_word(table: str, column: str) -> str:
+    """SQL for the bitmap word in which ``column`` lies, taken as an id of ``table``."""
+    return word_of(column, list(TABLES).index(table))
 
 
-def missing_parents(bank: Bank) -> DataFrame:
-    """Every foreign key that names a ``missing_id`` of its ``parent_table``."""
+def _ids(bank: Bank, names: Iterable[str] = TABLES) -> DataFrame:
     return union_all(
-        bank[table.name]
-        .selectExpr(
+        bank[table.name].selectExpr(
             f"'{table.name}' AS table_name",
-            f"'{field.name}' AS column_name",
+            f"'{table.key}' AS column_name",
             f"{table.key} AS row_id",
-            f"'{field.parent}' AS parent_table",
-            f"{field.name} AS missing_id",
+            f"{id_word(table.name, table.key)} AS word",
         )
-        .where("missing_id IS NOT NULL")
-        .join(_parent_ids(bank, field, "parent_id"), F.expr("missing_id = parent_id"), "left_anti")
-        for table, field in FOREIGN_KEYS
+        for table in map(TABLES.get, names)
     )
 
 
-def rows_in_use(bank: Bank) -> DataFrame:
-    """The rows that cannot simply be deleted, with the number of rows per table that refer to them."""
+def id_bitmaps(bank: Bank, names: Iterable[str] = TABLES) -> DataFrame:
+    """The tables' ids as ``bits`` per ``word``, and the number of ``rows`` that set them."""
+    words = _ids(bank, names).groupBy("word")
+    return words.agg(F.expr(f"bit_or({bit_of('row_id')}) AS bits"), F.expr("count(row_id) AS rows"))
+
+
+def shared_ids(bank: Bank) -> DataFrame:
+    """Every row whose id is held by another row of its table too."""
+    # A word with more rows than bits hides a repeat. Nearly always there is none, and no more to
+    # read.
+    crowded = materialize(id_bitmaps(bank).where("rows > bit_count(bits)"))
+    if crowded.isEmpty():
+        return _ids(bank).limit(0)
+    suspects = skew_join(_ids(bank), crowded, "word", "left_semi")
+    repeated = suspects.groupBy("word", "row_id").count().where("count > 1")
+    return skew_join(suspects, repeated, ["word", "row_id"], "left_semi")
+
+
+def _foreign_key_values(bank: Bank) -> DataFrame:
+    """Each non-null ``id`` in a foreign key, beside that key's place in ``_FOREIGN_KEYS``."""
     return union_all(
-        bank[table.name]
-        .groupBy(field.name)
-        .count()
-        .join(_parent_ids(bank, field, field.name), field.name, "left_semi")
-        .selectExpr(
-            f"'{field.parent}' AS table_name",
-            f"{field.name} AS row_id",
-            f"'{table.name}' AS child_table",
-            "count AS child_count",
+        bank[table.name].selectExpr(
+            f"{place} AS foreign_key",
+            f"{table.key} AS row_id",
+            f"{field.name} AS id",
+            f"{id_word(field.parent, field.name)} AS word",
         )
-        for table, field in FOREIGN_KEYS
+        for place, (table, field) in enumerate(_FOREIGN_KEYS)
+    ).where("id IS NOT NULL")
+
+
+def _with_names(values: DataFrame) -> DataFrame:
+    """Add each ``foreign_key``'s ``child_table``, ``column_name`` and ``parent_table``."""
+    names = ", ".join(
+        f"struct('{table.name}' AS child_table, '{field.name}' AS column_name, "
+        f"'{field.parent}' AS parent_table)"
+        for table, field in _FOREIGN_KEYS
+    )
+    return values.selectExpr("*", f"array({names})[foreign_key] AS names").select("*", "names.*")
+
+
+def missing_parents(bank: Bank) -> DataFrame:
+    """Every foreign key that names a ``missing_id`` of its ``parent_table``.
+
+    The ids that are wanted but absent are found as bitmaps first. They are normally few enough to
+    be broadcast, so the rows that name them are picked out without shuffling any child table.
+    """
+    values = _foreign_key_values(bank)
+    absent = materialize(
+        values.groupBy("word")
+        .agg(F.expr(f"bit_or({bit_of('id')}) AS wanted"))
+        .join(id_bitmaps(bank, _PARENTS), "word", "left")
+        .selectExpr("word", "wanted & ~coalesce(bits, 0) AS absent")
+        .where("absent <> 0")
+    )
+    return _with_names(values.join(absent, "word").where(is_set("absent", "id"))).selectExpr(
+        "child_table AS table_name", "column_name", "row_id", "parent_table", "id AS missing_id"
+    )
+
+
+def rows_in_use(bank: Bank) -> DataFrame:
+    """The rows that cannot simply be deleted, with how many rows per table refer to them."""
+    counts = _foreign_key_values(bank).groupBy("foreign_key", "word", "id").count()
+    of_stored_rows = counts.join(id_bitmaps(bank, _PARENTS), "word").where(is_set("bits", "id"))
+    return _with_names(of_stored_rows).selectExpr(
+        "parent_table AS table_name", "id AS row_id", "child_table", "count AS child_count"
     )
 
 
@@ -121,7 +158,7 @@ def all_violations(bank: Bank) -> DataFrame:
 
     return union_all(
         [
-            under("primary_key", shared_ids(bank)),
+            under("primary_key", shared_ids(bank), "row_id"),
             under("unique", shared_values(bank)),
             under("foreign_key", missing_parents(bank), "missing_id"),
             bad_values(bank),

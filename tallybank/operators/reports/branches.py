@@ -42,7 +42,9 @@ def customer_local_branches(bank: Bank) -> DataFrame:
     return (
         bank.customers.join(bank.branches.select("city_id", "branch_name"), "city_id")
         .orderBy("last_name", "first_name", "customer_id")
-        .select(last_then_first().alias("customer_name"), F.col("branch_name").alias("available_branch"))
+        .select(
+            last_then_first().alias("customer_name"), F.col("branch_name").alias("available_branch")
+        )
     )
 
 
@@ -87,7 +89,9 @@ def employee_feedback_summary(bank: Bank) -> DataFrame:
         .select(
             "employee_id",
             first_then_last().alias("employee_name"),
-            rounded_mean(F.col("rating_total"), F.col("rating_count"), 12, 2).alias("average_rating"),
+            rounded_mean(F.col("rating_total"), F.col("rating_count"), 12, 2).alias(
+                "average_rating"
+            ),
             F.col("rating_count").alias("feedback_count"),
         )
         .orderBy(F.desc("average_rating"), "employee_id")
@@ -117,7 +121,9 @@ def idle_employees(
 
     If a recent closure names no employee, anyone might have made it, and nobody is reported.
     """
-    closures = requests_with_status(bank, CLOSED).where(within_months("date_resolved", today, months))
+    closures = requests_with_status(bank, CLOSED).where(
+        within_months("date_resolved", today, months)
+    )
     anonymous = closures.where(F.col("employee_id").isNull()).agg(F.count("*")).scalar()
     speciality = F.col("speciality")
     return (

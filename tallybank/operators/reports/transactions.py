@@ -68,7 +68,9 @@ def recent_transactions(bank: Bank, today: date, months: int = 1) -> DataFrame:
 def internal_transactions(bank: Bank) -> DataFrame:
     """The transactions that stay within the bank, by type and then amount."""
     return (
-        bank.card_transactions.join(bank.transaction_types.where("is_internal"), "transaction_type_id")
+        bank.card_transactions.join(
+            bank.transaction_types.where("is_internal"), "transaction_type_id"
+        )
         .select("transaction_id", "transaction_date", "amount", "type_name")
         .orderBy("type_name", "amount", "transaction_id")
     )

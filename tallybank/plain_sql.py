@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, to test them against.
 
-Each lies in the ``sql`` folder beside the operators that it restates. It reads the tables under their
-own names and assumes the default business date.
+Each lies in the ``sql`` folder beside the operators that it restates. It reads the tables under
+their own names and assumes the default business date.
 """
 
 from importlib.resources import files

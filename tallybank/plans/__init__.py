@@ -1,6 +1,6 @@
 """The jobs: each reads a bank from ``input_dir``, runs operators and returns a DataFrame.
 
-``input_dir`` is a plain folder of tables or the output folder of an earlier job. Jobs that write take
-an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``. Jobs that read
-commands take them from ``journal``, by default ``bank_commands.parquet`` in ``input_dir``.
+``input_dir`` is a plain folder of tables or the output folder of an earlier job. Jobs that write
+take an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``. Jobs that
+read commands take them from ``journal``, by default ``bank_commands.parquet`` in ``input_dir``.
 """

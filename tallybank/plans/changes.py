@@ -1,8 +1,8 @@
 """Jobs that apply journal commands and publish the changed bank in ``output_dir``.
 
-Each publishes all its tables and the outcome of every command at once, can be run again after a stop
-without applying a command twice, and can be given more commands later. What it returns covers all the
-commands that have been applied in ``output_dir`` on top of ``input_dir``.
+Each publishes all its tables and the outcome of every command at once, can be run again after a
+stop without applying a command twice, and can be given more commands later. What it returns covers
+all the commands that have been applied in ``output_dir`` on top of ``input_dir``.
 """
 
 from __future__ import annotations
@@ -120,7 +120,13 @@ def add_client_feedback(
 ) -> DataFrame:
     """Record reviews, crediting each to the employee on the customer's latest closed request."""
     return _run(add_reviews(today), spark, input_dir, output_dir, journal).outcomes.selectExpr(
-        "seq", "accepted", "reason", "customer_id", "request_id", "employee_id", "new_id AS feedback_id"
+        "seq",
+        "accepted",
+        "reason",
+        "customer_id",
+        "request_id",
+        "employee_id",
+        "new_id AS feedback_id",
     )
 
 

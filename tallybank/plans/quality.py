@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybank.operators.common.frames import union_all
-from tallybank.operators.quality import business_rules, incoming, profiles, stored
-from tallybank.schema import TABLES
+from tallybank.operators.quality import business_rules, incoming, profiles, stored, suspects
 from tallybank.sources.journal import commands_of, read_journal
 from tallybank.sources.scratch import output_folder, scratch_scope
 from tallybank.sources.snapshots import SnapshotWriter, open_bank, open_snapshot
@@ -28,18 +26,22 @@ def scan_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check all tables against their declared schemas and profile every column."""
     snapshot = open_snapshot(spark, input_dir)
     snapshot.verify_schemas()
-    return union_all(profiles.profile_columns(snapshot.bank[name], TABLES[name]) for name in TABLES)
+    return profiles.profile_columns(snapshot.bank)
 
 
 def audit_bank(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every violation of a declared rule together with a summary, and return the summary."""
+    """Publish every violation of a declared rule with a summary, and return the summary."""
     snapshot = open_snapshot(spark, input_dir)
     snapshot.verify_schemas()
     writer = SnapshotWriter(spark, output_folder(spark, output_dir))
     with scratch_scope(spark):
         violations = writer.stage_table(VIOLATIONS, stored.all_violations(snapshot.bank))
-    summary = writer.stage_table(VIOLATION_SUMMARY, stored.summarize_violations(violations.read(spark)))
-    return writer.publish({VIOLATIONS: violations, VIOLATION_SUMMARY: summary}).read(VIOLATION_SUMMARY)
+    summary = writer.stage_table(
+        VIOLATION_SUMMARY, stored.summarize_violations(violations.read(spark))
+    )
+    return writer.publish({VIOLATIONS: violations, VIOLATION_SUMMARY: summary}).read(
+        VIOLATION_SUMMARY
+    )
 
 
 def audit_business_rules(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,6 +49,16 @@ def audit_business_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     return business_rules.business_rule_violations(open_bank(spark, input_dir))
 
 
+def resent_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The sets of transactions that differ only in id, and may have been sent more than once."""
+    return suspects.resent_transactions(open_bank(spark, input_dir))
+
+
+def expired_card_use(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cards that were used after their expiration date, with how often and for how much."""
+    return suspects.expired_card_use(open_bank(spark, input_dir))
+
+
 def check_unique(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stored rows that share a phone, document, account or card number."""
     return stored.shared_values(open_bank(spark, input_dir))

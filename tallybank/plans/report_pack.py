@@ -51,7 +51,9 @@ def _pinned_bank(spark: SparkSession, input_dir: str, folder: str, today: date,
     path = f"{folder}/_settings.json"
     asked = {"input_dir": filesystem.absolute(spark, input_dir), "today": str(today), "year": year}
     if not filesystem.exists(spark, path):
-        filesystem.write_json(spark, path, asked | {"version": open_snapshot(spark, input_dir).version})
+        filesystem.write_json(
+            spark, path, asked | {"version": open_snapshot(spark, input_dir).version}
+        )
     settings = filesystem.read_json(spark, path)
     version = settings.pop("version")
     if settings != asked:
@@ -90,7 +92,11 @@ def run_report_pack(
             for name in reports
         ]
         names = spark.range(1).select(F.explode(F.lit(list(reports))).alias("report_name"))
-        return union_all([names, *written]).groupBy("report_name").agg(F.count("rows").alias("row_count"))
+        return (
+            union_all([names, *written])
+            .groupBy("report_name")
+            .agg(F.count("rows").alias("row_count"))
+        )
 
     in_parallel(spark, lambda name: write_once(name, partial(reports[name], bank)), reports)
     write_once(MANIFEST, manifest)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybank import catalog
-from tallybank.functions.money import money_sum
+from tallybank.functions.money import card_sum
 from tallybank.operators.common.frames import union_all
 from tallybank.operators.quality.profiles import compare_copy
 from tallybank.schema import TABLES
 from tallybank.session import in_parallel
 from tallybank.sources import filesystem, layout, text_dump
 from tallybank.sources.scratch import output_folder
-from tallybank.sources.snapshots import open_bank
+from tallybank.sources.snapshots import Snapshot, SnapshotWriter, open_bank, open_snapshot
 
 # The column whose sum serves as each view's control total.
 _CONTROL_COLUMNS = {
@@ -23,7 +23,42 @@ _CONTROL_COLUMNS = {
 }
 
 
-def reload_bank_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def _row_counts(snapshot: Snapshot) -> DataFrame:
+    return union_all(
+        snapshot.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name in snapshot.tables
+    )
+
+
+def dump_bank(
+    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "csv"
+) -> DataFrame:
+    """Write the bank as CSV or JSON files, one folder per table, and count what was written."""
+    snapshot = open_snapshot(spark, input_dir)
+    text_dump.write_dump(snapshot.bank, output_dir, file_format)
+    return _row_counts(snapshot).where(F.col("table_name").isin(*TABLES))
+
+
+def import_dump(
+    spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "csv"
+) -> DataFrame:
+    """Publish the CSV or JSON dump in ``input_dir`` as a bank, and count its records."""
+    return _row_counts(text_dump.load_dump(spark, input_dir, file_format, output_dir))
+
+
+def compact_bank(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite every table into a single folder, so that it no longer leans on earlier ones."""
+    snapshot = open_snapshot(spark, input_dir)
+    writer = SnapshotWriter(spark, output_folder(spark, output_dir), snapshot)
+    staged = in_parallel(
+        spark, lambda name: writer.stage_copy(name, snapshot.tables[name]), snapshot.tables
+    )
+    return _row_counts(writer.publish(staged, snapshot.batch_id))
+
+
+def reload_bank_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Dump the bank as CSV and as JSON, load both dumps back, and compare them column by column."""
     bank, folder = open_bank(spark, input_dir), output_folder(spark, output_dir)
     dumps = filesystem.fresh_path(folder, "dump")
@@ -38,7 +73,9 @@ def reload_bank_files(spark: SparkSession, input_dir: str, output_dir: str | Non
     return union_all(in_parallel(spark, there_and_back, text_dump.FORMATS).values())
 
 
-def cluster_transactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def cluster_transactions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the transactions for lookups by card and date, and total each card from the copy."""
     transactions = open_bank(spark, input_dir).card_transactions
     copy = layout.write_clustered(transactions, output_folder(spark, output_dir))
@@ -46,17 +83,18 @@ def cluster_transactions(spark: SparkSession, input_dir: str, output_dir: str |
         F.count("*").alias("transaction_count"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        money_sum("amount").alias("total_amount"),
+        card_sum("amount").alias("total_amount"),
     )
 
 
 def register_views(spark: SparkSession, input_dir: str) -> DataFrame:
     """Make the tables and views queryable in SQL, and read control totals through their names."""
+    names = catalog.register_views(open_bank(spark, input_dir))
     totals = [
         f"""SELECT '{name}' AS relation_name,
                    count(*) AS row_count,
                    CAST(sum({_CONTROL_COLUMNS.get(name, "NULL")}) AS decimal(38,2)) AS control_total
             FROM {name}"""
-        for name in catalog.register_views(open_bank(spark, input_dir))
+        for name in names
     ]
     return spark.sql(" UNION ALL ".join(totals))

@@ -1,7 +1,7 @@
 """Streams that catch up with their input, stop, and return the table they maintain.
 
-Run again with the same ``output_dir``, each takes only the files that have arrived since. To keep one
-running instead, use ``tallybank.streaming`` with an ``interval``.
+Run again with the same ``output_dir``, each takes only the files that have arrived since. To keep
+one running instead, use ``tallybank.streaming`` with an ``interval``.
 """
 
 from __future__ import annotations
@@ -52,7 +52,9 @@ def issue_cards_stream(
 ) -> DataFrame:
     """Issue cards from a stream of commands; one row per card added."""
     outcomes = _catch_up(ISSUE_CARDS, spark, input_dir, output_dir, journal).outcomes
-    issued = outcomes.where("accepted").selectExpr("seq", "new_id AS card_id", "account_id", "new_card.*")
+    issued = outcomes.where("accepted").selectExpr(
+        "seq", "new_id AS card_id", "account_id", "new_card.*"
+    )
     return issued.drop("cvv_code")
 
 
@@ -60,22 +62,28 @@ def close_service_requests_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
 ) -> DataFrame:
     """Keep the service requests current from a stream of updates; the whole table."""
-    return _catch_up(UPDATE_REQUESTS, spark, input_dir, output_dir, journal).after.bank.service_requests
+    return _catch_up(
+        UPDATE_REQUESTS, spark, input_dir, output_dir, journal
+    ).after.bank.service_requests
 
 
 def delete_branches_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
 ) -> DataFrame:
     """Close branches from a stream of commands; one row per branch that remains."""
-    return branch_sizes(_catch_up(DELETE_BRANCHES, spark, input_dir, output_dir, journal).after.bank)
+    return branch_sizes(
+        _catch_up(DELETE_BRANCHES, spark, input_dir, output_dir, journal).after.bank
+    )
 
 
 def transaction_history_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, arrivals: str | None = None
 ) -> DataFrame:
-    """Extend the enriched history as transaction files arrive, by default in the bank's own table."""
+    """Extend the enriched history as files arrive, by default in the transaction table."""
     bank, folder = open_bank(spark, input_dir), output_folder(spark, output_dir)
-    transactions.extend_history(_arrivals(spark, input_dir, arrivals), bank, folder).awaitTermination()
+    transactions.extend_history(
+        _arrivals(spark, input_dir, arrivals), bank, folder
+    ).awaitTermination()
     return transactions.read_history(bank, folder)
 
 

@@ -2,7 +2,8 @@
 
 from datetime import date
 
-# Jobs never read the clock, so that a rerun gives the same rows. This is "today" unless one is given.
+# Jobs never read the clock, so that a rerun gives the same rows. This is "today" unless one is
+# given.
 BUSINESS_DATE = date(2023, 12, 31)
 REPORTING_YEAR = BUSINESS_DATE.year
 

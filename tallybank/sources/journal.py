@@ -60,7 +60,13 @@ OUTCOME_SCHEMA = (
 
 ARGUMENTS = {
     "load_row": ("target_table", "raw_values"),
-    "post_transaction": ("card_id", "transaction_type_id", "counterpart_id", "amount", "value_date"),
+    "post_transaction": (
+        "card_id",
+        "transaction_type_id",
+        "counterpart_id",
+        "amount",
+        "value_date",
+    ),
     "update_account": ("account_id", "new_status", "balance"),
     "issue_card": ("account_id", "new_card"),
     "open_request": ("customer_id", "branch_id", "request_type", "value_date"),
@@ -92,6 +98,15 @@ def read_journal(spark: SparkSession, input_dir: str, journal: str | None = None
     return spark.read.schema(JOURNAL_SCHEMA).parquet(journal_path(input_dir, journal))
 
 
+def question(spark: SparkSession, **arguments: object) -> DataFrame:
+    """A single question for a lookup, such as ``question(spark, card_id=40)``."""
+    typed = [
+        F.lit(value).cast(JOURNAL_SCHEMA[name].dataType).alias(name)
+        for name, value in arguments.items()
+    ]
+    return spark.range(1).select(*typed)
+
+
 def commands_of(journal: DataFrame, *kinds: str) -> DataFrame:
     """The commands of these kinds with their arguments, each once however often it was delivered.
 
@@ -102,7 +117,11 @@ def commands_of(journal: DataFrame, *kinds: str) -> DataFrame:
         for argument in ARGUMENTS[kind]:
             users.setdefault(argument, []).append(f"'{kind}'")
     arguments = [
-        name if len(users[name]) == len(kinds) else f"if(kind IN ({', '.join(users[name])}), {name}, NULL) AS {name}"
+        name
+        if len(users[name]) == len(kinds)
+        else f"if(kind IN ({', '.join(users[name])}), {name}, NULL) AS {name}"
         for name in users
     ]
-    return journal.where(F.col("kind").isin(*kinds)).selectExpr("seq", "kind", *arguments).distinct()
+    return (
+        journal.where(F.col("kind").isin(*kinds)).selectExpr("seq", "kind", *arguments).distinct()
+    )

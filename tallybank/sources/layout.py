@@ -32,6 +32,9 @@ def read_card(copy: Snapshot, card_id: int, date_from: date, date_to: date) -> D
     return (
         copy.read(CLUSTERED)
         .where(F.col("month_start").between(date_from.replace(day=1), date_to))
-        .where((F.col("bank_card_id") == card_id) & F.col("transaction_date").between(date_from, date_to))
+        .where(
+            (F.col("bank_card_id") == card_id)
+            & F.col("transaction_date").between(date_from, date_to)
+        )
         .drop("month_start")
     )

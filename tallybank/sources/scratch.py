@@ -1,7 +1,7 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder.
 
-A written table outlives the executor that made it, cuts the lineage of a loop, and tells the planner
-its true size, so that a small batch of commands is broadcast and a large one is not.
+A written table outlives the executor that made it, cuts the lineage of a loop, and tells the
+planner its true size, so that a small batch of commands is broadcast and a large one is not.
 """
 
 from __future__ import annotations

@@ -3,8 +3,8 @@
 A bank is either a *plain folder* with one ``NAME.parquet`` per table, or the *output folder* of an
 earlier job. A job never changes or removes a file. It writes new Parquet folders and then one small
 manifest, ``_versions/N.json``, that lists the folders of every table. Readers go by the highest
-manifest, so they see all of a job's changes or none. Tables that a job leaves alone, and the old rows
-of those it only adds to, are listed where they already lie instead of being copied.
+manifest, so they see all of a job's changes or none. Tables that a job leaves alone, and the old
+rows of those it only adds to, are listed where they already lie instead of being copied.
 """
 
 from __future__ import annotations
@@ -159,11 +159,17 @@ class SnapshotWriter:
         else:
             self.latest = Snapshot(spark, origin.tables if origin else {})
 
-    def stage_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
+    def stage_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> StoredTable:
         """Stage ``rows`` as the whole of a table."""
         key = self.latest.tables[name].key if name in self.latest.tables else ()
         return StoredTable(ddl(rows.schema), key, [self._write(name, rows, partition_by)])
 
+    def stage_copy(self, name: str, table: StoredTable) -> StoredTable:
+        """Stage the rows of all a table's folders and of its patch as a single folder."""
+        return replace(table, folders=[self._write(name, table.read(self.spark))], patch=None)
+
     def stage_edit(self, name: str, edit: Edit, as_patch: bool = False) -> StoredTable:
         """Stage a change to a table, writing as little as the kind of change allows.
 
@@ -191,7 +197,7 @@ class SnapshotWriter:
         return self.latest
 
     def _stage_insertions(self, name: str, edit: Edit) -> StoredTable:
-        """Also notes the highest id where that is certain, so the next batch need not scan for it."""
+        """Also notes the highest id where that is certain, to spare the next batch a scan."""
         table = self.latest.tables[name]
         if table.last_id is None and not edit.fresh_ids:
             return replace(table, folders=[*table.folders, self._write(name, edit.inserted)])

@@ -1,6 +1,7 @@
 """Tables as CSV or JSON-lines files that lose nothing on the way out and back.
 
-The CSV follows RFC 4180. Null is an empty field and the empty string is ``""``, so no text is reserved.
+The CSV follows RFC 4180. Null is an empty field and the empty string is ``""``, so no text is
+reserved.
 """
 
 from __future__ import annotations
@@ -44,14 +45,16 @@ def write_dump(bank: Bank, folder: str, file_format: str) -> None:
     """Write each table to ``folder/NAME``, which must not exist yet."""
 
     def write(name: str) -> None:
-        writer = bank[name].write.format(file_format).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        writer = (
+            bank[name].write.format(file_format).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        )
         writer.options(**_OPTIONS[file_format]).save(f"{folder}/{name}")
 
     in_parallel(bank.cities.sparkSession, write, TABLES)
 
 
 def read_records(spark: SparkSession, path: str, table: Table, file_format: str) -> DataFrame:
-    """A table's files under its declared schema, plus the text of each record that does not fit it."""
+    """A table's files under its declared schema, plus the text of each unfit record."""
     options = {**_OPTIONS[file_format], "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNPARSED}
     if file_format == "csv":
         options |= {

@@ -19,12 +19,14 @@ from tallybank.streaming.files import start
 def apply_command_stream(
     commands: DataFrame, rule: Rule, writer: SnapshotWriter, interval: str | None = None
 ) -> StreamingQuery:
-    """Start applying ``rule``. Batches must follow ``seq`` order; a repeat may come in any batch."""
+    """Start applying ``rule``. Batches must follow ``seq`` order; repeats may come at any time."""
     used = {"seq", "kind"}.union(*(ARGUMENTS[kind] for kind in rule.kinds))
     # Inside a batch nothing is pushed down to the files any more, so rows and columns are cut here.
     narrowed = of_kind(commands, *rule.kinds).selectExpr(
         *(
-            field.name if field.name in used else f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}"
+            field.name
+            if field.name in used
+            else f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}"
             for field in JOURNAL_SCHEMA
         )
     )
@@ -32,4 +34,9 @@ def apply_command_stream(
     def apply_batch(batch: DataFrame, _: int) -> None:
         apply_commands(writer, batch, rule, as_patch=True)
 
-    return start(narrowed.writeStream.foreachBatch(apply_batch), writer.folder, "+".join(rule.kinds), interval)
+    return start(
+        narrowed.writeStream.foreachBatch(apply_batch),
+        writer.folder,
+        "+".join(rule.kinds),
+        interval,
+    )

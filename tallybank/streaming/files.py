@@ -26,7 +26,13 @@ def read_file_stream(
     return reader.parquet(path)
 
 
-def start(sink: DataStreamWriter, output_dir: str, name: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``, such as "1 minute", or else catch up with the input and stop."""
+def start(
+    sink: DataStreamWriter, output_dir: str, name: str, interval: str | None
+) -> StreamingQuery:
+    """Run a batch every ``interval``, such as "1 minute", or else catch up and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return sink.option("checkpointLocation", f"{output_dir}/_checkpoints/{name}").trigger(**trigger).start()
+    return (
+        sink.option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
+        .trigger(**trigger)
+        .start()
+    )

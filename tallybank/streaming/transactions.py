@@ -56,17 +56,25 @@ def maintain_monthly_activity(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if writer.latest.batch_id is not None and batch_id <= writer.latest.batch_id:
             return
-        so_far = writer.latest.read(MONTHLY_ACTIVITY).select(*key, F.struct(*measures).alias("so_far"))
+        so_far = writer.latest.read(MONTHLY_ACTIVITY).select(
+            *key, F.struct(*measures).alias("so_far")
+        )
         totals = (
             monthly_customer_activity(bank.with_tables(card_transactions=batch))
             .join(so_far, key, "left")
-            .selectExpr(*key, *(f"{name} + coalesce(so_far.{name}, 0) AS {name}" for name in measures))
+            .selectExpr(
+                *key, *(f"{name} + coalesce(so_far.{name}, 0) AS {name}" for name in measures)
+            )
         )
         with scratch_scope(writer.spark):
-            staged = writer.stage_edit(MONTHLY_ACTIVITY, Edit(updated=materialize(totals)), as_patch=True)
+            staged = writer.stage_edit(
+                MONTHLY_ACTIVITY, Edit(updated=materialize(totals)), as_patch=True
+            )
         writer.publish({MONTHLY_ACTIVITY: staged}, batch_id)
 
-    return start(transactions.writeStream.foreachBatch(add_batch), output_dir, MONTHLY_ACTIVITY, interval)
+    return start(
+        transactions.writeStream.foreachBatch(add_batch), output_dir, MONTHLY_ACTIVITY, interval
+    )
 
 
 def read_monthly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
