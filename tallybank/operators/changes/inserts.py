@@ -77,7 +77,7 @@ def _stored_holds(bank: Bank, keyed: Mapping[str, Iterable[str]], asked: DataFra
 def with_key_conflicts(
     bank: Bank, inserts: DataFrame, keyed: Mapping[str, Iterable[str]]
 ) -> DataFrame:
-    """Add ``taken``, the ``table.column`` of each key that an insert found held, and ``lacks_parent``.
+    """Add ``lacks_parent`` and ``taken``, the ``table.column`` of each key that was not free.
 
     ``inserts`` is a written table with ``seq``, ``turn``, ``until``, an array of ``claims`` and a
     ``fault``. An insert with a fault is told of its conflicts but holds nothing. ``keyed`` names
