@@ -7,17 +7,20 @@ tasks, sorted by Spark and folded in one streaming pass each.
 An account with too many entries for one task is cut into blocks that are folded side by side, each
 from a guess at its opening state. The blocks' results give better guesses, and blocks whose guess
 changed are folded again, as in the parareal method (Lions, Maday and Turinici, 2001). When every
-block opens exactly as the one before it closed, the result is that of a single fold. Each pass
-fixes at least one more block, and an account that stays clear of its limits needs about three
-however long it is.
+block opens exactly as the one before it closed, the result is that of a single fold.
+
+An account that stays clear of its limits settles in about three passes, however long it is. One
+that keeps running dry forgets a wrong guess only after some ten million entries, so later passes
+carry the state through *stretches* of consecutive blocks that are longer than that.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import chain, pairwise, repeat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +29,11 @@ from tallybank.operators.common.lifetimes import BEGINNING
 from tallybank.schema import BALANCE
 from tallybank.sources.scratch import materialize
 
-# No task folds many more entries of one account than this.
 BLOCK_ENTRIES = 500_000
 
+# Blocks per stretch in each pass. Each number divides the next, and the last one repeats.
+STRETCH_BLOCKS = (1, 1, 8, 64)
+
 # Balances are whole cents, strictly between minus and plus this.
 LIMIT = 10**BALANCE.precision
 
@@ -43,6 +48,7 @@ ACCEPTED, CARD_INVALID, INSUFFICIENT_FUNDS, CONSTRAINT_VIOLATION = range(len(REA
 # (1, 0 or UNSET), and the seq of its last accepted entry, which passed that validity on to them.
 _OPENING = ("opening_cents", "opening_validity", "opening_synced_at")
 _BLOCK = ("account_id", "block")
+_STRETCH = ("account_id", "stretch")
 _ENTRY = (
     "seq",
     "card_validity",  # 1 or 0 as stored; UNSET for an entry that uses no card
@@ -77,8 +83,12 @@ def run_entries(entries: DataFrame) -> DataFrame:
     return _fold(union_all([ordinary, _opened_with(blocks, _true_openings(blocks))]))
 
 
-def _fold(entries: DataFrame) -> DataFrame:
-    """Run each block's entries in order, from its opening state."""
+def _stretch(length: int) -> Column:
+    return F.expr(f"block div {length}")
+
+
+def _fold(entries: DataFrame, length: int = 1) -> DataFrame:
+    """Run each stretch of ``length`` blocks in order, from the opening state of its first."""
 
     def fold(batches):
         current = balance = validity = synced_at = None
@@ -88,9 +98,9 @@ def _fold(entries: DataFrame) -> DataFrame:
                 return zip(*(batch[name].to_numpy().tolist() for name in names))
 
             verdicts, balances = [], []
-            for block, opening, entry in zip(rows(_BLOCK), rows(_OPENING), rows(_ENTRY)):
-                if block != current:
-                    current, (balance, validity, synced_at) = block, opening
+            for stretch, opening, entry in zip(rows(_STRETCH), rows(_OPENING), rows(_ENTRY)):
+                if stretch != current:
+                    current, (balance, validity, synced_at) = stretch, opening
                 seq, card_validity, card_since, needs, adds, sets, sets_validity, malformed = entry
                 if card_validity != UNSET and validity != UNSET and synced_at > card_since:
                     card_validity = validity
@@ -110,9 +120,12 @@ def _fold(entries: DataFrame) -> DataFrame:
             batch = batch.append_column("verdict", pa.array(verdicts, pa.int32()))
             yield batch.append_column("cents_after", pa.array(balances, pa.int64()))
 
+    entries = entries.withColumn("stretch", _stretch(length))
     schema = T.StructType(list(entries.schema)).add("verdict", "integer").add("cents_after", "long")
     return (
-        entries.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "seq").mapInArrow(fold, schema)
+        entries.repartition(*_STRETCH)
+        .sortWithinPartitions(*_STRETCH, "seq")
+        .mapInArrow(fold, schema)
     )
 
 
@@ -124,14 +137,18 @@ def _true_openings(blocks: DataFrame) -> DataFrame:
     """The state in which each block really opens. The first guess is the account's stored state."""
     blocks = blocks.select(*_BLOCK, *_OPENING, *_ENTRY)
     guesses, kept = blocks.select(*_BLOCK, *_OPENING).distinct(), []
-    while True:
-        folded = _summaries(_fold(_opened_with(blocks, guesses)))
+    for length, next_length in pairwise(chain(STRETCH_BLOCKS, repeat(STRETCH_BLOCKS[-1]))):
+        folded = _summaries(_fold(_opened_with(blocks, guesses), length))
+        folded = folded.withColumn("guessed", F.col("block") % length == 0)
         summaries = materialize(_with_next_guess(union_all([folded, *kept])))
-        confirmed = F.col("next_guess") == F.struct(*_OPENING)
-        guesses = summaries.where(~confirmed).select(*_BLOCK, "next_guess.*")
-        if guesses.isEmpty():
-            return summaries
-        kept = [summaries.where(confirmed).drop("next_guess")]
+        wrong = F.col("guessed") & (F.col("next_guess") != F.struct(*_OPENING))
+        if summaries.where(wrong).isEmpty():
+            return summaries.select(*_BLOCK, "next_guess.*")
+
+        stretch = Window.partitionBy("account_id", _stretch(next_length))
+        summaries = summaries.withColumn("stale", F.bool_or(wrong).over(stretch))
+        guesses = summaries.where("stale").select(*_BLOCK, "next_guess.*")
+        kept = [summaries.where("NOT stale").drop("stale", "next_guess")]
 
 
 def _summaries(folded: DataFrame) -> DataFrame:
@@ -147,6 +164,7 @@ def _summaries(folded: DataFrame) -> DataFrame:
     status_set_at = F.when(accepted & (F.col("sets_validity") != UNSET), F.col("seq"))
     return folded.groupBy(*_BLOCK, *_OPENING).agg(
         F.max_by("cents_after", "seq").alias("closing_cents"),
+        F.sum(F.when(accepted, F.col("adds_cents")).otherwise(0)).alias("net_cents"),
         F.max_by("sets_validity", status_set_at).alias("validity"),
         F.max(F.when(accepted, F.col("seq"))).alias("synced_at"),
         F.bool_or(hit_limit | (accepted & (F.col("sets_cents") != UNSET))).alias("anchored"),
@@ -171,7 +189,7 @@ def _with_next_guess(summaries: DataFrame) -> DataFrame:
         for name, result in zip(_OPENING, ("expected_cents", "validity", "synced_at"))
     ]
     return (
-        summaries.withColumn("net_so_far", F.sum(closing - F.col("opening_cents")).over(in_order))
+        summaries.withColumn("net_so_far", F.sum("net_cents").over(in_order))
         .withColumn("expected_cents", plausible)
         .select(*summaries.columns, F.struct(*guess).alias("next_guess"))
     )

@@ -49,8 +49,11 @@ def test_blocks_agree_with_one_fold_when_limits_and_statuses_interfere(
     _assert_ledger_is_right(spark, messy_dir, output_dir)
 
 
+@pytest.mark.parametrize(
+    ("stretches", "most_passes"), [((1, 2, 8), 6), (running_balance.STRETCH_BLOCKS, 4)]
+)
 def test_blocks_agree_with_one_fold_on_an_account_that_is_always_nearly_empty(
-    spark, make_bank, output_dir, monkeypatch
+    spark, make_bank, output_dir, monkeypatch, count_calls, stretches, most_passes
 ):
     dice = random.Random(3)
     postings = [
@@ -63,8 +66,11 @@ def test_blocks_agree_with_one_fold_on_an_account_that_is_always_nearly_empty(
         bank_cards=[{}],
         bank_commands=postings,
     )
-    monkeypatch.setattr(running_balance, "BLOCK_ENTRIES", 50)
+    monkeypatch.setattr(running_balance, "BLOCK_ENTRIES", 10)
+    monkeypatch.setattr(running_balance, "STRETCH_BLOCKS", stretches)
+    passes = count_calls(running_balance, "_summaries")
     _assert_ledger_is_right(spark, bank, output_dir)
+    assert len(passes) <= most_passes
 
 
 def test_a_solvent_account_settles_in_a_few_passes_however_many_blocks(
@@ -79,6 +85,7 @@ def test_a_solvent_account_settles_in_a_few_passes_however_many_blocks(
         transaction_types=TYPES, accounts=[{"balance": 0}], bank_cards=[{}], bank_commands=postings
     )
     monkeypatch.setattr(running_balance, "BLOCK_ENTRIES", 40)
+    monkeypatch.setattr(running_balance, "STRETCH_BLOCKS", (1,))
     passes = count_calls(running_balance, "_summaries")
     _assert_ledger_is_right(spark, bank, output_dir)
     assert len(passes) <= 4
