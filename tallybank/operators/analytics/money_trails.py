@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,9 @@ from tallybank.operators.common.ownership import card_accounts
 from tallybank.schema import FROZEN
 from tallybank.sources.scratch import materialize, scratch_path
 
+# The accounts already passed are cut out of the network after this many levels of the search.
+LEVELS_PER_PRUNING = 4
+
 _CHANNEL = ["card_number", "is_credit"]
 
 
@@ -47,28 +48,34 @@ def reachable_accounts(bank: Bank, sources: DataFrame) -> DataFrame:
     ``hops`` is the fewest payments needed and ``source_account_id`` the lowest source that near.
     The search is breadth-first, and each level is written once and never copied.
     """
-    spark = sources.sparkSession
-    ends = materialize(_channel_ends(bank))
-    payers, payees = (ends.where(side).drop("pays") for side in ("pays", "NOT pays"))
-    lowest_source = F.min("source_account_id").alias("source_account_id")
-
+    spark, ends = sources.sparkSession, materialize(_channel_ends(bank))
     level = sources.selectExpr("account_id", "0 AS hops", "account_id AS source_account_id")
-    levels, reader = [], spark.read.schema(level.schema)
-    for hops in count(1):
-        levels.append(scratch_path(spark))
-        level.write.parquet(levels[-1])
-        frontier, reached = reader.parquet(levels[-1]), reader.parquet(*levels)
+    reader, levels, unpruned = spark.read.schema(level.schema), [], []
+    while True:
+        path = scratch_path(spark)
+        level.write.parquet(path)
+        levels.append(path)
+        frontier = reader.parquet(path)
         if frontier.isEmpty():
-            return reached
-        channels = payers.join(frontier, "account_id").groupBy(*_CHANNEL).agg(lowest_source)
-        level = (
-            skew_join(payees, channels, _CHANNEL)
-            .groupBy("account_id")
-            .agg(F.lit(hops).alias("hops"), lowest_source)
-            .join(reached, "account_id", "left_anti")
+            return reader.parquet(*levels)
+        if len(unpruned) == LEVELS_PER_PRUNING:
+            ends = materialize(ends.join(reader.parquet(*unpruned), "account_id", "left_anti"))
+            unpruned = []
+        unpruned.append(path)
+        level = _one_hop_on(frontier, ends).join(
+            reader.parquet(*unpruned), "account_id", "left_anti"
         )
 
 
+def _one_hop_on(frontier: DataFrame, ends: DataFrame) -> DataFrame:
+    """The accounts that the frontier pays, each with the lowest source that reaches it."""
+    lowest_source = F.min("source_account_id").alias("source_account_id")
+    paid_into = ends.where("pays").join(frontier, "account_id")
+    channels = paid_into.groupBy(*_CHANNEL, "hops").agg(lowest_source)
+    payees = skew_join(ends.where("NOT pays"), channels, _CHANNEL)
+    return payees.groupBy("account_id", F.expr("hops + 1 AS hops")).agg(lowest_source)
+
+
 def frozen_account_reach(bank: Bank) -> DataFrame:
     """Every account that money from a frozen account can have reached."""
     return reachable_accounts(bank, bank.accounts.where(F.col("account_status") == FROZEN))

@@ -100,36 +100,61 @@ def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
     )
 
 
-def decide_from_history(bank: Bank, journal: DataFrame) -> DataFrame:
-    """Decide the closures against tables whose lifetimes already tell when each row was there."""
-    mentions = union_all(
-        [
-            bank.feedback.selectExpr("employee_id", "true AS by_review", *LIFETIME),
-            bank.service_requests.selectExpr(
-                "employee_id", "false AS by_review", "branch_id AS user_id", *LIFETIME
-            ),
-        ]
-    ).distinct()
-    staff = bank.employees.selectExpr(
+def _obstacles(history: Bank) -> DataFrame:
+    """When each branch's staff was named ``by_review``, or by a request of a ``borrower_id``."""
+    reviews = history.feedback.selectExpr("employee_id", "true AS by_review", *LIFETIME)
+    requests = history.service_requests.selectExpr(
+        "employee_id", "false AS by_review", "branch_id AS borrower_id", *LIFETIME
+    )
+    staff = history.employees.selectExpr(
         "employee_id", "branch_id", "inserted_at AS hired_at", "deleted_at AS left_at"
     )
-    obstacles = (
-        skew_join(mentions, staff, "employee_id")
-        .where("by_review OR user_id <> branch_id")
+    return (
+        skew_join(union_all([reviews, requests]).distinct(), staff, "employee_id")
+        .where("by_review OR borrower_id <> branch_id")
         .selectExpr(
             "branch_id",
+            "borrower_id",
             "by_review",
             "greatest(inserted_at, hired_at) AS inserted_at",
             "least(deleted_at, left_at) AS deleted_at",
         )
     )
-    commands = look_up_greatest(commands_of(journal, KIND), obstacles, "branch_id", "by_review")
-    obstacle = first_reason(
-        blocked_by_feedback=F.col("by_review"), blocked_by_request=~F.col("by_review")
-    )
-    return as_outcomes(
-        with_deletion_verdict(commands, bank.branches, "branch_id", obstacle, "branch_not_found")
-    )
+
+
+def _ended_by(closures: DataFrame, rows: DataFrame, branch_column: str) -> DataFrame:
+    """``rows`` with their lifetimes cut short where the branch in ``branch_column`` closes."""
+    closed = skew_join(rows, closures.toDF(branch_column, "closed_at"), branch_column, "left")
+    return closed.withColumn("deleted_at", F.least("deleted_at", "closed_at")).drop("closed_at")
+
+
+def decide_from_history(history: Bank, journal: DataFrame) -> tuple[DataFrame, Bank]:
+    """Decide the closures against tables whose lifetimes tell when each row was there.
+
+    A closure that the history does not foresee ends requests early, and may start a chain of
+    further closures. These are followed up, and the history is returned with its requests
+    corrected.
+    """
+    commands, requests = commands_of(journal, KIND), history.service_requests
+    standing = obstacles = materialize(_obstacles(history))
+    by_review = F.col("by_review")
+    obstacle = first_reason(blocked_by_feedback=by_review, blocked_by_request=~by_review)
+    known = 0
+    while True:
+        attempts = look_up_greatest(commands, standing, "branch_id", "by_review")
+        decided = with_deletion_verdict(
+            attempts, history.branches, "branch_id", obstacle, "branch_not_found"
+        )
+        unforeseen = (
+            decided.where("accepted AND seq < row_until")
+            .groupBy("branch_id")
+            .agg(F.min("seq").alias("closed_at"))
+        )
+        previously, known = known, unforeseen.count()
+        if known == previously:
+            return as_outcomes(decided), history.with_tables(service_requests=requests)
+        standing = _ended_by(unforeseen, obstacles, "borrower_id")
+        requests = _ended_by(unforeseen, history.service_requests, "branch_id")
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:

@@ -19,7 +19,9 @@ def with_deletion_verdict(
     ``obstacle`` is the reason, if any, why the row cannot go at the time of the attempt. An attempt
     on a row that does not exist, or no longer does, is refused as ``not_found``.
     """
-    attempts = look_up(commands, with_lifetime(rows), key, "inserted_at AS row_since")
+    attempts = look_up(
+        commands, with_lifetime(rows), key, "inserted_at AS row_since", "deleted_at AS row_until"
+    )
     attempts = materialize(attempts.withColumn("obstacle", obstacle))
     row = [key, "row_since"]
     successes = attempts.where("obstacle IS NULL").groupBy(*row).agg(F.min("seq").alias("gone_at"))

@@ -1,12 +1,13 @@
 """Replaying every kind of change in one order.
 
 Kinds depend on each other in one direction: loads, then requests, then reviews; loads, then cards,
-then the ledger. So each is decided in bulk against tables whose rows carry lifetimes. Only
-deletions close a circle, as they depend on all of these and all depend on them. They are guessed,
-everything else is decided under the guess, and the deletions are decided afresh, until they come
-out as guessed. A command depends only on earlier ones, so each pass corrects at least the earliest
-wrong guess, and a guess that confirms itself is the one that running the commands one by one would
-give.
+then the ledger. So each is decided in bulk, by its own rule, against tables whose rows carry
+lifetimes. Only deletions close a circle, as they depend on the others and the others on them.
+
+They are therefore guessed, at first as none. Everything else is decided under the guess and the
+deletions are decided afresh, until they come out as guessed, which mostly takes two passes. A
+command depends only on earlier ones, so each pass corrects at least the earliest wrong guess, and a
+guess that confirms itself is what running the commands one by one would give.
 
 Ids that the replay itself gives out (to issued cards, opened requests, postings and reviews) lie
 above all stored and loaded ids. They become known when it is published, so its own commands cannot
@@ -15,11 +16,10 @@ name them.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
@@ -35,175 +35,117 @@ from tallybank.operators.changes import (
 )
 from tallybank.operators.changes.inserts import id_claim, with_key_conflicts
 from tallybank.operators.changes.rule import Rule, as_outcomes, new_id, of_kind, with_verdict
+from tallybank.operators.changes.timeline import (
+    DELETED_BY,
+    deletions_in,
+    fate_of_record,
+    living_from_seq,
+    timeline_of,
+)
 from tallybank.operators.common.claims import MARKS
 from tallybank.operators.common.frames import union_all
 from tallybank.operators.common.lifetimes import BEGINNING, END, look_up
-from tallybank.schema import BANK_CARDS, ID, TABLES
+from tallybank.schema import BANK_CARDS, TABLES
 from tallybank.session import side_by_side
 from tallybank.sources.journal import ARGUMENTS, commands_of
 from tallybank.sources.scratch import materialize
 
 KINDS = tuple(kind for kind in ARGUMENTS if not kind.startswith("ask_"))
 
-# The tables that can lose rows: the command that deletes them and the column it goes by.
-_DELETED_BY = {
-    "customers": (customers.DELETION, "customer_id"),
-    **dict.fromkeys(branches.CASCADE, (branches.KIND, "branch_id")),
-}
-
 # The tables whose loads can decide a deletion. The others are loaded once, afterwards.
 _INTERLOCKED = ("cities", "customers", "accounts", "feedback", *branches.CASCADE)
 
 
-def _deletions(outcomes: DataFrame) -> DataFrame:
-    """The accepted deletions, each with the span in which the rows it removes were inserted."""
-    accepted = of_kind(outcomes, customers.DELETION, branches.KIND).where("accepted")
-    previous = F.lag("deleted_at", default=BEGINNING).over(
-        Window.partitionBy("fate").orderBy("deleted_at")
-    )
-    return accepted.selectExpr(
-        "kind || string(coalesce(customer_id, branch_id)) AS fate", "seq AS deleted_at"
-    ).withColumn("inserted_at", previous)
-
-
-def _with_fate(rows: DataFrame, table: str, deletions: DataFrame) -> DataFrame:
-    """Give rows that were inserted at ``seq`` their lifetime."""
-    if table in _DELETED_BY:
-        kind, column = _DELETED_BY[table]
-        rows = rows.withColumn("fate", F.expr(f"'{kind}' || string({column})"))
-        rows = look_up(rows, deletions, "fate", "deleted_at").drop("fate")
-        ended = F.coalesce("deleted_at", F.lit(END))
-    else:
-        ended = F.lit(END)
-    return rows.withColumn("deleted_at", ended).withColumnRenamed("seq", "inserted_at")
+def replay_journal(today: date) -> Rule:
+    """The rule for a journal of all kinds of change, whose reviews are submitted on ``today``."""
+    return Rule(KINDS, tuple(TABLES), partial(_decide, today=today), _edits)
 
 
-def _timeline(bank: Bank, deletions: DataFrame, loads: DataFrame | None = None) -> Bank:
-    """The stored rows and the accepted ones of ``loads``, all with their lifetimes."""
+def _decide(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
+    inserts = materialize(_inserts(journal))
+    interlocked = F.col("target_table").isin(*_INTERLOCKED).eqNullSafe(True)
+    keyed = loading.keyed_columns(_INTERLOCKED)
 
-    def open_table(name: str) -> DataFrame:
-        rows = [bank[name].withColumn("seq", F.lit(BEGINNING))]
-        if loads is not None:
-            rows.append(loading.loaded_rows(loads.where("accepted"), TABLES[name], F.col("seq")))
-        return _with_fate(union_all(rows), name, deletions)
+    guess = deletions_in(journal.limit(0))
+    while True:
+        loads = _decide_inserts(timeline_of(bank, guess), inserts.where(interlocked), guess, keyed)
+        timeline = timeline_of(bank, guess, loads)
+        desk, history = _decide_desk(timeline, journal, guess, today)
+        closures, history = branches.decide_from_history(history, journal)
+        deletions = union_all([closures, customers.DELETE_CUSTOMERS.decide(history, journal)])
+        tried, guess = guess, materialize(deletions_in(deletions.where("accepted")))
+        if union_all([tried, guess]).groupBy("deleted_at").count().where("count = 1").isEmpty():
+            break
 
-    return Bank(open_table)
+    keyed = loading.keyed_columns(name for name in TABLES if name not in _INTERLOCKED)
+    keyed["bank_cards"].append("account_id")
+    inserted = union_all(
+        [loads, _decide_inserts(timeline, inserts.where(~interlocked), guess, keyed)]
+    )
+    timeline = timeline_of(bank, guess, inserted)
+    issued_id = new_id(timeline, BANK_CARDS, journal, cards.KIND)
+    return union_all(
+        [
+            inserted.withColumn("new_id", F.coalesce("new_id", issued_id)),
+            desk,
+            deletions,
+            ledger.RUN_LEDGER.decide(timeline, journal),
+            customers.UPDATE_CONTACTS.decide(timeline, journal),
+        ]
+    )
 
 
 def _inserts(journal: DataFrame) -> DataFrame:
-    """The loads and card issues with their claims and ``fate``, the deletion that ends them."""
-    target = F.col("target_table")
-    fate = F.coalesce(
-        *(
-            F.when(
-                target == name,
-                F.concat(F.lit(kind), loading.raw_id(TABLES[name].columns.index(column))),
-            )
-            for name, (kind, column) in _DELETED_BY.items()
-        )
-    )
+    """The loads and card issues with their claims, in their joint order."""
     # A loaded card may be its account's second, but no card can be issued after it.
-    account = F.when(
-        target == BANK_CARDS.name, loading.raw_id(BANK_CARDS.columns.index("account_id"))
-    )
-    marked = F.array_append("claims", id_claim("bank_cards", "account_id", account, MARKS))
-    loads = loading.as_inserts(commands_of(journal, loading.KIND)).withColumns(
-        {"fate": fate, "claims": marked}
-    )
+    is_card = F.col("target_table") == BANK_CARDS.name
+    account = F.when(is_card, loading.raw_id(BANK_CARDS.columns.index("account_id")))
+    claims = F.array_append("claims", id_claim("bank_cards", "account_id", account, MARKS))
+    loads = loading.as_inserts(commands_of(journal, loading.KIND)).withColumn("claims", claims)
     issues = cards.as_inserts(commands_of(journal, cards.KIND))
-    return union_all([loads, issues]).withColumn("turn", F.col("seq"))
+    return union_all([loads, issues]).withColumns({"turn": F.col("seq"), "fate": fate_of_record()})
 
 
-def _decide_inserts(stored: Bank, inserts: DataFrame, keyed: dict[str, list[str]]) -> DataFrame:
-    is_load = F.col("kind") == loading.KIND
-    reason = F.when(is_load, loading.reason()).otherwise(cards.reason())
-    decided = with_verdict(with_key_conflicts(stored, inserts, keyed), reason)
+def _decide_inserts(
+    timeline: Bank, inserts: DataFrame, deletions: DataFrame, keyed: dict[str, list[str]]
+) -> DataFrame:
+    inserts = look_up(inserts, deletions, "fate", "deleted_at AS until")
+    reason = F.when(F.col("kind") == loading.KIND, loading.reason()).otherwise(cards.reason())
+    decided = with_verdict(with_key_conflicts(timeline, inserts, keyed), reason)
     return materialize(as_outcomes(decided, new_id=F.when(F.col("accepted"), loading.raw_id())))
 
 
-def _first_guess(bank: Bank, journal: DataFrame) -> DataFrame:
-    """The deletions that the stored tables alone would allow."""
-    decided = side_by_side(
-        journal.sparkSession,
-        lambda: customers.DELETE_CUSTOMERS.decide(bank, journal),
-        lambda: branches.DELETE_BRANCHES.decide(bank, journal),
-    )
-    return materialize(_deletions(union_all(decided)))
-
-
-def _decide_under(
-    guess: DataFrame, timeline: Bank, journal: DataFrame, today: date
-) -> tuple[DataFrame, DataFrame]:
-    """The outcomes of the service desk's commands, and of the deletions that follow from them."""
-    spark = journal.sparkSession
+def _decide_desk(
+    timeline: Bank, journal: DataFrame, deletions: DataFrame, today: date
+) -> tuple[DataFrame, Bank]:
+    """The outcomes of the commands on requests and reviews, and the timeline with their effects."""
     openings, changes = side_by_side(
-        spark,
+        journal.sparkSession,
         lambda: materialize(requests.OPEN_REQUESTS.decide(timeline, journal)),
         lambda: materialize(requests.decide_together(timeline, journal)),
     )
-    history = timeline.with_tables(
-        service_requests=materialize(requests.request_history(timeline, changes))
-    )
+    states = materialize(requests.request_history(timeline, changes))
+    history = timeline.with_tables(service_requests=states)
     ratings = materialize(reviews.decide_reviews(history, journal, today))
 
     def with_new_rows(table: str, outcomes: DataFrame, *columns: str) -> DataFrame:
-        added = _with_fate(outcomes.where("accepted").select("seq", *columns), table, guess)
-        return union_all([history[table], added])
+        added = outcomes.where("accepted").select("seq", *columns)
+        return union_all([history[table], living_from_seq(added, table, deletions)])
 
-    history = history.with_tables(
+    return union_all([openings, as_outcomes(changes), ratings]), history.with_tables(
         service_requests=with_new_rows("service_requests", openings, "customer_id", "branch_id"),
         feedback=with_new_rows("feedback", ratings, "customer_id", "employee_id"),
     )
-    deletions = side_by_side(
-        spark,
-        lambda: customers.DELETE_CUSTOMERS.decide(history, journal),
-        lambda: branches.decide_from_history(history, journal),
-    )
-    return union_all([openings, as_outcomes(changes), ratings]), union_all(deletions)
-
-
-def _decide(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
-    inserts, guess = side_by_side(
-        journal.sparkSession,
-        lambda: materialize(_inserts(journal)),
-        lambda: _first_guess(bank, journal),
-    )
-    interlocked = F.col("target_table").isin(*_INTERLOCKED).eqNullSafe(True)
-    while True:
-        fated = look_up(inserts.where(interlocked), guess, "fate", "deleted_at AS until")
-        loads = _decide_inserts(_timeline(bank, guess), fated, loading.keyed_columns(_INTERLOCKED))
-        timeline = _timeline(bank, guess, loads)
-        desk, deletions = _decide_under(guess, timeline, journal, today)
-        tried, guess = guess, materialize(_deletions(deletions))
-        if union_all([tried, guess]).groupBy("deleted_at").count().where("count = 1").isEmpty():
-            break
-
-    keyed = loading.keyed_columns(name for name in TABLES if name not in _INTERLOCKED)
-    keyed["bank_cards"].append("account_id")
-    later = _decide_inserts(
-        timeline, inserts.where(~interlocked).withColumn("until", F.lit(None).cast(ID)), keyed
-    )
-    loads = union_all([loads, later])
-    timeline = _timeline(bank, guess, loads)
-    issued_id = new_id(timeline, BANK_CARDS, journal, cards.KIND)
-    return union_all(
-        [
-            loads.withColumn("new_id", F.coalesce("new_id", issued_id)),
-            desk,
-            deletions,
-            ledger.RUN_LEDGER.decide(timeline, journal),
-            customers.UPDATE_CONTACTS.decide(timeline, journal),
-        ]
-    )
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    deletions, survives = materialize(_deletions(accepted)), F.col("deleted_at") == END
-    timeline = _timeline(bank, deletions, accepted)
+    """Each rule's own edits, made on the rows that remain in the end, plus loads and deletions."""
+    deletions, survives = materialize(deletions_in(accepted)), F.col("deleted_at") == END
+    timeline = timeline_of(bank, deletions, accepted)
     survivors = Bank(lambda name: timeline[name].where(survives))
 
-    def on_survivors(table: str, kinds: Collection[str]) -> DataFrame:
-        """Leaves out the changes to rows that were deleted afterwards."""
+    def lasting(table: str, *kinds: str) -> DataFrame:
+        """The changes of these kinds, but for those to rows that were deleted afterwards."""
         changes = of_kind(accepted, *kinds)
         return look_up(changes, survivors[table], TABLES[table].key, "true AS kept").where("kept")
 
@@ -211,33 +153,26 @@ def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
         "new_id AS card_id", "new_card.*", "account_id", "seq AS inserted_at"
     )
     with_issued = survivors.with_tables(bank_cards=union_all([survivors.bank_cards, issued]))
-    opened = _with_fate(of_kind(accepted, requests.OPENING), "service_requests", deletions)
+    opened = living_from_seq(of_kind(accepted, requests.OPENING), "service_requests", deletions)
+    handled = lasting("service_requests", requests.ASSIGNMENT, requests.UPDATE)
     by_rules = [
         cards.ISSUE_CARDS.edits(survivors, accepted),
         ledger.RUN_LEDGER.edits(with_issued, accepted),
         requests.OPEN_REQUESTS.edits(survivors, opened.where(survives)),
-        requests.request_edits(
-            survivors, on_survivors("service_requests", [requests.ASSIGNMENT, requests.UPDATE])
-        ),
+        requests.request_edits(survivors, handled),
         reviews.review_edits(survivors, accepted),
-        customers.UPDATE_CONTACTS.edits(survivors, on_survivors("customers", [customers.UPDATE])),
+        customers.UPDATE_CONTACTS.edits(survivors, lasting("customers", customers.UPDATE)),
     ]
 
     def edit_of(name: str) -> Edit:
-        table, edits = TABLES[name], [rule[name] for rule in by_rules if name in rule]
-        loaded = survivors[name].where(F.col("inserted_at") > BEGINNING).select(*table.columns)
-        deleted = timeline[name].where(~survives).select(table.key)
+        edits = [edits_of_rule[name] for edits_of_rule in by_rules if name in edits_of_rule]
+        loaded = survivors[name].where(F.col("inserted_at") > BEGINNING)
+        numbered = [edit.inserted for edit in edits if edit.inserted is not None]
+        gone = timeline[name].where(~survives).select(TABLES[name].key)
         return Edit(
-            deleted=deleted if name in _DELETED_BY else None,
-            inserted=union_all(
-                [loaded, *(edit.inserted for edit in edits if edit.inserted is not None)]
-            ),
+            deleted=gone if name in DELETED_BY else None,
+            inserted=union_all([loaded.select(*TABLES[name].columns), *numbered]),
             updated=next((edit.updated for edit in edits if edit.updated is not None), None),
         )
 
     return {name: edit_of(name) for name in TABLES}
-
-
-def replay_journal(today: date) -> Rule:
-    """The rule for a journal of all kinds of change, whose reviews are submitted on ``today``."""
-    return Rule(KINDS, tuple(TABLES), partial(_decide, today=today), _edits)

@@ -29,7 +29,9 @@ def skew_join(
     changes no row but gives the join a partitioning of its own. ``where`` is a further condition.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    # Equal numbers of different types hash differently, so both sides hash the lookup's types.
+    types = dict(lookup.dtypes)
+    key_hash = F.expr(f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})")
     theirs = {name: f"_lookup_{name}" for name in (*keys, "_key_hash")}
     matches = F.expr(" AND ".join(f"{ours} = {their}" for ours, their in theirs.items()))
     joined = rows.withColumn("_key_hash", key_hash).join(

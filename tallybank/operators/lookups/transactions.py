@@ -16,9 +16,8 @@ from tallybank.sources.scratch import materialize
 
 def _cards_of(bank: Bank, questions: DataFrame) -> DataFrame:
     """The cards of the customers asked about, written down so that the planner knows how many."""
-    asked = bank.customers.join(
-        questions.select("customer_id").distinct(), "customer_id", "left_semi"
-    )
+    ids = questions.select("customer_id").distinct()
+    asked = bank.customers.join(ids, "customer_id", "left_semi")
     owners = card_owners(bank.with_tables(customers=asked))
     return materialize(owners.select("bank_card_id", "card_number", "customer_id"))
 
@@ -36,20 +35,15 @@ def _activity_of(bank: Bank, questions: DataFrame, *more_keys: Column) -> DataFr
 
 def count_transactions_by_month_and_year(bank: Bank, questions: DataFrame) -> DataFrame:
     """How often ``customer_id`` transacted in ``target_month`` of ``target_year``; 0 if never."""
-    month = ["target_year", "target_month"]
+    keys = ["customer_id", "target_year", "target_month"]
+    year = F.year("transaction_date").alias("target_year")
+    month = F.month("transaction_date").alias("target_month")
     counts = (
-        _activity_of(
-            bank,
-            questions,
-            F.year("transaction_date").alias("target_year"),
-            F.month("transaction_date").alias("target_month"),
-        )
-        .groupBy("customer_id", *month)
+        _activity_of(bank, questions, year, month)
+        .groupBy(*keys)
         .agg(F.sum("transaction_count").alias("transaction_count"))
     )
-    return skew_join(questions, counts, ["customer_id", *month], "left").fillna(
-        0, "transaction_count"
-    )
+    return skew_join(questions, counts, keys, "left").fillna(0, "transaction_count")
 
 
 def calculate_transaction_sum(bank: Bank, questions: DataFrame) -> DataFrame:
@@ -88,9 +82,8 @@ def card_statement(bank: Bank, questions: DataFrame) -> DataFrame:
     )
     # Written down so that the planner broadcasts them if they are few, sparing the large shuffle.
     monthly_questions = materialize(
-        questions.withColumns(
-            {"bank_card_id": F.col("card_id"), "months": months_on_record.scalar()}
-        )
+        questions.withColumn("bank_card_id", F.col("card_id"))
+        .withColumn("months", months_on_record.scalar())
         .withColumn("month_start", F.explode(covered))
         .drop("months")
     )
@@ -114,10 +107,12 @@ def get_recent_transactions(
     bank: Bank, questions: DataFrame | None = None, top: int = 5
 ) -> DataFrame:
     """The latest transactions with a counterpart, per ``customer_id`` asked about or for all."""
-    owners = card_owners(bank) if questions is None else _cards_of(bank, questions)
-    payments = bank.card_transactions.join(bank.transaction_types, "transaction_type_id").join(
-        bank.transaction_counterparts, "counterpart_id"
-    )
+    owners = card_owners(bank)
+    typed = bank.card_transactions.join(bank.transaction_types, "transaction_type_id")
+    if questions is not None:
+        owners = _cards_of(bank, questions)
+        typed = typed.join(owners, "bank_card_id", "left_semi")
+    payments = typed.join(bank.transaction_counterparts, "counterpart_id")
     candidates = _latest_per(payments, "bank_card_id", top).join(owners, "bank_card_id")
     return _latest_per(candidates, "customer_id", top).select(
         "customer_id",

@@ -189,6 +189,12 @@ def test_tiles_find_the_greatest_live_row(spark):
     }
 
 
+def test_skew_join_matches_equal_numbers_of_different_types(spark):
+    narrow = spark.range(5).selectExpr("int(id) AS id")
+    assert skew_join(narrow, spark.range(3), "id").count() == 3
+    assert skew_join(spark.range(0, 2**40, 2**38), narrow, "id").count() == 1
+
+
 def test_joining_a_summary_back_splits_the_hot_key(spark, configure):
     configure(
         {
