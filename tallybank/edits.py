@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -24,21 +24,19 @@ def update_rows(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFr
 
 @dataclass(frozen=True)
 class Edit:
-    """What a batch does to one table: deletions first, then insertions, then updates.
+    """What a batch does to one table.
 
-    ``fresh_ids`` says that the inserted rows were numbered above every stored id.
+    ``revised`` is the whole table after updates and deletions, so that rewriting it takes one pass.
+    If nothing was deleted, ``changed`` picks out the rows of ``revised`` that are not as they were.
+    ``inserted`` rows come on top, and ``fresh_ids`` says that they lie above every stored id.
     """
 
-    deleted: DataFrame | None = None
+    revised: DataFrame | None = None
+    changed: Column | None = None
     inserted: DataFrame | None = None
-    updated: DataFrame | None = None
     fresh_ids: bool = False
 
-    def apply(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
-        if self.deleted is not None:
-            table = delete_rows(table, self.deleted)
-        if self.inserted is not None:
-            table = append_rows(table, self.inserted)
-        if self.updated is not None:
-            table = update_rows(table, self.updated, key)
-        return table
+    def apply(self, table: DataFrame) -> DataFrame:
+        if self.revised is not None:
+            table = self.revised.select(*table.columns)
+        return table if self.inserted is None else append_rows(table, self.inserted)

@@ -54,7 +54,7 @@ def _shared_number_links(customers: DataFrame) -> DataFrame:
 def star_forest(links: DataFrame) -> DataFrame:
     """Turn ``(higher, lower)`` links into one from each node to the lowest of its component."""
     while True:
-        links = materialize(_contract_partitions(links))
+        links = materialize(_merge_within_partitions(links))
         nodes = (
             links.selectExpr("stack(2, higher, lower, lower, NULL) AS (node, parent)")
             .groupBy("node")
@@ -69,14 +69,14 @@ def star_forest(links: DataFrame) -> DataFrame:
         )
 
 
-def _contract_partitions(links: DataFrame) -> DataFrame:
+def _merge_within_partitions(links: DataFrame) -> DataFrame:
     """Replace the links in each partition by stars that connect the same nodes.
 
     Partitioning by the higher end cannot be skewed: a hub is the *lower* end of its many links, and
     a node leaves a pass as the higher end of at most one link per partition.
     """
 
-    def contract(batches):
+    def merge(batches):
         chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not chunks:
             return
@@ -90,4 +90,4 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
         leaves = ids != ids[root]
         yield pa.record_batch({"higher": ids[leaves], "lower": ids[root][leaves]})
 
-    return links.repartition("higher").mapInArrow(contract, "higher bigint, lower bigint")
+    return links.repartition("higher").mapInArrow(merge, "higher bigint, lower bigint")

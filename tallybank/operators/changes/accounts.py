@@ -37,19 +37,26 @@ def account_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
         last_given("new_status").alias("new_status"),
         F.max("seq").alias("synced_at"),
     )
-    accounts = bank.accounts.join(latest, "account_id").withColumns(
+    accounts = bank.accounts.join(latest, "account_id", "left").withColumns(
         {
             "balance": F.coalesce("new_balance", "balance"),
             "account_status": F.coalesce("new_status", "account_status"),
         }
     )
-    due = accounts.select("account_id", "synced_at", validity_for("account_status").alias("due"))
+    touched = F.col("synced_at").isNotNull()
+    due = accounts.where(touched).select(
+        "account_id", "synced_at", validity_for("account_status").alias("due")
+    )
+    outdated = "due IS NOT NULL AND due IS DISTINCT FROM validity AND synced_at >= inserted_at"
     cards = (
-        skew_join(with_lifetime(bank.bank_cards), due, "account_id")
-        .where("due IS NOT NULL AND due IS DISTINCT FROM validity AND synced_at >= inserted_at")
-        .withColumn("validity", F.col("due"))
+        skew_join(with_lifetime(bank.bank_cards), due, "account_id", "left")
+        .withColumn("outdated", F.expr(outdated))
+        .withColumn("validity", F.expr("if(outdated, due, validity)"))
     )
-    return {"accounts": Edit(updated=accounts), "bank_cards": Edit(updated=cards)}
+    return {
+        "accounts": Edit(revised=accounts, changed=touched),
+        "bank_cards": Edit(revised=cards, changed=F.col("outdated")),
+    }
 
 
 UPDATE_ACCOUNTS = Rule((KIND,), ("accounts", "bank_cards"), _decide, account_edits)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
-from tallybank.edits import Edit
+from tallybank.edits import Edit, delete_rows
 from tallybank.functions.rules import first_reason
 from tallybank.operators.changes.deletions import with_deletion_verdict
 from tallybank.operators.changes.rule import Rule, as_outcomes, with_verdict
@@ -29,14 +29,10 @@ CASCADE = ("branches", "employees", "service_requests")
 def _branch_facts(bank: Bank) -> DataFrame:
     """Per ``branch_id``: is it stored, is its staff reviewed, and what would go with it?"""
     reviewed = bank.feedback.selectExpr("employee_id", "true AS reviewed").distinct()
-    rows = [
-        bank.branches.selectExpr("branch_id", "true AS found"),
-        bank.employees.join(reviewed, "employee_id", "left").select(
-            "branch_id", "employee_id", "reviewed"
-        ),
-        bank.service_requests.select("branch_id", "request_id"),
-    ]
-    return union_all(rows).groupBy("branch_id").agg(
+    staff = bank.employees.select("branch_id", "employee_id").join(reviewed, "employee_id", "left")
+    requests = bank.service_requests.select("branch_id", "request_id")
+    rows = union_all([bank.branches.selectExpr("branch_id", "true AS found"), staff, requests])
+    return rows.groupBy("branch_id").agg(
         F.max("found").alias("found"),
         F.max("reviewed").alias("reviewed"),
         F.count("request_id").alias("requests"),
@@ -61,11 +57,11 @@ def _closures(attempts: DataFrame, borrowers: DataFrame) -> DataFrame:
 
     Each pass adds the branches that the previous one cleared the way for.
     """
-    free_after, known = borrowers.selectExpr("branch_id", f"{END} AS closed_at"), 0
+    waits, known = borrowers.withColumn("closed_at", F.lit(END)), 0
     while True:
-        free_after = free_after.groupBy("branch_id").agg(F.max("closed_at").alias("free_after"))
+        cleared = waits.groupBy("branch_id").agg(F.max("closed_at").alias("free_after"))
         closures = materialize(
-            skew_join(attempts, free_after, "branch_id", "left")
+            skew_join(attempts, cleared, "branch_id", "left")
             .where("free_after IS NULL OR seq > free_after")
             .groupBy("branch_id")
             .agg(F.min("seq").alias("closed_at"))
@@ -73,10 +69,8 @@ def _closures(attempts: DataFrame, borrowers: DataFrame) -> DataFrame:
         previously, known = known, closures.count()
         if known == previously:
             return closures
-        closed = closures.withColumnRenamed("branch_id", "borrower_id")
-        free_after = borrowers.join(closed, "borrower_id", "left").selectExpr(
-            "branch_id", f"coalesce(closed_at, {END}) AS closed_at"
-        )
+        waits = borrowers.join(closures.toDF("borrower_id", "closed_at"), "borrower_id", "left")
+        waits = waits.withColumn("closed_at", F.coalesce("closed_at", F.lit(END)))
 
 
 def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
@@ -158,7 +152,8 @@ def decide_from_history(history: Bank, journal: DataFrame) -> tuple[DataFrame, B
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    return dict.fromkeys(CASCADE, Edit(deleted=accepted.select("branch_id")))
+    closed = accepted.select("branch_id")
+    return {name: Edit(revised=delete_rows(bank[name], closed)) for name in CASCADE}
 
 
 DELETE_BRANCHES = Rule((KIND,), (*CASCADE, "feedback"), _decide, _edits)

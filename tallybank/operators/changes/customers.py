@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
-from tallybank.edits import Edit
+from tallybank.edits import Edit, delete_rows
 from tallybank.functions.rules import any_of, first_reason, unfit
 from tallybank.operators.changes.deletions import with_deletion_verdict
 from tallybank.operators.changes.rule import Rule, as_outcomes, last_given, of_kind, with_verdict
@@ -31,13 +31,12 @@ def _decide_updates(bank: Bank, journal: DataFrame) -> DataFrame:
 
 
 def _update_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    latest = of_kind(accepted, UPDATE).groupBy("customer_id").agg(
-        *(last_given(name).alias(f"new_{name}") for name in CONTACTS)
-    )
+    given = [last_given(name).alias(f"new_{name}") for name in CONTACTS]
+    latest = of_kind(accepted, UPDATE).groupBy("customer_id").agg(*given)
     contacts = {name: F.coalesce(f"new_{name}", name) for name in CONTACTS}
-    return {
-        "customers": Edit(updated=bank.customers.join(latest, "customer_id").withColumns(contacts))
-    }
+    revised = bank.customers.join(latest, "customer_id", "left").withColumns(contacts)
+    changed = any_of(F.col(f"new_{name}").isNotNull() for name in CONTACTS)
+    return {"customers": Edit(revised=revised, changed=changed)}
 
 
 def _decide_deletions(bank: Bank, journal: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def _decide_deletions(bank: Bank, journal: DataFrame) -> DataFrame:
 
 
 def _deletion_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    return {"customers": Edit(deleted=accepted.select("customer_id"))}
+    return {"customers": Edit(revised=delete_rows(bank.customers, accepted.select("customer_id")))}
 
 
 UPDATE_CONTACTS = Rule((UPDATE,), ("customers",), _decide_updates, _update_edits)

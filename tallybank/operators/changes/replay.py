@@ -156,7 +156,6 @@ def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
     opened = living_from_seq(of_kind(accepted, requests.OPENING), "service_requests", deletions)
     handled = lasting("service_requests", requests.ASSIGNMENT, requests.UPDATE)
     by_rules = [
-        cards.ISSUE_CARDS.edits(survivors, accepted),
         ledger.RUN_LEDGER.edits(with_issued, accepted),
         requests.OPEN_REQUESTS.edits(survivors, opened.where(survives)),
         requests.request_edits(survivors, handled),
@@ -166,13 +165,11 @@ def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
 
     def edit_of(name: str) -> Edit:
         edits = [edits_of_rule[name] for edits_of_rule in by_rules if name in edits_of_rule]
+        revised = [edit.revised for edit in edits if edit.revised is not None]
+        added = [edit.inserted for edit in edits if edit.inserted is not None]
+        if revised or name in DELETED_BY:
+            return Edit(revised=union_all([*(revised or [survivors[name]]), *added]))
         loaded = survivors[name].where(F.col("inserted_at") > BEGINNING)
-        numbered = [edit.inserted for edit in edits if edit.inserted is not None]
-        gone = timeline[name].where(~survives).select(TABLES[name].key)
-        return Edit(
-            deleted=gone if name in DELETED_BY else None,
-            inserted=union_all([loaded.select(*TABLES[name].columns), *numbered]),
-            updated=next((edit.updated for edit in edits if edit.updated is not None), None),
-        )
+        return Edit(inserted=union_all([loaded.select(*TABLES[name].columns), *added]))
 
     return {name: edit_of(name) for name in TABLES}

@@ -146,20 +146,23 @@ def request_history(bank: Bank, decided: DataFrame) -> DataFrame:
 
 def request_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
     """The requests as accepted assignments and updates left them."""
-    latest = of_kind(accepted, ASSIGNMENT, UPDATE).groupBy("request_id").agg(
-        F.max_by("employee_id", "seq").alias("assignee"),
-        F.expr(
-            f"max_by(struct(new_status, value_date), if(kind = '{UPDATE}', seq, NULL)) AS updated"
-        ),
+    last_update = f"max_by(struct(new_status, value_date), if(kind = '{UPDATE}', seq, NULL))"
+    latest = (
+        of_kind(accepted, ASSIGNMENT, UPDATE)
+        .groupBy("request_id")
+        .agg(
+            F.expr("max_by(struct(employee_id), seq) AS staffed"),
+            F.expr(f"{last_update} AS updated"),
+        )
     )
-    requests = bank.service_requests.join(latest, "request_id").withColumns(
+    revised = bank.service_requests.join(latest, "request_id", "left").withColumns(
         {
-            "employee_id": F.col("assignee"),
+            "employee_id": F.expr("if(staffed IS NULL, employee_id, staffed.employee_id)"),
             "request_status": F.expr("if(updated IS NULL, request_status, updated.new_status)"),
             "date_resolved": F.expr("if(updated IS NULL, date_resolved, updated.value_date)"),
         }
     )
-    return {"service_requests": Edit(updated=requests)}
+    return {"service_requests": Edit(revised=revised, changed=F.col("staffed").isNotNull())}
 
 
 OPEN_REQUESTS = Rule(

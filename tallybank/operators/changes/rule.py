@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
 from tallybank.edits import Edit
-from tallybank.schema import TABLES, Table
+from tallybank.schema import Table
 from tallybank.sources.journal import OUTCOME_SCHEMA
 from tallybank.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ class Rule:
         absent = [field for field in OUTCOME_SCHEMA if field.name not in decided.columns]
         outcomes = decided.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
         edits = self.edits(bank, outcomes.where("accepted"))
-        edited = {name: edit.apply(bank[name], [TABLES[name].key]) for name, edit in edits.items()}
+        edited = {name: edit.apply(bank[name]) for name, edit in edits.items()}
         return bank.with_tables(**edited), outcomes
 
 

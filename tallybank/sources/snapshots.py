@@ -115,7 +115,8 @@ def empty_bank(spark: SparkSession) -> Snapshot:
 
 def _latest_version(spark: SparkSession, folder: str) -> int:
     names = filesystem.list_names(spark, f"{folder}/_versions")
-    return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+    stems = (name.removesuffix(".json") for name in names)
+    return max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
 
 def _published(spark: SparkSession, folder: str, version: int) -> Snapshot:
@@ -177,13 +178,16 @@ class SnapshotWriter:
         the table, which spares a stream from rewriting it in every batch.
         """
         table = self.latest.tables[name]
-        if edit.deleted is None and edit.updated is None:
-            return self._stage_insertions(name, edit)
-        if as_patch and edit.deleted is None and edit.inserted is None and self._has_room(table):
+        if edit.revised is None:
+            folder, last_id = self._write_noting_ids(name, edit.inserted, edit.fresh_ids)
+            return replace(table, folders=[*table.folders, folder], last_id=last_id)
+        only_updates = edit.changed is not None and edit.inserted is None
+        if as_patch and only_updates and self._has_room(table):
             earlier = table.read_folders(self.spark, [table.patch] if table.patch else [])
-            return replace(table, patch=self._write(name, edit.apply(earlier, table.key)))
-        folder = self._write(name, edit.apply(table.read(self.spark), table.key))
-        last_id = table.last_id if edit.inserted is None else None
+            patch = update_rows(earlier, edit.revised.where(edit.changed), table.key)
+            return replace(table, patch=self._write(name, patch))
+        rows = edit.apply(table.read(self.spark))
+        folder, last_id = self._write_noting_ids(name, rows, edit.fresh_ids)
         return replace(table, folders=[folder], patch=None, last_id=last_id)
 
     def publish(self, staged: Mapping[str, StoredTable], batch_id: int | None = None) -> Snapshot:
@@ -196,15 +200,17 @@ class SnapshotWriter:
         self.latest = Snapshot(self.spark, tables, version, batch_id)
         return self.latest
 
-    def _stage_insertions(self, name: str, edit: Edit) -> StoredTable:
-        """Also notes the highest id where that is certain, to spare the next batch a scan."""
+    def _write_noting_ids(
+        self, name: str, rows: DataFrame, fresh_ids: bool
+    ) -> tuple[str, int | None]:
+        """Also returns the highest id where that is certain, to spare later batches a scan."""
         table = self.latest.tables[name]
-        if table.last_id is None and not edit.fresh_ids:
-            return replace(table, folders=[*table.folders, self._write(name, edit.inserted)])
+        if table.last_id is None and not fresh_ids:
+            return self._write(name, rows), None
         written = Observation()
         highest = F.greatest(F.max(table.key[0]), F.lit(table.last_id)).alias("last_id")
-        folder = self._write(name, edit.inserted.observe(written, highest))
-        return replace(table, folders=[*table.folders, folder], last_id=written.get["last_id"])
+        folder = self._write(name, rows.observe(written, highest))
+        return folder, written.get["last_id"]
 
     def _has_room(self, table: StoredTable) -> bool:
         if table.patch is None:

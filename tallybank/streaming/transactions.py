@@ -10,7 +10,6 @@ from tallybank.bank import Bank
 from tallybank.edits import Edit
 from tallybank.operators.analytics.time_series import monthly_customer_activity
 from tallybank.operators.reports.transactions import transaction_history
-from tallybank.sources.scratch import materialize, scratch_scope
 from tallybank.sources.snapshots import Snapshot, SnapshotWriter, StoredTable
 from tallybank.streaming.files import start
 
@@ -56,20 +55,14 @@ def maintain_monthly_activity(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if writer.latest.batch_id is not None and batch_id <= writer.latest.batch_id:
             return
-        so_far = writer.latest.read(MONTHLY_ACTIVITY).select(
-            *key, F.struct(*measures).alias("so_far")
-        )
-        totals = (
-            monthly_customer_activity(bank.with_tables(card_transactions=batch))
-            .join(so_far, key, "left")
-            .selectExpr(
-                *key, *(f"{name} + coalesce(so_far.{name}, 0) AS {name}" for name in measures)
-            )
-        )
-        with scratch_scope(writer.spark):
-            staged = writer.stage_edit(
-                MONTHLY_ACTIVITY, Edit(updated=materialize(totals)), as_patch=True
-            )
+        arrived = monthly_customer_activity(bank.with_tables(card_transactions=batch))
+        added = arrived.select(*key, F.struct(*measures).alias("added"))
+        sums = {
+            name: F.expr(f"coalesce({name}, 0) + coalesce(added.{name}, 0)") for name in measures
+        }
+        totals = writer.latest.read(MONTHLY_ACTIVITY).join(added, key, "full").withColumns(sums)
+        edit = Edit(revised=totals, changed=F.col("added").isNotNull())
+        staged = writer.stage_edit(MONTHLY_ACTIVITY, edit, as_patch=True)
         writer.publish({MONTHLY_ACTIVITY: staged}, batch_id)
 
     return start(

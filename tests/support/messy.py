@@ -22,7 +22,7 @@ SIZES = {
     "service_requests": 24,
     "feedback": 5,
 }
-NAMES = ["Ada", "ada", "Ada ", "Zoë", "Zoë", "Ярина", "O'Hara", "", "\U0001f642", "～"]
+NAMES = ["Ada", "ada", "Ada ", "Zoë", "Zoe\u0308", "Ярина", "O'Hara", "", "\U0001f642", "～"]
 AMOUNTS = ["0", "-5", "0.01", "10", "25.50", "60", "100", "99999.99"]
 BALANCES = ["0", "-20", "50", "100", "100.01", "99999990", "-99999999.99"]
 ACCOUNT_STATUSES = ["Open"] * 5 + ["Frozen", "Closed", "open"]

@@ -111,15 +111,18 @@ def test_the_desk_sees_a_request_close_and_reopen(spark, make_bank):
     assert reasons(changes.service_desk_day(spark, bank)) == [reason for _, reason in day]
 
 
-def test_a_load_finds_parents_that_come_later_but_a_replay_does_not(spark, make_bank):
+def test_a_load_finds_parents_that_come_later(spark, make_bank):
     bank = make_bank(bank_commands=[load("branches", city_id=5), load("cities", city_id=5)])
     assert reasons(changes.load_bank(spark, bank)) == [None, None]
-    assert reasons(changes.apply_command_journal(spark, bank)) == ["missing_parent", None]
 
 
-def test_a_replay_frees_the_keys_of_deleted_rows(spark, make_bank, output_dir):
+def test_a_replay_sees_rows_only_between_their_insert_and_their_delete(
+    spark, make_bank, output_dir
+):
     delete = command("delete_customer", customer_id=1)
     story = [
+        (load("branches", branch_id=2, city_id=5), "missing_parent"),
+        (load("cities", city_id=5), None),
         (load("customers", email="too early"), "duplicate_key"),
         (command("open_request", customer_id=1, branch_id=1, value_date="2023-12-01"), None),
         (delete, "still_referenced"),

@@ -16,7 +16,23 @@ from tests.support.one_by_one import convert
 
 # Well-formed and deliberately malformed texts, all made up for the test.
 TEXTS = [
-    *[None, "", " ", "null", "-", "+1", "--1", "1 1", "1e3", "0x1", "1L", "١٢", "7\n", "\t7", " 7"],
+    *[
+        None,
+        "",
+        " ",
+        "null",
+        "-",
+        "+1",
+        "--1",
+        "1 1",
+        "1e3",
+        "0x1",
+        "1L",
+        "١٢",
+        "7\n",
+        "\t7",
+        "\u00a07",
+    ],
     *["0", "-0", " 007 ", "0" * 60 + "1", "2147483647", "2147483648", "-2147483648", "9" * 60],
     *["9223372036854775807", "9223372036854775808", "-9223372036854775808", "-9223372036854775809"],
     *["4.0", ".5", "5.", "12,50", "0.005", "-0.005", "0.004" + "9" * 60, "NaN", "1.2.3"],

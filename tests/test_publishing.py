@@ -4,10 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybank import open_bank, open_snapshot
 from tallybank.edits import Edit
 from tallybank.plans import changes, storage
+from tallybank.schema import AMOUNT
 from tallybank.sources import scratch
 from tallybank.sources.snapshots import SnapshotWriter
 from tests.support.banks import bag, tuples, write_rows
@@ -95,11 +97,10 @@ def test_small_updates_are_patched_until_the_patch_grows_large(spark, sample_dir
     writer = SnapshotWriter(spark, output_dir, open_snapshot(spark, sample_dir))
     original, patched = open_bank(spark, sample_dir)[name], []
     for amount, last_id in enumerate([10, 5, 30_000, 1]):
-        rows = original.where(f"transaction_id <= {last_id}")
-        edit = Edit(
-            updated=rows.selectExpr("* EXCEPT (amount)", f"{amount}::decimal(7,2) AS amount")
-        )
-        expected = edit.apply(writer.latest.read(name), ["transaction_id"])
+        changed = F.col("transaction_id") <= last_id
+        new_amount = F.when(changed, F.lit(amount).cast(AMOUNT)).otherwise(F.col("amount"))
+        expected = writer.latest.read(name).withColumn("amount", new_amount)
+        edit = Edit(revised=expected, changed=changed)
         published = writer.publish({name: writer.stage_edit(name, edit, as_patch=True)})
         patched.append(published.tables[name].patch is not None)
         assert published.read(name).exceptAll(expected).isEmpty()

@@ -23,8 +23,8 @@ AWKWARD_TEXTS = [
     "007",
     "#x",
     "\t",
-    "﻿",
-    " ",
+    "\ufeff",
+    "\u2028",
     "\x85",
     "ї\U0001f642",
     "x" * 20_000,
