@@ -20,7 +20,7 @@ import math
 from itertools import chain, pairwise, repeat
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,10 @@ def _stretch(length: int) -> Column:
     return F.expr(f"block div {length}")
 
 
+def _along_stretch(length: int) -> WindowSpec:
+    return Window.partitionBy("account_id", _stretch(length)).orderBy("block")
+
+
 def _fold(entries: DataFrame, length: int = 1) -> DataFrame:
     """Run each stretch of ``length`` blocks in order, from the opening state of its first."""
 
@@ -139,14 +143,16 @@ def _true_openings(blocks: DataFrame) -> DataFrame:
     guesses, kept = blocks.select(*_BLOCK, *_OPENING).distinct(), []
     for length, next_length in pairwise(chain(STRETCH_BLOCKS, repeat(STRETCH_BLOCKS[-1]))):
         folded = _summaries(_fold(_opened_with(blocks, guesses), length))
-        folded = folded.withColumn("guessed", F.col("block") % length == 0)
+        folded = folded.withColumn("guessed", F.row_number().over(_along_stretch(length)) == 1)
         summaries = materialize(_with_next_guess(union_all([folded, *kept])))
         wrong = F.col("guessed") & (F.col("next_guess") != F.struct(*_OPENING))
         if summaries.where(wrong).isEmpty():
             return summaries.select(*_BLOCK, "next_guess.*")
 
-        stretch = Window.partitionBy("account_id", _stretch(next_length))
-        summaries = summaries.withColumn("stale", F.bool_or(wrong).over(stretch))
+        # A stretch is folded again from its first wrong guess onwards.
+        summaries = summaries.withColumn(
+            "stale", F.bool_or(wrong).over(_along_stretch(next_length))
+        )
         guesses = summaries.where("stale").select(*_BLOCK, "next_guess.*")
         kept = [summaries.where("NOT stale").drop("stale", "next_guess")]
 
