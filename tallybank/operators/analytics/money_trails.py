@@ -27,9 +27,11 @@ def _channel_ends(bank: Bank) -> DataFrame:
     """
     cards = card_accounts(bank)
     holders = cards.select("account_id", "card_number").where("card_number IS NOT NULL")
-    own_counterparts = bank.transaction_counterparts.select(
-        "counterpart_id", F.col("counterpart_card_number").alias("card_number")
-    ).join(bank.bank_cards.select("card_number").distinct(), "card_number", "left_semi")
+    numbers = bank.transaction_counterparts.selectExpr(
+        "counterpart_id", "counterpart_card_number AS card_number"
+    )
+    own_numbers = bank.bank_cards.select("card_number").distinct()
+    own_counterparts = skew_join(numbers, own_numbers, "card_number", "left_semi")
     users = (
         bank.card_transactions.join(bank.transaction_types, "transaction_type_id")
         .select("bank_card_id", "counterpart_id", is_credit().alias("is_credit"))
@@ -62,9 +64,8 @@ def reachable_accounts(bank: Bank, sources: DataFrame) -> DataFrame:
             ends = materialize(ends.join(reader.parquet(*unpruned), "account_id", "left_anti"))
             unpruned = []
         unpruned.append(path)
-        level = _one_hop_on(frontier, ends).join(
-            reader.parquet(*unpruned), "account_id", "left_anti"
-        )
+        passed = reader.parquet(*unpruned)
+        level = _one_hop_on(frontier, ends).join(passed, "account_id", "left_anti")
 
 
 def _one_hop_on(frontier: DataFrame, ends: DataFrame) -> DataFrame:

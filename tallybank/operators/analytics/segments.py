@@ -55,9 +55,8 @@ def segment_customers(bank: Bank, year: int, segments: int = 5) -> DataFrame:
     model = _fit(points, segments)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return model.transform(points).select(
-        *usage.columns, numbers[F.col("prediction")].alias("segment")
-    )
+    segment = numbers[F.col("prediction")].alias("segment")
+    return model.transform(points).select(*usage.columns, segment)
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:

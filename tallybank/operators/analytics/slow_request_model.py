@@ -48,9 +48,8 @@ def train(requests: DataFrame, standard_days: int = SERVICE_STANDARD_DAYS) -> Da
     types = cells.groupBy(F.col("request_type").alias("known_type")).agg(
         slow.alias("slow"), resolved.alias("resolved")
     )
-    smoothed = (F.col("slow") + PRIOR_REQUESTS * overall.scalar()) / (
-        F.col("resolved") + PRIOR_REQUESTS
-    )
+    imagined_slow = PRIOR_REQUESTS * overall.scalar()
+    smoothed = (F.col("slow") + imagined_slow) / (F.col("resolved") + PRIOR_REQUESTS)
     types = types.select("known_type", smoothed.alias("share"))
 
     share, excess, information = F.col("share"), F.col("excess"), F.col("information")

@@ -25,7 +25,6 @@ def with_deletion_verdict(
     attempts = materialize(attempts.withColumn("obstacle", obstacle))
     row = [key, "row_since"]
     successes = attempts.where("obstacle IS NULL").groupBy(*row).agg(F.min("seq").alias("gone_at"))
-    reason = F.when(F.expr("row_since IS NULL OR seq > gone_at"), not_found).otherwise(
-        F.col("obstacle")
-    )
+    absent = F.expr("row_since IS NULL OR seq > gone_at")
+    reason = F.when(absent, not_found).otherwise(F.col("obstacle"))
     return with_verdict(skew_join(attempts, successes, row, "left"), reason)

@@ -101,7 +101,7 @@ def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
         run_entries(entries.where("account_id IS NOT NULL")),
         F.get(F.lit(list(REASONS)), F.col("verdict")),
     )
-    homeless = with_verdict(
+    without_account = with_verdict(
         entries.where("account_id IS NULL"),
         first_reason(
             account_not_found=F.col("kind") != POSTING,
@@ -110,7 +110,7 @@ def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
         ),
     )
     return as_outcomes(
-        union_all([run, homeless]),
+        union_all([run, without_account]),
         balance_after=balance_from_cents("cents_after"),
         new_id=new_id(bank, CARD_TRANSACTIONS, journal, POSTING),
     )

@@ -32,13 +32,11 @@ _FAULTS = ("bad_shape", "bad_type", "null_value", "bad_value")
 def _gravest_fault(text: Column, declared: Column) -> Column:
     """The place in ``_FAULTS`` of a value's gravest fault, or null."""
     textual = any_of(breaks(rule, text, declared) for rule in ("domain", "pattern", "length"))
-    out_of_range = declared["bounds"].isNotNull() & breaks(
-        "range", from_text(text, INTEGER), declared
-    )
+    number = F.when(declared["bounds"].isNotNull(), from_text(text, INTEGER))
     return (
         F.when(is_ill_typed(text, declared) | breaks("width", text, declared), 1)
         .when(breaks("not_null", text, declared), 2)
-        .when(textual | out_of_range, 3)
+        .when(textual | breaks("range", number, declared), 3)
     )
 
 
@@ -57,9 +55,9 @@ def as_inserts(records: DataFrame) -> DataFrame:
     gravest = F.array_min(F.zip_with("raw_values", declared_columns(), _gravest_fault))
     own_id = id_claim(F.col("target_table"), ID_COLUMN, raw_id(), TAKES)
     others = F.array_compact(F.zip_with("raw_values", declared_columns(), _claim_of))
-    return records.withColumn(
-        "fault", F.get(F.lit(list(_FAULTS)), F.when(well_shaped(), gravest).otherwise(0))
-    ).withColumn("claims", F.when(F.col("fault").isNull(), F.array_append(others, own_id)))
+    fault = F.get(F.lit(list(_FAULTS)), F.when(well_shaped(), gravest).otherwise(0))
+    claims = F.when(F.col("fault").isNull(), F.array_append(others, own_id))
+    return records.withColumn("fault", fault).withColumn("claims", claims)
 
 
 def keyed_columns(names: Iterable[str]) -> dict[str, list[str]]:

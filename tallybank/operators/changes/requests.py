@@ -34,11 +34,11 @@ def _decide_openings(bank: Bank, journal: DataFrame) -> DataFrame:
         commands_of(journal, OPENING), bank.customers, "customer_id", "true AS customer_found"
     )
     commands = look_up(commands, bank.branches, "branch_id", "true AS branch_found")
+    unlisted_type = unfit(SERVICE_REQUESTS["request_type"], "request_type")
     reason = first_reason(
         customer_not_found=F.col("customer_found").isNull(),
         branch_not_found=F.col("branch_found").isNull(),
-        constraint_violation=F.col("value_date").isNull()
-        | unfit(SERVICE_REQUESTS["request_type"], "request_type"),
+        constraint_violation=F.col("value_date").isNull() | unlisted_type,
     )
     return as_outcomes(
         with_verdict(commands, reason), new_id=new_id(bank, SERVICE_REQUESTS, journal, OPENING)
@@ -68,11 +68,11 @@ def _with_request(bank: Bank, commands: DataFrame) -> DataFrame:
 
 def _update_reason() -> Column:
     """An update overwrites status, employee and resolution date, so the old ones do not matter."""
+    unlisted_status = unfit(SERVICE_REQUESTS["request_status"], "new_status")
     unknown_employee = F.expr("employee_id IS NOT NULL AND employee_branch_id IS NULL")
     return first_reason(
         request_not_found=F.col("request_since").isNull(),
-        constraint_violation=unfit(SERVICE_REQUESTS["request_status"], "new_status")
-        | unknown_employee,
+        constraint_violation=unlisted_status | unknown_employee,
         incomplete_closure=incomplete_closure("new_status", "value_date"),
     )
 
@@ -139,9 +139,8 @@ def request_history(bank: Bank, decided: DataFrame) -> DataFrame:
         "changed_at",
     )
     states = union_all([originals.select(*successors.columns), successors])
-    return states.withColumn("deleted_at", F.coalesce("changed_at", "deleted_at")).drop(
-        "changed_at"
-    )
+    superseded_at = F.coalesce("changed_at", "deleted_at")
+    return states.withColumn("deleted_at", superseded_at).drop("changed_at")
 
 
 def request_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:

@@ -164,9 +164,8 @@ def _summaries(folded: DataFrame) -> DataFrame:
     then says more than its net change about how it would close from another opening.
     """
     accepted = F.col("verdict") == ACCEPTED
-    hit_limit = F.col("verdict").isin(INSUFFICIENT_FUNDS, CONSTRAINT_VIOLATION) & (
-        F.col("malformed") == 0
-    )
+    refused_by_account = F.col("verdict").isin(INSUFFICIENT_FUNDS, CONSTRAINT_VIOLATION)
+    hit_limit = refused_by_account & (F.col("malformed") == 0)
     status_set_at = F.when(accepted & (F.col("sets_validity") != UNSET), F.col("seq"))
     return folded.groupBy(*_BLOCK, *_OPENING).agg(
         F.max_by("cents_after", "seq").alias("closing_cents"),

@@ -66,9 +66,8 @@ def grant(claims: DataFrame, holds: DataFrame) -> DataFrame:
 
 def _as_holds(winners: DataFrame) -> DataFrame:
     holding = winners.where(F.col("role") != NEEDS)
-    return holding.groupBy("key", F.col("until").alias("held_until")).agg(
-        F.min("turn").alias("held_from")
-    )
+    periods = holding.groupBy("key", F.col("until").alias("held_until"))
+    return periods.agg(F.min("turn").alias("held_from"))
 
 
 def _standing(claims: DataFrame, holds: DataFrame) -> DataFrame:

@@ -25,9 +25,7 @@ def count_completed_service_requests(bank: Bank, questions: DataFrame) -> DataFr
 
 def get_active_service_requests(bank: Bank, questions: DataFrame | None = None) -> DataFrame:
     """The open requests at the branch of each ``employee_id`` asked about, or of everyone."""
-    staff = bank.employees.select("employee_id", "branch_id").join(
-        bank.branches, "branch_id", "left_semi"
-    )
+    staff = bank.employees.join(bank.branches, "branch_id").select("employee_id", "branch_id")
     if questions is not None:
         staff = skew_join(questions, staff, "employee_id")
     waiting = requests_with_status(bank, OPEN).select(
@@ -57,6 +55,5 @@ def get_employees_by_town(bank: Bank, questions: DataFrame) -> DataFrame:
 def branch_employees(bank: Bank, questions: DataFrame) -> DataFrame:
     """The full records of the staff of each ``branch_id``."""
     others = questions.drop("branch_id").columns
-    return skew_join(questions, bank.employees, "branch_id").select(
-        *others, *bank.employees.columns
-    )
+    answers = skew_join(questions, bank.employees, "branch_id")
+    return answers.select(*others, *bank.employees.columns)

@@ -17,7 +17,7 @@ from tallybank.sources.scratch import materialize
 def _cards_of(bank: Bank, questions: DataFrame) -> DataFrame:
     """The cards of the customers asked about, written down so that the planner knows how many."""
     ids = questions.select("customer_id").distinct()
-    asked = bank.customers.join(ids, "customer_id", "left_semi")
+    asked = skew_join(bank.customers, ids, "customer_id", "left_semi")
     owners = card_owners(bank.with_tables(customers=asked))
     return materialize(owners.select("bank_card_id", "card_number", "customer_id"))
 

@@ -23,9 +23,8 @@ def business_rule_violations(bank: Bank) -> DataFrame:
         )
 
     second_cards = skew_join(cards, first_cards, "account_id").where("card_id > first_card_id")
-    mismatched = cards.join(bank.accounts.where(due_validity.isNotNull()), "account_id").where(
-        ~F.col("validity").eqNullSafe(due_validity)
-    )
+    at_odds = due_validity.isNotNull() & ~F.col("validity").eqNullSafe(due_validity)
+    mismatched = cards.join(bank.accounts, "account_id").where(at_odds)
     unfinished = requests.where(incomplete_closure("request_status", "date_resolved"))
     misplaced = requests.join(homes, "employee_id").where("branch_id <> home_branch_id")
     return union_all(

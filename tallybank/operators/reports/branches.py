@@ -84,14 +84,13 @@ def find_best_branches(bank: Bank, top: int = 7) -> DataFrame:
 
 def employee_feedback_summary(bank: Bank) -> DataFrame:
     """Each reviewed employee's mean rating and number of reviews, best first."""
+    mean = rounded_mean(F.col("rating_total"), F.col("rating_count"), 12, 2)
     return (
         rated_staff(bank)
         .select(
             "employee_id",
             first_then_last().alias("employee_name"),
-            rounded_mean(F.col("rating_total"), F.col("rating_count"), 12, 2).alias(
-                "average_rating"
-            ),
+            mean.alias("average_rating"),
             F.col("rating_count").alias("feedback_count"),
         )
         .orderBy(F.desc("average_rating"), "employee_id")
@@ -121,9 +120,8 @@ def idle_employees(
 
     If a recent closure names no employee, anyone might have made it, and nobody is reported.
     """
-    closures = requests_with_status(bank, CLOSED).where(
-        within_months("date_resolved", today, months)
-    )
+    recent = within_months("date_resolved", today, months)
+    closures = requests_with_status(bank, CLOSED).where(recent)
     anonymous = closures.where(F.col("employee_id").isNull()).agg(F.count("*")).scalar()
     speciality = F.col("speciality")
     return (

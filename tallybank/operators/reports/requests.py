@@ -18,9 +18,8 @@ def requests_with_status(bank: Bank, status: str) -> DataFrame:
 
 def requests_latest_first(bank: Bank, status: str) -> DataFrame:
     """All requests of one status, the most recently made first."""
-    return requests_with_status(bank, status).orderBy(
-        F.desc("date_requested"), F.desc("request_id")
-    )
+    requests = requests_with_status(bank, status)
+    return requests.orderBy(F.desc("date_requested"), F.desc("request_id"))
 
 
 def requests_per_customer(bank: Bank) -> DataFrame:

@@ -17,7 +17,7 @@ from tallybank.operators.analytics import (
     time_series,
 )
 from tallybank.policy import BUSINESS_DATE, REPORTING_YEAR
-from tallybank.sources.scratch import output_folder, scratch_scope
+from tallybank.sources.scratch import materialize_result, output_folder, scratch_scope
 from tallybank.sources.snapshots import SnapshotWriter, open_bank, open_snapshot
 
 MODEL = "slow_request_model"
@@ -72,12 +72,14 @@ def frequent_counterparts_approx(spark: SparkSession, input_dir: str) -> DataFra
 
 def linked_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Groups of customer records that share a phone or a document number."""
-    return customer_links.linked_customers(open_bank(spark, input_dir))
+    bank = open_bank(spark, input_dir)
+    return materialize_result(spark, lambda: customer_links.linked_customers(bank))
 
 
 def frozen_account_reach(spark: SparkSession, input_dir: str) -> DataFrame:
     """The accounts that money from frozen accounts can have reached."""
-    return money_trails.frozen_account_reach(open_bank(spark, input_dir))
+    bank = open_bank(spark, input_dir)
+    return materialize_result(spark, lambda: money_trails.frozen_account_reach(bank))
 
 
 def segment_customers(spark: SparkSession, input_dir: str, year: int = REPORTING_YEAR) -> DataFrame:

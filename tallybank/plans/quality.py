@@ -39,9 +39,8 @@ def audit_bank(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     summary = writer.stage_table(
         VIOLATION_SUMMARY, stored.summarize_violations(violations.read(spark))
     )
-    return writer.publish({VIOLATIONS: violations, VIOLATION_SUMMARY: summary}).read(
-        VIOLATION_SUMMARY
-    )
+    published = writer.publish({VIOLATIONS: violations, VIOLATION_SUMMARY: summary})
+    return published.read(VIOLATION_SUMMARY)
 
 
 def audit_business_rules(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -62,9 +62,8 @@ def close_service_requests_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
 ) -> DataFrame:
     """Keep the service requests current from a stream of updates; the whole table."""
-    return _catch_up(
-        UPDATE_REQUESTS, spark, input_dir, output_dir, journal
-    ).after.bank.service_requests
+    run = _catch_up(UPDATE_REQUESTS, spark, input_dir, output_dir, journal)
+    return run.after.bank.service_requests
 
 
 def delete_branches_stream(
@@ -81,9 +80,8 @@ def transaction_history_stream(
 ) -> DataFrame:
     """Extend the enriched history as files arrive, by default in the transaction table."""
     bank, folder = open_bank(spark, input_dir), output_folder(spark, output_dir)
-    transactions.extend_history(
-        _arrivals(spark, input_dir, arrivals), bank, folder
-    ).awaitTermination()
+    arriving = _arrivals(spark, input_dir, arrivals)
+    transactions.extend_history(arriving, bank, folder).awaitTermination()
     return transactions.read_history(bank, folder)
 
 

@@ -57,7 +57,16 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them, and return the written table."""
-    spark = rows.sparkSession
+    return _written_to(scratch_path(rows.sparkSession), rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write the result of a loop, and remove the tables that its passes left behind."""
     path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _written_to(path, compute())
+
+
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

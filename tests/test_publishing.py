@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybank import open_bank, open_snapshot
 from tallybank.edits import Edit
-from tallybank.plans import changes, storage
+from tallybank.plans import analytics, changes, storage
 from tallybank.schema import AMOUNT
 from tallybank.sources import scratch
 from tallybank.sources.snapshots import SnapshotWriter
@@ -115,6 +115,13 @@ def test_a_job_removes_its_own_scratch_tables_and_nothing_else(spark, messy_dir,
     assert set(shared.iterdir()) == before
 
 
+def test_a_search_leaves_only_its_result_behind(spark, messy_dir):
+    shared = Path(scratch.shared_folder(spark))
+    before = set(shared.iterdir())
+    assert analytics.frozen_account_reach(spark, messy_dir).collect()
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
