@@ -49,7 +49,7 @@ def apply_commands(
     with scratch_scope(writer.spark):
         log = writer.stage_edit(OUTCOMES, Edit(inserted=rule.decide(before.bank, commands)))
         accepted = log.read_folders(writer.spark, log.folders[-1:]).where("accepted")
-        edits = rule.edits(before.bank, accepted)
+        edits = {} if accepted.isEmpty() else rule.edits(before.bank, accepted)
         staged = in_parallel(
             writer.spark, lambda name: writer.stage_edit(name, edits[name], as_patch), edits
         )

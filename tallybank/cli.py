@@ -27,6 +27,7 @@ _OPTIONS = {
     "output_dir": (str, "where the job publishes its tables; give it again to resume or continue"),
     "journal": (str, "the command journal, if it is not bank_commands.parquet in the input folder"),
     "arrivals": (str, "the folder in which transaction files arrive"),
+    "files_per_batch": (int, "how many waiting files a stream takes at a time, if not all"),
     "model_dir": (str, "the output folder of predict_slow_requests"),
     "file_format": (str, "csv or json"),
     "today": (date.fromisoformat, "the business date, as YYYY-MM-DD"),

@@ -50,28 +50,19 @@ def _or_unset(value: Column) -> Column:
 
 def _entries(bank: Bank, commands: DataFrame) -> DataFrame:
     """The commands as ``run_entries`` wants them. An unknown ``account_id`` becomes null."""
-    found = look_up(
-        commands,
-        with_lifetime(bank.bank_cards),
-        "card_id",
+    of_card = (
         "account_id AS card_account_id",
         "validity IS NOT FALSE AS card_valid",
         "inserted_at AS card_since",
-    ).withColumn("account_id", F.coalesce("account_id", "card_account_id"))
-    found = look_up(
-        found,
-        bank.accounts,
-        "account_id",
-        "account_id AS known_id",
-        "balance AS stored",
-        "account_status",
-    )
-    found = look_up(
-        found, bank.transaction_types, "transaction_type_id", "is_positive", "true AS type_found"
-    )
-    found = look_up(
-        found, bank.transaction_counterparts, "counterpart_id", "true AS counterpart_found"
     )
+    of_account = ("account_id AS known_id", "balance AS stored", "account_status")
+    of_type = ("is_positive", "true AS type_found")
+    counterparts = bank.transaction_counterparts
+    found = look_up(commands, counterparts, "counterpart_id", "true AS counterpart_found")
+    found = look_up(found, with_lifetime(bank.bank_cards), "card_id", *of_card)
+    found = found.withColumn("account_id", F.coalesce("account_id", "card_account_id"))
+    found = look_up(found, bank.accounts, "account_id", *of_account)
+    found = look_up(found, bank.transaction_types, "transaction_type_id", *of_type)
 
     incomplete = F.expr(
         """amount IS NULL OR value_date IS NULL OR type_found IS NULL

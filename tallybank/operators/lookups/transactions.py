@@ -107,14 +107,15 @@ def get_recent_transactions(
     bank: Bank, questions: DataFrame | None = None, top: int = 5
 ) -> DataFrame:
     """The latest transactions with a counterpart, per ``customer_id`` asked about or for all."""
-    owners = card_owners(bank)
-    typed = bank.card_transactions.join(bank.transaction_types, "transaction_type_id")
+    owners, types = card_owners(bank), bank.transaction_types
+    typed = bank.card_transactions.join(types, "transaction_type_id", "left_semi")
     if questions is not None:
         owners = _cards_of(bank, questions)
         typed = typed.join(owners, "bank_card_id", "left_semi")
     payments = typed.join(bank.transaction_counterparts, "counterpart_id")
     candidates = _latest_per(payments, "bank_card_id", top).join(owners, "bank_card_id")
-    return _latest_per(candidates, "customer_id", top).select(
+    latest = _latest_per(candidates, "customer_id", top)
+    return latest.join(types, "transaction_type_id").select(
         "customer_id",
         "recency_rank",
         F.col("type_name").alias("transaction_type"),

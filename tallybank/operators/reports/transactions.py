@@ -30,12 +30,13 @@ def _recent(bank: Bank, today: date, months: int) -> DataFrame:
 def transaction_history(bank: Bank) -> DataFrame:
     """Every transaction with its customer, account, type and counterpart.
 
-    ``bank.card_transactions`` may be a stream.
+    The widest columns are joined last, so that no shuffle carries them. ``bank.card_transactions``
+    may be a stream.
     """
     return (
-        bank.card_transactions.join(bank.transaction_types, "transaction_type_id")
+        bank.card_transactions.join(bank.transaction_counterparts, "counterpart_id", "left")
         .join(card_owners(bank), "bank_card_id")
-        .join(bank.transaction_counterparts, "counterpart_id", "left")
+        .join(bank.transaction_types, "transaction_type_id")
         .select(
             "transaction_id",
             first_then_last().alias("customer_name"),

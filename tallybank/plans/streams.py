@@ -1,12 +1,14 @@
 """Streams that catch up with their input, stop, and return the table they maintain.
 
-Run again with the same ``output_dir``, each takes only the files that have arrived since. To keep
-one running instead, use ``tallybank.streaming`` with an ``interval``.
+Run again with the same ``output_dir``, each takes only the files that have arrived since: all in
+one batch, or ``files_per_batch`` at a time, oldest first. Journal files must then be in ``seq``
+order. To keep a stream running instead, use ``tallybank.streaming`` with an ``interval``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybank.bookkeeping import Run
 from tallybank.operators.analytics.overviews import branch_sizes
@@ -25,71 +27,100 @@ from tallybank.streaming.files import read_file_stream
 
 
 def _catch_up(
-    rule: Rule, spark: SparkSession, input_dir: str, output_dir: str | None, journal: str | None
+    rule: Rule,
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    journal: str | None,
+    files_per_batch: int | None,
 ) -> Run:
     origin = open_snapshot(spark, input_dir)
     writer = SnapshotWriter(spark, output_folder(spark, output_dir), origin)
-    commands = read_file_stream(spark, journal_path(input_dir, journal), JOURNAL_SCHEMA)
+    path = journal_path(input_dir, journal)
+    commands = read_file_stream(spark, path, JOURNAL_SCHEMA, files_per_batch)
     apply_command_stream(commands, rule, writer).awaitTermination()
     return Run(rule, origin, writer.latest)
 
 
-def _arrivals(spark: SparkSession, input_dir: str, arrivals: str | None) -> DataFrame:
+def _arrivals(
+    spark: SparkSession, input_dir: str, arrivals: str | None, files_per_batch: int | None
+) -> DataFrame:
     path = arrivals or f"{input_dir}/{CARD_TRANSACTIONS.name}.parquet"
-    return read_file_stream(spark, path, CARD_TRANSACTIONS.schema)
+    return read_file_stream(spark, path, CARD_TRANSACTIONS.schema, files_per_batch)
 
 
 def post_transactions_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    journal: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply a stream of postings and account updates to the ledger; one outcome per command."""
-    outcomes = _catch_up(RUN_LEDGER, spark, input_dir, output_dir, journal).outcomes
-    return outcomes.select("seq", "kind", "account_id", "accepted", "reason", "balance_after")
+    run = _catch_up(RUN_LEDGER, spark, input_dir, output_dir, journal, files_per_batch)
+    return run.outcomes.select("seq", "kind", "account_id", "accepted", "reason", "balance_after")
 
 
 def issue_cards_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    journal: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Issue cards from a stream of commands; one row per card added."""
-    outcomes = _catch_up(ISSUE_CARDS, spark, input_dir, output_dir, journal).outcomes
-    issued = outcomes.where("accepted").selectExpr(
-        "seq", "new_id AS card_id", "account_id", "new_card.*"
-    )
-    return issued.drop("cvv_code")
+    run = _catch_up(ISSUE_CARDS, spark, input_dir, output_dir, journal, files_per_batch)
+    issued = run.outcomes.where("accepted").withColumn("card_id", F.col("new_id"))
+    return issued.select("seq", "card_id", "account_id", "new_card.*").drop("cvv_code")
 
 
 def close_service_requests_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    journal: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the service requests current from a stream of updates; the whole table."""
-    run = _catch_up(UPDATE_REQUESTS, spark, input_dir, output_dir, journal)
+    run = _catch_up(UPDATE_REQUESTS, spark, input_dir, output_dir, journal, files_per_batch)
     return run.after.bank.service_requests
 
 
 def delete_branches_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    journal: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Close branches from a stream of commands; one row per branch that remains."""
-    return branch_sizes(
-        _catch_up(DELETE_BRANCHES, spark, input_dir, output_dir, journal).after.bank
-    )
+    run = _catch_up(DELETE_BRANCHES, spark, input_dir, output_dir, journal, files_per_batch)
+    return branch_sizes(run.after.bank)
 
 
 def transaction_history_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, arrivals: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Extend the enriched history as files arrive, by default in the transaction table."""
     bank, folder = open_bank(spark, input_dir), output_folder(spark, output_dir)
-    arriving = _arrivals(spark, input_dir, arrivals)
+    arriving = _arrivals(spark, input_dir, arrivals, files_per_batch)
     transactions.extend_history(arriving, bank, folder).awaitTermination()
     return transactions.read_history(bank, folder)
 
 
 def monthly_customer_activity_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, arrivals: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each customer's monthly count and turnover current as transaction files arrive."""
     bank, folder = open_bank(spark, input_dir), output_folder(spark, output_dir)
-    arriving = _arrivals(spark, input_dir, arrivals)
+    arriving = _arrivals(spark, input_dir, arrivals, files_per_batch)
     transactions.maintain_monthly_activity(arriving, bank, folder).awaitTermination()
     return transactions.read_monthly_activity(spark, folder)

@@ -1,16 +1,21 @@
 """Changed tables appear together or not at all, and no command is applied twice."""
 
+import dataclasses
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallybank import open_bank, open_snapshot
+from tallybank.bookkeeping import apply_commands
 from tallybank.edits import Edit
+from tallybank.operators.changes.ledger import POST_TRANSACTIONS
 from tallybank.plans import analytics, changes, storage
 from tallybank.schema import AMOUNT
 from tallybank.sources import scratch
+from tallybank.sources.journal import read_journal
 from tallybank.sources.snapshots import SnapshotWriter
 from tests.support.banks import bag, tuples, write_rows
 from tests.support.commands import command
@@ -38,6 +43,31 @@ def test_a_stopped_job_shows_nothing_and_its_rerun_applies_everything_once(
     assert_same_tables(open_snapshot(spark, output_dir), model, messy_dir)
 
 
+def test_tasks_that_fail_and_are_run_again_leave_no_trace(spark, messy_dir, output_dir):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def decide(bank, journal):
+        outcomes = POST_TRANSACTIONS.decide(bank, journal)
+        return outcomes.mapInArrow(fail_once, outcomes.schema)
+
+    writer = SnapshotWriter(spark, output_dir, open_snapshot(spark, messy_dir))
+    flaky = dataclasses.replace(POST_TRANSACTIONS, decide=decide)
+    published = apply_commands(writer, read_journal(spark, messy_dir), flaky)
+    model = OneByOne(messy_dir)
+    expected = model.run(model.commands("post_transaction"))
+    assert_same_outcomes(published.outcomes().select("seq", "reason", "balance_after"), expected)
+    assert_same_tables(published, model, messy_dir)
+
+
+def test_a_batch_of_refusals_rewrites_no_table(spark, make_bank, output_dir):
+    bank = make_bank(branches=[{}], bank_commands=[command("delete_branch", branch_id=9)])
+    assert tuples(changes.delete_branches(spark, bank, output_dir), "accepted") == [(False,)]
+    assert {path.name for path in Path(output_dir).iterdir()} == {"_versions", "command_outcomes"}
+
+
 def test_cutting_the_journal_into_overlapping_runs_changes_nothing(
     spark, messy_dir, output_dir, tmp_path
 ):

@@ -1,5 +1,6 @@
 """Batch boundaries, repeats and restarts do not change what a stream leaves behind."""
 
+import os
 import random
 
 import pytest
@@ -110,6 +111,18 @@ def test_history_resumes_without_repeating_a_row(spark, messy_dir, output_dir, t
     assert bag(result.collect()) == bag(expected.to_pylist())
 
 
+def test_a_backlog_can_be_taken_a_file_at_a_time(spark, messy_dir, output_dir, tmp_path):
+    model, inbox = OneByOne(messy_dir), tmp_path / "inbox"
+    commands = model.commands("update_request")
+    for minute, part in enumerate([commands[:40], commands[30:]]):
+        write_rows(inbox / f"{minute}.parquet", "bank_commands", part)
+        os.utime(inbox / f"{minute}.parquet", (60 * minute, 60 * minute))
+    result = streams.close_service_requests_stream(spark, messy_dir, output_dir, inbox, 1)
+    model.run(commands)
+    assert bag(result.collect()) == bag(model.rows("service_requests"))
+    assert open_snapshot(spark, output_dir).version == 2
+
+
 def test_a_running_stream_publishes_after_every_batch(spark, messy_dir, output_dir, tmp_path):
     model, inbox = OneByOne(messy_dir), tmp_path / "inbox"
     inbox.mkdir()
