@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,14 @@ def bank_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def background():
+    """Threads for a module that runs many jobs. On small data one job leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def make_bank(tmp_path_factory):
     """Write a bank from partial rows and return its folder."""

@@ -1,6 +1,7 @@
 """Comparing what a change job returned and published with the one-by-one bank."""
 
 from tallybank.schema import TABLES
+from tallybank.session import in_parallel
 from tests.support.banks import bag, read_rows
 
 _NUMBERED_BY = {
@@ -32,8 +33,9 @@ def assert_same_tables(snapshot, model, input_dir):
             assert all(row[TABLES[name].key] < ids[0] for row in read_rows(input_dir, name))
 
     given = {("new", row.seq): row.new_id for row in numbered}
+    published = in_parallel(snapshot.spark, lambda name: snapshot.read(name).toArrow(), TABLES)
     for name, table in TABLES.items():
         rows = model.tables[name].items()
         wanted = bag(row | {table.key: given.get(row_id, row_id)} for row_id, row in rows)
-        actual = bag(snapshot.bank[name].toArrow().to_pylist())
+        actual = bag(published[name].to_pylist())
         assert (name, actual - wanted, wanted - actual) == (name, {}, {})

@@ -19,14 +19,23 @@ JOBS = {name: name for name in STATEMENTS if name in jobs()} | {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, background, sample_dir, messy_dir):
+    def run(job, folder):
+        return jobs()[job](spark, folder).toArrow()
+
+    cases = [(job, folder) for folder in (sample_dir, messy_dir) for job in JOBS]
+    return {case: background.submit(run, *case) for case in cases}
+
+
 def test_every_statement_is_used():
     assert set(JOBS.values()) == set(STATEMENTS)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_equals_its_statement(spark, bank_dir, job):
+def test_job_equals_its_statement(results, bank_dir, job):
     statement = JOBS[job]
     expected = run_sql(bank_dir, plain_sql(STATEMENTS[statement], statement))
-    actual = jobs()[job](spark, bank_dir).toArrow()
+    actual = results[job, bank_dir].result()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert bag(actual.to_pylist()) == bag(expected.to_pylist())

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tallybank import open_snapshot
+from tallybank.cli import jobs
 from tallybank.operators.changes import replay
 from tallybank.plans import changes
 from tallybank.schema import TABLES
@@ -31,12 +32,24 @@ def model(bank_dir):
     return OneByOne(bank_dir)
 
 
+@pytest.fixture(scope="module")
+def runs(spark, background, sample_dir, messy_dir, tmp_path_factory):
+    """Every change job on both banks, the long replay first: its result to come and its output."""
+    started = {}
+    for job in reversed([job for job in jobs().values() if job.__module__ == changes.__name__]):
+        for folder in (sample_dir, messy_dir):
+            output_dir = tmp_path_factory.mktemp("output")
+            started[job, folder] = background.submit(job, spark, folder, output_dir), output_dir
+    return started
+
+
 @pytest.fixture
-def run(spark, bank_dir, output_dir, model):
-    """Run a job and the model on the same commands, and compare the tables they leave."""
+def run(spark, runs, bank_dir, model):
+    """Run the model on a job's commands, and compare the tables that the two leave."""
 
     def run_both(job, commands):
-        result, expected = job(spark, bank_dir, output_dir), model.run(commands)
+        pending, output_dir = runs[job, bank_dir]
+        result, expected = pending.result(), model.run(commands)
         assert_same_tables(open_snapshot(spark, output_dir), model, bank_dir)
         return result, expected
 

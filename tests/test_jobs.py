@@ -23,9 +23,17 @@ ROWS_ABOUT_NOTHING = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_empty_bank(spark, background, empty_dir):
+    def run(name):
+        return cli.jobs()[name](spark, empty_dir).collect()
+
+    return {name: background.submit(run, name) for name in SELF_CONTAINED}
+
+
 @pytest.mark.parametrize("name", SELF_CONTAINED)
-def test_job_copes_with_an_empty_bank(spark, empty_dir, name):
-    assert len(cli.jobs()[name](spark, empty_dir).collect()) == ROWS_ABOUT_NOTHING.get(name, 0)
+def test_job_copes_with_an_empty_bank(on_empty_bank, name):
+    assert len(on_empty_bank[name].result()) == ROWS_ABOUT_NOTHING.get(name, 0)
 
 
 def test_command_line_writes_a_report_for_a_given_day(spark, messy_dir, output_dir):
