@@ -8,6 +8,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from tallybank.operators.analytics import money_trails
 from tallybank.operators.analytics.customer_links import star_forest
 from tallybank.plans import analytics
 from tests.support.banks import bag, read_rows, run_sql, tuples
@@ -160,6 +161,36 @@ def test_money_follows_the_direction_of_each_payment(spark, make_bank):
     ]
 
 
+@pytest.mark.parametrize("serial_limit", [0, money_trails.MAX_SERIAL_ENDS])
+def test_a_long_trail_keeps_the_lowest_of_two_equally_near_sources(
+    spark, make_bank, monkeypatch, serial_limit
+):
+    # Odd and even accounts form two lanes from accounts 1 and 2, which meet in 15 and run on to 17.
+    steps = [(n, n + 2) for n in range(1, 14)] + [
+        (14, 15),
+        (15, 16),
+        (16, 17),
+        (17, 3),
+        (17, 11),
+        (14, 18),
+    ]
+    accounts = range(1, 20)
+    bank = make_bank(
+        transaction_types=TYPES,
+        accounts=[{"account_status": "Frozen" if n <= 2 else "Open"} for n in accounts],
+        bank_cards=[{"account_id": n, "card_number": str(n)} for n in accounts],
+        transaction_counterparts=[{"counterpart_card_number": str(n)} for n in accounts],
+        card_transactions=[
+            {"bank_card_id": payer, "transaction_type_id": DEBIT, "counterpart_id": payee}
+            for payer, payee in reversed(steps)
+        ],
+    )
+    monkeypatch.setattr(money_trails, "MAX_SERIAL_ENDS", serial_limit)
+    lanes = [(n, (n - 1) // 2, 2 - n % 2) for n in range(1, 16)]
+    expected = [*lanes, (16, 8, 1), (17, 9, 1), (18, 7, 2)]
+    assert sorted(tuples(analytics.frozen_account_reach(spark, bank))) == expected
+
+
 def _area_under_curve(scored):
     slow = np.array([score for score, is_slow in scored if is_slow])[:, None]
     quick = np.array([score for score, is_slow in scored if not is_slow])
