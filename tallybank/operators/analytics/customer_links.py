@@ -2,7 +2,8 @@
 
 This is a connected-components problem, solved in the manner of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). Links are rewired towards lower ids until each group is
-a star around its lowest. Every pass shortens all chains by a constant factor and none adds links.
+a star around its lowest. No pass adds links, and as each skips over the results of the last, even
+a very long chain takes few passes.
 """
 
 from __future__ import annotations

@@ -51,9 +51,8 @@ def _pinned_bank(spark: SparkSession, input_dir: str, folder: str, today: date,
     path = f"{folder}/_settings.json"
     asked = {"input_dir": filesystem.absolute(spark, input_dir), "today": str(today), "year": year}
     if not filesystem.exists(spark, path):
-        filesystem.write_json(
-            spark, path, asked | {"version": open_snapshot(spark, input_dir).version}
-        )
+        latest = open_snapshot(spark, input_dir)
+        filesystem.write_json(spark, path, asked | {"version": latest.version})
     settings = filesystem.read_json(spark, path)
     version = settings.pop("version")
     if settings != asked:

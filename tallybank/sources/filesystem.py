@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,9 +61,16 @@ def move_into_place(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not rename {draft} to {target}")
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    files, location = _resolve(spark, path)
-    files.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove that folder alone after the block."""
+    folder = fresh_path(parent, "scratch")
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -41,13 +41,12 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the tables materialised in this block in a new folder, and remove it afterwards."""
-    folder = filesystem.fresh_path(shared_folder(spark), "scratch")
-    token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        filesystem.remove_tree(spark, folder)
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def scratch_path(spark: SparkSession) -> str:

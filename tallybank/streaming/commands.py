@@ -7,6 +7,7 @@ batch to batch is the published snapshot itself, so it can be queried while the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybank.bookkeeping import apply_commands
@@ -20,23 +21,17 @@ def apply_command_stream(
     commands: DataFrame, rule: Rule, writer: SnapshotWriter, interval: str | None = None
 ) -> StreamingQuery:
     """Start applying ``rule``. Batches must follow ``seq`` order; repeats may come at any time."""
-    used = {"seq", "kind"}.union(*(ARGUMENTS[kind] for kind in rule.kinds))
-    # Inside a batch nothing is pushed down to the files any more, so rows and columns are cut here.
-    narrowed = of_kind(commands, *rule.kinds).selectExpr(
-        *(
-            field.name
-            if field.name in used
-            else f"CAST(NULL AS {field.dataType.simpleString()}) {field.name}"
-            for field in JOURNAL_SCHEMA
-        )
-    )
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         apply_commands(writer, batch, rule, as_patch=True)
 
-    return start(
-        narrowed.writeStream.foreachBatch(apply_batch),
-        writer.folder,
-        "+".join(rule.kinds),
-        interval,
-    )
+    sink = _narrowed(commands, rule).writeStream.foreachBatch(apply_batch)
+    return start(sink, writer.folder, "+".join(rule.kinds), interval)
+
+
+def _narrowed(commands: DataFrame, rule: Rule) -> DataFrame:
+    """Only the rule's rows and columns. Inside a batch, nothing is pushed down to the files."""
+    used = {"seq", "kind"}.union(*(ARGUMENTS[kind] for kind in rule.kinds))
+    unused = [field for field in JOURNAL_SCHEMA if field.name not in used]
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in unused}
+    return of_kind(commands, *rule.kinds).withColumns(blanks)
