@@ -1,21 +1,13 @@
-"""Grouping the customer records that share a phone or a document, directly or through others.
-
-This is a connected-components problem, solved in the manner of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). Links are rewired towards lower ids until each group is
-a star around its lowest. No pass adds links, and as each skips over the results of the last, even
-a very long chain takes few passes.
-"""
+"""Grouping the customer records that share a phone or a document, directly or through others."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
+from tallybank.operators.common.components import star_forest
 from tallybank.operators.common.frames import skew_join, union_all
-from tallybank.sources.scratch import materialize
 
 
 def linked_customers(bank: Bank) -> DataFrame:
@@ -50,45 +42,3 @@ def _shared_number_links(customers: DataFrame) -> DataFrame:
         .where("higher > lower")
         .select("higher", "lower")
     )
-
-
-def star_forest(links: DataFrame) -> DataFrame:
-    """Turn ``(higher, lower)`` links into one from each node to the lowest of its component."""
-    while True:
-        links = materialize(_merge_within_partitions(links))
-        nodes = (
-            links.selectExpr("stack(2, higher, lower, lower, NULL) AS (node, parent)")
-            .groupBy("node")
-            .agg(F.min("parent").alias("parent"), F.count("*").alias("links"))
-            .where("parent IS NOT NULL AND links > 1")
-        )
-        if nodes.isEmpty():
-            return links
-        shortcuts = nodes.select(F.col("node").alias("lower"), "parent")
-        links = skew_join(links, shortcuts, "lower", "left").select(
-            "higher", F.coalesce("parent", "lower").alias("lower")
-        )
-
-
-def _merge_within_partitions(links: DataFrame) -> DataFrame:
-    """Replace the links in each partition by stars that connect the same nodes.
-
-    Partitioning by the higher end cannot be skewed: a hub is the *lower* end of its many links, and
-    a node leaves a pass as the higher end of at most one link per partition.
-    """
-
-    def merge(batches):
-        chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not chunks:
-            return
-        ids, ends = np.unique(np.hstack(chunks), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        leaves = ids != ids[root]
-        yield pa.record_batch({"higher": ids[leaves], "lower": ids[root][leaves]})
-
-    return links.repartition("higher").mapInArrow(merge, "higher bigint, lower bigint")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallybank.operators.analytics import money_trails
-from tallybank.operators.analytics.customer_links import star_forest
+from tallybank.operators.common.components import star_forest
 from tallybank.plans import analytics
 from tests.support.banks import bag, read_rows, run_sql, tuples
 from tests.support.commands import CREDIT, DEBIT, TYPES
