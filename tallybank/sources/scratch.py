@@ -6,7 +6,9 @@ planner its true size, so that a small batch of commands is broadcast and a larg
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,19 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybank.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then gets a new folder that lasts until Python ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybank-"))
+    own_folder = tempfile.mkdtemp(prefix="tallybank-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -66,6 +74,20 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _written_to(path, compute())
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def _written_to(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
