@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybank.llm import pii
+from tallybank.llm import chat_template, pii, url_filter
 from tallybank.llm.decontamination import flag_contaminated
+from tallybank.llm.html_extraction import extract_main_text, train_labeller
+from tallybank.llm.jaccard_join import similar_documents
 from tallybank.llm.packing import pack_documents
+from tallybank.llm.passages import repeated_passages
 from tallybank.llm.quality import judge_quality
+from tallybank.llm.reply_trees import format_reply_trees, thread_turns
 from tallybank.llm.tables import read_table
 from tallybank.llm.token_files import read_token_files, write_token_files
 from tallybank.llm.tokenizing import Vocabulary
@@ -61,6 +65,18 @@ def packed_sequences(
     )
 
 
+def copied_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that repeat an earlier document, with or without edits."""
+    found = repeated_passages(read_table(spark, input_dir, "documents"))
+    return found.drop("version", "source_version")
+
+
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    groups = similar_documents(read_table(spark, input_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure each document, and say whether the fixed rules and the outlier test keep it."""
     return judge_quality(read_table(spark, input_dir, "documents")).select(
@@ -81,3 +97,41 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     return flag_contaminated(
         read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark")
     )
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Train the block labeller, and extract the main text of every page with it."""
+    pages = read_table(spark, input_dir, "pages")
+    texts = extract_main_text(pages, train_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Format every conversation for training, with the spans of its loss mask."""
+    return format_reply_trees(thread_turns(read_table(spark, input_dir, "conversations")))
+
+
+def chat_digests(chats: DataFrame) -> DataFrame:
+    """Read formatted chats back, and give checksums of their turns and of the text under the mask."""
+    read_back = chats.select(
+        "conv_id",
+        "formatted",
+        chat_template.parse(F.col("formatted")).alias("turns"),
+        chat_template.trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Allow or block every page by the default rules, following redirects and canonical links."""
+    pages = read_table(spark, input_dir, "pages")
+    rules = url_filter.rule_table(spark, url_filter.DEFAULT_RULES)
+    return url_filter.judge_urls(pages, rules, url_filter.declared_links(pages))
