@@ -103,13 +103,13 @@ def _word_hashes() -> Column:
 def _with_seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """A row for each place ``at`` in ``words`` and each mask, whose ``seed`` is null if too long."""
     seeds = (
-        f"if(at + {len(mask)} > size(words), NULL, xxhash64({number}, "
+        f"if(at NOT BETWEEN 0 AND size(words) - {len(mask)}, NULL, xxhash64({number}, "
         + ", ".join(f"words[at + {i}]" for i, bit in enumerate(mask) if bit == "1")
         + "))"
         for number, mask in enumerate(masks)
     )
     # The outer form keeps Spark from splitting the text a second time just to test for words.
-    places = rows.selectExpr("*", "posexplode_outer(words) AS (at, word)")
+    places = rows.selectExpr("*", "posexplode_outer(words) AS (at, word)").where("word IS NOT NULL")
     return places.selectExpr("*", f"stack({len(masks)}, {', '.join(seeds)}) AS seed")
 
 
