@@ -72,7 +72,7 @@ _TAG_BITS, _WORD_BITS = (
     for i in (0, 1)
 )
 
-WORD_BUCKETS, N_MEASURES = 64, 18
+WORD_BUCKETS, N_MEASURES = 64, 19
 N_FEATURES = len(BIT) + WORD_BUCKETS + N_MEASURES
 
 
@@ -130,7 +130,10 @@ class _BlockReader(HTMLParser):
             elif tag == "br":
                 self.handle_data(" ")
             return
+        label = dict(attrs).get(LABEL_ATTRIBUTE, False)
         if tag in ("html", "head", "body"):
+            if label is not False:
+                self.holder().marked = label != "no"
             return
         named = _named_kinds(attrs) if attrs else 0
         in_code = self.open_tags["pre"] or self.open_tags["code"]
@@ -143,7 +146,6 @@ class _BlockReader(HTMLParser):
         if is_block:
             self.end_block()
         parent = self.holder()
-        label = dict(attrs).get(LABEL_ATTRIBUTE, False)
         marked = parent.marked if label is False else label != "no"
         kinds = named | _TAG_BITS.get(tag, 0) | BIT["link"] * bool(self.open_tags["a"])
         if tag == "article" and self.open_tags["article"]:
@@ -253,6 +255,7 @@ def _measures(blocks: list[Block], number: int, root: Element, title: str) -> tu
     return (
         min(math.log(size), 7) / 2 - 2,
         block.n_link_chars / size,
+        2 * bool(own.path & FURNITURE_BITS),
         block.text[-1] in ".!?",
         "©" in block.text,
         size > 3 and title.startswith(block.text),

@@ -42,8 +42,8 @@ class Composer:
         # How often this site's markup says what an element is for.
         self.candour = pick((1.0, 1.0, 0.9, 0.6, 0.3, 0.0))
         headline = self._prose(2, 12)
-        head = f"<head><title>{headline if chance(0.7) else self._prose(1, 6)}</title></head>"
-        if chance(0.06):
+        head = f"<head><title>{headline if chance(0.4) else self._prose(1, 6)}</title></head>"
+        if chance(0.1):
             return head * chance(0.5) + self._article(headline)
         column = self._some(0.12, "menu", "advert", "notice") + self._article(headline) * chance(0.96)
         column += self._some(0.3, "teaser", "comment", "advert", "form", "sidebar")
@@ -60,7 +60,7 @@ class Composer:
     def _article(self, headline: str) -> str:
         pick, chance = self.random.choice, self._chance
         paragraph = pick(("<p>{}</p>",) * 6 + ("<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"))
-        longest, parts = pick((12, 60, 150, 150, 300)), []
+        longest, parts = pick((20, 100, 150, 150, 150, 300)), []
         for _ in range(pick((1, 1, 2, 3, 4, 6, 9, 14))):
             parts.append(paragraph.format(self._linked_prose(longest)))
             if chance(0.2):
@@ -70,11 +70,14 @@ class Composer:
             if chance(0.06):
                 parts[-2:] = [f"<section>{''.join(parts[-2:])}</section>"]
         body = self._element("content", "".join(parts)) if chance(0.3) else "".join(parts)
-        title = pick(("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "")).format(headline)
+        title = pick(("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "", "")).format(headline)
         title += self._furniture("byline") if title and chance(0.2 * self.candour) else ""
         title = self._element("header", title) if chance(0.2) else title
         ending = self._some(0.1, "teaser", "footer", "comment")
-        return self._element(pick(("article", "article", "content")), title + body + ending, "yes")
+        if chance(0.2):
+            return f"<body {LABEL_ATTRIBUTE}>{title}{body}"
+        kind = pick(("article", "article", "content", "main"))
+        return self._element(kind, title + body + ending, "yes")
 
     def _insert(self) -> str:
         """A part of an article that is not a paragraph."""
@@ -127,7 +130,7 @@ class Composer:
 
     def _links(self, most_words: int) -> str:
         frame, item = self.random.choice(
-            (("<ul>{}</ul>", "<li><a>{}</a></li>"),) * 2 + (("{}", "<a>{}</a> | "), ("{}", "<p><a>{}"))
+            (("<ul>{}</ul>", "<li><a>{}</a></li>"),) * 2 + (("{}", "<a>{}</a> | "), ("{}", "<p><a>{}</a>"))
         )
         count = self.random.randint(2, 6)
         return frame.format("".join(item.format(self._phrase(most_words)) for _ in range(count)))
@@ -144,14 +147,15 @@ class Composer:
             if not by_tag and "<" not in inner and self._chance(0.3):
                 tag = "p"
         marker = f' {LABEL_ATTRIBUTE}="{label}"' if label else ""
-        return f'<{tag} class="{name}"{marker}>{inner}</{tag}>'
+        element = f'<{tag} class="{name}"{marker}>{inner}</{tag}>'
+        return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
     def _some(self, probability: float, *kinds: str) -> str:
         shuffled = self.random.sample(kinds, len(kinds))
         return "".join(self._furniture(kind) for kind in shuffled if self._chance(probability))
 
     def _linked_prose(self, most: int) -> str:
-        text = self._prose(1 if self._chance(0.25) else most // 6 + 1, most)
+        text = self._prose(1 if self._chance(0.2) else most // 6 + 1, most)
         return f"{text} <a>{self._prose(1, 4)}</a> {self._prose(1, 9)}" if self._chance(0.2) else text
 
     def _phrase(self, most: int) -> str:
@@ -160,7 +164,7 @@ class Composer:
         return self._prose(most // 8 + 1, most)
 
     def _prose(self, fewest: int, most: int) -> str:
-        count = round(fewest * (most / fewest) ** self.random.random())
+        count = self.random.randint(fewest, self.random.randint(fewest, most))
         start = self.random.randrange(max(len(self.words) - count, 1))
         return " ".join(self.words[start : start + count]) + "." * (count > 5 and self._chance(0.7))
 
