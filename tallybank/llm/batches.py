@@ -32,11 +32,13 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(sizes)])
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes in ``column``, so that a kernel's working memory stays bounded."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in stretches(sizes, CHUNK_BYTES):
+        for start, end in stretches(sizes, limit):
             yield batch.slice(start, end - start)
 
 

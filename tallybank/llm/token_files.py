@@ -49,6 +49,9 @@ _MAGIC = b"HUFFTOK1"
 _TRAILER = "<5q8s"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 
+_BEFORE_ALL_IDS = -(2**63)
+_CODED = """doc_id long, first_shard long, last_shard long, n_tokens long,
+            bits binary, checkpoints binary"""
 _SHARDS = "shard int, file string, n_documents long, n_tokens long"
 
 
@@ -78,12 +81,15 @@ def write_token_files(
 
         def write(batches):
             if (first := next(batches, None)) is not None:
-                shard = TaskContext.get().partitionId()
-                yield _write_shard(chain([first], batches), folder, shard, lengths, block_tokens)
+                number = TaskContext.get().partitionId()
+                yield _write_shard(chain([first], batches), folder, number, lengths, block_tokens)
 
+        bounds = _shard_bounds(tokens, int(counts.sum()) // shard_tokens + 1)
+        # Rows whose id equals several bounds are spread over all the shards between those.
+        shard = F.expr("int(first_shard + crc32(bits) % (last_shard - first_shard + 1))")
         shards = (
-            _coded(tokens, vocabulary.dtype, lengths, block_tokens)
-            .repartitionByRange(int(counts.sum()) // shard_tokens + 1, "doc_id", F.crc32("bits"))
+            _coded(tokens, vocabulary.dtype, lengths, block_tokens, bounds)
+            .repartitionById(len(bounds) + 1, shard)
             .sortWithinPartitions("doc_id", F.crc32("bits"), "bits")
             .mapInArrow(write, _SHARDS)
         )
@@ -168,8 +174,18 @@ def _id_counts(tokens: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return counts
 
 
-def _coded(tokens: DataFrame, dtype: np.dtype, lengths: np.ndarray, block_tokens: int) -> DataFrame:
-    """Each document's coded ``bits``, with ``checkpoints`` counted from its own first bit."""
+def _shard_bounds(tokens: DataFrame, n_shards: int) -> np.ndarray:
+    """The ids at which shards end. Spark's range partitioner would code all rows to sample them."""
+    shares = F.expr(f"array({', '.join(f'{(n + 1) / n_shards}D' for n in range(n_shards))})")
+    ids = F.coalesce("doc_id", F.lit(_BEFORE_ALL_IDS))
+    bounds = tokens.agg(F.percentile_approx(ids, shares, 10 * n_shards)).first()[0] or [0]
+    return np.array(bounds[:-1], np.int64)
+
+
+def _coded(
+    tokens: DataFrame, dtype: np.dtype, lengths: np.ndarray, block_tokens: int, bounds: np.ndarray
+) -> DataFrame:
+    """Each document's coded ``bits``, its ``checkpoints`` in them, and the shards it may go to."""
 
     def encode(batches):
         code = CanonicalCode(lengths)
@@ -178,16 +194,19 @@ def _coded(tokens: DataFrame, dtype: np.dtype, lengths: np.ndarray, block_tokens
             data, byte_offsets, bit_starts = code.encode(ids, offsets)
             block_starts, n_blocks = _blocks(offsets, block_tokens)
             checkpoints = bit_starts[block_starts] - np.repeat(8 * byte_offsets[:-1], n_blocks)
+            doc_ids = chunk["doc_id"].fill_null(_BEFORE_ALL_IDS).to_numpy()
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
+                    "first_shard": np.searchsorted(bounds, doc_ids, "left"),
+                    "last_shard": np.searchsorted(bounds, doc_ids, "right"),
                     "n_tokens": np.diff(offsets),
                     "bits": to_binary(data, byte_offsets),
                     "checkpoints": to_binary(checkpoints, offsets_of(n_blocks)),
                 }
             )
 
-    return tokens.mapInArrow(encode, "doc_id long, n_tokens long, bits binary, checkpoints binary")
+    return tokens.mapInArrow(encode, _CODED)
 
 
 def _write_shard(

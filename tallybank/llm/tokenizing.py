@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -20,7 +21,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # A task forgets the words it has encoded once it knows this many bytes' worth of them.
 MEMORY_BYTES = 48 << 20
-WORDS_PER_CALL = 1000
+CHUNK_BYTES = 6 << 20
+WORDS_PER_STRING, STRINGS_PER_CALL = 64, 64
 
 
 @dataclass(frozen=True)
@@ -54,21 +56,17 @@ def _splits_at_spaces(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            added["lstrip"] or added["rstrip"] or not _is_visible_ascii(added["content"])
+            added["lstrip"] or added["rstrip"] or not re.fullmatch("[!-~]+", added["content"])
             for added in settings.get("added_tokens", [])
         )
     )
 
 
-def _is_visible_ascii(text: str) -> bool:
-    return all("!" <= character <= "~" for character in text)
-
-
 class WordEncoder:
     """Encodes each distinct word once, and puts a text's ids together from those of its words.
 
-    A word here runs up to a space that follows a visible ASCII character. A byte-level tokenizer
-    always splits there, so the ids are exactly those of the whole text, at a fraction of the cost.
+    Texts are cut only where a byte-level tokenizer always splits, so the ids are exactly those of
+    the whole text, at a fraction of the cost.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -80,10 +78,13 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = from_binary(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_boundaries(data, offsets)
+        # A text that spells a special token stays whole, so that the library recognises it.
+        for special in self.tokenizer.get_added_tokens_decoder().values():
+            if data.tobytes().find(special.content.encode()) >= 0:
+                whole = np.asarray(pc.match_substring(texts, special.content).fill_null(False))
+                rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
+                cuts = np.union1d(cuts[:-1][~whole[rows]], offsets)
         words = to_binary(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
@@ -97,25 +98,52 @@ class WordEncoder:
         wanted_as = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
         rows[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self.words) + np.arange(len(new))
+        data, offsets = from_binary(words)
+        unknown = np.flatnonzero(rows < 0)
+        unknown = unknown[np.argsort(data[offsets[unknown]], kind="stable")]
+        rows[unknown], new = len(self.words) + np.arange(len(unknown)), words.take(unknown)
         self.words = pa.concat_arrays([self.words, new])
         self.ids = pa.concat_arrays([self.ids, self._encode_apart(new)])
         return self.ids.take(rows)
 
     def _encode_apart(self, words: pa.Array) -> pa.Array:
-        spelled, flat = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(spelled), WORDS_PER_CALL):
+        data, ends = from_binary(words)
+        # The library is quicker on a few long strings, so words that it will split anyway run on.
+        seams = ends[1:-1]
+        runs_on = _is_visible(data[seams - 1]) & (data[seams] == ord(" "))
+        runs_on[::WORDS_PER_STRING] = False
+        strings = to_binary(data, np.r_[0, seams[~runs_on], len(data)]).cast(pa.string())
+        spelled, flat = strings.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(spelled), STRINGS_PER_CALL):
             (encoding,) = self.tokenizer.encode_batch_fast(
-                [spelled[start : start + WORDS_PER_CALL]],
+                [spelled[start : start + STRINGS_PER_CALL]],
                 is_pretokenized=True,
                 add_special_tokens=False,
             )
             flat += encoding.ids
         ids = np.array(flat, np.uint32)
         # Tokens spell their words byte for byte, so a word's last token ends where the word does.
-        _, word_ends = from_binary(words)
-        return to_lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), word_ends))
+        return to_lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), ends))
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data >= ord("!")) & (data <= ord("~"))
+
+
+def _word_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and the places in their UTF-8 bytes where a token ends for certain."""
+    visible, space, newline = _is_visible(data), data == ord(" "), data == ord("\n")
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    # After a run of ASCII letters, and between a visible character and white space.
+    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    is_cut[1:-1] |= visible[:-1] & (space | newline)[1:]
+    # After a line break that stands alone before a letter.
+    is_cut[2:-1] |= visible[:-2] & newline[1:-1] & letter[2:]
+    is_cut[offsets] = True
+    # Before the space that leads a letter of the same text.
+    is_cut[:-2] |= space[:-1] & letter[1:] & ~is_cut[1:-1]
+    return np.flatnonzero(is_cut)
 
 
 class TextEncoder:
@@ -139,16 +167,17 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataF
     """
     if not 0 <= end_id < vocabulary.size:
         raise ValueError(f"the end id {end_id} is not in a vocabulary of {vocabulary.size} ids")
-    definition = documents.sparkSession.sparkContext.broadcast(vocabulary.definition)
+    # A worker keeps a broadcast value from task to task, and with it the words its encoder knows.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
     dtype, kind = vocabulary.dtype, WordEncoder if vocabulary.splits_at_spaces else TextEncoder
 
     def encode(batches):
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
-        for chunk in chunks(batches, "text"):
-            encoder = encoder or kind(_whole_text_tokenizer(definition.value))
-            ids, offsets = encoder.encode(chunk["text"])
+        for chunk in chunks(batches, "text", CHUNK_BYTES):
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = kind(_whole_text_tokenizer(shared.value["definition"]))
+            ids, offsets = shared.value["encoder"].encode(chunk["text"])
             ended = np.insert(ids.astype(dtype), offsets[1:], end_id)
             packed = to_binary(ended, offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": packed})
