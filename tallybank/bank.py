@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybank.functions.dates import month_start
 from tallybank.schema import TABLES
 
 
@@ -16,7 +17,9 @@ class Bank:
 
     Tables are reached as attributes (``bank.accounts``) or by name (``bank["accounts"]``).
     ``open_table`` may be any function from a name to a DataFrame, such as ``spark.table``.
-    ``last_ids`` holds the highest id of the tables for which it is already known.
+    ``last_ids`` holds the highest id of the tables for which it is already known, and ``whole``
+    is the bank of which this one is an excerpt. ``open_arranged`` gives the transactions from a copy
+    that is partitioned by ``month_start``, if there is one.
     """
 
     cities: DataFrame
@@ -32,10 +35,15 @@ class Bank:
     feedback: DataFrame
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], last_ids: Mapping[str, int] | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        last_ids: Mapping[str, int] | None = None,
+        whole: Bank | None = None,
+        open_arranged: Callable[[], DataFrame | None] = lambda: None,
     ):
         self._open_table = cache(open_table)
         self._last_ids = dict(last_ids or {})
+        self._whole, self._open_arranged = whole, open_arranged
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(TABLES[name].name)
@@ -45,13 +53,24 @@ class Bank:
             raise AttributeError(f"the bank has no table {name!r}")
         return self[name]
 
+    def transactions_by_month(self) -> DataFrame:
+        """The transactions with their ``month_start``, from wherever a lookup has least to read."""
+        arranged = self._open_arranged()
+        return arranged or self.card_transactions.select("*", month_start("transaction_date"))
+
     def with_tables(self, **tables: DataFrame) -> Bank:
         """The same bank with some tables swapped for others."""
         last_ids = {name: last for name, last in self._last_ids.items() if name not in tables}
         return Bank(lambda name: tables[name] if name in tables else self[name], last_ids)
 
+    def narrowed_to(self, **tables: DataFrame) -> Bank:
+        """The same bank showing only some rows of these tables. Its highest ids stay what they are."""
+        return Bank(lambda name: tables[name] if name in tables else self[name], whole=self)
+
     def last_id(self, name: str) -> Column:
         """A table's highest id, or 0 if it is empty. The table is scanned only if need be."""
+        if self._whole is not None:
+            return self._whole.last_id(name)
         if name in self._last_ids:
             return F.lit(self._last_ids[name]).cast("bigint")
         return F.coalesce(self[name].agg(F.max(TABLES[name].key)).scalar(), F.lit(0))

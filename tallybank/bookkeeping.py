@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallybank.edits import Edit
-from tallybank.operators.changes.rule import Rule, of_kind
-from tallybank.operators.common.frames import skew_join
+from tallybank.operators.changes.rule import Rule, of_kind, with_verdict
+from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.session import in_parallel
-from tallybank.sources.scratch import scratch_scope
-from tallybank.sources.snapshots import OUTCOMES, Snapshot, SnapshotWriter
+from tallybank.sources.journal import commands_of
+from tallybank.sources.scratch import materialize, scratch_scope
+from tallybank.sources.snapshots import OUTCOMES, Snapshot, SnapshotWriter, StoredTable
 
 
 @dataclass(frozen=True)
@@ -29,35 +30,78 @@ class Run:
 
 
 def apply_commands(
-    writer: SnapshotWriter, journal: DataFrame, rule: Rule, as_patch: bool = False
+    writer: SnapshotWriter, journal: DataFrame, rule: Rule, streamed: bool = False
 ) -> Snapshot:
     """Apply the journal's commands of the rule's kinds, and publish the next snapshot.
 
     The log of outcomes is published together with the tables, and commands that are in it are
     passed over. So a batch can be run again after a stop at any point, or arrive again within a
     later one.
+
+    A ``streamed`` batch works on the rows that it names and patches them in. A new command in it
+    that should have run before one already applied is refused as ``out_of_order``.
     """
-    before = writer.latest
-    commands = of_kind(journal, *rule.kinds)
-    if before.tables[OUTCOMES].folders:
-        commands = _not_yet_applied(commands, before)
-        if before.version and commands.isEmpty():
-            return before
+    before, spark = writer.latest, writer.spark
     if not before.version:
         before.verify_schemas(rule.tables)
 
-    with scratch_scope(writer.spark):
-        log = writer.stage_edit(OUTCOMES, Edit(inserted=rule.decide(before.bank, commands)))
-        accepted = log.read_folders(writer.spark, log.folders[-1:]).where("accepted")
-        edits = {} if accepted.isEmpty() else rule.edits(before.bank, accepted)
-        staged = in_parallel(
-            writer.spark, lambda name: writer.stage_edit(name, edits[name], as_patch), edits
-        )
+    with scratch_scope(spark):
+        commands, named, late = of_kind(journal, *rule.kinds), {}, []
+        if has_log := bool(before.tables[OUTCOMES].folders):
+            commands = _not_yet_applied(materialize(commands), before)
+        if streamed or has_log:
+            # Once they are written, the planner knows whether they are few enough to broadcast.
+            commands = materialize(commands)
+            if before.version and commands.isEmpty():
+                return before
+        if streamed:
+            commands, *late = _split_off_late(commands, before, rule)
+            wanted = rule.named_rows(before.read, commands)
+            named = in_parallel(spark, lambda name: materialize(wanted[name]), wanted)
+
+        bank = before.bank.narrowed_to(**named)
+        log = _stage_log(writer, union_all([rule.decide(bank, commands), *late]), rule)
+        outcomes = log.read_folders(spark, log.folders[-1:])
+        accepted = outcomes.where("accepted")
+        edits = {} if accepted.isEmpty() else rule.edits(bank, accepted)
+
+        def stage(name: str) -> StoredTable:
+            edit = edits[name]
+            if streamed and edit.changed is not None:
+                return writer.stage_patch(name, materialize(edit.revised.where(edit.changed)))
+            return writer.stage_edit(name, edit)
+
+        staged = in_parallel(spark, stage, edits)
+        for name, last_id in rule.last_ids(bank, outcomes).items():
+            staged[name] = replace(staged.get(name, before.tables[name]), last_id=last_id)
     return writer.publish({OUTCOMES: log, **staged})
 
 
 def _not_yet_applied(commands: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The bound on ``seq`` lets Parquet statistics skip all but the end of a long log."""
+    """The bound on ``seq`` lets Parquet skip most of a long log, and of the rest only repeats move."""
     first_seq = commands.agg(F.min("seq")).first()[0]
-    applied = snapshot.outcomes().where(F.col("seq") >= F.lit(first_seq)).select("seq")
-    return skew_join(commands, applied, "seq", "left_anti")
+    logged = snapshot.read(OUTCOMES, commands.select("seq")).where(F.col("seq") >= F.lit(first_seq))
+    return skew_join(commands, logged.select("seq"), "seq", "left_anti")
+
+
+def _split_off_late(commands: DataFrame, snapshot: Snapshot, rule: Rule) -> list[DataFrame]:
+    """The commands that come in time and, if there can be any others, their outcomes."""
+    last_seqs = snapshot.tables[OUTCOMES].last_seqs
+    reached = [last_seqs[kind] for kind in rule.kinds if kind in last_seqs]
+    if not reached:
+        return [commands]
+    in_time = F.col("seq") > max(reached)
+    late = commands_of(commands.where(~in_time), *rule.kinds)
+    return [commands.where(in_time), with_verdict(late, F.lit("out_of_order"))]
+
+
+def _stage_log(writer: SnapshotWriter, outcomes: DataFrame, rule: Rule) -> StoredTable:
+    written = Observation()
+    highest = (F.max(F.when(F.col("kind") == k, F.col("seq"))).alias(k) for k in rule.kinds)
+    log = writer.stage_edit(OUTCOMES, Edit(inserted=outcomes.observe(written, *highest)))
+    reached = {
+        kind: max(seq, log.last_seqs.get(kind, seq))
+        for kind, seq in written.get.items()
+        if seq is not None
+    }
+    return replace(log, last_seqs={**log.last_seqs, **reached})

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +15,6 @@ from tallybank.sources.scratch import materialize, scratch_path
 # The accounts already passed are cut out of the network after this many levels of the search.
 LEVELS_PER_PRUNING = 4
 
-# Once so little of the network is left, one task finishes the search, however many levels remain.
-MAX_SERIAL_ENDS = 200_000
-
 _CHANNEL = ["card_number", "is_credit"]
 
 
@@ -68,8 +62,6 @@ def reachable_accounts(bank: Bank, sources: DataFrame) -> DataFrame:
             return reader.parquet(*levels)
         if len(unpruned) == LEVELS_PER_PRUNING:
             ends = materialize(ends.join(reader.parquet(*unpruned), "account_id", "left_anti"))
-            if ends.count() <= MAX_SERIAL_ENDS:
-                return union_all([reader.parquet(*levels), _finish_search(frontier, ends)])
             unpruned = []
         unpruned.append(path)
         passed = reader.parquet(*unpruned)
@@ -85,41 +77,6 @@ def _one_hop_on(frontier: DataFrame, ends: DataFrame) -> DataFrame:
     return payees.groupBy("account_id", F.expr("hops + 1 AS hops")).agg(lowest_source)
 
 
-def _finish_search(frontier: DataFrame, ends: DataFrame) -> DataFrame:
-    """All the levels beyond the frontier. The caller has checked that ``ends`` is small."""
-    columns = frontier.columns
-
-    def search(batches):
-        pays_into, payees, reached = defaultdict(list), defaultdict(list), {}
-        for batch in batches:
-            for account, hops, source, number, credit, pays in zip(*batch.to_pydict().values()):
-                if pays:
-                    pays_into[account].append((number, credit))
-                else:
-                    payees[number, credit].append(account)
-                if hops is not None:
-                    reached[account] = (hops, source)
-
-        # Starting from the lowest source keeps every level in that order, so the first to come
-        # wins.
-        queue, found = deque(sorted(reached, key=reached.get)), []
-        while queue:
-            payer = queue.popleft()
-            hops, source = reached[payer]
-            for channel in pays_into[payer]:
-                for account in payees.pop(channel, ()):
-                    if account not in reached:
-                        reached[account] = (hops + 1, source)
-                        queue.append(account)
-                        found.append((account, hops + 1, source))
-        if found:
-            types = pa.schema(zip(columns, (pa.int64(), pa.int32(), pa.int64())))
-            yield pa.record_batch([list(values) for values in zip(*found)], types)
-
-    network = ends.join(frontier, "account_id", "left").select(*columns, *_CHANNEL, "pays")
-    return network.repartition(1).mapInArrow(search, frontier.schema)
-
-
 def frozen_account_reach(bank: Bank) -> DataFrame:
     """Every account that money from a frozen account can have reached."""
     return reachable_accounts(bank, bank.accounts.where(F.col("account_status") == FROZEN))

@@ -116,20 +116,19 @@ def _obstacles(history: Bank) -> DataFrame:
     )
 
 
-def _ended_by(closures: DataFrame, rows: DataFrame, branch_column: str) -> DataFrame:
+def ended_by(closures: DataFrame, rows: DataFrame, branch_column: str) -> DataFrame:
     """``rows`` with their lifetimes cut short where the branch in ``branch_column`` closes."""
     closed = skew_join(rows, closures.toDF(branch_column, "closed_at"), branch_column, "left")
     return closed.withColumn("deleted_at", F.least("deleted_at", "closed_at")).drop("closed_at")
 
 
-def decide_from_history(history: Bank, journal: DataFrame) -> tuple[DataFrame, Bank]:
+def decide_from_history(history: Bank, journal: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide the closures against tables whose lifetimes tell when each row was there.
 
     A closure that the history does not foresee ends requests early, and may start a chain of
-    further closures. These are followed up, and the history is returned with its requests
-    corrected.
+    further closures. These are followed up, and are returned beside the outcomes for ``ended_by``.
     """
-    commands, requests = commands_of(journal, KIND), history.service_requests
+    commands = commands_of(journal, KIND)
     standing = obstacles = materialize(_obstacles(history))
     by_review = F.col("by_review")
     obstacle = first_reason(blocked_by_feedback=by_review, blocked_by_request=~by_review)
@@ -146,9 +145,8 @@ def decide_from_history(history: Bank, journal: DataFrame) -> tuple[DataFrame, B
         )
         previously, known = known, unforeseen.count()
         if known == previously:
-            return as_outcomes(decided), history.with_tables(service_requests=requests)
-        standing = _ended_by(unforeseen, obstacles, "borrower_id")
-        requests = _ended_by(unforeseen, history.service_requests, "branch_id")
+            return as_outcomes(decided), unforeseen
+        standing = ended_by(unforeseen, obstacles, "borrower_id")
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
@@ -156,4 +154,10 @@ def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
     return {name: Edit(revised=delete_rows(bank[name], closed)) for name in CASCADE}
 
 
-DELETE_BRANCHES = Rule((KIND,), (*CASCADE, "feedback"), _decide, _edits)
+def _last_ids(bank: Bank, outcomes: DataFrame) -> dict[str, int]:
+    """The newest request may go with its branch, but its id stays used."""
+    highest = outcomes.sparkSession.range(1).select(bank.last_id("service_requests"))
+    return {"service_requests": highest.first()[0]}
+
+
+DELETE_BRANCHES = Rule((KIND,), (*CASCADE, "feedback"), _decide, _edits, last_ids=_last_ids)

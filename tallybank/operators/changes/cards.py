@@ -10,8 +10,10 @@ from tallybank.edits import Edit
 from tallybank.functions.rules import any_of, first_reason, unfit
 from tallybank.operators.changes.inserts import ID_COLUMN, id_claim, text_claim, with_key_conflicts
 from tallybank.operators.changes.rule import (
+    Fetch,
     Rule,
     as_outcomes,
+    insertion,
     new_id,
     new_rows,
     of_kind,
@@ -48,7 +50,7 @@ def reason() -> Column:
     """Why a new card that has been through ``with_key_conflicts`` is refused."""
     return first_reason(
         card_exists=F.array_contains("taken", "bank_cards.account_id"),
-        constraint_violation=F.expr("fault IS NOT NULL OR lacks_parent OR array_size(taken) > 0"),
+        constraint_violation=F.expr("fault IS NOT NULL OR array_size(taken || lacking) > 0"),
     )
 
 
@@ -59,9 +61,19 @@ def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
     return as_outcomes(decided, new_id=new_id(bank, BANK_CARDS, journal, KIND))
 
 
-def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
+def issued_rows(accepted: DataFrame) -> DataFrame:
     given = {name: f"new_card.{name}" for name in NEW_CARD.names}
-    return {"bank_cards": new_rows(of_kind(accepted, KIND), BANK_CARDS, **given)}
+    return new_rows(of_kind(accepted, KIND), BANK_CARDS, **given)
+
+
+def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
+    return {"bank_cards": insertion(issued_rows(accepted))}
+
+
+def _named_rows(fetch: Fetch, commands: DataFrame) -> dict[str, DataFrame]:
+    accounts, numbers = commands.select("account_id"), commands.select("new_card.card_number")
+    rivals = fetch("bank_cards", accounts).union(fetch("bank_cards", numbers))
+    return {"accounts": fetch("accounts", accounts), "bank_cards": rivals.distinct()}
 
 
-ISSUE_CARDS = Rule((KIND,), tuple(KEYED_COLUMNS), _decide, _edits)
+ISSUE_CARDS = Rule((KIND,), tuple(KEYED_COLUMNS), _decide, _edits, _named_rows)

@@ -19,6 +19,9 @@ from tallybank.sources.scratch import materialize
 # Stands for a table's id column in a key, so that a foreign key can name it by the table alone.
 ID_COLUMN = "id"
 
+# A claim's key in SQL, given what precedes the names of its fields.
+KEY_OF_CLAIM = "{0}place || '=' || coalesce({0}text, string({0}number))"
+
 
 def id_claim(table: Column | str, column: str, value: Column, role: str) -> Column:
     """A claim on a whole number in ``table.column``. It is void if the number is null."""
@@ -77,7 +80,7 @@ def _stored_holds(bank: Bank, keyed: Mapping[str, Iterable[str]], asked: DataFra
 def with_key_conflicts(
     bank: Bank, inserts: DataFrame, keyed: Mapping[str, Iterable[str]]
 ) -> DataFrame:
-    """Add ``lacks_parent`` and ``taken``, the ``table.column`` of each key that was not free.
+    """Add the ``table.column`` of each key that was ``taken`` already, or needed but ``lacking``.
 
     ``inserts`` is a written table with ``seq``, ``turn``, ``until``, an array of ``claims`` and a
     ``fault``. An insert with a fault is told of its conflicts but holds nothing. ``keyed`` names
@@ -85,7 +88,7 @@ def with_key_conflicts(
     """
     asked = (
         inserts.select("seq", "turn", "until", "fault", F.inline("claims"))
-        .withColumn("key", F.expr("place || '=' || coalesce(text, string(number))"))
+        .withColumn("key", F.expr(KEY_OF_CLAIM.format("")))
         .where("key IS NOT NULL")
     )
     stored = materialize(_stored_holds(bank, keyed, asked))
@@ -96,7 +99,7 @@ def with_key_conflicts(
         .groupBy("seq")
         .agg(
             F.expr("collect_set(if(held, place, NULL)) AS taken"),
-            F.expr("bool_or(NOT held) AS lacks_parent"),
+            F.expr("collect_set(if(held, NULL, place)) AS lacking"),
         )
     )
     return inserts.join(conflicts, "seq", "left")

@@ -17,15 +17,18 @@ from tallybank.functions.money import balance_from_cents, is_credit, to_cents
 from tallybank.functions.rules import first_reason
 from tallybank.functions.statuses import validity_for
 from tallybank.operators.changes import accounts
+from tallybank.operators.changes.balance_fold import REASONS, UNSET
 from tallybank.operators.changes.rule import (
+    Fetch,
     Rule,
     as_outcomes,
+    insertion,
     new_id,
     new_rows,
     of_kind,
     with_verdict,
 )
-from tallybank.operators.changes.running_balance import REASONS, UNSET, run_entries
+from tallybank.operators.changes.running_balance import run_entries
 from tallybank.operators.common.frames import union_all
 from tallybank.operators.common.lifetimes import look_up, with_lifetime
 from tallybank.schema import CARD_TRANSACTIONS
@@ -72,9 +75,9 @@ def _entries(bank: Bank, commands: DataFrame) -> DataFrame:
     cents, credit = to_cents("amount"), is_credit()
     entry = {
         "account_id": F.col("known_id"),
-        "opening_cents": _or_unset(to_cents("stored")),
-        "opening_validity": _or_unset(validity_for("account_status")),
-        "opening_synced_at": F.lit(UNSET),
+        "cents": _or_unset(to_cents("stored")),
+        "validity": _or_unset(validity_for("account_status")),
+        "synced_at": F.lit(UNSET),
         "card_validity": _or_unset(F.col("card_valid")),
         "card_since": _or_unset(F.col("card_since")),
         "needs_cents": _or_unset(F.when(~credit, cents)),
@@ -90,7 +93,7 @@ def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
     entries = materialize(_entries(bank, commands_of(journal, *KINDS)))
     run = with_verdict(
         run_entries(entries.where("account_id IS NOT NULL")),
-        F.get(F.lit(list(REASONS)), F.col("verdict")),
+        F.get(F.lit(list(REASONS)), F.col("verdict").cast("int")),
     )
     without_account = with_verdict(
         entries.where("account_id IS NULL"),
@@ -107,18 +110,30 @@ def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
     )
 
 
+def posted_rows(accepted: DataFrame) -> DataFrame:
+    columns = {"bank_card_id": "card_id", "transaction_date": "value_date"}
+    return new_rows(of_kind(accepted, POSTING), CARD_TRANSACTIONS, **columns)
+
+
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    postings = new_rows(
-        of_kind(accepted, POSTING),
-        CARD_TRANSACTIONS,
-        bank_card_id="card_id",
-        transaction_date="value_date",
-    )
     return {
-        "card_transactions": postings,
+        "card_transactions": insertion(posted_rows(accepted)),
         **accounts.account_edits(bank, of_kind(accepted, *KINDS)),
     }
 
 
-POST_TRANSACTIONS = Rule((POSTING,), _TABLES, _decide, _edits)
-RUN_LEDGER = Rule(KINDS, _TABLES, _decide, _edits)
+def _named_rows(fetch: Fetch, commands: DataFrame) -> dict[str, DataFrame]:
+    """The cards, accounts and counterparts in the commands, and the other cards of the accounts."""
+    used = fetch("bank_cards", commands.select("card_id"))
+    owners = materialize(used.select("account_id").union(commands.select("account_id")).distinct())
+    return {
+        "accounts": fetch("accounts", owners),
+        "bank_cards": fetch("bank_cards", owners),
+        "transaction_counterparts": fetch(
+            "transaction_counterparts", commands.select("counterpart_id")
+        ),
+    }
+
+
+POST_TRANSACTIONS = Rule((POSTING,), _TABLES, _decide, _edits, _named_rows)
+RUN_LEDGER = Rule(KINDS, _TABLES, _decide, _edits, _named_rows)

@@ -26,11 +26,11 @@ from tallybank.sources.scratch import materialize
 KIND = "load_row"
 
 # The faults that a record can have on its own, the gravest first.
-_FAULTS = ("bad_shape", "bad_type", "null_value", "bad_value")
+FAULTS = ("bad_shape", "bad_type", "null_value", "bad_value")
 
 
 def _gravest_fault(text: Column, declared: Column) -> Column:
-    """The place in ``_FAULTS`` of a value's gravest fault, or null."""
+    """The place in ``FAULTS`` of a value's gravest fault, or null."""
     textual = any_of(breaks(rule, text, declared) for rule in ("domain", "pattern", "length"))
     number = F.when(declared["bounds"].isNotNull(), from_text(text, INTEGER))
     return (
@@ -55,7 +55,7 @@ def as_inserts(records: DataFrame) -> DataFrame:
     gravest = F.array_min(F.zip_with("raw_values", declared_columns(), _gravest_fault))
     own_id = id_claim(F.col("target_table"), ID_COLUMN, raw_id(), TAKES)
     others = F.array_compact(F.zip_with("raw_values", declared_columns(), _claim_of))
-    fault = F.get(F.lit(list(_FAULTS)), F.when(well_shaped(), gravest).otherwise(0))
+    fault = F.get(F.lit(list(FAULTS)), F.when(well_shaped(), gravest).otherwise(0))
     claims = F.when(F.col("fault").isNull(), F.array_append(others, own_id))
     return records.withColumn("fault", fault).withColumn("claims", claims)
 
@@ -70,7 +70,7 @@ def keyed_columns(names: Iterable[str]) -> dict[str, list[str]]:
 def reason() -> Column:
     """Why a record that has been through ``with_key_conflicts`` is refused."""
     conflict = first_reason(
-        duplicate_key=F.array_size("taken") > 0, missing_parent=F.col("lacks_parent")
+        duplicate_key=F.array_size("taken") > 0, missing_parent=F.array_size("lacking") > 0
     )
     return F.coalesce("fault", conflict)
 

@@ -1,21 +1,20 @@
 """Replaying every kind of change in one order.
 
-Kinds depend on each other in one direction: loads, then requests, then reviews; loads, then cards,
-then the ledger. So each is decided in bulk, by its own rule, against tables whose rows carry
-lifetimes. Only deletions close a circle, as they depend on the others and the others on them.
+New rows are numbered first, so that later commands can name them. From there, kinds depend on each
+other in one direction: inserts, then the changes of requests, then reviews; inserts, then the ledger.
+So each is decided in bulk, by its own rule, against tables whose rows carry lifetimes. Only deletions
+close a circle, as they depend on the others and the others on them.
 
 They are therefore guessed, at first as none. Everything else is decided under the guess and the
-deletions are decided afresh, until they come out as guessed, which mostly takes two passes. A
-command depends only on earlier ones, so each pass corrects at least the earliest wrong guess, and a
-guess that confirms itself is what running the commands one by one would give.
-
-Ids that the replay itself gives out (to issued cards, opened requests, postings and reviews) lie
-above all stored and loaded ids. They become known when it is published, so its own commands cannot
-name them.
+deletions are decided afresh. The commands that a wrong guess can have affected are then decided
+again, until the deletions come out as guessed. A command depends only on earlier ones, so each pass
+corrects at least the earliest wrong guess, and a guess that confirms itself is what running the
+commands one by one would give.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -30,116 +29,200 @@ from tallybank.operators.changes import (
     customers,
     ledger,
     loading,
+    numbering,
     requests,
     reviews,
 )
-from tallybank.operators.changes.inserts import id_claim, with_key_conflicts
-from tallybank.operators.changes.rule import Rule, as_outcomes, new_id, of_kind, with_verdict
+from tallybank.operators.changes.inserts import ID_COLUMN, id_claim, with_key_conflicts
+from tallybank.operators.changes.ripples import affected_commands
+from tallybank.operators.changes.rule import Rule, as_outcomes, of_kind, with_verdict
 from tallybank.operators.changes.timeline import (
     DELETED_BY,
     deletions_in,
-    fate_of_record,
-    living_from_seq,
+    fate_of_insert,
     timeline_of,
 )
 from tallybank.operators.common.claims import MARKS
-from tallybank.operators.common.frames import union_all
+from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.operators.common.lifetimes import BEGINNING, END, look_up
 from tallybank.schema import BANK_CARDS, TABLES
 from tallybank.session import side_by_side
-from tallybank.sources.journal import ARGUMENTS, commands_of
+from tallybank.sources.journal import ARGUMENTS, OUTCOME_SCHEMA, commands_of
 from tallybank.sources.scratch import materialize
 
 KINDS = tuple(kind for kind in ARGUMENTS if not kind.startswith("ask_"))
 
-# The tables whose loads can decide a deletion. The others are loaded once, afterwards.
+# The tables whose inserts can decide a deletion. The others are decided once, afterwards.
 _INTERLOCKED = ("cities", "customers", "accounts", "feedback", *branches.CASCADE)
+_REQUEST_CHANGES = {requests.ASSIGNMENT, requests.UPDATE}
 
 
 def replay_journal(today: date) -> Rule:
     """The rule for a journal of all kinds of change, whose reviews are submitted on ``today``."""
-    return Rule(KINDS, tuple(TABLES), partial(_decide, today=today), _edits)
+    decide = partial(_decide, today=today)
+    return Rule(KINDS, tuple(TABLES), decide, _edits, last_ids=numbering.last_ids)
+
+
+@dataclass(frozen=True)
+class _Replay:
+    """The written tables that all passes read. A step for which no command is due is left out."""
+
+    bank: Bank
+    commands: DataFrame
+    kinds: set[str]
+    inserts: DataFrame
+    drawn: DataFrame
+    today: date
+
+    def decide_interlocked(
+        self, guess: DataFrame, kept: DataFrame, affected: DataFrame | None = None
+    ) -> DataFrame:
+        """The outcomes of the interlocked inserts and of the desk under a ``guess`` at the deletions.
+
+        After the first pass only the ``affected`` commands are decided, and the others ``kept``.
+        """
+        commands, inserts, kinds = self.commands, self.inserts.where("interlocked"), self.kinds
+        if affected is not None:
+            commands, inserts = (rows.join(affected, "seq", "left_semi") for rows in (commands, inserts))
+            kinds = _kinds_in(commands)
+        known = [kept]
+
+        def timeline() -> Bank:
+            return timeline_of(self.bank, guess, union_all(known))
+
+        if kinds & {loading.KIND, requests.OPENING}:
+            keyed = loading.keyed_columns(_INTERLOCKED)
+            known.append(_decide_inserts(timeline(), inserts, guess, keyed))
+        if kinds & _REQUEST_CHANGES:
+            known.append(materialize(requests.decide_together(timeline(), commands)))
+        if reviews.KIND in kinds:
+            so_far = timeline()
+            history = self._with_states(so_far, union_all(known), _reviewable(so_far, commands))
+            known.append(self._numbered(reviews.decide_reviews(history, commands, self.today)))
+        return materialize(self._refuse_ids_in_use(union_all(known), reviews.KIND))
+
+    def decide_deletions(self, guess: DataFrame, decided: DataFrame) -> DataFrame:
+        """The outcomes of the deletions, given those of ``decide_interlocked`` under ``guess``."""
+        timeline, outcomes = timeline_of(self.bank, guess, decided), [self.no_outcomes()]
+        if branches.KIND in self.kinds:
+            closing = of_kind(self.commands, branches.KIND).select("branch_id").distinct()
+            staff = materialize(timeline.employees.join(closing, "branch_id", "left_semi"))
+            named = skew_join(timeline.service_requests, staff, "employee_id", "left_semi")
+            history = self._with_states(timeline, decided, named).with_tables(employees=staff)
+            closures, unforeseen = branches.decide_from_history(history, self.commands)
+            remaining = branches.ended_by(unforeseen, timeline.service_requests, "branch_id")
+            timeline = timeline.with_tables(service_requests=remaining)
+            outcomes.append(closures)
+        if customers.DELETION in self.kinds:
+            outcomes.append(customers.DELETE_CUSTOMERS.decide(timeline, self.commands))
+        return materialize(union_all(outcomes))
+
+    def decide_rest(self, deletions: DataFrame, decided: DataFrame) -> DataFrame:
+        """The outcomes on which no deletion depends: the other inserts, the ledger and contacts."""
+        timeline, outcomes = timeline_of(self.bank, deletions, decided), [self.no_outcomes()]
+        if self.kinds & {loading.KIND, cards.KIND}:
+            keyed = loading.keyed_columns(name for name in TABLES if name not in _INTERLOCKED)
+            keyed["bank_cards"].append("account_id")
+            inserts = self.inserts.where("NOT interlocked")
+            outcomes.append(_decide_inserts(timeline, inserts, deletions, keyed))
+            timeline = timeline_of(self.bank, deletions, union_all([decided, *outcomes]))
+        if self.kinds & set(ledger.KINDS):
+            outcomes.append(self._numbered(ledger.RUN_LEDGER.decide(timeline, self.commands)))
+        if customers.UPDATE in self.kinds:
+            outcomes.append(customers.UPDATE_CONTACTS.decide(timeline, self.commands))
+        return self._refuse_ids_in_use(union_all(outcomes), ledger.POSTING)
+
+    def no_outcomes(self) -> DataFrame:
+        return self.commands.sparkSession.createDataFrame([], OUTCOME_SCHEMA).limit(0)
+
+    def _numbered(self, outcomes: DataFrame) -> DataFrame:
+        """The written outcomes, with the ids that were drawn for them."""
+        found = outcomes.join(self.drawn, "seq", "left")
+        return materialize(as_outcomes(found, new_id=F.when(F.col("accepted"), F.col("drawn_id"))))
+
+    def _with_states(self, timeline: Bank, decided: DataFrame, wanted: DataFrame) -> Bank:
+        """The timeline with the first states of the ``wanted`` requests alone, and all later ones."""
+        narrowed = timeline.with_tables(service_requests=wanted)
+        if not self.kinds & _REQUEST_CHANGES:
+            return narrowed
+        states = requests.request_history(narrowed, of_kind(decided, *_REQUEST_CHANGES))
+        return timeline.with_tables(service_requests=states)
+
+    def _refuse_ids_in_use(self, outcomes: DataFrame, kind: str) -> DataFrame:
+        if {kind, loading.KIND} <= self.kinds:
+            return numbering.refuse_ids_in_use(outcomes, kind)
+        return outcomes
 
 
 def _decide(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
-    inserts = materialize(_inserts(journal))
-    interlocked = F.col("target_table").isin(*_INTERLOCKED).eqNullSafe(True)
-    keyed = loading.keyed_columns(_INTERLOCKED)
-
-    guess = deletions_in(journal.limit(0))
-    while True:
-        loads = _decide_inserts(timeline_of(bank, guess), inserts.where(interlocked), guess, keyed)
-        timeline = timeline_of(bank, guess, loads)
-        desk, history = _decide_desk(timeline, journal, guess, today)
-        closures, history = branches.decide_from_history(history, journal)
-        deletions = union_all([closures, customers.DELETE_CUSTOMERS.decide(history, journal)])
+    replay = _prepared(bank, materialize(commands_of(journal, *KINDS)), today)
+    deletions = replay.no_outcomes()
+    guess = deletions_in(deletions)
+    decided = replay.decide_interlocked(guess, replay.no_outcomes())
+    while replay.kinds & {branches.KIND, customers.DELETION}:
+        deletions = replay.decide_deletions(guess, decided)
         tried, guess = guess, materialize(deletions_in(deletions.where("accepted")))
-        if union_all([tried, guess]).groupBy("deleted_at").count().where("count = 1").isEmpty():
+        changed = union_all([tried, guess]).groupBy("fate", "deleted_at").count().where("count = 1")
+        if (changed := materialize(changed.select("fate"))).isEmpty():
+            break
+        inserts = replay.inserts.where("interlocked")
+        if (affected := affected_commands(bank, inserts, replay.commands, changed)).isEmpty():
             break
+        kept = decided.join(affected, "seq", "left_anti")
+        decided = replay.decide_interlocked(guess, kept, affected)
+    return as_outcomes(union_all([decided, deletions, replay.decide_rest(guess, decided)]))
 
-    keyed = loading.keyed_columns(name for name in TABLES if name not in _INTERLOCKED)
-    keyed["bank_cards"].append("account_id")
-    inserted = union_all(
-        [loads, _decide_inserts(timeline, inserts.where(~interlocked), guess, keyed)]
-    )
-    timeline = timeline_of(bank, guess, inserted)
-    issued_id = new_id(timeline, BANK_CARDS, journal, cards.KIND)
-    return union_all(
-        [
-            inserted.withColumn("new_id", F.coalesce("new_id", issued_id)),
-            desk,
-            deletions,
-            ledger.RUN_LEDGER.decide(timeline, journal),
-            customers.UPDATE_CONTACTS.decide(timeline, journal),
-        ]
-    )
+
+def _kinds_in(commands: DataFrame) -> set[str]:
+    return {kind for (kind,) in commands.select("kind").distinct().collect()}
 
 
-def _inserts(journal: DataFrame) -> DataFrame:
-    """The loads and card issues with their claims, in their joint order."""
+def _prepared(bank: Bank, commands: DataFrame, today: date) -> _Replay:
+    """Draw the ids, and give loads, card issues and openings their claims."""
     # A loaded card may be its account's second, but no card can be issued after it.
     is_card = F.col("target_table") == BANK_CARDS.name
     account = F.when(is_card, loading.raw_id(BANK_CARDS.columns.index("account_id")))
-    claims = F.array_append("claims", id_claim("bank_cards", "account_id", account, MARKS))
-    loads = loading.as_inserts(commands_of(journal, loading.KIND)).withColumn("claims", claims)
-    issues = cards.as_inserts(commands_of(journal, cards.KIND))
-    return union_all([loads, issues]).withColumns({"turn": F.col("seq"), "fate": fate_of_record()})
+    slot = F.array_append("claims", id_claim("bank_cards", "account_id", account, MARKS))
+    loads = materialize(loading.as_inserts(of_kind(commands, loading.KIND)).withColumn("claims", slot))
+
+    numbering_rows = of_kind(commands, *numbering.NUMBERED_TABLES)
+    drawn = materialize(numbering.drawn_ids(bank, union_all([loads, numbering_rows])))
+    numbered = commands.join(drawn, "seq")
+    own_id = F.array_append("claims", id_claim("bank_cards", ID_COLUMN, F.col("drawn_id"), MARKS))
+    issues = cards.as_inserts(of_kind(numbered, cards.KIND)).withColumn("claims", own_id)
+    openings = requests.as_inserts(of_kind(numbered, requests.OPENING))
+
+    interlocked = F.col("target_table").isin(*_INTERLOCKED) | (F.col("kind") == requests.OPENING)
+    inserts = union_all([loads, issues, openings]).withColumns(
+        {"turn": F.col("seq"), "fate": fate_of_insert(), "interlocked": interlocked.eqNullSafe(True)}
+    )
+    return _Replay(bank, commands, _kinds_in(commands), materialize(inserts), drawn, today)
 
 
 def _decide_inserts(
     timeline: Bank, inserts: DataFrame, deletions: DataFrame, keyed: dict[str, list[str]]
 ) -> DataFrame:
-    inserts = look_up(inserts, deletions, "fate", "deleted_at AS until")
-    reason = F.when(F.col("kind") == loading.KIND, loading.reason()).otherwise(cards.reason())
-    decided = with_verdict(with_key_conflicts(timeline, inserts, keyed), reason)
-    return materialize(as_outcomes(decided, new_id=F.when(F.col("accepted"), loading.raw_id())))
-
-
-def _decide_desk(
-    timeline: Bank, journal: DataFrame, deletions: DataFrame, today: date
-) -> tuple[DataFrame, Bank]:
-    """The outcomes of the commands on requests and reviews, and the timeline with their effects."""
-    openings, changes = side_by_side(
-        journal.sparkSession,
-        lambda: materialize(requests.OPEN_REQUESTS.decide(timeline, journal)),
-        lambda: materialize(requests.decide_together(timeline, journal)),
+    inserts = materialize(look_up(inserts, deletions, "fate", "deleted_at AS until"))
+    reason = (
+        F.when(F.col("kind") == loading.KIND, loading.reason())
+        .when(F.col("kind") == cards.KIND, cards.reason())
+        .otherwise(requests.insert_reason())
     )
-    states = materialize(requests.request_history(timeline, changes))
-    history = timeline.with_tables(service_requests=states)
-    ratings = materialize(reviews.decide_reviews(history, journal, today))
+    decided = with_verdict(with_key_conflicts(timeline, inserts, keyed), reason)
+    row_id = F.when(F.col("accepted"), F.coalesce("drawn_id", loading.raw_id()))
+    return materialize(as_outcomes(decided, new_id=row_id))
 
-    def with_new_rows(table: str, outcomes: DataFrame, *columns: str) -> DataFrame:
-        added = outcomes.where("accepted").select("seq", *columns)
-        return union_all([history[table], living_from_seq(added, table, deletions)])
 
-    return union_all([openings, as_outcomes(changes), ratings]), history.with_tables(
-        service_requests=with_new_rows("service_requests", openings, "customer_id", "branch_id"),
-        feedback=with_new_rows("feedback", ratings, "customer_id", "employee_id"),
-    )
+def _reviewable(timeline: Bank, commands: DataFrame) -> DataFrame:
+    """The requests of the customers who ever bear a code that a review gives."""
+    codes = of_kind(commands, reviews.KIND).selectExpr("document_number AS code").distinct()
+    coded = timeline.customers.selectExpr("customer_id", "identification_code_number AS code")
+    reviewers = materialize(skew_join(coded, codes, "code", "left_semi").select("customer_id"))
+    return skew_join(timeline.service_requests, reviewers, "customer_id", "left_semi")
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    """Each rule's own edits, made on the rows that remain in the end, plus loads and deletions."""
+    """Each rule's own updates, made on the rows that remain in the end, new ones included."""
     deletions, survives = materialize(deletions_in(accepted)), F.col("deleted_at") == END
     timeline = timeline_of(bank, deletions, accepted)
     survivors = Bank(lambda name: timeline[name].where(survives))
@@ -149,27 +232,19 @@ def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
         changes = of_kind(accepted, *kinds)
         return look_up(changes, survivors[table], TABLES[table].key, "true AS kept").where("kept")
 
-    issued = of_kind(accepted, cards.KIND).selectExpr(
-        "new_id AS card_id", "new_card.*", "account_id", "seq AS inserted_at"
-    )
-    with_issued = survivors.with_tables(bank_cards=union_all([survivors.bank_cards, issued]))
-    opened = living_from_seq(of_kind(accepted, requests.OPENING), "service_requests", deletions)
     handled = lasting("service_requests", requests.ASSIGNMENT, requests.UPDATE)
-    by_rules = [
-        ledger.RUN_LEDGER.edits(with_issued, accepted),
-        requests.OPEN_REQUESTS.edits(survivors, opened.where(survives)),
-        requests.request_edits(survivors, handled),
-        reviews.review_edits(survivors, accepted),
-        customers.UPDATE_CONTACTS.edits(survivors, lasting("customers", customers.UPDATE)),
-    ]
+    updates = {
+        **ledger.RUN_LEDGER.edits(survivors, accepted),
+        **requests.request_edits(survivors, handled),
+        **customers.UPDATE_CONTACTS.edits(survivors, lasting("customers", customers.UPDATE)),
+    }
 
     def edit_of(name: str) -> Edit:
-        edits = [edits_of_rule[name] for edits_of_rule in by_rules if name in edits_of_rule]
-        revised = [edit.revised for edit in edits if edit.revised is not None]
-        added = [edit.inserted for edit in edits if edit.inserted is not None]
-        if revised or name in DELETED_BY:
-            return Edit(revised=union_all([*(revised or [survivors[name]]), *added]))
-        loaded = survivors[name].where(F.col("inserted_at") > BEGINNING)
-        return Edit(inserted=union_all([loaded.select(*TABLES[name].columns), *added]))
+        if name in updates and updates[name].revised is not None:
+            return Edit(revised=updates[name].revised)
+        if name in DELETED_BY:
+            return Edit(revised=survivors[name])
+        added = survivors[name].where(F.col("inserted_at") > BEGINNING)
+        return Edit(inserted=added.select(*TABLES[name].columns))
 
     return {name: edit_of(name) for name in TABLES}

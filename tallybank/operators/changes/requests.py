@@ -9,14 +9,18 @@ from tallybank.bank import Bank
 from tallybank.edits import Edit
 from tallybank.functions.rules import first_reason, unfit
 from tallybank.functions.statuses import incomplete_closure
+from tallybank.operators.changes.inserts import ID_COLUMN, id_claim
 from tallybank.operators.changes.rule import (
+    Fetch,
     Rule,
     as_outcomes,
+    insertion,
     new_id,
     new_rows,
     of_kind,
     with_verdict,
 )
+from tallybank.operators.common.claims import MARKS, NEEDS
 from tallybank.operators.common.frames import union_all
 from tallybank.operators.common.lifetimes import look_up, with_lifetime
 from tallybank.operators.common.neighbours import with_next, with_previous
@@ -29,24 +33,47 @@ OPENING, ASSIGNMENT, UPDATE = "open_request", "assign_request", "update_request"
 _REQUEST = ["request_id", "request_since"]
 
 
+def _opening_reason(no_customer: Column, no_branch: Column) -> Column:
+    unlisted_type = unfit(SERVICE_REQUESTS["request_type"], "request_type")
+    return first_reason(
+        customer_not_found=no_customer,
+        branch_not_found=no_branch,
+        constraint_violation=F.col("value_date").isNull() | unlisted_type,
+    )
+
+
 def _decide_openings(bank: Bank, journal: DataFrame) -> DataFrame:
     commands = look_up(
         commands_of(journal, OPENING), bank.customers, "customer_id", "true AS customer_found"
     )
     commands = look_up(commands, bank.branches, "branch_id", "true AS branch_found")
-    unlisted_type = unfit(SERVICE_REQUESTS["request_type"], "request_type")
-    reason = first_reason(
-        customer_not_found=F.col("customer_found").isNull(),
-        branch_not_found=F.col("branch_found").isNull(),
-        constraint_violation=F.col("value_date").isNull() | unlisted_type,
-    )
+    reason = _opening_reason(F.isnull("customer_found"), F.isnull("branch_found"))
     return as_outcomes(
         with_verdict(commands, reason), new_id=new_id(bank, SERVICE_REQUESTS, journal, OPENING)
     )
 
 
-def _opening_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    opened = new_rows(
+def as_inserts(openings: DataFrame) -> DataFrame:
+    """Add each opening's own ``fault``, and its ``claims`` on its parents and its ``drawn_id``."""
+    claims = F.array(
+        id_claim("customers", ID_COLUMN, F.col("customer_id"), NEEDS),
+        id_claim("branches", ID_COLUMN, F.col("branch_id"), NEEDS),
+        id_claim("service_requests", ID_COLUMN, F.col("drawn_id"), MARKS),
+    )
+    fault = _opening_reason(F.isnull("customer_id"), F.isnull("branch_id"))
+    return openings.withColumns({"fault": fault, "claims": claims})
+
+
+def insert_reason() -> Column:
+    """Why an opening that has been through ``with_key_conflicts`` is refused."""
+    return _opening_reason(
+        F.isnull("customer_id") | F.array_contains("lacking", f"customers.{ID_COLUMN}"),
+        F.isnull("branch_id") | F.array_contains("lacking", f"branches.{ID_COLUMN}"),
+    )
+
+
+def opened_rows(accepted: DataFrame) -> DataFrame:
+    return new_rows(
         of_kind(accepted, OPENING),
         SERVICE_REQUESTS,
         request_status=f"'{OPEN}'",
@@ -54,7 +81,10 @@ def _opening_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
         date_resolved="NULL",
         employee_id="NULL",
     )
-    return {"service_requests": opened}
+
+
+def _opening_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
+    return {"service_requests": insertion(opened_rows(accepted))}
 
 
 def _with_request(bank: Bank, commands: DataFrame) -> DataFrame:
@@ -164,10 +194,17 @@ def request_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
     return {"service_requests": Edit(revised=revised, changed=F.col("staffed").isNotNull())}
 
 
+def _named_rows(fetch: Fetch, commands: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "service_requests": fetch("service_requests", commands.select("request_id")),
+        "employees": fetch("employees", commands.select("employee_id")),
+    }
+
+
+_HANDLED = ("service_requests", "employees")
+
 OPEN_REQUESTS = Rule(
     (OPENING,), ("service_requests", "customers", "branches"), _decide_openings, _opening_edits
 )
-ASSIGN_REQUESTS = Rule(
-    (ASSIGNMENT,), ("service_requests", "employees"), _decide_assignments, request_edits
-)
-UPDATE_REQUESTS = Rule((UPDATE,), ("service_requests", "employees"), _decide_updates, request_edits)
+ASSIGN_REQUESTS = Rule((ASSIGNMENT,), _HANDLED, _decide_assignments, request_edits, _named_rows)
+UPDATE_REQUESTS = Rule((UPDATE,), _HANDLED, _decide_updates, request_edits, _named_rows)

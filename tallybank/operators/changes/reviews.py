@@ -15,6 +15,7 @@ from tallybank.functions.rules import first_reason, unfit
 from tallybank.operators.changes.rule import (
     Rule,
     as_outcomes,
+    insertion,
     new_id,
     new_rows,
     of_kind,
@@ -65,8 +66,12 @@ def decide_reviews(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
     )
 
 
+def review_rows(accepted: DataFrame) -> DataFrame:
+    return new_rows(of_kind(accepted, KIND), FEEDBACK, date_submitted="value_date")
+
+
 def review_edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
-    return {"feedback": new_rows(of_kind(accepted, KIND), FEEDBACK, date_submitted="value_date")}
+    return {"feedback": insertion(review_rows(accepted))}
 
 
 def add_reviews(today: date) -> Rule:

@@ -14,6 +14,9 @@ from tallybank.schema import Table
 from tallybank.sources.journal import OUTCOME_SCHEMA
 from tallybank.sources.scratch import materialize
 
+# Gives the rows of a table that equal a row of the DataFrame in all of its columns.
+Fetch = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -22,12 +25,18 @@ class Rule:
     ``decide`` turns the bank and a journal into one outcome per command. ``edits`` turns the bank
     and the accepted outcomes into changes of tables. Outcomes are written down between the two
     steps, so every table follows from the same decisions even if tasks are run again.
+
+    ``named_rows`` fetches, per table, all the rows that some commands can read or update, so that a
+    stream's small batch need not move the others. ``last_ids`` turns the bank and all outcomes into
+    ids that must not be given out again although the tables may not hold them.
     """
 
     kinds: tuple[str, ...]
     tables: tuple[str, ...]
     decide: Callable[[Bank, DataFrame], DataFrame]
     edits: Callable[[Bank, DataFrame], Mapping[str, Edit]]
+    named_rows: Callable[[Fetch, DataFrame], Mapping[str, DataFrame]] = lambda fetch, commands: {}
+    last_ids: Callable[[Bank, DataFrame], Mapping[str, int]] = lambda bank, outcomes: {}
 
     def apply(self, bank: Bank, journal: DataFrame) -> tuple[Bank, DataFrame]:
         """The bank after the journal's commands, and their outcomes. Nothing is published."""
@@ -66,14 +75,19 @@ def new_id(bank: Bank, table: Table, journal: DataFrame, kind: str) -> Column:
     return F.when(numbered, bank.last_id(table.name) + (F.col("seq") - first_seq) + 1)
 
 
-def new_rows(accepted: DataFrame, table: Table, **columns: str) -> Edit:
-    """Insert a row per outcome under its ``new_id``. Columns are SQL, or taken by name."""
+def new_rows(accepted: DataFrame, table: Table, **columns: str) -> DataFrame:
+    """Each outcome's ``seq`` and its row under its ``new_id``. Columns are SQL, or taken by name."""
     columns = {table.key: "new_id", **columns}
     values = [
         f"CAST({columns.get(name, name)} AS {table[name].type.simpleString()}) AS {name}"
         for name in table.columns
     ]
-    return Edit(inserted=accepted.selectExpr(*values), fresh_ids=True)
+    return accepted.selectExpr(*values, "seq")
+
+
+def insertion(rows: DataFrame) -> Edit:
+    """The edit that adds ``new_rows`` to their table."""
+    return Edit(inserted=rows.drop("seq"), fresh_ids=True)
 
 
 def last_given(column: str) -> Column:

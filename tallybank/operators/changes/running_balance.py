@@ -1,200 +1,152 @@
 """Running each account's ledger entries in order.
 
 This is not a running sum. A refused debit leaves the balance alone, so from 100, debits of 80, 50
-and 20 are accepted, refused and accepted. Accounts are independent, though, so they are spread over
-tasks, sorted by Spark and folded in one streaming pass each.
+and 20 are accepted, refused and accepted. Up to the first entry that meets a limit it is one, though,
+so window functions settle every account that far, and most accounts wholly. A very busy account is
+cut into blocks for this, with totals carried from block to block.
 
-An account with too many entries for one task is cut into blocks that are folded side by side, each
-from a guess at its opening state. The blocks' results give better guesses, and blocks whose guess
-changed are folded again, as in the parareal method (Lions, Maday and Turinici, 2001). When every
-block opens exactly as the one before it closed, the result is that of a single fold.
-
-An account that stays clear of its limits settles in about three passes, however long it is. One
-that keeps running dry forgets a wrong guess only after some ten million entries, so later passes
-carry the state through *stretches* of consecutive blocks that are longer than that.
+Only the entries from there on are folded in order, each once. A busy account is folded to the end of
+that block and then handed back to the windows. Each time it meets a limit again, a longer stretch is
+folded, so even one that keeps running dry takes few passes.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import chain, pairwise, repeat
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tallybank.operators.changes import balance_fold
+from tallybank.operators.changes.balance_fold import (
+    ACCEPTED,
+    CARD_INVALID,
+    CONSTRAINT_VIOLATION,
+    INSUFFICIENT_FUNDS,
+    LIMIT,
+    STATE,
+    UNSET,
+)
 from tallybank.operators.common.frames import skew_join, union_all
-from tallybank.operators.common.lifetimes import BEGINNING
-from tallybank.schema import BALANCE
 from tallybank.sources.scratch import materialize
 
 BLOCK_ENTRIES = 500_000
+STRETCH_GROWTH = 4
 
-# Blocks per stretch in each pass. Each number divides the next, and the last one repeats.
-STRETCH_BLOCKS = (1, 1, 8, 64)
-
-# Balances are whole cents, strictly between minus and plus this.
-LIMIT = 10**BALANCE.precision
-
-# Stands for null, which would make the columns slow to read in Python.
-UNSET = BEGINNING
-
-# An entry's ``verdict`` is a place in this list.
-REASONS = (None, "card_invalid", "insufficient_funds", "constraint_violation")
-ACCEPTED, CARD_INVALID, INSUFFICIENT_FUNDS, CONSTRAINT_VIOLATION = range(len(REASONS))
-
-# The account's state before a block: its balance, the validity that its status gives to its cards
-# (1, 0 or UNSET), and the seq of its last accepted entry, which passed that validity on to them.
-_OPENING = ("opening_cents", "opening_validity", "opening_synced_at")
-_BLOCK = ("account_id", "block")
-_STRETCH = ("account_id", "stretch")
-_ENTRY = (
-    "seq",
-    "card_validity",  # 1 or 0 as stored; UNSET for an entry that uses no card
-    "card_since",  # the seq at which the card came to be
-    "needs_cents",  # the least balance that admits the entry
-    "adds_cents",
-    "sets_cents",
-    "sets_validity",
-    "malformed",  # 1 if the entry is to be refused whatever the balance
-)
+_BLOCK = ["account_id", "block"]
 
 
 def run_entries(entries: DataFrame) -> DataFrame:
     """Add each entry's ``verdict`` and its account's ``cents_after`` it.
 
-    ``entries`` is a written table with ``account_id``, the ``_ENTRY`` columns and the account's
-    stored state in the ``_OPENING`` columns. Other columns are carried along.
+    ``entries`` is a written table with the columns that ``balance_fold`` describes, where ``STATE``
+    is the account's stored state. Other columns are carried along.
     """
     busy = entries.groupBy("account_id").count().where(F.col("count") > BLOCK_ENTRIES)
-    busy_entries = busy.agg(F.sum("count")).first()[0]
-    whole = entries.withColumn("block", F.lit(0))
-    if not busy_entries:
-        return _fold(whole)
-
-    busy = materialize(busy.select("account_id"))
-    blocks = materialize(
-        skew_join(entries, busy, "account_id", "left_semi")
-        .repartitionByRange(math.ceil(busy_entries / BLOCK_ENTRIES), "account_id", "seq")
-        .withColumn("block", F.spark_partition_id())
+    whole, parts = entries, []
+    if busy_entries := busy.agg(F.sum("count")).first()[0]:
+        busy = materialize(busy.select("account_id"))
+        whole = skew_join(entries, busy, "account_id", "left_anti")
+        blocks = materialize(
+            skew_join(entries, busy, "account_id", "left_semi")
+            .repartitionByRange(math.ceil(busy_entries / BLOCK_ENTRIES), "account_id", "seq")
+            .withColumn("block", F.spark_partition_id())
+        )
+        parts = _run_blocks(blocks)
+    summed = materialize(_summed(whole))
+    rest = summed.where("unsettled").drop("verdict", "cents_after")
+    parts += [summed.where("NOT unsettled"), rest.join(balance_fold.fold(rest), "seq")]
+    return union_all(part.select(*entries.columns, "verdict", "cents_after") for part in parts)
+
+
+def _run_blocks(blocks: DataFrame) -> list[DataFrame]:
+    """Settle split accounts by turns of summing all that is left and folding a stretch of it."""
+    parts, stretch, columns = [], 1, blocks.columns
+    while not blocks.isEmpty():
+        summed = materialize(_summed(blocks))
+        rest = summed.where("unsettled").select(*columns)
+        ends = rest.groupBy("account_id").agg((F.min("block") + stretch).alias("end_block"))
+        rest = skew_join(rest, materialize(ends), "account_id")
+        now = rest.where("block < end_block")
+        folded = materialize(now.join(balance_fold.fold(now), "seq"))
+        parts += [summed.where("NOT unsettled"), folded]
+
+        closing = [F.max_by(f"{name}_after", "seq").alias(name) for name in STATE]
+        states = materialize(folded.groupBy("account_id").agg(*closing))
+        later = rest.where("block >= end_block").drop(*STATE)
+        blocks = skew_join(later, states, "account_id").select(*columns)
+        stretch *= STRETCH_GROWTH
+    return parts
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    """Decide the entries as if none met a limit, and mark them ``unsettled`` from the first that does.
+
+    Up to and including that one, ``STATE`` becomes the true state before the entry.
+    """
+    unset = f"({UNSET}L)"
+    # The first entry that would be accepted with its card as stored passes the status to the cards.
+    rows = _with_earlier(
+        entries,
+        set_validity=("last", f"if(malformed = 0, nullif(sets_validity, {unset}), NULL)"),
+        woken=("last", "if(malformed = 0 AND card_validity <> 0, true, NULL)"),
+    ).withColumn("validity", F.coalesce("set_validity", "validity"))
+    overruled = f"card_validity <> {unset} AND validity <> {unset} AND card_validity <> validity"
+    synced = f"{overruled} AND (woken IS NOT NULL OR synced_at > card_since)"
+    rows = rows.selectExpr(
+        "*",
+        f"if({synced}, validity, card_validity) <> 0 AS usable",
+        "usable AND malformed = 0 AS admitted",
+        # Whether the status has reached a card made in this batch depends on all verdicts since.
+        f"{overruled} AND card_since <> {unset} AND synced_at <= card_since AS in_doubt",
     )
-    ordinary = skew_join(whole, busy, "account_id", "left_anti")
-    return _fold(union_all([ordinary, _opened_with(blocks, _true_openings(blocks))]))
-
-
-def _stretch(length: int) -> Column:
-    return F.expr(f"block div {length}")
-
-
-def _along_stretch(length: int) -> WindowSpec:
-    return Window.partitionBy("account_id", _stretch(length)).orderBy("block")
-
-
-def _fold(entries: DataFrame, length: int = 1) -> DataFrame:
-    """Run each stretch of ``length`` blocks in order, from the opening state of its first."""
-
-    def fold(batches):
-        current = balance = validity = synced_at = None
-        for batch in batches:
-
-            def rows(names):
-                return zip(*(batch[name].to_numpy().tolist() for name in names))
-
-            verdicts, balances = [], []
-            for stretch, opening, entry in zip(rows(_STRETCH), rows(_OPENING), rows(_ENTRY)):
-                if stretch != current:
-                    current, (balance, validity, synced_at) = stretch, opening
-                seq, card_validity, card_since, needs, adds, sets, sets_validity, malformed = entry
-                if card_validity != UNSET and validity != UNSET and synced_at > card_since:
-                    card_validity = validity
-
-                if card_validity == 0:
-                    verdict = CARD_INVALID
-                elif balance < needs:
-                    verdict = INSUFFICIENT_FUNDS
-                elif malformed or abs(balance + adds) >= LIMIT:
-                    verdict = CONSTRAINT_VIOLATION
-                else:
-                    verdict, synced_at = ACCEPTED, seq
-                    balance = balance + adds if sets == UNSET else sets
-                    validity = validity if sets_validity == UNSET else sets_validity
-                verdicts.append(verdict)
-                balances.append(balance)
-            batch = batch.append_column("verdict", pa.array(verdicts, pa.int32()))
-            yield batch.append_column("cents_after", pa.array(balances, pa.int64()))
-
-    entries = entries.withColumn("stretch", _stretch(length))
-    schema = T.StructType(list(entries.schema)).add("verdict", "integer").add("cents_after", "long")
-    return (
-        entries.repartition(*_STRETCH)
-        .sortWithinPartitions(*_STRETCH, "seq")
-        .mapInArrow(fold, schema)
+    rows = _with_earlier(
+        rows, net=("sum", "if(admitted, adds_cents, 0)"), last_seq=("last", "if(admitted, seq, NULL)")
+    )
+    rows = _with_earlier(rows, base=("last", f"if(admitted, nullif(sets_cents, {unset}) - net, NULL)"))
+    rows = rows.withColumns(
+        {
+            "cents": F.expr("coalesce(base, cents) + net"),
+            "synced_at": F.coalesce("last_seq", "synced_at"),
+        }
+    ).selectExpr(
+        "*",
+        f"""CASE WHEN NOT usable THEN {CARD_INVALID}
+                 WHEN cents < needs_cents THEN {INSUFFICIENT_FUNDS}
+                 WHEN malformed = 1 OR abs(cents + adds_cents) >= {LIMIT} THEN {CONSTRAINT_VIOLATION}
+                 ELSE {ACCEPTED} END AS verdict""",
+        f"in_doubt OR admitted AND verdict <> {ACCEPTED} AS stops",
+    )
+    return _with_earlier(rows, stopped=("last", "if(stops, true, NULL)")).selectExpr(
+        *entries.columns,
+        "verdict",
+        f"if(admitted, coalesce(nullif(sets_cents, {unset}), cents + adds_cents), cents) cents_after",
+        "stops OR stopped IS NOT NULL AS unsettled",
     )
 
 
-def _opened_with(blocks: DataFrame, openings: DataFrame) -> DataFrame:
-    return blocks.drop(*_OPENING).join(openings.select(*_BLOCK, *_OPENING), list(_BLOCK))
-
-
-def _true_openings(blocks: DataFrame) -> DataFrame:
-    """The state in which each block really opens. The first guess is the account's stored state."""
-    blocks = blocks.select(*_BLOCK, *_OPENING, *_ENTRY)
-    guesses, kept = blocks.select(*_BLOCK, *_OPENING).distinct(), []
-    for length, next_length in pairwise(chain(STRETCH_BLOCKS, repeat(STRETCH_BLOCKS[-1]))):
-        folded = _summaries(_fold(_opened_with(blocks, guesses), length))
-        folded = folded.withColumn("guessed", F.row_number().over(_along_stretch(length)) == 1)
-        summaries = materialize(_with_next_guess(union_all([folded, *kept])))
-        wrong = F.col("guessed") & (F.col("next_guess") != F.struct(*_OPENING))
-        if summaries.where(wrong).isEmpty():
-            return summaries.select(*_BLOCK, "next_guess.*")
-
-        # A stretch is folded again from its first wrong guess onwards.
-        summaries = summaries.withColumn(
-            "stale", F.bool_or(wrong).over(_along_stretch(next_length))
-        )
-        guesses = summaries.where("stale").select(*_BLOCK, "next_guess.*")
-        kept = [summaries.where("NOT stale").drop("stale", "next_guess")]
-
-
-def _summaries(folded: DataFrame) -> DataFrame:
-    """One row per block.
+def _with_earlier(rows: DataFrame, **wanted: tuple[str, str]) -> DataFrame:
+    """Add the ``sum`` or the ``last`` non-null of SQL values over the account's earlier entries.
 
-    A block is ``anchored`` if its balance was set outright or ran into a limit. Its closing balance
-    then says more than its net change about how it would close from another opening.
+    If the rows are in blocks, one window runs inside each block and one over a row per block.
     """
-    accepted = F.col("verdict") == ACCEPTED
-    refused_by_account = F.col("verdict").isin(INSUFFICIENT_FUNDS, CONSTRAINT_VIOLATION)
-    hit_limit = refused_by_account & (F.col("malformed") == 0)
-    status_set_at = F.when(accepted & (F.col("sets_validity") != UNSET), F.col("seq"))
-    return folded.groupBy(*_BLOCK, *_OPENING).agg(
-        F.max_by("cents_after", "seq").alias("closing_cents"),
-        F.sum(F.when(accepted, F.col("adds_cents")).otherwise(0)).alias("net_cents"),
-        F.max_by("sets_validity", status_set_at).alias("validity"),
-        F.max(F.when(accepted, F.col("seq"))).alias("synced_at"),
-        F.bool_or(hit_limit | (accepted & (F.col("sets_cents") != UNSET))).alias("anchored"),
-    )
 
+    def earlier(how: str, value: str, partition: list[str], order: str):
+        frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        if how == "sum":
+            return F.coalesce(F.sum(F.expr(value)).over(frame), F.lit(0))
+        return F.last(F.expr(value), ignorenulls=True).over(frame)
 
-def _with_next_guess(summaries: DataFrame) -> DataFrame:
-    """Chain an account's blocks: each opens as the last anchor closed, plus the net changes since.
+    if "block" not in rows.columns:
+        return rows.withColumns({n: earlier(*w, ["account_id"], "seq") for n, w in wanted.items()})
 
-    Where all earlier blocks opened truly, this is the true opening too.
-    """
-    in_order = Window.partitionBy("account_id").orderBy("block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    closing, net = F.col("closing_cents"), F.col("net_so_far")
-    anchor = F.last(F.when(F.col("anchored"), closing - net), ignorenulls=True).over(in_order)
-    chained = F.coalesce(anchor, F.first("opening_cents").over(in_order)) + net
-    plausible = F.least(F.greatest(chained, F.least(closing, F.lit(0))), F.lit(LIMIT - 1))
-    guess = [
-        F.coalesce(
-            F.last(result, ignorenulls=True).over(earlier), F.first(name).over(in_order)
-        ).alias(name)
-        for name, result in zip(_OPENING, ("expected_cents", "validity", "synced_at"))
-    ]
-    return (
-        summaries.withColumn("net_so_far", F.sum("net_cents").over(in_order))
-        .withColumn("expected_cents", plausible)
-        .select(*summaries.columns, F.struct(*guess).alias("next_guess"))
+    of_block = {"sum": "sum({0})", "last": "max_by({0}, if(({0}) IS NULL, NULL, seq))"}
+    totals = rows.groupBy(*_BLOCK).agg(
+        *(F.expr(of_block[how].format(value)).alias(name) for name, (how, value) in wanted.items())
     )
+    carried = [earlier(how, n, ["account_id"], "block").alias(n) for n, (how, _) in wanted.items()]
+    combined = {}
+    for name, (how, value) in wanted.items():
+        own = earlier(how, value, _BLOCK, "seq")
+        combined[name] = own + F.col(name) if how == "sum" else F.coalesce(own, name)
+    return rows.join(materialize(totals.select(*_BLOCK, *carried)), _BLOCK).withColumns(combined)

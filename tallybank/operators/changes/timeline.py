@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
-from tallybank.operators.changes import branches, customers, loading
+from tallybank.operators.changes import branches, cards, customers, ledger, loading, requests, reviews
 from tallybank.operators.changes.rule import of_kind
 from tallybank.operators.common.frames import union_all
 from tallybank.operators.common.lifetimes import BEGINNING, END, look_up
@@ -21,6 +21,14 @@ DELETED_BY = {
     **dict.fromkeys(branches.CASCADE, (branches.KIND, "branch_id")),
 }
 
+# The tables whose rows also come from commands other than loads, and how.
+_NUMBERED_ROWS = {
+    "bank_cards": cards.issued_rows,
+    "card_transactions": ledger.posted_rows,
+    "service_requests": requests.opened_rows,
+    "feedback": reviews.review_rows,
+}
+
 
 def deletions_in(accepted: DataFrame) -> DataFrame:
     """The deletions among accepted commands, as the lifetime that each gives to its ``fate``."""
@@ -32,8 +40,8 @@ def deletions_in(accepted: DataFrame) -> DataFrame:
     )
 
 
-def fate_of_record() -> Column:
-    """The fate of the row that a delivered record would become; null if nothing can delete it."""
+def fate_of_insert() -> Column:
+    """The fate of the row that a load or an opening would add; null if nothing can delete it."""
     fates = [
         F.when(
             F.col("target_table") == name,
@@ -41,7 +49,8 @@ def fate_of_record() -> Column:
         )
         for name, (kind, column) in DELETED_BY.items()
     ]
-    return F.coalesce(*fates)
+    opened = F.when(F.col("kind") == requests.OPENING, F.concat(F.lit(branches.KIND), "branch_id"))
+    return F.coalesce(*fates, opened)
 
 
 def living_from_seq(rows: DataFrame, table: str, deletions: DataFrame) -> DataFrame:
@@ -55,13 +64,16 @@ def living_from_seq(rows: DataFrame, table: str, deletions: DataFrame) -> DataFr
     return rows.withColumn("deleted_at", ended).withColumnRenamed("seq", "inserted_at")
 
 
-def timeline_of(bank: Bank, deletions: DataFrame, loads: DataFrame | None = None) -> Bank:
-    """The stored rows, and those that the outcomes ``loads`` accepted, with their lifetimes."""
+def timeline_of(bank: Bank, deletions: DataFrame, outcomes: DataFrame | None = None) -> Bank:
+    """The stored rows, and all that the accepted ``outcomes`` add, with their lifetimes."""
 
     def open_table(name: str) -> DataFrame:
         rows = [bank[name].withColumn("seq", F.lit(BEGINNING))]
-        if loads is not None:
-            rows.append(loading.loaded_rows(loads.where("accepted"), TABLES[name], F.col("seq")))
+        if outcomes is not None:
+            accepted = outcomes.where("accepted")
+            rows.append(loading.loaded_rows(accepted, TABLES[name], F.col("seq")))
+            if name in _NUMBERED_ROWS:
+                rows.append(_NUMBERED_ROWS[name](accepted))
         return living_from_seq(union_all(rows), name, deletions)
 
     return Bank(open_table)

@@ -12,20 +12,21 @@ where null means no bound.
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybank.operators.common.components import star_forest, with_component
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.sources.scratch import materialize
 
 TAKES, MARKS, NEEDS = "takes", "marks", "needs"
 
-# The most claims that are ever decided one by one in a single task.
-MAX_SERIAL_CLAIMS = 100_000
+# Enough for a row, its parent and so on through all tables, with a conflict or two on the way.
+PARALLEL_PASSES = 6
 
 _CLAIM = ("turn", "key", "role", "until")
 
@@ -41,27 +42,22 @@ def grant(claims: DataFrame, holds: DataFrame) -> DataFrame:
     """The holds that the accepted inserts add to the existing ``holds``.
 
     Each pass settles, in parallel, all inserts that wait for no earlier one, and drops those they
-    shut out. A key wanted by millions therefore takes one pass. Only a chain of conflicts takes
-    many, so once few conflicts remain, or passes stop paying off, a bounded number is decided one
-    by one.
+    shut out. A key wanted by millions therefore takes one pass. Only a long chain of conflicts
+    outlasts the passes. The inserts that others wait for are then decided in order, each connected
+    group by itself, and one more pass settles all that waited for them.
     """
-    granted, tangled_before = [], None
+    granted = []
     while True:
         standing = materialize(_standing(claims.select(*_CLAIM), holds))
-        tangled = standing.where("tangled")
-        size = tangled.count()
-        if size <= MAX_SERIAL_CLAIMS:
-            decided = [_one_by_one(tangled)] if size else []
-            return _as_holds(union_all([*granted, standing.where("NOT tangled"), *decided]))
-
         winners, claims = standing.where("NOT waiting"), standing.where("waiting")
-        if tangled_before and size > tangled_before / 2:
-            cut = tangled.select("turn").orderBy("turn").limit(MAX_SERIAL_CLAIMS).agg(F.max("turn"))
-            earliest = F.col("turn") < cut.first()[0]
-            decided = materialize(_one_by_one(tangled.where(earliest)))
-            winners, claims = union_all([winners, decided]), claims.where(~earliest)
+        if claims.isEmpty():
+            return _as_holds(union_all([*granted, winners]))
+        if len(granted) == PARALLEL_PASSES:
+            decided = materialize(_one_by_one(_in_groups(standing.where("awaited"))))
+            winners = union_all([winners.where("NOT awaited"), decided])
+            claims = claims.where("NOT awaited")
         granted.append(winners)
-        holds, tangled_before = _as_holds(winners), size
+        holds = _as_holds(winners)
 
 
 def _as_holds(winners: DataFrame) -> DataFrame:
@@ -73,13 +69,14 @@ def _as_holds(winners: DataFrame) -> DataFrame:
 def _standing(claims: DataFrame, holds: DataFrame) -> DataFrame:
     """The open claims of the inserts that ``holds`` has not ruled out.
 
-    An insert is ``tangled`` if another has a claim on one of its keys, and ``waiting`` if an
-    earlier, undecided one may yet come to hold a key that it takes or needs.
+    An insert is ``waiting`` if an earlier, undecided one may yet come to hold a key that it takes or
+    needs, and ``awaited`` if a later one has a claim on a key that it would hold.
     """
     rivals = (
         claims.groupBy("key")
         .agg(
             F.expr(f"min(if(role = '{NEEDS}', NULL, turn)) AS first_turn"),
+            F.expr("max(turn) AS last_turn"),
             F.expr("count(*) AS claims"),
         )
         .where("claims > 1")
@@ -88,37 +85,46 @@ def _standing(claims: DataFrame, holds: DataFrame) -> DataFrame:
     return (
         skew_join(with_held(claims, holds), rivals, "key", "left")
         .where(f"NOT (held AND role = '{NEEDS}')")
-        .withColumn("behind", F.expr("(first_turn < turn) IS TRUE"))
+        .selectExpr("*", "(first_turn < turn) IS TRUE behind", "(turn < last_turn) IS TRUE ahead")
         .selectExpr(
             *_CLAIM,
             f"bool_or({refused}) OVER (PARTITION BY turn) AS refused",
             f"bool_or(behind AND role <> '{MARKS}') OVER (PARTITION BY turn) AS waiting",
-            "bool_or(claims IS NOT NULL) OVER (PARTITION BY turn) AS tangled",
+            f"bool_or(ahead AND role <> '{NEEDS}') OVER (PARTITION BY turn) AS awaited",
         )
         .where("NOT refused")
     )
 
 
+def _in_groups(claims: DataFrame) -> DataFrame:
+    """Add ``group``, which inserts share if a chain of common keys connects them."""
+    nodes = claims.select(*_CLAIM, F.xxhash64("turn").alias("node"))
+    ends = "node", F.xxhash64("key")
+    links = nodes.select(F.greatest(*ends).alias("higher"), F.least(*ends).alias("lower"))
+    return with_component(nodes, "node", star_forest(links), "group").drop("node")
+
+
 def _one_by_one(claims: DataFrame) -> DataFrame:
-    """The claims of the accepted inserts. The caller has checked that there are few."""
+    """The claims of the accepted inserts. A task keeps only the keys that its current group holds."""
+
+    def accepted(rows):
+        for _, group in groupby(rows, itemgetter("group")):
+            held_until = {}
+            for turn, own in groupby(group, itemgetter("turn")):
+                own = list(own)
+                ends = [held_until.get(claim["key"], turn - 1) for claim in own]
+                if all(
+                    claim["role"] == MARKS or (end is None or turn <= end) == (claim["role"] == NEEDS)
+                    for claim, end in zip(own, ends)
+                ):
+                    held_until.update((c["key"], c["until"]) for c in own if c["role"] != NEEDS)
+                    yield from own
 
     def decide(batches):
-        batches = list(batches)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        held_until, accepted = {}, []
-
-        def is_held(key, turn):
-            return key in held_until and (held_until[key] is None or turn <= held_until[key])
-
-        for turn, group in groupby(rows, itemgetter("turn")):
-            own = list(group)
-            if all(
-                c["role"] == MARKS or is_held(c["key"], turn) == (c["role"] == NEEDS) for c in own
-            ):
-                held_until.update((c["key"], c["until"]) for c in own if c["role"] != NEEDS)
-                accepted += own
-        if accepted:
-            yield pa.RecordBatch.from_pylist(accepted, batches[0].schema)
-
-    ordered = claims.select(*_CLAIM).repartition(1).sortWithinPartitions("turn")
+        if (first := next(batches, None)) is not None:
+            rows = accepted(row for batch in chain([first], batches) for row in batch.to_pylist())
+            while part := list(islice(rows, first.num_rows)):
+                yield pa.RecordBatch.from_pylist(part, first.schema)
+
+    ordered = claims.repartition("group").sortWithinPartitions("group", "turn")
     return ordered.mapInArrow(decide, ordered.schema)

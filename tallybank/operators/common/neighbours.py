@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def block_of(seq: Column) -> Column:
+    return (F.signum(seq) * F.sqrt(F.abs(seq.cast("double")))).cast("bigint")
+
+
 def with_previous(commands: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add as ``name`` the nearest non-null ``value`` among the key's earlier commands."""
     return _with_nearest(commands, keys, name, value, F.col("seq"))
@@ -26,8 +30,7 @@ def with_next(commands: DataFrame, keys: Sequence[str], name: str, value: Column
 def _with_nearest(
     commands: DataFrame, keys: Sequence[str], name: str, value: Column, order: Column
 ) -> DataFrame:
-    block = F.expr("bigint(signum(_order) * sqrt(abs(double(_order))))")
-    blocks = commands.withColumns({"_value": value, "_order": order}).withColumn("_block", block)
+    blocks = commands.withColumns({"_value": value, "_order": order, "_block": block_of(order)})
 
     def last_before(partition: Sequence[str], by: str) -> Column:
         earlier = (

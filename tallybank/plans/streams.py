@@ -1,8 +1,9 @@
 """Streams that catch up with their input, stop, and return the table they maintain.
 
 Run again with the same ``output_dir``, each takes only the files that have arrived since: all in
-one batch, or ``files_per_batch`` at a time, oldest first. Journal files must then be in ``seq``
-order. To keep a stream running instead, use ``tallybank.streaming`` with an ``interval``.
+one batch, or ``files_per_batch`` at a time, oldest first. A command that arrives after a later one
+has been applied is refused as ``out_of_order``. To keep a stream running instead, use
+``tallybank.streaming`` with an ``interval``.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from tallybank.operators.changes.rule import Rule
 from tallybank.schema import CARD_TRANSACTIONS
 from tallybank.sources.journal import JOURNAL_SCHEMA, journal_path
 from tallybank.sources.scratch import output_folder
-from tallybank.sources.snapshots import SnapshotWriter, open_bank, open_snapshot
-from tallybank.streaming import transactions
+from tallybank.sources.snapshots import SnapshotWriter, open_snapshot
 from tallybank.streaming.commands import apply_command_stream
 from tallybank.streaming.files import read_file_stream
+from tallybank.streaming.transactions import HISTORY, MONTHLY_ACTIVITY, Follower, LiveTable
 
 
 def _catch_up(
@@ -42,11 +43,23 @@ def _catch_up(
     return Run(rule, origin, writer.latest)
 
 
-def _arrivals(
-    spark: SparkSession, input_dir: str, arrivals: str | None, files_per_batch: int | None
+def _follow(
+    table: LiveTable,
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    arrivals: str | None,
+    files_per_batch: int | None,
 ) -> DataFrame:
-    path = arrivals or f"{input_dir}/{CARD_TRANSACTIONS.name}.parquet"
-    return read_file_stream(spark, path, CARD_TRANSACTIONS.schema, files_per_batch)
+    source = open_snapshot(spark, input_dir)
+    follower = Follower(spark, table, output_folder(spark, output_dir))
+    if source.version and not arrivals:
+        follower.follow_bank(input_dir).awaitTermination()
+    else:
+        path = str(arrivals or source.tables[CARD_TRANSACTIONS.name].folders[0])
+        arriving = read_file_stream(spark, path, CARD_TRANSACTIONS.schema, files_per_batch)
+        follower.follow_files(arriving, path, source).awaitTermination()
+    return follower.read()
 
 
 def post_transactions_stream(
@@ -105,11 +118,8 @@ def transaction_history_stream(
     arrivals: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Extend the enriched history as files arrive, by default in the transaction table."""
-    bank, folder = open_bank(spark, input_dir), output_folder(spark, output_dir)
-    arriving = _arrivals(spark, input_dir, arrivals, files_per_batch)
-    transactions.extend_history(arriving, bank, folder).awaitTermination()
-    return transactions.read_history(bank, folder)
+    """Extend the enriched history by the bank's new transactions, or by those in ``arrivals``."""
+    return _follow(HISTORY, spark, input_dir, output_dir, arrivals, files_per_batch)
 
 
 def monthly_customer_activity_stream(
@@ -119,8 +129,5 @@ def monthly_customer_activity_stream(
     arrivals: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each customer's monthly count and turnover current as transaction files arrive."""
-    bank, folder = open_bank(spark, input_dir), output_folder(spark, output_dir)
-    arriving = _arrivals(spark, input_dir, arrivals, files_per_batch)
-    transactions.maintain_monthly_activity(arriving, bank, folder).awaitTermination()
-    return transactions.read_monthly_activity(spark, folder)
+    """Keep each customer's monthly count and turnover current as transactions arrive."""
+    return _follow(MONTHLY_ACTIVITY, spark, input_dir, output_dir, arrivals, files_per_batch)

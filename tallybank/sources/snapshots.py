@@ -19,12 +19,15 @@ from pyspark.sql.types import StructType
 
 from tallybank.bank import Bank
 from tallybank.edits import Edit, update_rows
+from tallybank.functions.dates import month_start
+from tallybank.operators.common.frames import skew_join
 from tallybank.schema import TABLES
 from tallybank.session import in_parallel
 from tallybank.sources import filesystem
 from tallybank.sources.journal import OUTCOME_SCHEMA
 
 OUTCOMES = "command_outcomes"
+CLUSTERED = "transactions_by_card"
 
 # A table is rewritten once its patch has grown to this share of its size.
 MAX_PATCH_SHARE = 0.1
@@ -41,19 +44,35 @@ def ddl(schema: StructType) -> str:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are. Those in ``patch`` supersede those in ``folders`` by ``key``."""
+    """Where a table's rows are. Those in ``patch`` supersede those in ``folders`` by ``key``.
+
+    ``last_id`` is the highest id ever used, if known. The log of outcomes notes in ``last_seqs`` how
+    far it has come with each kind. A table made from another lists the folders that it ``covers``.
+    """
 
     schema: str
     key: Sequence[str] = ()
     folders: Sequence[str] = ()
     patch: str | None = None
     last_id: int | None = None
+    last_seqs: Mapping[str, int] = field(default_factory=dict)
+    covers: Sequence[str] = ()
+
+    def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that equal a row of ``matching`` in its columns, which no patch changes.
+
+        If Spark knows ``matching`` to be small, the other rows are dropped as they are scanned.
+        """
+
+        def rows_in(folders: Iterable[str]) -> DataFrame:
+            rows = self.read_folders(spark, folders)
+            if matching is None:
+                return rows
+            return skew_join(rows, matching.distinct(), matching.columns, "left_semi")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = self.read_folders(spark, self.folders)
         if self.patch is None:
-            return rows
-        return update_rows(rows, self.read_folders(spark, [self.patch]), self.key)
+            return rows_in(self.folders)
+        return update_rows(rows_in(self.folders), rows_in([self.patch]), self.key)
 
     def read_folders(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*folders)
@@ -71,13 +90,23 @@ class Snapshot:
     version: int = 0
     batch_id: int | None = None
 
-    def read(self, name: str) -> DataFrame:
-        return self.tables[name].read(self.spark)
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        return self.tables[name].read(self.spark, matching)
 
     @cached_property
     def bank(self) -> Bank:
         known = {name: t.last_id for name, t in self.tables.items() if t.last_id is not None}
-        return Bank(self.read, known)
+        return Bank(self.read, known, open_arranged=self._arranged_transactions)
+
+    def _arranged_transactions(self) -> DataFrame | None:
+        """The arranged copy and what was posted since, unless the transactions were rewritten."""
+        stored, copy = self.tables["card_transactions"], self.tables.get(CLUSTERED)
+        if copy is None or not set(copy.covers) <= set(stored.folders):
+            return None
+        if not (later := [folder for folder in stored.folders if folder not in copy.covers]):
+            return self.read(CLUSTERED)
+        posted = stored.read_folders(self.spark, later).select("*", month_start("transaction_date"))
+        return self.read(CLUSTERED).unionByName(posted)
 
     def outcomes(self, since: Snapshot | None = None) -> DataFrame:
         """Every command applied so far, or since an earlier snapshot, and how it ended."""
@@ -171,25 +200,28 @@ class SnapshotWriter:
         """Stage the rows of all a table's folders and of its patch as a single folder."""
         return replace(table, folders=[self._write(name, table.read(self.spark))], patch=None)
 
-    def stage_edit(self, name: str, edit: Edit, as_patch: bool = False) -> StoredTable:
-        """Stage a change to a table, writing as little as the kind of change allows.
-
-        Insertions alone become one more folder. With ``as_patch``, updates alone are kept beside
-        the table, which spares a stream from rewriting it in every batch.
-        """
+    def stage_edit(self, name: str, edit: Edit) -> StoredTable:
+        """Stage a change to a table. Insertions alone become one more folder."""
         table = self.latest.tables[name]
         if edit.revised is None:
             folder, last_id = self._write_noting_ids(name, edit.inserted, edit.fresh_ids)
             return replace(table, folders=[*table.folders, folder], last_id=last_id)
-        only_updates = edit.changed is not None and edit.inserted is None
-        if as_patch and only_updates and self._has_room(table):
-            earlier = table.read_folders(self.spark, [table.patch] if table.patch else [])
-            patch = update_rows(earlier, edit.revised.where(edit.changed), table.key)
-            return replace(table, patch=self._write(name, patch))
         rows = edit.apply(table.read(self.spark))
         folder, last_id = self._write_noting_ids(name, rows, edit.fresh_ids)
         return replace(table, folders=[folder], patch=None, last_id=last_id)
 
+    def stage_patch(self, name: str, rows: DataFrame) -> StoredTable:
+        """Stage ``rows`` in place of those with the same keys.
+
+        They are kept beside the table while there is room, which spares a stream from rewriting it
+        in every batch.
+        """
+        table = self.latest.tables[name]
+        if not self._has_room(table):
+            return self.stage_edit(name, Edit(update_rows(table.read(self.spark), rows, table.key)))
+        earlier = table.read_folders(self.spark, [table.patch] if table.patch else [])
+        return replace(table, patch=self._write(name, update_rows(earlier, rows, table.key)))
+
     def publish(self, staged: Mapping[str, StoredTable], batch_id: int | None = None) -> Snapshot:
         """Make the staged tables visible together."""
         version = self.latest.version + 1

@@ -20,10 +20,10 @@ from tallybank.streaming.files import start
 def apply_command_stream(
     commands: DataFrame, rule: Rule, writer: SnapshotWriter, interval: str | None = None
 ) -> StreamingQuery:
-    """Start applying ``rule``. Batches must follow ``seq`` order; repeats may come at any time."""
+    """Start applying ``rule``. Repeats may come at any time; other latecomers are refused."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        apply_commands(writer, batch, rule, as_patch=True)
+        apply_commands(writer, batch, rule, streamed=True)
 
     sink = _narrowed(commands, rule).writeStream.foreachBatch(apply_batch)
     return start(sink, writer.folder, "+".join(rule.kinds), interval)

@@ -1,7 +1,10 @@
-"""Tables that follow a stream of posted transactions, while the rest of the bank stands still."""
+"""Tables that follow posted transactions, as files arrive or as a bank publishes new versions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,65 +13,123 @@ from tallybank.bank import Bank
 from tallybank.edits import Edit
 from tallybank.operators.analytics.time_series import monthly_customer_activity
 from tallybank.operators.reports.transactions import transaction_history
-from tallybank.sources.snapshots import Snapshot, SnapshotWriter, StoredTable
+from tallybank.schema import CARD_TRANSACTIONS
+from tallybank.sources.scratch import materialize, scratch_scope
+from tallybank.sources.snapshots import Snapshot, SnapshotWriter, StoredTable, open_snapshot
 from tallybank.streaming.files import start
 
-HISTORY = "transaction_history"
-MONTHLY_ACTIVITY = "monthly_customer_activity"
-
-_EMPTY_ACTIVITY = StoredTable(
-    "customer_id bigint, month_start date, transaction_count bigint, turnover decimal(38,2)",
-    key=["customer_id", "month_start"],
-)
-
-
-def extend_history(
-    transactions: DataFrame, bank: Bank, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start appending enriched transactions to a Parquet table, each exactly once."""
-    enriched = transaction_history(bank.with_tables(card_transactions=transactions))
-    sink = enriched.writeStream.format("parquet").option("path", f"{output_dir}/{HISTORY}")
-    return start(sink, output_dir, HISTORY, interval)
 
-
-def read_history(bank: Bank, output_dir: str) -> DataFrame:
-    layout = transaction_history(bank)
-    return layout.sparkSession.read.schema(layout.schema).parquet(f"{output_dir}/{HISTORY}")
+@dataclass(frozen=True)
+class LiveTable:
+    """A table's name, its state before any transaction, and how to ``stage`` it with a batch added."""
+
+    name: str
+    empty: StoredTable
+    stage: Callable[[SnapshotWriter, Snapshot, DataFrame], StoredTable]
+
+
+def _around(transactions: DataFrame, source: Snapshot) -> Bank:
+    """The bank with these transactions and their owners alone, so that no whole table is shuffled."""
+    card_ids = transactions.selectExpr("bank_card_id AS card_id")
+    cards = materialize(source.read("bank_cards", card_ids))
+    accounts = materialize(source.read("accounts", cards.select("account_id")))
+    return source.bank.with_tables(
+        card_transactions=transactions,
+        bank_cards=cards,
+        accounts=accounts,
+        customers=source.read("customers", accounts.select("customer_id")),
+        transaction_counterparts=source.read(
+            "transaction_counterparts", transactions.select("counterpart_id")
+        ),
+    )
 
 
-def _activity_writer(spark: SparkSession, output_dir: str) -> SnapshotWriter:
-    origin = Snapshot(spark, {MONTHLY_ACTIVITY: _EMPTY_ACTIVITY})
-    return SnapshotWriter(spark, f"{output_dir}/{MONTHLY_ACTIVITY}", origin)
+def _extend_history(writer: SnapshotWriter, source: Snapshot, batch: DataFrame) -> StoredTable:
+    return writer.stage_edit(HISTORY.name, Edit(inserted=transaction_history(_around(batch, source))))
 
 
-def maintain_monthly_activity(
-    transactions: DataFrame, bank: Bank, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start adding each batch to a table of counts and turnover per customer and month.
+def _add_to_activity(writer: SnapshotWriter, source: Snapshot, batch: DataFrame) -> StoredTable:
+    """Add to the customer months that the batch has.
 
     A late row may change any month, so a streaming aggregation would have to hold a second copy of
-    the whole table as state for ever. Adding to the table itself needs only the last batch's id.
+    the whole table as state for ever.
     """
-    writer = _activity_writer(transactions.sparkSession, output_dir)
-    key, measures = list(_EMPTY_ACTIVITY.key), ("transaction_count", "turnover")
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if writer.latest.batch_id is not None and batch_id <= writer.latest.batch_id:
-            return
-        arrived = monthly_customer_activity(bank.with_tables(card_transactions=batch))
-        added = arrived.select(*key, F.struct(*measures).alias("added"))
-        sums = {
-            name: F.expr(f"coalesce({name}, 0) + coalesce(added.{name}, 0)") for name in measures
-        }
-        totals = writer.latest.read(MONTHLY_ACTIVITY).join(added, key, "full").withColumns(sums)
-        edit = Edit(revised=totals, changed=F.col("added").isNotNull())
-        staged = writer.stage_edit(MONTHLY_ACTIVITY, edit, as_patch=True)
-        writer.publish({MONTHLY_ACTIVITY: staged}, batch_id)
-
-    return start(
-        transactions.writeStream.foreachBatch(add_batch), output_dir, MONTHLY_ACTIVITY, interval
-    )
+    name, key = MONTHLY_ACTIVITY.name, MONTHLY_ACTIVITY.empty.key
+    arrived = materialize(monthly_customer_activity(_around(batch, source)))
+    so_far = writer.latest.read(name, arrived.select(*key))
+    sums = (F.sum(measure).alias(measure) for measure in ("transaction_count", "turnover"))
+    return writer.stage_patch(name, materialize(so_far.unionByName(arrived).groupBy(*key).agg(*sums)))
+
+
+HISTORY = LiveTable(
+    "transaction_history",
+    StoredTable(
+        """transaction_id bigint, customer_name string, account_number string,
+           transaction_type string, amount decimal(7,2), transaction_date date,
+           counterpart_name string, counterpart_card_number string"""
+    ),
+    _extend_history,
+)
+MONTHLY_ACTIVITY = LiveTable(
+    "monthly_customer_activity",
+    StoredTable(
+        "customer_id bigint, month_start date, transaction_count bigint, turnover decimal(38,2)",
+        key=["customer_id", "month_start"],
+    ),
+    _add_to_activity,
+)
 
 
-def read_monthly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _activity_writer(spark, output_dir).latest.read(MONTHLY_ACTIVITY)
+class Follower:
+    """Keeps a live table in ``output_dir``, taking in each transaction exactly once."""
+
+    def __init__(self, spark: SparkSession, table: LiveTable, output_dir: str):
+        self.spark, self.table, self.output_dir = spark, table, output_dir
+        origin = Snapshot(spark, {table.name: table.empty})
+        self.writer = SnapshotWriter(spark, f"{output_dir}/{table.name}", origin)
+
+    def read(self) -> DataFrame:
+        return self.writer.latest.read(self.table.name)
+
+    def follow_files(
+        self, transactions: DataFrame, path: str, source: Snapshot, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start taking the stream of the files at ``path``, while the other tables stand still."""
+
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            if self.writer.latest.batch_id is None or batch_id > self.writer.latest.batch_id:
+                with scratch_scope(self.spark):
+                    self._add(materialize(batch), source, [path], batch_id)
+
+        sink = transactions.writeStream.foreachBatch(add_batch)
+        return start(sink, self.output_dir, self.table.name, interval)
+
+    def follow_bank(self, bank_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Start taking the transactions that the manifests in ``bank_dir`` list, and never a draft.
+
+        Each batch sees the bank as its newest manifest has it. If the transactions have been
+        rewritten, as by a compaction, the table is built anew.
+        """
+
+        def add_version(manifests: DataFrame, _: int) -> None:
+            version = manifests.agg(F.max("version")).first()[0]
+            source = open_snapshot(self.spark, bank_dir, version)
+            stored = source.tables[CARD_TRANSACTIONS.name]
+            covered = set(self.writer.latest.tables[self.table.name].covers)
+            if not covered <= set(stored.folders):
+                emptied = {self.table.name: self.table.empty}
+                self.writer.latest, covered = replace(self.writer.latest, tables=emptied), set()
+            if added := [folder for folder in stored.folders if folder not in covered]:
+                with scratch_scope(self.spark):
+                    self._add(stored.read_folders(self.spark, added), source, stored.folders)
+
+        manifests = self.spark.readStream.text(f"{bank_dir}/_versions/*.json", wholetext=True)
+        versions = manifests.selectExpr("int(split_part(_metadata.file_name, '.', 1)) AS version")
+        sink = versions.writeStream.foreachBatch(add_version)
+        return start(sink, self.output_dir, f"{self.table.name}_versions", interval)
+
+    def _add(
+        self, batch: DataFrame, source: Snapshot, covers: Sequence[str], batch_id: int | None = None
+    ) -> None:
+        staged = self.table.stage(self.writer, source, batch)
+        self.writer.publish({self.table.name: replace(staged, covers=covers)}, batch_id)

@@ -12,6 +12,13 @@ from tests.support.banks import read_rows
 
 TODAY, MONTH_AGO = date(2023, 12, 31), date(2023, 11, 30)
 
+NUMBERED_BY = {
+    "post_transaction": "card_transactions",
+    "issue_card": "bank_cards",
+    "open_request": "service_requests",
+    "add_feedback": "feedback",
+}
+
 
 def convert(text, data_type):
     """The typed value of a delivered text. Raises ``ValueError`` if there is none."""
@@ -52,14 +59,20 @@ def rules_broken(field, value):
 
 
 class OneByOne:
-    """A bank in memory. Rows that a command numbers itself are kept under ``("new", seq)``."""
+    """A bank in memory.
+
+    A job for one kind may number its new rows as it likes, so they are kept under ``("new", seq)``.
+    With ``real_ids`` they draw ids from a counter per table, as in a replay, and can be named.
+    """
 
-    def __init__(self, folder):
+    def __init__(self, folder, real_ids=False):
         self.tables = {
             name: {row[table.key]: row for row in read_rows(folder, name)}
             for name, table in TABLES.items()
         }
         self.journal = {row["seq"]: row for row in read_rows(folder, "bank_commands")}
+        self.real_ids = real_ids
+        self.counters = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self.cards_of = defaultdict(list)
         for card in self.rows("bank_cards"):
             self.cards_of[card["account_id"]].append(card)
@@ -77,12 +90,14 @@ class OneByOne:
         """Apply commands. Each outcome is the command, its ``reason`` and what its rule notes."""
         outcomes = []
         for command in commands:
-            outcome = dict(command)
+            outcome = dict(command, row_id=None)
+            if table := NUMBERED_BY.get(command["kind"]):
+                self.counters[table] += 1
             reason = getattr(self, command["kind"])(outcome)
             outcomes.append(outcome | {"accepted": reason is None, "reason": reason})
         return outcomes
 
-    def _insert(self, table, row_id, **values):
+    def _insert(self, table, row_id, /, **values):
         row = {name: values.get(name) for name in TABLES[table].columns} | {
             TABLES[table].key: row_id
         }
@@ -90,6 +105,11 @@ class OneByOne:
         if table == "bank_cards":
             self.cards_of[row["account_id"]].append(row)
 
+    def _new_id(self, c):
+        drawn = self.counters[NUMBERED_BY[c["kind"]]]
+        c["row_id"] = drawn if self.real_ids else ("new", c["seq"])
+        return c["row_id"]
+
     def _pass_status_to_cards(self, account):
         if account["account_status"] in ("Open", "Closed", "Frozen"):
             for card in self.cards_of[account["account_id"]]:
@@ -112,6 +132,8 @@ class OneByOne:
                 if "not_null" in broken
                 else "bad_value"
             )
+        if abs(row[table.key]) <= 2**62:
+            self.counters[table.name] = max(self.counters[table.name], row[table.key])
         given = [name for name in table.unique_columns if row[name] is not None]
         if row[table.key] in self.tables[table.name] or any(
             self.rows(table.name, **{n: row[n]}) for n in given
@@ -148,7 +170,7 @@ class OneByOne:
         c["balance_after"] = account["balance"] = balance
         self._pass_status_to_cards(account)
         posted = c | {"bank_card_id": c["card_id"], "transaction_date": c["value_date"]}
-        self._insert("card_transactions", ("new", c["seq"]), **posted)
+        self._insert("card_transactions", self._new_id(c), **posted)
 
     def update_account(self, c):
         account = self.tables["accounts"].get(c["account_id"])
@@ -176,7 +198,7 @@ class OneByOne:
             "bank_cards", card_number=card["card_number"]
         ):
             return "constraint_violation"
-        self._insert("bank_cards", ("new", c["seq"]), account_id=c["account_id"], **card)
+        self._insert("bank_cards", self._new_id(c), account_id=c["account_id"], **card)
 
     def open_request(self, c):
         if c["customer_id"] not in self.tables["customers"]:
@@ -190,7 +212,7 @@ class OneByOne:
             "date_requested": c["value_date"],
             "employee_id": None,
         }
-        self._insert("service_requests", ("new", c["seq"]), **opened)
+        self._insert("service_requests", self._new_id(c), **opened)
 
     def assign_request(self, c):
         request = self.tables["service_requests"].get(c["request_id"])
@@ -238,7 +260,7 @@ class OneByOne:
             return "request_outdated"
         if c["rating"] not in range(1, 6) or c["employee_id"] not in self.tables["employees"]:
             return "constraint_violation"
-        self._insert("feedback", ("new", c["seq"]), date_submitted=TODAY, **c)
+        self._insert("feedback", self._new_id(c), date_submitted=TODAY, **c)
 
     def update_customer(self, c):
         customer = self.tables["customers"].get(c["customer_id"])

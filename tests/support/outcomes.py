@@ -3,13 +3,7 @@
 from tallybank.schema import TABLES
 from tallybank.session import in_parallel
 from tests.support.banks import bag, read_rows
-
-_NUMBERED_BY = {
-    "post_transaction": "card_transactions",
-    "issue_card": "bank_cards",
-    "open_request": "service_requests",
-    "add_feedback": "feedback",
-}
+from tests.support.one_by_one import NUMBERED_BY
 
 
 def assert_same_outcomes(result, expected):
@@ -26,7 +20,7 @@ def assert_same_outcomes(result, expected):
 def assert_same_tables(snapshot, model, input_dir):
     """All published tables equal the model's, and new ids lie above the stored ones and rise."""
     numbered = snapshot.outcomes().where("accepted").select("seq", "kind", "new_id").collect()
-    for kind, name in _NUMBERED_BY.items():
+    for kind, name in NUMBERED_BY.items():
         ids = [row.new_id for row in sorted(numbered) if row.kind == kind]
         assert ids == sorted(set(ids))
         if ids:

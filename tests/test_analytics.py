@@ -8,7 +8,6 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tallybank.operators.analytics import money_trails
 from tallybank.operators.common.components import star_forest
 from tallybank.plans import analytics
 from tests.support.banks import bag, read_rows, run_sql, tuples
@@ -118,7 +117,7 @@ def test_long_chains_and_hubs_collapse_across_partitions(spark, configure):
         for group in (range(-500, 1000), ordered, range(5000, 6000))
         for n in group[1:]
     ]
-    assert bag(star_forest(links).collect()) == bag(expected)
+    assert bag(star_forest(links, links_per_task=450).collect()) == bag(expected)
 
 
 def test_reach_matches_a_plain_breadth_first_search(spark, bank_dir):
@@ -161,10 +160,7 @@ def test_money_follows_the_direction_of_each_payment(spark, make_bank):
     ]
 
 
-@pytest.mark.parametrize("serial_limit", [0, money_trails.MAX_SERIAL_ENDS])
-def test_a_long_trail_keeps_the_lowest_of_two_equally_near_sources(
-    spark, make_bank, monkeypatch, serial_limit
-):
+def test_a_long_trail_keeps_the_lowest_of_two_equally_near_sources(spark, make_bank):
     # Odd and even accounts form two lanes from accounts 1 and 2, which meet in 15 and run on to 17.
     steps = [(n, n + 2) for n in range(1, 14)] + [
         (14, 15),
@@ -185,7 +181,6 @@ def test_a_long_trail_keeps_the_lowest_of_two_equally_near_sources(
             for payer, payee in reversed(steps)
         ],
     )
-    monkeypatch.setattr(money_trails, "MAX_SERIAL_ENDS", serial_limit)
     lanes = [(n, (n - 1) // 2, 2 - n % 2) for n in range(1, 16)]
     expected = [*lanes, (16, 8, 1), (17, 9, 1), (18, 7, 2)]
     assert sorted(tuples(analytics.frozen_account_reach(spark, bank))) == expected

@@ -145,5 +145,5 @@ def test_a_replay_sees_rows_only_between_their_insert_and_their_delete(
     ]
     after = open_bank(spark, output_dir)
     assert tuples(after.customers, "email", "address") == [("second life", "x")]
-    assert sorted(tuples(after.bank_cards, "card_id", "validity")) == [(9, True), (10, False)]
+    assert sorted(tuples(after.bank_cards, "card_id", "validity")) == [(1, False), (9, True)]
     assert after.service_requests.isEmpty()

@@ -23,7 +23,6 @@ PER_COMMAND_JOBS = [
     (changes.add_client_feedback, ["add_feedback"], "feedback_id"),
     (changes.delete_customers, ["delete_customer"], None),
     (changes.delete_branches, ["delete_branch"], None),
-    (changes.apply_command_journal, replay.KINDS, "row_id"),
 ]
 
 
@@ -69,6 +68,11 @@ def test_outcomes_per_command(run, model, job, kinds, id_column):
         assert result.where(f"NOT accepted AND {id_column} IS NOT NULL").isEmpty()
 
 
+def test_replay_gives_the_same_verdicts_and_the_same_ids(run, model):
+    model.real_ids = True
+    assert_same_outcomes(*run(changes.apply_command_journal, model.commands(*replay.KINDS)))
+
+
 def test_load_goes_table_by_table(run, model):
     place = defaultdict(int, {name: position for position, name in enumerate(TABLES)})
     commands = sorted(

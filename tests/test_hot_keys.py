@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybank import open_snapshot
-from tallybank.operators.changes import running_balance
+from tallybank.operators.changes import balance_fold, running_balance
 from tallybank.operators.common import claims
 from tallybank.operators.common.frames import skew_join
 from tallybank.operators.common.lifetimes import BEGINNING, END, look_up_greatest
@@ -49,73 +49,72 @@ def test_blocks_agree_with_one_fold_when_limits_and_statuses_interfere(
     _assert_ledger_is_right(spark, messy_dir, output_dir)
 
 
-@pytest.mark.parametrize(
-    ("stretches", "most_passes"), [((1, 2, 8), 6), (running_balance.STRETCH_BLOCKS, 4)]
-)
-def test_blocks_agree_with_one_fold_on_an_account_that_is_always_nearly_empty(
-    spark, make_bank, output_dir, monkeypatch, count_calls, stretches, most_passes
+def _one_account(make_bank, balance, commands):
+    tables = {"transaction_types": TYPES, "accounts": [{"balance": balance}], "bank_cards": [{}]}
+    return make_bank(bank_commands=commands, **tables)
+
+
+@pytest.fixture
+def folded_rows(monkeypatch):
+    """The number of entries in each call of the ordered fold."""
+    sizes, fold = [], balance_fold.fold
+    monkeypatch.setattr(balance_fold, "fold", lambda rows: sizes.append(rows.count()) or fold(rows))
+    return sizes
+
+
+@pytest.mark.parametrize("block_entries", [30, running_balance.BLOCK_ENTRIES])
+def test_an_account_that_keeps_running_dry_is_folded_no_more_than_once(
+    spark, make_bank, output_dir, monkeypatch, folded_rows, block_entries
 ):
     dice = random.Random(3)
-    postings = [
-        posting(dice.choice([CREDIT, DEBIT, DEBIT]), Decimal(dice.randint(1, 9999)) / 100)
-        for _ in range(300)
-    ]
-    bank = make_bank(
-        transaction_types=TYPES,
-        accounts=[{"balance": 2000}],
-        bank_cards=[{}],
-        bank_commands=postings,
-    )
-    monkeypatch.setattr(running_balance, "BLOCK_ENTRIES", 10)
-    monkeypatch.setattr(running_balance, "STRETCH_BLOCKS", stretches)
-    passes = count_calls(running_balance, "_summaries")
-    _assert_ledger_is_right(spark, bank, output_dir)
-    assert len(passes) <= most_passes
+    directions = dice.choices([CREDIT, DEBIT, DEBIT], k=300) + [CREDIT] * 400 + [DEBIT] * 500
+    postings = [posting(way, Decimal(dice.randint(1, 9999)) / 100) for way in directions]
+    monkeypatch.setattr(running_balance, "BLOCK_ENTRIES", block_entries)
+    _assert_ledger_is_right(spark, _one_account(make_bank, 2000, postings), output_dir)
+    assert 0 < sum(folded_rows) < len(postings) and len(folded_rows) <= 5
 
 
-def test_a_solvent_account_settles_in_a_few_passes_however_many_blocks(
-    spark, make_bank, output_dir, monkeypatch, count_calls
+@pytest.mark.parametrize("block_entries", [40, running_balance.BLOCK_ENTRIES])
+def test_an_account_that_meets_no_limit_is_never_folded(
+    spark, make_bank, output_dir, monkeypatch, folded_rows, block_entries
 ):
-    postings = [
+    commands = [
         posting(CREDIT, 30),
         posting(DEBIT, 25),
-        command("update_account", account_id=1),
-    ] * 400
-    bank = make_bank(
-        transaction_types=TYPES, accounts=[{"balance": 0}], bank_cards=[{}], bank_commands=postings
-    )
-    monkeypatch.setattr(running_balance, "BLOCK_ENTRIES", 40)
-    monkeypatch.setattr(running_balance, "STRETCH_BLOCKS", (1,))
-    passes = count_calls(running_balance, "_summaries")
-    _assert_ledger_is_right(spark, bank, output_dir)
-    assert len(passes) <= 4
-
-
-def test_a_long_chain_of_card_conflicts_takes_few_passes(
-    spark, make_bank, monkeypatch, count_calls
-):
-    chain = [issue(1 + (step + 1) // 2, str(step // 2)) for step in range(120)]
-    bank = make_bank(accounts=[{}] * 61, bank_commands=chain)
-    monkeypatch.setattr(claims, "MAX_SERIAL_CLAIMS", 80)
+        posting(99, 500),
+        command("update_account", account_id=1, new_status="Frozen", balance=7),
+        posting(DEBIT, 25),
+        command("update_account", account_id=1, new_status="Open"),
+        posting(DEBIT, 7),
+    ] * 150
+    monkeypatch.setattr(running_balance, "BLOCK_ENTRIES", block_entries)
+    _assert_ledger_is_right(spark, _one_account(make_bank, 0, commands), output_dir)
+    assert sum(folded_rows) == 0
+
+
+def test_long_chains_of_card_conflicts_take_few_passes(spark, make_bank, count_calls):
+    chains = [
+        issue(first + (step + 1) // 2, f"{first} {step // 2}")
+        for step in range(120)
+        for first in (1, 62)
+    ]
+    bank = make_bank(accounts=[{}] * 122, bank_commands=chains)
     passes, model = count_calls(claims, "_standing"), OneByOne(bank)
     assert_same_outcomes(
         changes.issue_cards(spark, bank).drop("card_id"), model.run(model.commands("issue_card"))
     )
-    assert len(passes) <= 5
+    assert len(passes) == claims.PARALLEL_PASSES + 2
 
 
-def test_a_much_wanted_account_is_settled_without_a_serial_step(
-    spark, make_bank, monkeypatch, count_calls
-):
+def test_a_much_wanted_account_is_settled_without_a_serial_step(spark, make_bank, count_calls):
     bank = make_bank(accounts=[{}], bank_commands=[issue(1, str(number)) for number in range(200)])
-    monkeypatch.setattr(claims, "MAX_SERIAL_CLAIMS", 10)
     serial_steps = count_calls(claims, "_one_by_one")
     assert tuples(changes.issue_cards(spark, bank).where("accepted"), "seq") == [(1,)]
     assert not serial_steps
 
 
-def test_a_load_can_be_decided_in_parallel_passes_alone(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(claims, "MAX_SERIAL_CLAIMS", 1)
+def test_a_load_can_be_decided_group_by_group(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(claims, "PARALLEL_PASSES", 0)
     model, place = OneByOne(messy_dir), {name: position for position, name in enumerate(TABLES)}
     records = sorted(
         model.commands("load_row"), key=lambda record: place.get(record["target_table"], 0)
@@ -123,8 +122,8 @@ def test_a_load_can_be_decided_in_parallel_passes_alone(spark, messy_dir, monkey
     assert_same_outcomes(changes.load_bank(spark, messy_dir), model.run(records))
 
 
-@pytest.mark.parametrize("limit", [1, 100])
-def test_a_key_is_free_again_after_its_holder_is_gone(spark, monkeypatch, limit):
+@pytest.mark.parametrize("passes", [0, claims.PARALLEL_PASSES])
+def test_a_key_is_free_again_after_its_holder_is_gone(spark, monkeypatch, passes):
     asked = [
         (1, "takes", 4),
         (2, "takes", 4),
@@ -134,7 +133,7 @@ def test_a_key_is_free_again_after_its_holder_is_gone(spark, monkeypatch, limit)
     ]
     rows = [(turn, "k", role, until) for turn, role, until in asked]
     rows += [(turn, f"own {turn}", "takes", None) for turn in (3, 5)]
-    monkeypatch.setattr(claims, "MAX_SERIAL_CLAIMS", limit)
+    monkeypatch.setattr(claims, "PARALLEL_PASSES", passes)
     granted = claims.grant(
         spark.createDataFrame(rows, "turn long, key string, role string, until long"),
         spark.createDataFrame([], "key string, held_from long, held_until long"),

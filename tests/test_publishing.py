@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallybank import open_bank, open_snapshot
 from tallybank.bookkeeping import apply_commands
-from tallybank.edits import Edit
 from tallybank.operators.changes.ledger import POST_TRANSACTIONS
 from tallybank.plans import analytics, changes, storage
 from tallybank.schema import AMOUNT
@@ -130,8 +129,7 @@ def test_small_updates_are_patched_until_the_patch_grows_large(spark, sample_dir
         changed = F.col("transaction_id") <= last_id
         new_amount = F.when(changed, F.lit(amount).cast(AMOUNT)).otherwise(F.col("amount"))
         expected = writer.latest.read(name).withColumn("amount", new_amount)
-        edit = Edit(revised=expected, changed=changed)
-        published = writer.publish({name: writer.stage_edit(name, edit, as_patch=True)})
+        published = writer.publish({name: writer.stage_patch(name, expected.where(changed))})
         patched.append(published.tables[name].patch is not None)
         assert published.read(name).exceptAll(expected).isEmpty()
         assert published.read(name).count() == original.count()

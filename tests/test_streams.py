@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from tallybank import open_snapshot
 from tallybank.operators.changes.requests import UPDATE_REQUESTS
 from tallybank.plain_sql import plain_sql
-from tallybank.plans import streams
+from tallybank.plans import changes, storage, streams
 from tallybank.sources.journal import JOURNAL_SCHEMA
 from tallybank.sources.snapshots import SnapshotWriter
 from tallybank.streaming.commands import apply_command_stream
 from tallybank.streaming.files import read_file_stream
-from tests.support.banks import bag, read_rows, run_sql, write_rows
-from tests.support.faults import stop_at
+from tests.support.banks import bag, read_rows, reasons, run_sql, tuples, write_rows
+from tests.support.commands import CREDIT, TYPES, posting
+from tests.support.faults import Stop, stop_at
 from tests.support.one_by_one import OneByOne
 from tests.support.outcomes import assert_same_outcomes, assert_same_tables
 
@@ -111,6 +112,42 @@ def test_history_resumes_without_repeating_a_row(spark, messy_dir, output_dir, t
     assert bag(result.collect()) == bag(expected.to_pylist())
 
 
+def test_a_new_command_behind_an_applied_one_is_refused(spark, make_bank, output_dir, tmp_path):
+    bank, inbox = make_bank(transaction_types=TYPES, accounts=[{}], bank_cards=[{}]), tmp_path / "in"
+    for number, seqs in enumerate([(1, 5), (1, 3, 6), (3, 4)]):
+        commands = [posting(CREDIT, seq) | {"seq": seq} for seq in seqs]
+        write_rows(inbox / f"{number}.parquet", "bank_commands", commands)
+        outcomes = streams.post_transactions_stream(spark, bank, output_dir, inbox)
+    assert reasons(outcomes) == [None, "out_of_order", "out_of_order", None, None]
+    assert tuples(open_snapshot(spark, output_dir).bank.accounts, "balance") == [(10 + 1 + 5 + 6,)]
+
+
+def test_transaction_streams_follow_a_published_bank(spark, make_bank, tmp_path):
+    owned = {name: [{}] for name in ("customers", "accounts", "bank_cards", "card_transactions")}
+    plain, posted = make_bank(transaction_types=TYPES, **owned), tmp_path / "posted"
+
+    def post(seq, amount):
+        journal = tmp_path / f"{seq}.parquet"
+        write_rows(journal, "bank_commands", [posting(CREDIT, amount) | {"seq": seq}])
+        changes.post_transactions(spark, plain, posted, journal)
+
+    def assert_streams_show(bank, *amounts):
+        history = streams.transaction_history_stream(spark, bank, tmp_path / "live")
+        totals = streams.monthly_customer_activity_stream(spark, bank, tmp_path / "live").collect()
+        assert sorted(row.amount for row in history.collect()) == list(amounts)
+        assert sum(row.turnover for row in totals) == sum(amounts)
+
+    assert_streams_show(plain, 10)
+    post(1, 20)
+    assert_streams_show(posted, 10, 20)
+    post(2, 40)
+    with stop_at(SnapshotWriter, "publish", after=False), pytest.raises(Stop):
+        post(3, 80)
+    assert_streams_show(posted, 10, 20, 40)
+    storage.compact_bank(spark, posted, tmp_path / "compacted")
+    assert_streams_show(tmp_path / "compacted", 10, 20, 40)
+
+
 def test_a_backlog_can_be_taken_a_file_at_a_time(spark, messy_dir, output_dir, tmp_path):
     model, inbox = OneByOne(messy_dir), tmp_path / "inbox"
     commands = model.commands("update_request")
