@@ -2,6 +2,7 @@
 
 from tallybank.bank import Bank
 from tallybank.session import build_session
+from tallybank.sources.scratch import scratch_scope
 from tallybank.sources.snapshots import open_bank, open_snapshot
 
-__all__ = ["Bank", "build_session", "open_bank", "open_snapshot"]
+__all__ = ["Bank", "build_session", "open_bank", "open_snapshot", "scratch_scope"]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
+from tallybank.functions.dates import FIRST_OF_MONTH
 from tallybank.operators.common.ownership import card_owners
 from tallybank.operators.lookups.customers import document_holders
 from tallybank.operators.lookups.staff import get_active_service_requests, town_staff
-from tallybank.operators.lookups.transactions import get_recent_transactions
 from tallybank.operators.reports.branches import employee_feedback_summary, find_best_branches
 from tallybank.operators.reports.requests import requests_with_status
 from tallybank.operators.reports.transactions import top_customers, transaction_history
@@ -20,22 +21,38 @@ VIEWS = {
     "employee_feedback_summary": employee_feedback_summary,
 }
 
+# One customer's cards are broadcast if no customer has more than this many.
+MAX_BROADCAST_CARDS = 1_000_000
+
+_OF_CUSTOMER = """FROM transactions_by_month
+    JOIN (SELECT * FROM card_owners WHERE customer_id = customer) own_cards USING (bank_card_id)"""
+_IN_PERIOD = """WHERE month_start BETWEEN trunc({0}, 'month') AND {1}
+    AND transaction_date BETWEEN {0} AND {1}"""
+_MONTH = FIRST_OF_MONTH.format(year="y", month="m")
+
 # Each function filters one of the views that ``register_functions`` defines.
 _FUNCTIONS = (
     """count_completed_service_requests(employee BIGINT, since DATE) RETURNS BIGINT
        RETURN SELECT count(*) FROM closed_requests
        WHERE employee_id = employee AND date_resolved >= since""",
-    """count_transactions_by_month_and_year(customer BIGINT, m INT, y INT) RETURNS BIGINT
-       RETURN SELECT count(*) FROM owned_transactions
-       WHERE customer_id = customer
-         AND month(transaction_date) = m AND year(transaction_date) = y""",
-    """calculate_transaction_sum(customer BIGINT, first_day DATE, last_day DATE)
+    f"""count_transactions_by_month_and_year(customer BIGINT, m INT, y INT) RETURNS BIGINT
+       RETURN SELECT {{hint}} count(*)
+       {_OF_CUSTOMER} {_IN_PERIOD.format(_MONTH, f"last_day({_MONTH})")}""",
+    f"""calculate_transaction_sum(customer BIGINT, date_from DATE, date_to DATE)
        RETURNS DECIMAL(38, 2)
-       RETURN SELECT sum(amount::DECIMAL(28, 2)) FROM owned_transactions
-       WHERE customer_id = customer AND transaction_date BETWEEN first_day AND last_day""",
+       RETURN SELECT {{hint}} sum(amount::DECIMAL(28, 2))
+       {_OF_CUSTOMER} {_IN_PERIOD.format("date_from", "date_to")}""",
     """find_best_branches() RETURNS TABLE RETURN SELECT * FROM best_branches""",
-    """get_recent_transactions(customer BIGINT) RETURNS TABLE
-       RETURN SELECT * EXCEPT (customer_id) FROM latest_payments WHERE customer_id = customer""",
+    f"""get_recent_transactions(customer BIGINT) RETURNS TABLE
+       RETURN SELECT * FROM (
+           SELECT {{hint}} row_number() OVER latest_first AS recency_rank,
+                  type_name AS transaction_type, card_number AS bank_card_number,
+                  transaction_date, amount, counterpart_card_number
+           {_OF_CUSTOMER}
+           JOIN types_of_transaction USING (transaction_type_id)
+           JOIN counterparts USING (counterpart_id)
+           WINDOW latest_first AS (ORDER BY transaction_date DESC, transaction_id DESC)
+       ) WHERE recency_rank <= 5""",
     """get_active_service_requests(employee BIGINT) RETURNS TABLE
        RETURN SELECT * EXCEPT (employee_id) FROM work_queues WHERE employee_id = employee""",
     """get_employees_by_town(town STRING) RETURNS TABLE
@@ -67,13 +84,19 @@ def register_functions(bank: Bank) -> None:
     _define(
         {
             "closed_requests": requests_with_status(bank, CLOSED),
-            "owned_transactions": bank.card_transactions.join(card_owners(bank), "bank_card_id"),
+            "transactions_by_month": bank.transactions_by_month(),
+            "card_owners": card_owners(bank),
+            "types_of_transaction": bank.transaction_types,
+            "counterparts": bank.transaction_counterparts,
             "best_branches": find_best_branches(bank),
-            "latest_payments": get_recent_transactions(bank),
             "work_queues": get_active_service_requests(bank),
             "town_staff": town_staff(bank),
             "document_holders": document_holders(bank),
         }
     )
+    n_cards = card_owners(bank).groupBy("customer_id").count()
+    are_few = n_cards.where(F.col("count") > MAX_BROADCAST_CARDS).isEmpty()
+    hint = "/*+ BROADCAST(own_cards) */" if are_few else ""
     for definition in _FUNCTIONS:
-        bank.cities.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+        statement = f"CREATE OR REPLACE TEMPORARY FUNCTION {definition.format(hint=hint)}"
+        n_cards.sparkSession.sql(statement)

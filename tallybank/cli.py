@@ -20,6 +20,7 @@ from tallybank.plans import (
     streams,
 )
 from tallybank.session import build_session
+from tallybank.sources.scratch import scratch_scope
 
 # How to read each argument that a job may have, and what it means.
 _OPTIONS = {
@@ -78,8 +79,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result_dir")
-    result = job(build_session(), **arguments)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(truncate=False)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = job(spark, **arguments)
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show(truncate=False)

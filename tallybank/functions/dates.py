@@ -5,6 +5,12 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# SQL for the first day of a month; null if the calendar has no such month.
+FIRST_OF_MONTH = (
+    "if({month} BETWEEN 1 AND 12 AND {year} BETWEEN -99999 AND 99999, "
+    "make_date({year}, {month}, 1), NULL)"
+)
+
 
 def within_months(column: str, today: date, months: int) -> Column:
     """True from ``months`` months before ``today`` onwards, that day and future days included."""

@@ -1,4 +1,8 @@
-"""Questions about transactions."""
+"""Questions about transactions.
+
+Each lookup first finds out which cards and days its questions concern, and hands those to the scan of
+the transactions as constants. A single question thus reads little, above all from the arranged copy.
+"""
 
 from __future__ import annotations
 
@@ -6,31 +10,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
-from tallybank.functions.dates import month_start
+from tallybank.functions.dates import FIRST_OF_MONTH
 from tallybank.functions.money import TOTAL
 from tallybank.operators.common.frames import skew_join
 from tallybank.operators.common.ownership import activity_per_card, card_owners
 from tallybank.operators.lookups.periods import totals_from_day
-from tallybank.sources.scratch import materialize
+from tallybank.session import side_by_side
+
+# More cards than this are spread over all files anyway, and are left to the join that follows.
+MAX_LISTED_CARDS = 1000
+
+# Statements meet their transactions by the month, counted round a cycle of this length.
+MONTH_CYCLE = 60
 
 
 def _cards_of(bank: Bank, questions: DataFrame) -> DataFrame:
-    """The cards of the customers asked about, written down so that the planner knows how many."""
+    """The cards of the customers asked about."""
     ids = questions.select("customer_id").distinct()
-    asked = skew_join(bank.customers, ids, "customer_id", "left_semi")
-    owners = card_owners(bank.with_tables(customers=asked))
-    return materialize(owners.select("bank_card_id", "card_number", "customer_id"))
+    asked = {
+        name: skew_join(bank[name], ids, "customer_id", "left_semi")
+        for name in ("customers", "accounts")
+    }
+    return card_owners(bank.with_tables(**asked)).select("bank_card_id", "card_number", "customer_id")
 
 
-def _activity_of(bank: Bank, questions: DataFrame, *more_keys: Column) -> DataFrame:
-    """``activity_per_card`` with its ``customer_id``, for the customers asked about.
+def _on_cards(cards: DataFrame) -> Column:
+    """A test that all transactions on ``cards`` pass, and others only if the cards are many."""
+    ids = cards.select("bank_card_id").dropna().distinct().limit(MAX_LISTED_CARDS + 1).collect()
+    if len(ids) > MAX_LISTED_CARDS or not ids:
+        return F.lit(bool(ids))
+    return F.expr(f"bank_card_id IN ({', '.join(f'{card_id}L' for (card_id,) in ids)})")
 
-    When their cards are few enough to broadcast, Spark moves the semi-join down to the scan, and a
-    handful of questions shuffles next to nothing. Otherwise the transactions are aggregated first.
-    """
+
+def _in_periods(questions: DataFrame, first_day: Column, last_day: Column) -> Column:
+    """A test for the months and days from the earliest ``first_day`` to the latest ``last_day``."""
+    ends = questions.agg(F.unix_date(F.min(first_day)), F.unix_date(F.max(last_day))).first()
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in ends)
+    in_months = F.col("month_start").between(F.trunc(first, "month"), last)
+    return in_months & F.col("transaction_date").between(first, last)
+
+
+def _transactions_asked(
+    bank: Bank, cards: DataFrame, questions: DataFrame, first_day: Column, last_day: Column
+) -> DataFrame:
+    on_cards, in_periods = side_by_side(
+        questions.sparkSession,
+        lambda: _on_cards(cards),
+        lambda: _in_periods(questions, first_day, last_day),
+    )
+    return bank.transactions_by_month().where(on_cards & in_periods)
+
+
+def _activity_of(
+    bank: Bank, questions: DataFrame, first_day: Column, last_day: Column, *more_keys: Column
+) -> DataFrame:
+    """``activity_per_card`` with its ``customer_id``, for the customers and days asked about."""
     cards = _cards_of(bank, questions)
-    activity = activity_per_card(bank.card_transactions, *more_keys)
-    return activity.join(cards, "bank_card_id", "left_semi").join(cards, "bank_card_id")
+    asked = _transactions_asked(bank, cards, questions, first_day, last_day)
+    return activity_per_card(asked, *more_keys).join(cards, "bank_card_id")
 
 
 def count_transactions_by_month_and_year(bank: Bank, questions: DataFrame) -> DataFrame:
@@ -38,8 +75,9 @@ def count_transactions_by_month_and_year(bank: Bank, questions: DataFrame) -> Da
     keys = ["customer_id", "target_year", "target_month"]
     year = F.year("transaction_date").alias("target_year")
     month = F.month("transaction_date").alias("target_month")
+    first_day = F.expr(FIRST_OF_MONTH.format(year="target_year", month="target_month"))
     counts = (
-        _activity_of(bank, questions, year, month)
+        _activity_of(bank, questions, first_day, F.last_day(first_day), year, month)
         .groupBy(*keys)
         .agg(F.sum("transaction_count").alias("transaction_count"))
     )
@@ -52,7 +90,8 @@ def calculate_transaction_sum(bank: Bank, questions: DataFrame) -> DataFrame:
     It is the turnover from the first day onwards less that from the day after the last.
     """
     measures = ("transaction_count", "turnover")
-    daily = _activity_of(bank, questions, F.col("transaction_date").alias("day"))
+    period = F.col("date_from"), F.col("date_to")
+    daily = _activity_of(bank, questions, *period, F.col("transaction_date").alias("day"))
     ends = {"from_start": F.col("date_from"), "after_end": F.date_add("date_to", 1)}
     asked = questions.select("customer_id", F.explode(F.array(*ends.values())).alias("day"))
     onwards = totals_from_day(daily, asked, "customer_id", measures)
@@ -71,25 +110,23 @@ def card_statement(bank: Bank, questions: DataFrame) -> DataFrame:
     """The transactions of ``card_id`` from ``date_from`` to ``date_to``.
 
     Questions and transactions meet on card *and* month, so a busy card is spread over many tasks
-    and a question is compared only with the months that it covers.
+    and a question is compared only with the months that it covers. Counting months round a cycle
+    keeps that bounded for a question about all time.
     """
-    transactions = bank.card_transactions.select("*", month_start("transaction_date"))
-    months_on_record = (
-        transactions.select("month_start").distinct().agg(F.collect_list("month_start"))
-    )
-    covered = F.filter(
-        "months", lambda month: month.between(F.trunc("date_from", "month"), F.col("date_to"))
-    )
-    # Written down so that the planner broadcasts them if they are few, sparing the large shuffle.
-    monthly_questions = materialize(
-        questions.withColumn("bank_card_id", F.col("card_id"))
-        .withColumn("months", months_on_record.scalar())
-        .withColumn("month_start", F.explode(covered))
-        .drop("months")
-    )
+    first_day, last_day = F.col("date_from"), F.col("date_to")
+    asked = questions.where(first_day <= last_day).withColumn("bank_card_id", F.col("card_id"))
+    transactions = _transactions_asked(bank, asked, asked, first_day, last_day)
+
+    def month(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    months = F.sequence(month(first_day), F.least(month(last_day), month(first_day) + MONTH_CYCLE - 1))
+    monthly = asked.withColumn("month", F.explode(months))
+    day = F.col("transaction_date")
     return (
-        monthly_questions.join(transactions, ["bank_card_id", "month_start"])
-        .where(F.col("transaction_date").between(F.col("date_from"), F.col("date_to")))
+        monthly.withColumn("month", F.pmod("month", MONTH_CYCLE))
+        .join(transactions.withColumn("month", F.pmod(month(day), MONTH_CYCLE)), ["bank_card_id", "month"])
+        .where(day.between(first_day, last_day))
         .select(*questions.columns, *bank.card_transactions.columns)
     )
 
@@ -108,10 +145,11 @@ def get_recent_transactions(
 ) -> DataFrame:
     """The latest transactions with a counterpart, per ``customer_id`` asked about or for all."""
     owners, types = card_owners(bank), bank.transaction_types
-    typed = bank.card_transactions.join(types, "transaction_type_id", "left_semi")
+    transactions = bank.transactions_by_month()
     if questions is not None:
         owners = _cards_of(bank, questions)
-        typed = typed.join(owners, "bank_card_id", "left_semi")
+        transactions = transactions.where(_on_cards(owners)).join(owners, "bank_card_id", "left_semi")
+    typed = transactions.join(types, "transaction_type_id", "left_semi")
     payments = typed.join(bank.transaction_counterparts, "counterpart_id")
     candidates = _latest_per(payments, "bank_card_id", top).join(owners, "bank_card_id")
     latest = _latest_per(candidates, "customer_id", top)

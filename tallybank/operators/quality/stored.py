@@ -98,16 +98,22 @@ def shared_ids(bank: Bank) -> DataFrame:
 
 
 def _foreign_key_values(bank: Bank) -> DataFrame:
-    """Each non-null ``id`` in a foreign key, beside that key's place in ``_FOREIGN_KEYS``."""
-    return union_all(
-        bank[table.name].selectExpr(
-            f"{place} AS foreign_key",
-            f"{table.key} AS row_id",
-            f"{field.name} AS id",
-            f"{id_word(field.parent, field.name)} AS word",
+    """Each non-null ``id`` in a foreign key, beside that key's place in ``_FOREIGN_KEYS``.
+
+    All the keys of a table come from one scan of it.
+    """
+
+    def keys_of(table: Table) -> DataFrame:
+        cells = ", ".join(
+            f"{place}, {field.name}, {id_word(field.parent, field.name)}"
+            for place, (child, field) in enumerate(_FOREIGN_KEYS)
+            if child is table
         )
-        for place, (table, field) in enumerate(_FOREIGN_KEYS)
-    ).where("id IS NOT NULL")
+        stacked = f"stack({len(table.foreign_keys)}, {cells}) AS (foreign_key, id, word)"
+        return bank[table.name].selectExpr(f"{table.key} AS row_id", stacked)
+
+    children = (table for table in TABLES.values() if table.foreign_keys)
+    return union_all(map(keys_of, children)).where("id IS NOT NULL")
 
 
 def _with_names(values: DataFrame) -> DataFrame:

@@ -49,10 +49,9 @@ def import_dump(
 def compact_bank(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite every table into a single folder, so that it no longer leans on earlier ones."""
     snapshot = open_snapshot(spark, input_dir)
-    writer = SnapshotWriter(spark, output_folder(spark, output_dir), snapshot)
-    staged = in_parallel(
-        spark, lambda name: writer.stage_copy(name, snapshot.tables[name]), snapshot.tables
-    )
+    writer = SnapshotWriter(spark, output_folder(spark, output_dir))
+    names = [name for name in snapshot.tables if name != layout.CLUSTERED]
+    staged = in_parallel(spark, lambda name: writer.stage_copy(name, snapshot.tables[name]), names)
     return _row_counts(writer.publish(staged, snapshot.batch_id))
 
 
@@ -77,8 +76,8 @@ def cluster_transactions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the transactions for lookups by card and date, and total each card from the copy."""
-    transactions = open_bank(spark, input_dir).card_transactions
-    copy = layout.write_clustered(transactions, output_folder(spark, output_dir))
+    source = open_snapshot(spark, input_dir)
+    copy = layout.write_clustered(source, output_folder(spark, output_dir))
     return copy.read(layout.CLUSTERED).groupBy("bank_card_id").agg(
         F.count("*").alias("transaction_count"),
         F.min("transaction_date").alias("first_date"),

@@ -6,35 +6,23 @@ its months and skips, by their statistics, all files and row groups of other car
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from dataclasses import replace
 
 from tallybank.functions.dates import month_start
-from tallybank.sources.snapshots import Snapshot, SnapshotWriter
+from tallybank.schema import CARD_TRANSACTIONS
+from tallybank.sources.snapshots import CLUSTERED, Snapshot, SnapshotWriter
 
-CLUSTERED = "transactions_by_card"
 
+def write_clustered(source: Snapshot, output_dir: str) -> Snapshot:
+    """Publish the bank together with an arranged copy, in place of any earlier one.
 
-def write_clustered(transactions: DataFrame, output_dir: str) -> Snapshot:
-    """Publish the arranged copy in place of any earlier one."""
+    The result serves as the input of any job. Lookups use the copy, also after further postings.
+    """
     # Ending on the id lets the range partitioner cut through even one card's busiest day.
     order = ["month_start", "bank_card_id", "transaction_date", "transaction_id"]
-    dated = transactions.select("*", month_start("transaction_date"))
+    dated = source.bank.card_transactions.select("*", month_start("transaction_date"))
     arranged = dated.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = SnapshotWriter(transactions.sparkSession, output_dir)
-    return writer.publish({CLUSTERED: writer.stage_table(CLUSTERED, arranged, ["month_start"])})
-
-
-def read_card(copy: Snapshot, card_id: int, date_from: date, date_to: date) -> DataFrame:
-    """One card's transactions between two dates, both included, from the arranged copy."""
-    return (
-        copy.read(CLUSTERED)
-        .where(F.col("month_start").between(date_from.replace(day=1), date_to))
-        .where(
-            (F.col("bank_card_id") == card_id)
-            & F.col("transaction_date").between(date_from, date_to)
-        )
-        .drop("month_start")
-    )
+    writer = SnapshotWriter(source.spark, output_dir)
+    copy = writer.stage_table(CLUSTERED, arranged, ["month_start"])
+    covered = source.tables[CARD_TRANSACTIONS.name].folders
+    return writer.publish({**source.tables, CLUSTERED: replace(copy, covers=covered)})

@@ -48,7 +48,11 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Gather the tables materialised in this block in a new folder, and remove it afterwards."""
+    """Gather the tables materialised in this block in a new folder, and remove it afterwards.
+
+    Some jobs return a DataFrame that reads such a table. Call them and use their result inside the
+    block, and nothing is left behind.
+    """
     with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
         token = _scope.set(folder)
         try:

@@ -1,17 +1,21 @@
 """Properties of the physical plans that decide whether a job survives a large bank."""
 
-import inspect
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallybank import catalog, open_bank
 from tallybank.cli import jobs
-from tallybank.plans import lookups, reports
+from tallybank.operators.lookups import transactions
+from tallybank.plans import lookups, reports, storage, streams
+from tallybank.sources.journal import question
+from tests.support.banks import read_rows, write_rows
+from tests.support.plans import assert_scales, plan_text, shuffled_scans
 
 READ_ONLY = [
-    name
-    for name, job in jobs().items()
-    if not {"output_dir", "model_dir"} & set(inspect.signature(job).parameters)
+    name for name, job in jobs().items() if not {"output_dir", "model_dir"} & set(job.__annotations__)
 ]
 
 
@@ -30,8 +34,8 @@ def plan_of(spark, messy_dir, configure, capsys):
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_product_python_step_forced_broadcast_or_global_window(plan_of, name):
     plan = plan_of(jobs()[name])
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+    assert_scales(plan)
+    assert "EvalPython" not in plan
     # The one forced broadcast is of twelve monthly records.
     assert plan.count("BroadcastExchange") == (name == "largest_monthly_withdrawal")
 
@@ -60,3 +64,93 @@ def test_latest_transactions_are_cut_before_each_shuffle(plan_of):
     assert len(
         re.findall(r"WindowGroupLimit .*Partial", plan_of(lookups.get_recent_transactions))
     ) == 2
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during the test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name", ["apply_command_journal", "delete_branches", "linked_customers", "frozen_account_reach"]
+)
+def test_no_step_of_a_loop_or_a_change_rule_needs_a_small_table(
+    spark, messy_dir, configure, written_plans, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    jobs()[name](spark, messy_dir)
+    assert len(written_plans) > 2
+    for plan in written_plans:
+        assert_scales(plan.toString())
+        assert "BroadcastExchange" not in plan.toString()
+
+
+@pytest.fixture
+def large_tables(configure):
+    """Make all of the sample's growing tables too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "6k"})
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "kind"),
+    [
+        (streams.post_transactions_stream, "bank_commands", "post_transaction"),
+        (streams.close_service_requests_stream, "bank_commands", "update_request"),
+        (streams.monthly_customer_activity_stream, "card_transactions", None),
+    ],
+)
+def test_a_small_batch_shuffles_no_whole_table_summary_or_log(
+    spark, sample_dir, output_dir, tmp_path, large_tables, written_plans, job, table, kind
+):
+    rows = [row for row in read_rows(sample_dir, table) if row.get("kind") == kind]
+    rows.sort(key=lambda row: row.get("seq", 0))
+    for number, batch in enumerate([rows[:-9], rows[:1] + rows[-9:]]):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", table, batch)
+        written_plans.clear()
+        job(spark, sample_dir, output_dir, tmp_path / "inbox")
+    shuffled = [path for plan in written_plans for path in shuffled_scans(plan)]
+    assert written_plans and not [path for path in shuffled if re.search("sf0.01|/v1-", path)]
+
+
+@pytest.fixture(scope="module")
+def arranged_bank(spark, sample_dir, tmp_path_factory):
+    storage.cluster_transactions(spark, sample_dir, folder := tmp_path_factory.mktemp("arranged"))
+    return open_bank(spark, folder)
+
+
+@pytest.mark.parametrize(
+    ("lookup", "call", "period"),
+    [
+        (transactions.get_recent_transactions, "* FROM {}(1)", {}),
+        (
+            transactions.count_transactions_by_month_and_year,
+            "{}(1, 5, 2023)",
+            {"target_month": 5, "target_year": 2023},
+        ),
+        (
+            transactions.calculate_transaction_sum,
+            "{}(1, DATE '2023-05-01', DATE '2023-05-31')",
+            {"date_from": date(2023, 5, 1), "date_to": date(2023, 5, 31)},
+        ),
+    ],
+)
+def test_one_question_filters_the_transactions_before_any_shuffle(
+    spark, arranged_bank, large_tables, lookup, call, period
+):
+    catalog.register_functions(arranged_bank)
+    from_python = lookup(arranged_bank, question(spark, customer_id=1, **period))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(bank_card_id", plan_text(from_python))
+    for answer in (from_python, spark.sql(f"SELECT {call.format(lookup.__name__)}")):
+        scans = shuffled_scans(answer._jdf.queryExecution().executedPlan(), "bank_card_id")
+        assert not [path for path in scans if "transactions_by_card" in path]
+        if period:
+            assert re.search("PartitionFilters: .*month_start.* >= 2023-05-01", plan_text(answer))
+            assert "LessThanOrEqual(transaction_date,2023-05-31)" in plan_text(answer)

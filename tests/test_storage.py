@@ -9,9 +9,11 @@ import pytest
 
 from tallybank import open_bank, open_snapshot
 from tallybank.plain_sql import plain_sql
+from tallybank.operators.lookups.transactions import card_statement
 from tallybank.plans import report_pack, storage
 from tallybank.schema import TABLES, TEXT
 from tallybank.sources import filesystem, layout, text_dump
+from tallybank.sources.journal import question
 from tests.support.banks import bag, read_rows, run_sql, tuples
 from tests.support.faults import Stop, stop_at
 
@@ -98,17 +100,18 @@ def test_the_arranged_copy_holds_the_same_rows_after_a_rerun(spark, bank_dir, ou
 
 
 def test_a_card_lookup_can_skip_other_months_and_cards(spark, sample_dir, output_dir, capsys):
-    copy = layout.write_clustered(open_bank(spark, sample_dir).card_transactions, output_dir)
+    copy = layout.write_clustered(open_snapshot(spark, sample_dir), output_dir)
     first, last = date(2023, 1, 15), date(2023, 3, 1)
-    statement = layout.read_card(copy, 1, first, last)
+    asked = question(spark, card_id=1, date_from=first, date_to=last)
+    statement = card_statement(copy.bank, asked).drop(*asked.columns)
+    statement.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(month_start" in plan
+    assert "EqualTo(bank_card_id,1)" in plan and plan.count("ReadSchema") == 1
     rows = read_rows(sample_dir, "card_transactions")
     assert bag(statement.collect()) == bag(
         row for row in rows if row["bank_card_id"] == 1 and first <= row["transaction_date"] <= last
     )
-    statement.explain("formatted")
-    plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(month_start" in plan
-    assert "EqualTo(bank_card_id,1)" in plan
     for file in Path(output_dir).rglob("*.parquet"):
         cards = pq.ParquetFile(file).read()["bank_card_id"].to_pylist()
         assert cards == sorted(cards)
