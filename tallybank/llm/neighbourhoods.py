@@ -1,7 +1,7 @@
 """Dividing the shingle sets of a corpus into neighbourhoods that no similar pair crosses.
 
 Both steps are exact filters: they rule out only what cannot reach the similarity. Equal sets are one
-set, named by a hash of its content, so exact copies cost nothing further. Shingles are only ever
+set, named by a hash of its content, so exact copies are compared once. Shingles are only ever
 counted or looked up, which tasks can do in parts however common a shingle is.
 """
 
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybank.functions.bitmaps import bit_of, is_set, word_of
 from tallybank.llm.batches import chunks, select, to_lists
 from tallybank.llm.words import shingle_sets
 from tallybank.operators.common.components import star_forest
@@ -20,6 +21,8 @@ from tallybank.sources.scratch import materialize
 
 # The sieve looks at this many times the share of a set's shingles that a similar set may lack.
 SIEVE_MARGIN = 1.3
+# The size of the broadcast filter for the rows that pass the sieve: two million 64-bit words at most.
+FILTER_BITS = 1 << 27
 
 
 def row_key() -> Column:
@@ -53,7 +56,12 @@ def shingled(documents: DataFrame, k: int, share: float = 1.0) -> DataFrame:
 
 def sketches(documents: DataFrame, k: int, percent: int) -> DataFrame:
     """The written table of all rows, with as many of their shingles as the sieve needs."""
-    return materialize(shingled(documents, k, SIEVE_MARGIN * (100 - percent) / 100))
+    return _numbered(shingled(documents, k, SIEVE_MARGIN * (100 - percent) / 100))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Write rows with a ``number`` each. Beside every shingle, it takes far less room than a hash."""
+    return materialize(rows.withColumn("number", F.monotonically_increasing_id()))
 
 
 def sieve(documents: DataFrame, sketched: DataFrame, k: int, percent: int) -> DataFrame:
@@ -64,24 +72,27 @@ def sieve(documents: DataFrame, sketched: DataFrame, k: int, percent: int) -> Da
     of the cost; a set for which they prove nothing stays.
     """
     private = (
-        sketched.selectExpr("set_id", "explode(shingles) AS shingle")
+        sketched.selectExpr("number", "explode(shingles) AS shingle")
         .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_set_id"))
-        .where("set_id = last_set_id")
-        .groupBy("set_id")
+        .agg(F.min("number").alias("number"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("number")
         .agg(F.count("*").alias("n_private"))
     )
     wanted = materialize(
-        sketched.where("size > 0")
+        sketched.join(private, "number", "left")
+        .where(f"size > 0 AND 100 * (size - coalesce(n_private, 0)) >= {percent} * size")
         .groupBy("set_id")
-        .agg(F.min("size").alias("size"), F.min("row_key").alias("row_key"))
-        .join(private, "set_id", "left")
-        .where(f"100 * (size - coalesce(n_private, 0)) >= {percent} * size")
-        .select("row_key")
+        .agg(F.min("row_key").alias("row_key"))
     )
-    texts = skew_join(documents.select("doc_id", "text", row_key()), wanted, "row_key", "left_semi")
-    sets = shingled(texts, k).select("set_id", "size", "shingles")
-    return materialize(sets.dropDuplicates(["set_id"]))
+    # A bitmap of fixed size drops other rows as they are scanned; the join drops any it lets through.
+    slot = f"pmod(row_key, {FILTER_BITS})"
+    word = F.expr(word_of(slot)).alias("word")
+    bitmap = wanted.groupBy(word).agg(F.expr(f"bit_or({bit_of(slot)}) AS bits"))
+    keyed = documents.select("doc_id", "text", row_key()).select("*", word)
+    likely = keyed.join(F.broadcast(bitmap), "word").where(is_set("bits", slot))
+    sets = shingled(likely, k).select("set_id", "size", "shingles").dropDuplicates(["set_id"])
+    return _numbered(sets.join(wanted, "set_id", "left_semi"))
 
 
 def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
@@ -92,21 +103,20 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     Duplicate Detection", 2008). Sets that meet in that way are neighbours. Boilerplate comes late in
     the order, so it does not bring strangers together.
     """
-    postings = sets.selectExpr("set_id", "explode(shingles) AS shingle")
+    postings = sets.selectExpr("number", "explode(shingles) AS shingle")
     shared = materialize(
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("set_id").alias("first_holder"))
+        .agg(F.count("*").alias("holders"), F.min("number").alias("first_holder"))
         .where("holders > 1")
     )
     # Shingles that agree in both values are next to each other in the order, and go as one.
     rank = ["holders", "first_holder"]
-    commonest_first = Window.partitionBy("set_id").orderBy(*map(F.desc, rank))
-    sizes = sets.select("set_id", "size")
+    commonest_first = Window.partitionBy("number").orderBy(*map(F.desc, rank))
     early = materialize(
         skew_join(postings, shared, "shingle")
-        .groupBy("set_id", *rank)
+        .groupBy("number", *rank)
         .count()
-        .join(sizes, "set_id")
+        .join(sets.drop("shingles"), "number")
         .withColumn("remaining", F.sum("count").over(commonest_first))
         .where(f"100 * remaining >= {percent} * size")
     )
@@ -119,4 +129,4 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     links = skew_join(early, meetings, rank).selectExpr("set_id AS higher", "lower")
     stars = star_forest(links.where("higher > lower").distinct())
     members = stars.selectExpr("explode(array(higher, lower)) AS set_id", "lower AS hood")
-    return materialize(members.distinct().join(sizes, "set_id"))
+    return materialize(members.distinct().join(sets.select("set_id", "size"), "set_id"))
