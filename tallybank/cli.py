@@ -18,10 +18,13 @@ from tallybank.plans import (
     reports,
     storage,
     streams,
+    upkeep,
 )
 from tallybank.session import build_session
 from tallybank.sources.scratch import scratch_scope
 
+_MODULES = (reports, report_pack, lookups, quality, changes, streams, analytics, storage, upkeep)
+
 # How to read each argument that a job may have, and what it means.
 _OPTIONS = {
     "input_dir": (str, "a folder of NAME.parquet tables, or the output folder of an earlier job"),
@@ -40,7 +43,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of the modules in ``tallybank.plans``."""
     return {
         name: job
-        for module in (reports, report_pack, lookups, quality, changes, streams, analytics, storage)
+        for module in _MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__

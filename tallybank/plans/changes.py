@@ -20,6 +20,7 @@ from tallybank.operators.changes.cards import ISSUE_CARDS
 from tallybank.operators.changes.customers import DELETE_CUSTOMERS, UPDATE_CONTACTS
 from tallybank.operators.changes.ledger import POST_TRANSACTIONS, RUN_LEDGER
 from tallybank.operators.changes.loading import LOAD_ROWS
+from tallybank.operators.changes.replacements import REPLACE_CARDS, with_old_numbers
 from tallybank.operators.changes.replay import replay_journal
 from tallybank.operators.changes.requests import ASSIGN_REQUESTS, OPEN_REQUESTS, UPDATE_REQUESTS
 from tallybank.operators.changes.reviews import add_reviews
@@ -80,6 +81,15 @@ def issue_cards(
     return outcomes.selectExpr("seq", "account_id", "accepted", "reason", "new_id AS card_id")
 
 
+def replace_cards(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
+) -> DataFrame:
+    """Take the card orders as replacements: each overwrites its account's newest card."""
+    run = _run(REPLACE_CARDS, spark, input_dir, output_dir, journal)
+    outcomes = with_old_numbers(run.outcomes, run.before.bank)
+    return outcomes.select("seq", "account_id", "card_id", "old_card_number", "accepted", "reason")
+
+
 def append_service_requests(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: str | None = None
 ) -> DataFrame:

@@ -110,9 +110,12 @@ class Snapshot:
 
     def outcomes(self, since: Snapshot | None = None) -> DataFrame:
         """Every command applied so far, or since an earlier snapshot, and how it ended."""
-        log = self.tables[OUTCOMES]
-        earlier = set(since.tables[OUTCOMES].folders) if since else set()
-        return log.read_folders(self.spark, [path for path in log.folders if path not in earlier])
+        return self.added_since(since, OUTCOMES)
+
+    def added_since(self, earlier: Snapshot | None, name: str) -> DataFrame:
+        """The rows that a table which is only ever added to has gained."""
+        table, old = self.tables[name], set(earlier.tables[name].folders if earlier else ())
+        return table.read_folders(self.spark, [path for path in table.folders if path not in old])
 
     def refused_commands(self) -> DataFrame:
         """The quarantine: refused commands with all their arguments and their reason."""
