@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.llm.expressions import find_all, let, text_or_empty
+from tallybank.llm.selection import without
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.sources.scratch import materialize, materialize_result
 
@@ -90,9 +91,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) ->
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows that overlap no benchmark item, with all their columns."""
-    overlaps = find_overlaps(documents, benchmark, **settings).select("text_key").distinct()
-    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
-    return skew_join(keyed, overlaps, "text_key", "left_anti").select("row.*")
+    overlaps = find_overlaps(documents, benchmark, **settings)
+    return without(documents, F.xxhash64("text"), overlaps.select("text_key"))
 
 
 def _word_hashes() -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallybank.llm.expressions import WORD, find_all, let, text_or_empty
 from tallybank.llm.outliers import fit_mcd, squared_distance
+from tallybank.llm.selection import without
 from tallybank.operators.common.frames import skew_join
 from tallybank.sources.scratch import materialize, materialize_result
 
@@ -129,9 +130,8 @@ def judge_quality(
 
 def drop_low_quality(documents: DataFrame, **settings) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(documents, **settings).where("NOT kept").select("row_key").distinct()
-    keyed = documents.select(F.struct("*").alias("row"), F.expr(_ROW_KEY).alias("row_key"))
-    return skew_join(keyed, materialize(rejected), "row_key", "left_anti").select("row.*")
+    rejected = judge_quality(documents, **settings).where("NOT kept")
+    return without(documents, F.expr(_ROW_KEY), rejected.select("row_key"))
 
 
 def _measured(documents: DataFrame) -> DataFrame:
