@@ -1,7 +1,7 @@
 """From the seeds that two texts share to aligned passages: collinear chaining, then alignment.
 
-An *anchor* ``(at, source_at, length)`` is a stretch of seeds on one diagonal, that is, with the same
-shift between the two texts. Places and lengths count words.
+An *anchor* ``(at, source_at, length)`` is a stretch of seeds on one diagonal, that is, with the
+same shift between the two texts. Places and lengths count words.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ class FenwickMaximum:
 
 
 def anchors_of(at: np.ndarray, source_at: np.ndarray) -> list[Anchor]:
-    """Merge matching seeds into anchors, which reach from their first seed's start to their last."""
+    """Merge matching seeds into anchors, which cover the first words of their seeds."""
     order = np.lexsort((at, at - source_at))
     at, source_at = at[order], source_at[order]
     breaks = np.flatnonzero((np.diff(at - source_at) != 0) | (np.diff(at) > MAX_SEED_DISTANCE))
@@ -103,9 +103,9 @@ def extend(
 ) -> tuple[int, int, int]:
     """How many of the ``places`` of each text the best alignment takes in, and with how many edits.
 
-    It earns 1 for each word and pays ``penalty`` for each edit. Round ``e`` keeps, per diagonal, the
-    furthest point within ``e`` edits (Zhang et al., "A Greedy Algorithm for Aligning DNA Sequences",
-    2000), so equal stretches cost one comparison a word.
+    It earns 1 for each word and pays ``penalty`` for each edit. Round ``e`` keeps, per diagonal,
+    the furthest point within ``e`` edits (Zhang et al., "A Greedy Algorithm for Aligning DNA
+    Sequences", 2000), so equal stretches cost one comparison a word.
     """
     n, m = len(places), len(source_places)
     best_score, best, reached, edits = 0.0, (0, 0, 0), {0: 0}, 0

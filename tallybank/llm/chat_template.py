@@ -1,8 +1,8 @@
 r"""A chat template that no message can break out of, as column expressions.
 
-A turn is ``<|im_start|>ROLE\nTEXT<|im_end|>\n``. Inside a text, a ``<`` and a ``|`` with nothing but
-backslashes between them get one backslash more. That disarms every control string, can be undone
-exactly, and leaves all other text as it is. Roles are percent-encoded.
+A turn is ``<|im_start|>ROLE\nTEXT<|im_end|>\n``. Inside a text, a ``<`` and a ``|`` with nothing
+but backslashes between them get one backslash more. That disarms every control string, can be
+undone exactly, and leaves all other text as it is. Roles are percent-encoded.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ def count_vectors(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    """A packed R-tree. Of each box it keeps what the bound needs: the upper corner and least size."""
+    """A packed R-tree. A box keeps what the bound needs: its upper corner and its least size."""
 
     def __init__(self, points: np.ndarray):
         self.order = _packing_order(points, np.arange(len(points)))

@@ -46,10 +46,10 @@ def find_overlaps(
 ) -> DataFrame:
     """A row for each distinct text and benchmark item that overlap.
 
-    Columns: ``text_key`` (the ``xxhash64`` of the text), ``item_id`` and ``similarity``, the share of
-    equal words in the best window. An item shorter than the window must occur whole and unchanged;
-    one shorter than the solid mask is no evidence and matches nothing. Items with the same words
-    count as one, under their lowest ``item_id``.
+    Columns: ``text_key`` (the ``xxhash64`` of the text), ``item_id`` and ``similarity``, the share
+    of equal words in the best window. An item shorter than the window must occur whole and
+    unchanged; one shorter than the solid mask is no evidence and matches nothing. Items with the
+    same words count as one, under their lowest ``item_id``.
 
     The corpus is never shuffled. It is scanned once for each block of benchmark seeds, and a hit is
     verified in the task that finds it, because a seed carries the words around it.
@@ -71,9 +71,9 @@ def find_overlaps(
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """For each row, ``doc_id``, ``contaminated``, ``n_items`` and the best ``similarity`` or 0.
 
-    Null and empty texts, on either side, overlap nothing. Ids may be null or repeat: a row is judged
-    by its own whole text. An empty benchmark flags nothing, and an empty table gives no rows. Other
-    columns are ignored.
+    Null and empty texts, on either side, overlap nothing. Ids may be null or repeat: a row is
+    judged by its own whole text. An empty benchmark flags nothing, and an empty table gives no
+    rows. Other columns are ignored.
     """
     per_text = (
         find_overlaps(documents, benchmark, **settings)
@@ -101,7 +101,7 @@ def _word_hashes() -> Column:
 
 
 def _with_seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """A row for each place ``at`` in ``words`` and each mask, whose ``seed`` is null if too long."""
+    """A row for each place ``at`` in ``words`` and each mask; ``seed`` is null past the end."""
     seeds = (
         f"if(at NOT BETWEEN 0 AND size(words) - {len(mask)}, NULL, xxhash64({number}, "
         + ", ".join(f"words[at + {i}]" for i, bit in enumerate(mask) if bit == "1")

@@ -1,4 +1,4 @@
-"""Column expressions over arrays and long texts, each linear or nearly so in the size of its row."""
+"""Column expressions over arrays and long texts, each about linear in the size of its row."""
 
 from __future__ import annotations
 

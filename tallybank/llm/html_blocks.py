@@ -22,11 +22,13 @@ from tallybank.llm.words import word_hashes
 LABEL_ATTRIBUTE = "data-main-text"
 
 # Elements of HTML by how they are laid out.
-UNSEEN = set("script style title noscript template svg iframe object select textarea button".split())
+UNSEEN = set(
+    "script style title noscript template svg iframe object select textarea button".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp
-    rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q
+    rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 # An open element of the first kind ends where one of the others begins.
 ENDED_BY = {
@@ -68,7 +70,11 @@ STRUCTURE = {
 BIT = {kind: 1 << n for n, kind in enumerate([*FURNITURE, *STRUCTURE, "inner_article", "link"])}
 FURNITURE_BITS = sum(BIT[kind] for kind in FURNITURE)
 _TAG_BITS, _WORD_BITS = (
-    {name: BIT[kind] for kind, names in (FURNITURE | STRUCTURE).items() for name in names[i].split()}
+    {
+        name: BIT[kind]
+        for kind, names in (FURNITURE | STRUCTURE).items()
+        for name in names[i].split()
+    }
     for i in (0, 1)
 )
 
@@ -186,7 +192,9 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self.pending and (text := " ".join("".join(self.pending).split())):
             holder = self.holder()
-            self.blocks.append(Block(text, holder, min(self.link_chars, len(text)), self.fork_depth))
+            self.blocks.append(
+                Block(text, holder, min(self.link_chars, len(text)), self.fork_depth)
+            )
             self.fork_depth = holder.depth
         self.pending, self.link_chars = [], 0
 

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages with a recurrent block labeller.
 
-A bidirectional LSTM reads a page's leaf blocks in order, so each is judged in the light of the whole
-page (after Leonhardt et al., "Boilerplate Removal using a Neural Sequence Labeling Model", 2020). It
-is trained on a bounded sample, and then applied to all pages in one pass without a shuffle.
+A bidirectional LSTM reads a page's leaf blocks in order, so each is judged in the light of the
+whole page (after Leonhardt et al., "Boilerplate Removal using a Neural Sequence Labeling Model",
+2020). It is trained on a bounded sample, and then applied to all pages in one pass without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ def train_labeller(
 ) -> lstm.Weights:
     """Fit the labeller to at most ``sample_pages`` of the ``pages``, and to ``composed_pages``.
 
-    The sample is drawn by hash from the pages of up to ``SAMPLE_PAGE_BYTES``. A sampled page teaches
-    directly if it is labelled with ``data-main-text`` or its markup leaves no doubt. The composed
-    pages set the sample's prose into other layouts, and suffice if there is nothing to sample.
+    The sample is drawn by hash from the pages of up to ``SAMPLE_PAGE_BYTES``. A sampled page
+    teaches directly if it is labelled with ``data-main-text`` or its markup leaves no doubt. The
+    composed pages set the sample's prose into other layouts, and suffice if there is nothing to
+    sample.
     """
     sampled = [read_page(html) for html in _sample(pages, sample_pages, seed)]
     composer = Composer([text for page in sampled for text in page.texts], seed)
@@ -51,9 +53,10 @@ def main_texts(htmls: list[str | None], weights: lstm.Weights) -> list[str]:
 def extract_main_text(pages: DataFrame, weights: lstm.Weights) -> DataFrame:
     """For each row, ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
-    The text is empty if the page is null, empty or all furniture. Broken markup is read as far as it
-    makes sense. Every row gives one row, also repeated ones and those with a null id or URL. A block
-    that scores exactly even is left out. An empty table gives no rows. Other columns are ignored.
+    The text is empty if the page is null, empty or all furniture. Broken markup is read as far as
+    it makes sense. Every row gives one row, also repeated ones and those with a null id or URL. A
+    block that scores exactly even is left out. An empty table gives no rows. Other columns are
+    ignored.
     """
 
     def extract(batches):
@@ -66,9 +69,11 @@ def extract_main_text(pages: DataFrame, weights: lstm.Weights) -> DataFrame:
 
 
 def _sample(pages: DataFrame, size: int, seed: int) -> list[str]:
-    """Distinct pages. They are thinned out first, so the tasks send few rows however many they are."""
+    """Distinct pages, thinned out first so that even very many tasks send few rows."""
     lot = F.xxhash64("html", F.lit(seed))
-    thinned = pages.select("html").where(F.pmod(lot, F.lit(pages.count() // (2 * size + 1) + 1)) == 0)
+    thinned = pages.select("html").where(
+        F.pmod(lot, F.lit(pages.count() // (2 * size + 1) + 1)) == 0
+    )
     eligible = thinned.where(F.octet_length("html") <= SAMPLE_PAGE_BYTES).distinct()
     return [html for (html,) in eligible.orderBy(lot).limit(size).collect()]
 

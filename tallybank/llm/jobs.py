@@ -66,7 +66,7 @@ def packed_sequences(
 
 
 def copied_passages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the passages of 50 words or more that repeat an earlier document, with or without edits."""
+    """List the passages of 50 words or more that repeat an earlier document, edited or not."""
     found = repeated_passages(read_table(spark, input_dir, "documents"))
     return found.drop("version", "source_version")
 
@@ -112,7 +112,7 @@ def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def chat_digests(chats: DataFrame) -> DataFrame:
-    """Read formatted chats back, and give checksums of their turns and of the text under the mask."""
+    """Read formatted chats back, and give checksums of their turns and of the masked text."""
     read_back = chats.select(
         "conv_id",
         "formatted",

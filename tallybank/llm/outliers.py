@@ -43,8 +43,8 @@ def squared_distance(dimensions: int) -> Column:
 def fit_mcd(points: DataFrame, least_spreads: Sequence[float], support: float = 0.75) -> DataFrame:
     """The model of each cohort, from the most concentrated ``support`` share of all its points.
 
-    The square of each of the ``least_spreads`` is added to its coordinate's variance. That keeps the
-    covariance regular where most points agree exactly, as copies do. A step is one scan of the
+    The square of each of the ``least_spreads`` is added to its coordinate's variance. That keeps
+    the covariance regular where most points agree exactly, as copies do. A step is one scan of the
     points, and steps go on until no cohort's determinant moves any more.
     """
     model = materialize(_median_start(points, least_spreads))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallybank.llm.batches import chunks, from_binary, to_binary
 from tallybank.llm.tokenizing import Vocabulary, tokenize
 
-_PLACED = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
+_PLACED = """doc_id long, piece int, start long, length long,
+             sequence_id long, offset long, ids binary"""
 
 
 class OpenBins:
@@ -70,8 +71,8 @@ def pack_documents(
     ``sequence_id``, ``offset`` (in its sequence) and ``ids`` (little-endian unsigned 32-bit).
 
     A stream takes about ``stream_bytes`` of text. It arrives in waves of about ``open_bins``
-    documents, longest piece first, so that short pieces come while the gaps they suit are open. Ties
-    are broken by content, so a retried task or another partitioning gives the same sequences.
+    documents, longest piece first, so that short pieces come while the gaps they suit are open.
+    Ties are broken by content, so a retried task or another partitioning gives the same sequences.
 
     Every row is packed, also repeated ones and those without a ``doc_id``. A null or empty text is
     ``end_id`` alone. An empty table gives no rows. Other columns are ignored.
@@ -122,7 +123,7 @@ def _cut(tokens: DataFrame, capacity: int, id_bytes: int) -> DataFrame:
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets`` for masking."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")
@@ -132,6 +133,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
             "length",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )

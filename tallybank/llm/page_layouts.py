@@ -1,9 +1,9 @@
 """Labelled training pages: real paragraphs set into randomly composed layouts.
 
-A crawl has no labels, and a sample of it shows only a few sites' designs. In a composed page the main
-text is known. Telling tags and class names are often left out, so a model must also learn from
-shape and neighbours, and furniture is mostly filled with the same prose as the article, so it cannot
-lean on the language.
+A crawl has no labels, and a sample of it shows only a few sites' designs. In a composed page the
+main text is known. Telling tags and class names are often left out, so a model must also learn from
+shape and neighbours, and furniture is mostly filled with the same prose as the article, so it
+cannot lean on the language.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ class Composer:
         head = f"<head><title>{headline if chance(0.4) else self._prose(1, 6)}</title></head>"
         if chance(0.1):
             return head * chance(0.5) + self._article(headline)
-        column = self._some(0.12, "menu", "advert", "notice") + self._article(headline) * chance(0.96)
+        column = self._some(0.12, "menu", "advert", "notice")
+        column += self._article(headline) * chance(0.96)
         column += self._some(0.3, "teaser", "comment", "advert", "form", "sidebar")
         if chance(0.6):
             column = self._element("main", column)
@@ -66,7 +67,9 @@ class Composer:
             if chance(0.2):
                 parts.append(self._insert())
             if chance(0.08):
-                parts.append(self._furniture(pick(("advert", "sidebar", "teaser", "form", "notice"))))
+                parts.append(
+                    self._furniture(pick(("advert", "sidebar", "teaser", "form", "notice")))
+                )
             if chance(0.06):
                 parts[-2:] = [f"<section>{''.join(parts[-2:])}</section>"]
         body = self._element("content", "".join(parts)) if chance(0.3) else "".join(parts)
@@ -82,7 +85,9 @@ class Composer:
     def _insert(self) -> str:
         """A part of an article that is not a paragraph."""
         text, rows = self._linked_prose, range(self.random.randint(2, 4))
-        match self.random.choice(("heading", "heading", "list", "table", "quote", "code", "figure")):
+        match self.random.choice(
+            ("heading", "heading", "list", "table", "quote", "code", "figure")
+        ):
             case "heading":
                 return f"<h2>{self._prose(1, 8)}</h2><p>{text(100)}</p>"
             case "list":
@@ -108,7 +113,8 @@ class Composer:
             case "footer":
                 inner = line("© " * chance(0.6) + self._phrase(30)) + self._links(2) * chance(0.4)
             case "sidebar":
-                inner = heading + line(self._phrase(60)) * chance(0.6) + self._links(8) * chance(0.7)
+                inner = heading + line(self._phrase(60)) * chance(0.6)
+                inner += self._links(8) * chance(0.7)
             case "comment":
                 inner = heading + self._comments()
             case "form":
@@ -122,7 +128,9 @@ class Composer:
     def _comments(self) -> str:
         pick = self.random.choice
         frame = pick(("<div>{}</div>", "<li>{}</li>", "<article>{}</article>", "{}"))
-        form = pick(("<p>{1}</p>", "<b>{0}</b><p>{1}</p>", "<p><a>{0}</a></p><p>{1}</p><a>Reply</a>"))
+        form = pick(
+            ("<p>{1}</p>", "<b>{0}</b><p>{1}</p>", "<p><a>{0}</a></p><p>{1}</p><a>Reply</a>")
+        )
         return "".join(
             frame.format(form.format(self._prose(1, 3), self._prose(4, 100)))
             for _ in range(pick((1, 2, 3, 6)))
@@ -130,7 +138,9 @@ class Composer:
 
     def _links(self, most_words: int) -> str:
         frame, item = self.random.choice(
-            (("<ul>{}</ul>", "<li><a>{}</a></li>"),) * 2 + (("{}", "<a>{}</a> | "), ("{}", "<p><a>{}</a>"))
+            (("<ul>{}</ul>", "<li><a>{}</a></li>"),) * 2 + (
+                ("{}", "<a>{}</a> | "), ("{}", "<p><a>{}</a>")
+            )
         )
         count = self.random.randint(2, 6)
         return frame.format("".join(item.format(self._phrase(most_words)) for _ in range(count)))
@@ -156,7 +166,9 @@ class Composer:
 
     def _linked_prose(self, most: int) -> str:
         text = self._prose(1 if self._chance(0.2) else most // 6 + 1, most)
-        return f"{text} <a>{self._prose(1, 4)}</a> {self._prose(1, 9)}" if self._chance(0.2) else text
+        if self._chance(0.2):
+            return f"{text} <a>{self._prose(1, 4)}</a> {self._prose(1, 9)}"
+        return text
 
     def _phrase(self, most: int) -> str:
         if self._chance(0.15):

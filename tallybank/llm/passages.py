@@ -58,8 +58,9 @@ def repeated_passages(documents: DataFrame, sensitivity: Sensitivity = Sensitivi
     ``source_start`` to ``source_end``, ``n_edits`` between them, and both texts' versions.
 
     Whole texts count. Null, empty and short ones have no passage. Rows without a ``doc_id`` are
-    neither earlier nor later than others, and take no part. Rows that share an id do not repeat each
-    other, and equal rows are reported once. An empty table gives no rows. Other columns are ignored.
+    neither earlier nor later than others, and take no part. Rows that share an id do not repeat
+    each other, and equal rows are reported once. An empty table gives no rows. Other columns are
+    ignored.
     """
     if not 0 < sensitivity.min_identity < 1:
         raise ValueError("min_identity must lie between 0 and 1")
@@ -79,7 +80,9 @@ def drop_repeated_passages(documents: DataFrame, passages: DataFrame) -> DataFra
     )
 
     def remainder(words: Column) -> Column:
-        gaps = F.filter(gaps_between(F.col("spans"), F.size(words)), lambda g: g["start"] < g["end"])
+        gaps = F.filter(
+            gaps_between(F.col("spans"), F.size(words)), lambda g: g["start"] < g["end"]
+        )
         kept = F.transform(gaps, lambda g: F.slice(words, g["start"] + 1, g["end"] - g["start"]))
         return F.array_join(F.flatten(kept), "")
 
@@ -107,8 +110,8 @@ def _seeds(texts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
             places = windows + sliding_window_view(grams, window).argmin(axis=1)[windows]
             places = places[np.diff(places, prepend=-1) > 0]
             seeds, rows = grams[places], np.searchsorted(offsets, places, "right") - 1
-            # Where a text stutters, equal seeds follow each other. Numbering them pairs the nth with
-            # the nth of the source, and not all with its first.
+            # Where a text stutters, equal seeds follow each other. Numbering them pairs the nth
+            # with the nth of the source, and not all with its first.
             runs = np.flatnonzero((np.diff(rows, prepend=-1) > 0) | (seeds != np.roll(seeds, 1)))
             seeds += ranges(np.zeros_like(runs), np.diff(runs, append=len(seeds)))
             yield pa.record_batch(
@@ -151,7 +154,9 @@ def _chains(matches: DataFrame, sensitivity: Sensitivity) -> DataFrame:
         .agg(F.collect_set(F.struct("at", "source_at")).alias("matches"))
         .where(f"array_max(matches.at) - array_min(matches.at) + {k} >= {shortest}")
     )
-    return pairs.mapInArrow(chain, f"{pairs.select(_PAIR).schema.toDDL()}, anchors array<array<int>>")
+    return pairs.mapInArrow(
+        chain, f"{pairs.select(_PAIR).schema.toDDL()}, anchors array<array<int>>"
+    )
 
 
 def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:

@@ -79,8 +79,9 @@ def looks_random(match: Column) -> Column:
 class Recognizer:
     """How to find one kind of span.
 
-    ``score`` is that of a confirmed match before its context counts, and ``context`` lists the words
-    that support it. Every match contains one of ``marks``, so texts without any are passed over.
+    ``score`` is that of a confirmed match before its context counts, and ``context`` lists the
+    words that support it. Every match contains one of ``marks``, so texts without any are passed
+    over.
     """
 
     kind: str

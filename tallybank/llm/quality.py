@@ -101,9 +101,10 @@ def judge_quality(
     ``distance`` (Mahalanobis, under the MCD estimate from the closest ``support`` share of its
     cohort), ``kept``, and ``row_key``, a hash of the row.
 
-    Rows that pass the fixed rules are compared within their language and source. If these have fewer
-    than ``min_cohort`` such rows, the whole language serves, then the whole corpus. If even that is
-    too small, or a fixed rule has decided, ``distance`` is null and the fixed rules stand alone.
+    Rows that pass the fixed rules are compared within their language and source. If these have
+    fewer than ``min_cohort`` such rows, the whole language serves, then the whole corpus. If even
+    that is too small, or a fixed rule has decided, ``distance`` is null and the fixed rules stand
+    alone.
 
     A null or empty text has no words and fails. A null ``lang`` or ``source`` is a value like any
     other, and ``doc_id`` may be null or repeat. Equal rows get equal verdicts, and a distance of

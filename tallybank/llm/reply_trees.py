@@ -1,9 +1,10 @@
 """Turning trees of replies into conversations, with built-in Spark functions only.
 
-``messages`` have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Self-joins
-double the distance from each message to a known ancestor until all have reached their root, so a
-thread of depth d takes log2(d) rounds. That gives every leaf its path's score. The same ancestors
-then fill in the paths of the best leaves. Only ids and scores travel; texts are joined at the end.
+``messages`` have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+Self-joins double the distance from each message to a known ancestor until all have reached their
+root, so a thread of depth d takes log2(d) rounds. That gives every leaf its path's score. The same
+ancestors then fill in the paths of the best leaves. Only ids and scores travel; texts are joined at
+the end.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     ``loss_spans``; see ``chat_template``. Ties go to the longer path, then to the lower leaf.
 
     A null role or text is empty, and a null score is 0. Null is a ``conv_id`` and a ``message_id``
-    like any other, but a null or unknown parent makes a root. Of rows that share their ids, that with
-    the highest score counts. Messages on or below a cycle have no root and lie on no path. Texts are
-    never shortened. An empty table gives no rows. Other columns are ignored.
+    like any other, but a null or unknown parent makes a root. Of rows that share their ids, that
+    with the highest score counts. Messages on or below a cycle have no root and lie on no path.
+    Texts are never shortened. An empty table gives no rows. Other columns are ignored.
     """
 
     def formatted() -> DataFrame:
@@ -105,7 +106,7 @@ def _best_leaves(ancestors: list[DataFrame], branches: int | None) -> DataFrame:
 
 
 def _paths(leaves: DataFrame, ancestors: list[DataFrame]) -> DataFrame:
-    """Each leaf with every ``node`` above it and its ``height``, a sum of distinct powers of two."""
+    """Each leaf with every ``node`` above it, and its ``height``: a sum of powers of two."""
     paths = leaves.selectExpr("leaf", "score", "leaf AS node", "0L AS height")
     for level, table in reversed(list(enumerate(ancestors[:-1]))):
         both = f"stack(2, node, height, ancestor, height + {1 << level}L) AS (node, height)"

@@ -47,7 +47,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """``url`` and absolute ``target`` of each canonical link and refresh redirect in the ``html``."""
+    """``url`` and absolute ``target`` of each canonical link and refresh in the ``html``."""
 
     @F.pandas_udf("string")
     def targets(urls: pd.Series, tags: pd.Series) -> pd.Series:
@@ -62,19 +62,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     """For each page, ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``decided_by``.
 
     ``rules`` have ``verdict``, ``host`` and ``path``. One fits its host and all subdomains if the
-    page's path starts with its own. The longest wins; of equally long ones, one that allows, then the
-    one with the longer host. ``links`` have ``url`` and ``target``: the ``declared_links``, a
+    page's path starts with its own. The longest wins; of equally long ones, one that allows, then
+    the one with the longer host. ``links`` have ``url`` and ``target``: the ``declared_links``, a
     crawler's redirects, or both. Their ends need not be pages. URLs that differ only in scheme,
     ``www.``, a final slash, tracking parameters or fragment are one node.
 
     ``decided_by`` is ``rule``, ``alias`` or, for a page that is allowed for want of either,
-    ``default``. A null URL, or one without ``://``, has an empty host and path and no aliases. Every
-    row is judged, also repeated ones and those without an id. Rules and links with a null are
+    ``default``. A null URL, or one without ``://``, has an empty host and path and no aliases.
+    Every row is judged, also repeated ones and those without an id. Rules and links with a null are
     ignored, as are other columns. An empty table gives no rows.
     """
 
     def judge() -> DataFrame:
-        book = materialize(rules.select("verdict", ascii_lower(F.col("host")).alias("host"), "path"))
+        book = materialize(
+            rules.select("verdict", ascii_lower(F.col("host")).alias("host"), "path")
+        )
         edges = materialize(links.select("url", "target"))
         ends = edges.selectExpr("explode(array(url, target)) AS url").distinct()
         urls = union_all([pages.selectExpr("page_id", "url", "true AS is_page"), ends])
@@ -99,7 +101,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
 def _target_of(url: str, tag: str) -> str | None:
     values = {
-        name.lower(): html.unescape("".join(quoted)) for name, *quoted in re.findall(_ATTRIBUTE, tag)
+        name.lower(): html.unescape("".join(quoted))
+        for name, *quoted in re.findall(_ATTRIBUTE, tag)
     }
     target = values.get("href") if "canonical" in values.get("rel", "").lower().split() else None
     if values.get("http-equiv", "").lower() == "refresh":
@@ -130,13 +133,13 @@ def _alias_stars(edges: DataFrame) -> DataFrame:
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``rule`` that wins and whether it ``allows``. Rules are joined, so they may be many."""
+    """Add the ``rule`` that wins and whether it ``allows``. There may be any number of rules."""
     most_labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     domains = f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))"
     places = urls.select("host", "path").distinct()
     candidates = places.selectExpr("*", f"explode(array_distinct({domains})) AS domain")
     book = rules.selectExpr("host AS domain", "path AS prefix", f"verdict = '{ALLOW}' AS allows")
-    precedence = "struct(length(domain || prefix), allows, length(domain), domain || prefix AS rule)"
+    precedence = "struct(length(domain || prefix), allows, length(domain), domain || prefix rule)"
     winners = (
         skew_join(candidates, book, "domain", where=F.expr("startswith(path, prefix)"))
         .groupBy("host", "path")

@@ -53,7 +53,7 @@ def odd_rows():
 
 
 def documents(spark, rows, partitions=3):
-    """A table of ``(doc_id, text[, lang, source])`` rows, with extra columns that invite clashes."""
+    """A table of ``(doc_id, text[, lang, source])`` rows, with extra columns that may clash."""
     full = [(*row, None, None)[:4] for row in rows]
     return with_clashes(spark.createDataFrame(full, DOCUMENTS).coalesce(partitions))
 

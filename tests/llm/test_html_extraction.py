@@ -17,22 +17,26 @@ PAGES = "page_id long, url string, html string"
 
 # Hand-written designs. MAIN and HEAD stand for article text, and SIDE and LINK for anything else.
 DESIGNS = [
-    """<header><h1>LINK</h1><nav><a>LINK</a><a>LINK</a></nav></header><div class="cookie-bar">SIDE</div>
+    """<header><h1>LINK</h1><nav><a>LINK</a><a>LINK</a></nav></header>
+       <div class="cookie-bar">SIDE</div>
        <main><article><h1>HEAD</h1><p>MAIN</p><aside>SIDE</aside><h2>HEAD</h2><p>MAIN</p>
        <ul><li>HEAD<li>HEAD</ul></article><section id="comments"><h2>LINK</h2>
        <article><p>SIDE</p></article><article><p>SIDE</p></article></section></main>
        <footer><p>SIDE</footer>""",
-    """<div id="topMenu"><a>LINK</a> <a>LINK</a></div><div class="page has-sidebar"><div id="content">
+    """<div id="topMenu"><a>LINK</a> <a>LINK</a></div>
+       <div class="page has-sidebar"><div id="content">
        <h1>HEAD</h1><p>MAIN<p>MAIN<div class="ad-slot">SIDE</div><p>MAIN</p></div>
        <div class="sidebar"><p>SIDE</p></div></div><div id="footer">SIDE</div>""",
     """<div class="a1"><ul><li><a>LINK</a><li><a>LINK</a><li><a>LINK</a></ul></div><div class="b2">
-       <h1>HEAD</h1><p>MAIN</p><p>MAIN</p><p>MAIN</p></div><div class="c3"><a>LINK</a><a>LINK</a></div>
+       <h1>HEAD</h1><p>MAIN</p><p>MAIN</p><p>MAIN</p></div>
+       <div class="c3"><a>LINK</a><a>LINK</a></div>
        <div class="d4">&copy; LINK</div>""",
     """<table><tr><td><a>LINK</a><br><a>LINK</a></td><td><h1>HEAD</h1>MAIN<br><br>MAIN</td></tr>
        </table><form><label>SIDE</label><input><button>LINK</button></form>""",
     """<form id="page"><nav><a>LINK</a></nav><article><header><h1>HEAD</h1></header><p>MAIN</p>
        <blockquote>MAIN</blockquote><p hidden>SIDE</p><footer>SIDE</footer></article></form>""",
-    """<nav><a>LINK</a></nav><main><p>MAIN</p><p>MAIN</p></main><div class="comments"><p>SIDE</p></div>""",
+    """<nav><a>LINK</a></nav><main><p>MAIN</p><p>MAIN</p></main>
+       <div class="comments"><p>SIDE</p></div>""",
     "<p>MAIN</p><p>MAIN</p>",
     "MAIN",
 ]
@@ -78,7 +82,8 @@ def test_gradients_equal_finite_differences():
     inputs, lengths, labels = dice.normal(size=(8, 3)), np.array([3, 0, 4, 1]), dice.random(8) < 0.5
 
     def loss():
-        return np.logaddexp(0, lstm.logits(weights, inputs, lengths) * np.where(labels, -1, 1)).mean()
+        against = lstm.logits(weights, inputs, lengths) * np.where(labels, -1, 1)
+        return np.logaddexp(0, against).mean()
 
     for name, slopes in lstm.gradients(weights, inputs, lengths, labels).items():
         for place in np.ndindex(slopes.shape):

@@ -74,7 +74,9 @@ def test_link_counts_equal_those_of_all_pairs(spark):
 
 def test_tiles_of_one_large_group_are_never_paired(spark, monkeypatch):
     sent, join = [], TileJoin._join
-    monkeypatch.setattr(TileJoin, "_join", lambda s, rows: sent.append(rows.count()) or join(s, rows))
+    monkeypatch.setattr(
+        TileJoin, "_join", lambda s, rows: sent.append(rows.count()) or join(s, rows)
+    )
     rows = [(n, edited(prose(200, "hot"), 1, n)) for n in range(600)]
     found = similar_documents(documents(spark, rows), tile_shingles=16 * 512)
     assert rows_of(found, "component_id") == {(0,): 600}

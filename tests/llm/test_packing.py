@@ -41,7 +41,9 @@ def _assert_gapless(pieces, capacity):
 
 def test_odd_rows_are_cut_and_placed_whole(spark, vocabulary, plain_ids):
     rows = [*odd_rows(), (20, "a" + " a" * 62), (21, "a" + " a" * 63), (22, "a" + " a" * 126)]
-    packed = pack_documents(documents(spark, rows), vocabulary, 64, open_bins=2, stream_bytes=99_999)
+    packed = pack_documents(
+        documents(spark, rows), vocabulary, 64, open_bins=2, stream_bytes=99_999
+    )
     pieces, wanted = packed.collect(), Counter()
     for doc_id, text in rows:
         ids = [*plain_ids(text), 2]

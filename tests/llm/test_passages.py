@@ -23,7 +23,9 @@ def edit_distances(words, others):
     return table
 
 
-@given(st.lists(st.tuples(st.integers(0, 300), st.integers(0, 300), st.integers(1, 20))).map(sorted))
+@given(
+    st.lists(st.tuples(st.integers(0, 300), st.integers(0, 300), st.integers(1, 20))).map(sorted)
+)
 def test_fenwick_chaining_equals_trying_every_predecessor(anchors):
     scores = []
     for at, source_at, length in anchors:
@@ -60,7 +62,9 @@ def test_exact_passages_are_located_to_the_word_and_cut_out(spark):
         (4, 1, 90, 140, 30, 80, 0),
         (4, 1, 160, 210, 30, 80, 0),
     }
-    rows[1], rows[3] = (2, f"{prose(10, 2)}\n{prose(25, 3)}"), (4, f"{prose(20, 5)} {prose(20, 6)} ")
+    rows[1], rows[3] = (2, f"{prose(10, 2)}\n{prose(25, 3)}"), (
+        4, f"{prose(20, 5)} {prose(20, 6)} "
+    )
     assert rows_of(drop_repeated_passages(table, found)) == rows_of(documents(spark, rows))
 
 
@@ -84,7 +88,9 @@ def test_a_passage_in_many_documents_gives_one_row_for_each(spark):
 
 def test_odd_rows(spark):
     rows = odd_rows()
-    rows += [(10, rows[-1][1]), *[(11, prose(60, "second"))] * 2, (12, "ha " * 500), (13, "ha " * 90)]
+    rows += [
+        (10, rows[-1][1]), *[(11, prose(60, "second"))] * 2, (12, "ha " * 500), (13, "ha " * 90)
+    ]
     assert rows_of(repeated_passages(documents(spark, rows)), *PLACES) == {
         (6, 5, 0, 80, 0, 80, 0): 1,
         (10, 9, 0, 60_000, 0, 60_000, 0): 1,

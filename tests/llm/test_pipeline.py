@@ -18,7 +18,9 @@ def _corpus(folder, rows, items):
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, plain_ids):
     item, contact = prose(30, "item"), f"{prose(150, 'contact')} someone@example.org"
-    clean = {n: prose(150, n) for n in range(60)} | {60: prose(30_000, 60), None: prose(99, "no id")}
+    clean = {n: prose(150, n) for n in range(60)} | {
+        60: prose(30_000, 60), None: prose(99, "no id")
+    }
     faulty = [
         (61, None),
         (62, ""),

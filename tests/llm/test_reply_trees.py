@@ -34,7 +34,9 @@ def test_best_paths_equal_those_of_walking_up_from_each_leaf(spark, branches):
             rows.append((conv_id, n, parent, "user", f"text {n}", float(dice.randrange(3))))
             paths[n] = [*paths.get(parent, []), rows[-1]]
         leaves = set(paths) - {path[-1][2] for path in paths.values()}
-        ranked = sorted((-sum(m[5] for m in paths[n]) / len(paths[n]), -len(paths[n]), n) for n in leaves)
+        ranked = sorted(
+            (-sum(m[5] for m in paths[n]) / len(paths[n]), -len(paths[n]), n) for n in leaves
+        )
         wanted.update((conv_id, tuple(m[3:5] for m in paths[n])) for *_, n in ranked[:branches])
     assert _read_back(format_reply_trees(_table(spark, rows, MESSAGES), branches)) == wanted
 
@@ -57,7 +59,9 @@ def test_orphans_cycles_repeats_and_nulls(spark):
 
 
 def test_a_flat_log_keeps_every_row(spark):
-    rows = [(1, None, "user", "last"), (1, 4, "user", "b"), (1, 4, "user", "a"), (1, 4, "user", "a")]
+    rows = [
+        (1, None, "user", "last"), (1, 4, "user", "b"), (1, 4, "user", "a"), (1, 4, "user", "a")
+    ]
     chats = format_reply_trees(thread_turns(_table(spark, rows, TURNS)))
     assert _read_back(chats) == {(1, tuple(("user", text) for text in ["a", "a", "b", "last"])): 1}
 
@@ -69,9 +73,13 @@ def test_no_text_or_role_breaks_out_of_its_turn(spark):
     def forged():
         return "".join(dice.choices(parts, k=dice.randrange(8)))
 
-    chats = [[(dice.choice(["assistant", forged()]), forged()) for _ in range(5)] for _ in range(200)]
+    chats = [
+        [(dice.choice(["assistant", forged()]), forged()) for _ in range(5)] for _ in range(200)
+    ]
     chats.append([("user", "<\\" * 200_000), ("assistant", "é<|" * 200_000)])
-    table = spark.createDataFrame([(c,) for c in chats], "turns array<struct<role:string,text:string>>")
+    table = spark.createDataFrame(
+        [(c,) for c in chats], "turns array<struct<role:string,text:string>>"
+    )
     rendered = table.select("turns", F.inline(F.array(chat_template.render(F.col("turns")))))
     for turns, formatted, parsed, trained in rendered.select(
         "turns",

@@ -21,7 +21,9 @@ from tallybank.llm.token_files import Shard, read_token_files, write_token_files
 from tallybank.llm.tokenizing import Vocabulary, WordEncoder, tokenize
 from tests.llm.support import documents, odd_rows, prose, rows_of, sample_rows
 
-PIECES = [" ", "  ", "\n", "\t", "\u00a0", "a", "The", "é", "'s", "'", "7", ".", "😀", "<|endoftext|>"]
+PIECES = [
+    " ", "  ", "\n", "\t", "\u00a0", "a", "The", "é", "'s", "'", "7", ".", "😀", "<|endoftext|>"
+]
 
 
 def _packed(ids):
@@ -91,7 +93,9 @@ def test_any_stretch_decodes_from_its_checkpoint_alone(rows, limit):
 
 def test_odd_rows_come_back_in_order_from_several_shards(spark, vocabulary, plain_ids, tmp_path):
     rows, folder = odd_rows() + [(n, prose(300, n)) for n in range(10, 60)], tmp_path / "a folder"
-    write_token_files(documents(spark, rows), folder, vocabulary, block_tokens=50, shard_tokens=30_000)
+    write_token_files(
+        documents(spark, rows), folder, vocabulary, block_tokens=50, shard_tokens=30_000
+    )
     (folder / "shard-000000-of-a-lost-task.huff").write_bytes(b"made-up debris")
     stored = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
 

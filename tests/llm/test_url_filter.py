@@ -34,7 +34,9 @@ def _canonical(target):
 
 
 def test_rules_on_odd_urls(spark):
-    hosts = ["", "net", "a.NET", "example.net", "x.Example.com", "myexample.com", "É.org", "a.net:80"]
+    hosts = [
+        "", "net", "a.NET", "example.net", "x.Example.com", "myexample.com", "É.org", "a.net:80"
+    ]
     paths = ["", "/", "/en/", "/en", "/EN/1", "/de/1?x=/fr/", "?/de/", "#/fr/", "/fr/a://b\nc"]
     urls = [f"http://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "a.net/", "://net/", "http://" + "a." * 50_000 + "net/"]
