@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the corpus folder. Its
-result is written before the next begins, so a lost executor costs part of one stage at most. Nulls,
-empty texts, repeated rows and empty tables are handled as the operators say, and further columns of
-the documents pass through all stages but the last.
+Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+Its result is written before the next begins, so a lost executor costs part of one stage at most.
+Nulls, empty texts, repeated rows and empty tables are handled as the operators say, and further
+columns of the documents pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of a corpus folder through all stages, and return the packed pieces."""
+    """Take the ``documents`` of a corpus folder through all stages; return the packed pieces."""
 
     def all_stages() -> DataFrame:
         docs = read_table(spark, sf_dir, "documents")
