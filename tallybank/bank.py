@@ -17,8 +17,8 @@ class Bank:
 
     Tables are reached as attributes (``bank.accounts``) or by name (``bank["accounts"]``).
     ``open_table`` may be any function from a name to a DataFrame, such as ``spark.table``.
-    ``last_ids`` holds the highest id of the tables for which it is already known, and ``whole``
-    is the bank of which this one is an excerpt. ``open_arranged`` gives the transactions from a copy
+    ``last_ids`` holds the highest id of the tables for which it is already known, and ``whole`` is
+    the bank of which this one is an excerpt. ``open_arranged`` gives the transactions from a copy
     that is partitioned by ``month_start``, if there is one.
     """
 
@@ -64,7 +64,7 @@ class Bank:
         return Bank(lambda name: tables[name] if name in tables else self[name], last_ids)
 
     def narrowed_to(self, **tables: DataFrame) -> Bank:
-        """The same bank showing only some rows of these tables. Its highest ids stay what they are."""
+        """The same bank showing only some rows of these tables, but with the same highest ids."""
         return Bank(lambda name: tables[name] if name in tables else self[name], whole=self)
 
     def last_id(self, name: str) -> Column:

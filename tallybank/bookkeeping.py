@@ -78,7 +78,7 @@ def apply_commands(
 
 
 def _not_yet_applied(commands: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The bound on ``seq`` lets Parquet skip most of a long log, and of the rest only repeats move."""
+    """The bound on ``seq`` lets Parquet skip most of a long log; of the rest only repeats move."""
     first_seq = commands.agg(F.min("seq")).first()[0]
     logged = snapshot.read(OUTCOMES, commands.select("seq")).where(F.col("seq") >= F.lit(first_seq))
     return skew_join(commands, logged.select("seq"), "seq", "left_anti")

@@ -33,7 +33,8 @@ def split_off_closed(bank: Bank) -> tuple[dict[str, DataFrame], dict[str, DataFr
 
 def closed_accounts(bank: Bank) -> DataFrame:
     """Each closed account, whether it is due for the archive, and what goes with it."""
-    closed = bank.accounts.where(F.col("account_status") == CLOSED).withColumn("archived", _is_spent())
+    closed = bank.accounts.where(F.col("account_status") == CLOSED)
+    closed = closed.withColumn("archived", _is_spent())
     moved = (
         cards(bank)
         .join(closed.where("archived"), "account_id", "left_semi")

@@ -50,9 +50,11 @@ def fold(entries: DataFrame) -> DataFrame:
         """Apply the rules to one entry after another."""
         current, balance, validity, synced_at = state
         for row, entry in enumerate(rows.tolist()):
-            account, seq, usable, card_since, needs, adds, sets, sets_validity, malformed = entry[:9]
+            account, seq, usable, card_since, needs, adds, sets, sets_validity, malformed = (
+                entry[: len(ENTRY)]
+            )
             if account != current:
-                current, balance, validity, synced_at = account, *entry[9:]
+                current, balance, validity, synced_at = account, *entry[len(ENTRY) :]
             if usable != UNSET and validity != UNSET and synced_at > card_since:
                 usable = validity
 

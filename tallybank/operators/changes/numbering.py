@@ -1,9 +1,10 @@
 """The ids that a replay gives out, fixed before any command is decided.
 
-Each table has a counter that starts at its highest id. A command that would add a row draws the next
-number, even if it is then refused, and a well-formed load moves the counter up to its own id. An id
-thus depends only on earlier commands, is never given twice, and is the same wherever the journal is
-cut into runs. As in ``neighbours``, windows run within blocks of ``seq`` and over a row per block.
+Each table has a counter that starts at its highest id. A command that would add a row draws the
+next number, even if it is then refused, and a well-formed load moves the counter up to its own id.
+An id thus depends only on earlier commands, is never given twice, and is the same wherever the
+journal is cut into runs. As in ``neighbours``, windows run within blocks of ``seq`` and over a row
+per block.
 """
 
 from __future__ import annotations
@@ -61,7 +62,9 @@ def refuse_ids_in_use(outcomes: DataFrame, kind: str) -> DataFrame:
     rivals = outcomes.where(is_rival).withColumn("own_reason", own)
     in_use = of_kind(outcomes, kind).where("accepted").selectExpr("new_id AS id", "true AS in_use")
     found = skew_join(rivals.withColumn("id", loading.raw_id()), in_use, "id", "left")
-    reason = F.when(F.col("in_use") & is_sound, "duplicate_key").otherwise(F.col("own_reason.reason"))
+    reason = F.when(F.col("in_use") & is_sound, "duplicate_key").otherwise(
+        F.col("own_reason.reason")
+    )
     decided = with_verdict(found, reason).withColumn("new_id", F.expr("if(accepted, id, NULL)"))
     return union_all([outcomes.where(~is_rival.eqNullSafe(True)), decided.drop("id", "in_use")])
 
@@ -87,7 +90,9 @@ def _counters(bank: Bank, commands: DataFrame) -> DataFrame:
         .withColumn("drawn", F.count_if("draws").over(in_block))
         .withColumn("lead", F.max(F.col("given") - F.col("drawn")).over(in_block))
     )
-    earlier = Window.partitionBy("table").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("table").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     carried = (
         events.groupBy("table", "block")
         .agg(F.max("drawn").alias("drawn"), F.max("lead").alias("lead"))

@@ -1,8 +1,8 @@
 """Replacing an account's card. The card keeps its id, and with it its transactions.
 
-A new number must not be on another card at that moment, and the old one becomes free. Most orders ask
-for a number that no other card ever has, or for one that is plainly taken for good; they are decided
-at once. The others run in order, within each group of cards that compete for numbers.
+A new number must not be on another card at that moment, and the old one becomes free. Most orders
+ask for a number that no other card ever has, or for one that is plainly taken for good; they are
+decided at once. The others run in order, within each group of cards that compete for numbers.
 """
 
 from __future__ import annotations
@@ -39,11 +39,13 @@ def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
     stored = bank.bank_cards.select(F.lit(BEGINNING).alias("seq"), "card_id", "card_number")
     sound = orders.where("fault IS NULL").select("seq", "card_id", "new_card.card_number")
     clashes = _clashes(stored.union(sound)).withColumn("clash", F.lit("constraint_violation"))
-    return as_outcomes(with_verdict(orders.join(clashes, "seq", "left"), F.coalesce("fault", "clash")))
+    return as_outcomes(
+        with_verdict(orders.join(clashes, "seq", "left"), F.coalesce("fault", "clash"))
+    )
 
 
 def _clashes(moves: DataFrame) -> DataFrame:
-    """The ``seq`` of the moves of a card to a number that another card has. Stored ones come first."""
+    """The ``seq`` of each move of a card to a number that another has. Stored ones come first."""
     last_moves = moves.groupBy("card_id").agg(F.max("seq").alias("last_seq"))
     moves = skew_join(moves, last_moves, "card_id")
     # The first to have a number keeps it for good if it never moves again.
@@ -57,7 +59,9 @@ def _clashes(moves: DataFrame) -> DataFrame:
         .where("contested")
     )
     shut_out = F.expr("(seq > first.seq AND NOT first.may_leave) IS TRUE")
-    moves = materialize(skew_join(moves, contested, "card_number", "left").withColumn("out", shut_out))
+    moves = materialize(
+        skew_join(moves, contested, "card_number", "left").withColumn("out", shut_out)
+    )
 
     # Of a card's moves to other numbers, only one that follows a contested one can free anything.
     is_open = F.expr("first.may_leave IS TRUE")
@@ -88,7 +92,8 @@ def _clashes_in_order(moves: DataFrame) -> DataFrame:
             yield pa.record_batch({"seq": pa.array(refused, pa.int64())})
 
     narrow = moves.select("group", "seq", "card_id", "card_number")
-    return narrow.repartition("group").sortWithinPartitions("group", "seq").mapInArrow(run, "seq long")
+    ordered = narrow.repartition("group").sortWithinPartitions("group", "seq")
+    return ordered.mapInArrow(run, "seq long")
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:
@@ -101,7 +106,9 @@ def with_old_numbers(outcomes: DataFrame, before: Bank) -> DataFrame:
     """Add ``old_card_number``, the number that the card had just before each order."""
     given = F.when(F.col("accepted"), F.struct("new_card.card_number"))
     stored = before.bank_cards.select("card_id", F.struct("card_number").alias("stored"))
-    found = skew_join(with_previous(outcomes, ["card_id"], "given", given), stored, "card_id", "left")
+    found = skew_join(
+        with_previous(outcomes, ["card_id"], "given", given), stored, "card_id", "left"
+    )
     return found.withColumn("old_card_number", F.coalesce("given", "stored")["card_number"])
 
 

@@ -1,9 +1,9 @@
 """Replaying every kind of change in one order.
 
 New rows are numbered first, so that later commands can name them. From there, kinds depend on each
-other in one direction: inserts, then the changes of requests, then reviews; inserts, then the ledger.
-So each is decided in bulk, by its own rule, against tables whose rows carry lifetimes. Only deletions
-close a circle, as they depend on the others and the others on them.
+other in one direction: inserts, then the changes of requests, then reviews; inserts, then the
+ledger. So each is decided in bulk, by its own rule, against tables whose rows carry lifetimes. Only
+deletions close a circle, as they depend on the others and the others on them.
 
 They are therefore guessed, at first as none. Everything else is decided under the guess and the
 deletions are decided afresh. The commands that a wrong guess can have affected are then decided
@@ -46,7 +46,6 @@ from tallybank.operators.common.claims import MARKS
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.operators.common.lifetimes import BEGINNING, END, look_up
 from tallybank.schema import BANK_CARDS, TABLES
-from tallybank.session import side_by_side
 from tallybank.sources.journal import ARGUMENTS, OUTCOME_SCHEMA, commands_of
 from tallybank.sources.scratch import materialize
 
@@ -77,13 +76,15 @@ class _Replay:
     def decide_interlocked(
         self, guess: DataFrame, kept: DataFrame, affected: DataFrame | None = None
     ) -> DataFrame:
-        """The outcomes of the interlocked inserts and of the desk under a ``guess`` at the deletions.
+        """The outcomes of the interlocked inserts and the desk, given a ``guess`` at the deletions.
 
         After the first pass only the ``affected`` commands are decided, and the others ``kept``.
         """
         commands, inserts, kinds = self.commands, self.inserts.where("interlocked"), self.kinds
         if affected is not None:
-            commands, inserts = (rows.join(affected, "seq", "left_semi") for rows in (commands, inserts))
+            commands, inserts = (
+                rows.join(affected, "seq", "left_semi") for rows in (commands, inserts)
+            )
             kinds = _kinds_in(commands)
         known = [kept]
 
@@ -141,7 +142,7 @@ class _Replay:
         return materialize(as_outcomes(found, new_id=F.when(F.col("accepted"), F.col("drawn_id"))))
 
     def _with_states(self, timeline: Bank, decided: DataFrame, wanted: DataFrame) -> Bank:
-        """The timeline with the first states of the ``wanted`` requests alone, and all later ones."""
+        """The timeline with the first states of only the ``wanted`` requests, and all changes."""
         narrowed = timeline.with_tables(service_requests=wanted)
         if not self.kinds & _REQUEST_CHANGES:
             return narrowed
@@ -183,7 +184,9 @@ def _prepared(bank: Bank, commands: DataFrame, today: date) -> _Replay:
     is_card = F.col("target_table") == BANK_CARDS.name
     account = F.when(is_card, loading.raw_id(BANK_CARDS.columns.index("account_id")))
     slot = F.array_append("claims", id_claim("bank_cards", "account_id", account, MARKS))
-    loads = materialize(loading.as_inserts(of_kind(commands, loading.KIND)).withColumn("claims", slot))
+    loads = materialize(
+        loading.as_inserts(of_kind(commands, loading.KIND)).withColumn("claims", slot)
+    )
 
     numbering_rows = of_kind(commands, *numbering.NUMBERED_TABLES)
     drawn = materialize(numbering.drawn_ids(bank, union_all([loads, numbering_rows])))
@@ -194,7 +197,11 @@ def _prepared(bank: Bank, commands: DataFrame, today: date) -> _Replay:
 
     interlocked = F.col("target_table").isin(*_INTERLOCKED) | (F.col("kind") == requests.OPENING)
     inserts = union_all([loads, issues, openings]).withColumns(
-        {"turn": F.col("seq"), "fate": fate_of_insert(), "interlocked": interlocked.eqNullSafe(True)}
+        {
+            "turn": F.col("seq"),
+            "fate": fate_of_insert(),
+            "interlocked": interlocked.eqNullSafe(True),
+        }
     )
     return _Replay(bank, commands, _kinds_in(commands), materialize(inserts), drawn, today)
 
@@ -217,8 +224,8 @@ def _reviewable(timeline: Bank, commands: DataFrame) -> DataFrame:
     """The requests of the customers who ever bear a code that a review gives."""
     codes = of_kind(commands, reviews.KIND).selectExpr("document_number AS code").distinct()
     coded = timeline.customers.selectExpr("customer_id", "identification_code_number AS code")
-    reviewers = materialize(skew_join(coded, codes, "code", "left_semi").select("customer_id"))
-    return skew_join(timeline.service_requests, reviewers, "customer_id", "left_semi")
+    authors = materialize(skew_join(coded, codes, "code", "left_semi").select("customer_id"))
+    return skew_join(timeline.service_requests, authors, "customer_id", "left_semi")
 
 
 def _edits(bank: Bank, accepted: DataFrame) -> dict[str, Edit]:

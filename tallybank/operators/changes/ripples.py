@@ -28,9 +28,11 @@ _CODE = "customers.identification_code_number"
 def affected_commands(
     bank: Bank, inserts: DataFrame, commands: DataFrame, fates: DataFrame
 ) -> DataFrame:
-    """The ``seq`` of the ``inserts`` and the desk's ``commands`` that a change of ``fates`` reaches."""
+    """The ``seq`` of the ``inserts`` and desk ``commands`` that a change of ``fates`` reaches."""
     actors = union_all([_stored_rows(bank, fates, commands), _inserts(inserts), _desk(commands)])
-    readers = materialize(actors.selectExpr("seq", "explode(array_compact(reads)) AS key", "touches"))
+    readers = materialize(
+        actors.selectExpr("seq", "explode(array_compact(reads)) AS key", "touches")
+    )
     seen, reached = [], [fates.selectExpr("bigint(NULL) AS seq", "array(fate) AS touches")]
     while not reached[-1].isEmpty():
         keys = reached[-1].selectExpr("explode(touches) AS key").distinct()
@@ -56,16 +58,18 @@ def _stored_rows(bank: Bank, fates: DataFrame, commands: DataFrame) -> DataFrame
     """A row passes its fate on to its keys, and a request a change on to its customer's reviews."""
     actors = []
     for name, (kind, column) in DELETED_BY.items():
-        table, fated = TABLES[name], bank[name].selectExpr("*", f"'{kind}' || string({column}) AS fate")
+        table, fated = TABLES[name], bank[name].selectExpr(
+            "*", f"'{kind}' || string({column}) AS fate"
+        )
         keys = [_key(f"{name}.{ID_COLUMN}", table.key)]
         keys += [_key(f"{name}.{unique}", unique) for unique in table.unique_columns]
         actors.append(_actor(skew_join(fated, fates, "fate", "left_semi"), ["fate"], keys))
 
     codes = of_kind(commands, reviews.KIND).selectExpr("document_number AS code").distinct()
     coded = bank.customers.selectExpr("customer_id", "identification_code_number AS code")
-    reviewers = skew_join(coded, codes, "code", "left_semi")
-    reviewable = skew_join(bank.service_requests, reviewers, "customer_id", "left_semi")
-    return union_all([*actors, _of_requests(reviewable), _of_customers(reviewers)])
+    authors = skew_join(coded, codes, "code", "left_semi")
+    reviewable = skew_join(bank.service_requests, authors, "customer_id", "left_semi")
+    return union_all([*actors, _of_requests(reviewable), _of_customers(authors)])
 
 
 def _of_requests(rows: DataFrame) -> DataFrame:
@@ -95,17 +99,17 @@ def _inserts(inserts: DataFrame) -> DataFrame:
         claimed(_CUSTOMER).alias("customer_id"),
         claimed(_CODE, "text").alias("code"),
     )
-    new_requests, new_customers = rows.where("request_id IS NOT NULL"), rows.where("code IS NOT NULL")
+    new_requests, new_customers = rows.dropna(subset="request_id"), rows.dropna(subset="code")
     return union_all([own, _of_requests(new_requests), _of_customers(new_customers)])
 
 
 def _desk(commands: DataFrame) -> DataFrame:
     request, employee = _key(_REQUEST, "request_id"), _key(_EMPLOYEE, "employee_id")
     changes = of_kind(commands, requests.ASSIGNMENT, requests.UPDATE)
-    reviewer = [_key(_CODE, "document_number"), _key("reviews by", "document_number")]
+    author = [_key(_CODE, "document_number"), _key("reviews by", "document_number")]
     return union_all(
         [
             _actor(changes, [request, employee], [request], "seq"),
-            _actor(of_kind(commands, reviews.KIND), reviewer, [], "seq"),
+            _actor(of_kind(commands, reviews.KIND), author, [], "seq"),
         ]
     )

@@ -76,7 +76,7 @@ def new_id(bank: Bank, table: Table, journal: DataFrame, kind: str) -> Column:
 
 
 def new_rows(accepted: DataFrame, table: Table, **columns: str) -> DataFrame:
-    """Each outcome's ``seq`` and its row under its ``new_id``. Columns are SQL, or taken by name."""
+    """Each outcome's ``seq``, and its row under ``new_id``. Columns are SQL, or taken by name."""
     columns = {table.key: "new_id", **columns}
     values = [
         f"CAST({columns.get(name, name)} AS {table[name].type.simpleString()}) AS {name}"

@@ -1,13 +1,13 @@
 """Running each account's ledger entries in order.
 
 This is not a running sum. A refused debit leaves the balance alone, so from 100, debits of 80, 50
-and 20 are accepted, refused and accepted. Up to the first entry that meets a limit it is one, though,
-so window functions settle every account that far, and most accounts wholly. A very busy account is
-cut into blocks for this, with totals carried from block to block.
+and 20 are accepted, refused and accepted. Up to the first entry that meets a limit it is one,
+though, so window functions settle every account that far, and most accounts wholly. A very busy
+account is cut into blocks for this, with totals carried from block to block.
 
-Only the entries from there on are folded in order, each once. A busy account is folded to the end of
-that block and then handed back to the windows. Each time it meets a limit again, a longer stretch is
-folded, so even one that keeps running dry takes few passes.
+Only the entries from there on are folded in order, each once. A busy account is folded to the end
+of that block and then handed back to the windows. Each time it meets a limit again, a longer
+stretch is folded, so even one that keeps running dry takes few passes.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def _run_blocks(blocks: DataFrame) -> list[DataFrame]:
 
 
 def _summed(entries: DataFrame) -> DataFrame:
-    """Decide the entries as if none met a limit, and mark them ``unsettled`` from the first that does.
+    """Decide the entries as if none met a limit. From the first that does, they are ``unsettled``.
 
     Up to and including that one, ``STATE`` becomes the true state before the entry.
     """
@@ -101,9 +101,13 @@ def _summed(entries: DataFrame) -> DataFrame:
         f"{overruled} AND card_since <> {unset} AND synced_at <= card_since AS in_doubt",
     )
     rows = _with_earlier(
-        rows, net=("sum", "if(admitted, adds_cents, 0)"), last_seq=("last", "if(admitted, seq, NULL)")
+        rows, net=("sum", "if(admitted, adds_cents, 0)"), last_seq=(
+            "last", "if(admitted, seq, NULL)"
+        )
+    )
+    rows = _with_earlier(
+        rows, base=("last", f"if(admitted, nullif(sets_cents, {unset}) - net, NULL)")
     )
-    rows = _with_earlier(rows, base=("last", f"if(admitted, nullif(sets_cents, {unset}) - net, NULL)"))
     rows = rows.withColumns(
         {
             "cents": F.expr("coalesce(base, cents) + net"),
@@ -113,14 +117,16 @@ def _summed(entries: DataFrame) -> DataFrame:
         "*",
         f"""CASE WHEN NOT usable THEN {CARD_INVALID}
                  WHEN cents < needs_cents THEN {INSUFFICIENT_FUNDS}
-                 WHEN malformed = 1 OR abs(cents + adds_cents) >= {LIMIT} THEN {CONSTRAINT_VIOLATION}
+                 WHEN malformed = 1 THEN {CONSTRAINT_VIOLATION}
+                 WHEN abs(cents + adds_cents) >= {LIMIT} THEN {CONSTRAINT_VIOLATION}
                  ELSE {ACCEPTED} END AS verdict""",
         f"in_doubt OR admitted AND verdict <> {ACCEPTED} AS stops",
     )
     return _with_earlier(rows, stopped=("last", "if(stops, true, NULL)")).selectExpr(
         *entries.columns,
         "verdict",
-        f"if(admitted, coalesce(nullif(sets_cents, {unset}), cents + adds_cents), cents) cents_after",
+        f"""if(admitted, coalesce(nullif(sets_cents, {unset}), cents + adds_cents), cents)
+            AS cents_after""",
         "stops OR stopped IS NOT NULL AS unsettled",
     )
 
@@ -132,7 +138,9 @@ def _with_earlier(rows: DataFrame, **wanted: tuple[str, str]) -> DataFrame:
     """
 
     def earlier(how: str, value: str, partition: list[str], order: str):
-        frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
         if how == "sum":
             return F.coalesce(F.sum(F.expr(value)).over(frame), F.lit(0))
         return F.last(F.expr(value), ignorenulls=True).over(frame)

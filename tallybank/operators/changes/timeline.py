@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
-from tallybank.operators.changes import branches, cards, customers, ledger, loading, requests, reviews
+from tallybank.operators.changes import (
+    branches,
+    cards,
+    customers,
+    ledger,
+    loading,
+    requests,
+    reviews,
+)
 from tallybank.operators.changes.rule import of_kind
 from tallybank.operators.common.frames import union_all
 from tallybank.operators.common.lifetimes import BEGINNING, END, look_up

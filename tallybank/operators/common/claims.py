@@ -69,8 +69,8 @@ def _as_holds(winners: DataFrame) -> DataFrame:
 def _standing(claims: DataFrame, holds: DataFrame) -> DataFrame:
     """The open claims of the inserts that ``holds`` has not ruled out.
 
-    An insert is ``waiting`` if an earlier, undecided one may yet come to hold a key that it takes or
-    needs, and ``awaited`` if a later one has a claim on a key that it would hold.
+    An insert is ``waiting`` if an earlier, undecided one may yet come to hold a key that it takes
+    or needs, and ``awaited`` if a later one has a claim on a key that it would hold.
     """
     rivals = (
         claims.groupBy("key")
@@ -105,7 +105,7 @@ def _in_groups(claims: DataFrame) -> DataFrame:
 
 
 def _one_by_one(claims: DataFrame) -> DataFrame:
-    """The claims of the accepted inserts. A task keeps only the keys that its current group holds."""
+    """The claims of the accepted inserts. A task keeps only the keys of its current group."""
 
     def accepted(rows):
         for _, group in groupby(rows, itemgetter("group")):
@@ -114,7 +114,8 @@ def _one_by_one(claims: DataFrame) -> DataFrame:
                 own = list(own)
                 ends = [held_until.get(claim["key"], turn - 1) for claim in own]
                 if all(
-                    claim["role"] == MARKS or (end is None or turn <= end) == (claim["role"] == NEEDS)
+                    claim["role"] == MARKS
+                    or (end is None or turn <= end) == (claim["role"] == NEEDS)
                     for claim, end in zip(own, ends)
                 ):
                     held_until.update((c["key"], c["until"]) for c in own if c["role"] != NEEDS)

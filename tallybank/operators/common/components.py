@@ -1,4 +1,4 @@
-"""Connected components, after Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+"""Components of a graph (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
 
 Links are rewired towards lower ids until each component is a star around its lowest. No pass adds
 links, and as each skips over the results of the last, even a very long chain takes few passes.

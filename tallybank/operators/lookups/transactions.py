@@ -1,7 +1,8 @@
 """Questions about transactions.
 
-Each lookup first finds out which cards and days its questions concern, and hands those to the scan of
-the transactions as constants. A single question thus reads little, above all from the arranged copy.
+Each lookup first finds out which cards and days its questions concern, and hands those to the scan
+of the transactions as constants. A single question thus reads little, above all from the arranged
+copy.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ def _cards_of(bank: Bank, questions: DataFrame) -> DataFrame:
         name: skew_join(bank[name], ids, "customer_id", "left_semi")
         for name in ("customers", "accounts")
     }
-    return card_owners(bank.with_tables(**asked)).select("bank_card_id", "card_number", "customer_id")
+    return card_owners(bank.with_tables(**asked)).select(
+        "bank_card_id", "card_number", "customer_id"
+    )
 
 
 def _on_cards(cards: DataFrame) -> Column:
@@ -120,12 +123,17 @@ def card_statement(bank: Bank, questions: DataFrame) -> DataFrame:
     def month(day: Column) -> Column:
         return F.year(day) * 12 + F.month(day)
 
-    months = F.sequence(month(first_day), F.least(month(last_day), month(first_day) + MONTH_CYCLE - 1))
+    months = F.sequence(
+        month(first_day), F.least(month(last_day), month(first_day) + MONTH_CYCLE - 1)
+    )
     monthly = asked.withColumn("month", F.explode(months))
     day = F.col("transaction_date")
     return (
         monthly.withColumn("month", F.pmod("month", MONTH_CYCLE))
-        .join(transactions.withColumn("month", F.pmod(month(day), MONTH_CYCLE)), ["bank_card_id", "month"])
+        .join(
+            transactions.withColumn("month", F.pmod(month(day), MONTH_CYCLE)),
+            ["bank_card_id", "month"],
+        )
         .where(day.between(first_day, last_day))
         .select(*questions.columns, *bank.card_transactions.columns)
     )
@@ -148,7 +156,9 @@ def get_recent_transactions(
     transactions = bank.transactions_by_month()
     if questions is not None:
         owners = _cards_of(bank, questions)
-        transactions = transactions.where(_on_cards(owners)).join(owners, "bank_card_id", "left_semi")
+        transactions = transactions.where(_on_cards(owners)).join(
+            owners, "bank_card_id", "left_semi"
+        )
     typed = transactions.join(types, "transaction_type_id", "left_semi")
     payments = typed.join(bank.transaction_counterparts, "counterpart_id")
     candidates = _latest_per(payments, "bank_card_id", top).join(owners, "bank_card_id")

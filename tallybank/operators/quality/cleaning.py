@@ -21,8 +21,9 @@ _NO_HOLDS = "key string, held_from bigint, held_until bigint"
 def judge_rows(bank: Bank) -> dict[str, DataFrame]:
     """Each table with the ``reason`` for which a row is set aside, or null if it is kept.
 
-    The reasons are ``bad_value``, ``duplicate_key`` (a kept row with a lower id has one of its unique
-    values) and ``missing_parent`` (it refers to no kept row); the first that applies is given.
+    The reasons are ``bad_value``, ``duplicate_key`` (a kept row with a lower id has one of its
+    unique values) and ``missing_parent`` (it refers to no kept row); the first that applies is
+    given.
     """
     judged: dict[str, DataFrame] = {}
     for names in _generations():
@@ -36,7 +37,9 @@ def _generations() -> Iterator[list[str]]:
     """The tables in groups, each of which refers only to earlier groups."""
     waiting = dict(TABLES)
     while waiting:
-        ready = [n for n, t in waiting.items() if all(f.parent not in waiting for f in t.foreign_keys)]
+        ready = [
+            n for n, t in waiting.items() if all(f.parent not in waiting for f in t.foreign_keys)
+        ]
         yield [waiting.pop(name).name for name in ready]
 
 
@@ -44,7 +47,9 @@ def _judge(rows: DataFrame, table: Table, judged: dict[str, DataFrame]) -> DataF
     orphaned = [F.lit(False)]
     for field in table.foreign_keys:
         kept = judged[field.parent].where("reason IS NULL")
-        parents = kept.selectExpr(f"{TABLES[field.parent].key} {field.name}", f"true has_{field.name}")
+        parents = kept.selectExpr(
+            f"{TABLES[field.parent].key} {field.name}", f"true has_{field.name}"
+        )
         rows = skew_join(rows, parents, field.name, "left")
         orphaned.append(F.expr(f"{field.name} IS NOT NULL AND has_{field.name} IS NULL"))
     tests = (t for f in table.fields for t in broken_rules(f, f.name, VALUE_RULES).values())
@@ -57,7 +62,7 @@ def _judge(rows: DataFrame, table: Table, judged: dict[str, DataFrame]) -> DataF
 
 
 def _duplicates(rows: DataFrame, table: Table) -> DataFrame:
-    """The ids of the rows whose values are sound but held already. A row set aside holds nothing."""
+    """The ids of the rows whose values are sound but held. A row set aside holds nothing."""
     keys = ", ".join(f"'{name}=' || {name}" for name in table.unique_columns)
     values = rows.where("reason IS DISTINCT FROM 'bad_value'").selectExpr(
         f"{table.key} AS turn",
@@ -69,5 +74,6 @@ def _duplicates(rows: DataFrame, table: Table) -> DataFrame:
     shared = values.groupBy("key").count().where("count > 1")
     asked = materialize(skew_join(values, shared, "key", "left_semi"))
     no_holds = rows.sparkSession.createDataFrame([], _NO_HOLDS).limit(0)
-    late = claims.with_held(asked, claims.grant(asked.where("reason IS NULL"), no_holds)).where("held")
+    holds = claims.grant(asked.where("reason IS NULL"), no_holds)
+    late = claims.with_held(asked, holds).where("held")
     return late.selectExpr(f"turn AS {table.key}", "'duplicate_key' AS clash").distinct()

@@ -80,7 +80,7 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     if spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true":
         yield
         return

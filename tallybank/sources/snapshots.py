@@ -46,8 +46,9 @@ def ddl(schema: StructType) -> str:
 class StoredTable:
     """Where a table's rows are. Those in ``patch`` supersede those in ``folders`` by ``key``.
 
-    ``last_id`` is the highest id ever used, if known. The log of outcomes notes in ``last_seqs`` how
-    far it has come with each kind. A table made from another lists the folders that it ``covers``.
+    ``last_id`` is the highest id ever used, if known. The log of outcomes notes in ``last_seqs``
+    how far it has come with each kind. A table made from another lists the folders that it
+    ``covers``.
     """
 
     schema: str
@@ -59,7 +60,7 @@ class StoredTable:
     covers: Sequence[str] = ()
 
     def read(self, spark: SparkSession, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that equal a row of ``matching`` in its columns, which no patch changes.
+        """All rows, or those equal to a row of ``matching``, whose columns no patch may change.
 
         If Spark knows ``matching`` to be small, the other rows are dropped as they are scanned.
         """

@@ -21,7 +21,7 @@ from tallybank.streaming.files import start
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table's name, its state before any transaction, and how to ``stage`` it with a batch added."""
+    """A table's name, its state at the start, and how to ``stage`` it with a batch added."""
 
     name: str
     empty: StoredTable
@@ -29,7 +29,7 @@ class LiveTable:
 
 
 def _around(transactions: DataFrame, source: Snapshot) -> Bank:
-    """The bank with these transactions and their owners alone, so that no whole table is shuffled."""
+    """The bank with only these transactions and their owners, so no whole table is shuffled."""
     card_ids = transactions.selectExpr("bank_card_id AS card_id")
     cards = materialize(source.read("bank_cards", card_ids))
     accounts = materialize(source.read("accounts", cards.select("account_id")))
@@ -45,7 +45,9 @@ def _around(transactions: DataFrame, source: Snapshot) -> Bank:
 
 
 def _extend_history(writer: SnapshotWriter, source: Snapshot, batch: DataFrame) -> StoredTable:
-    return writer.stage_edit(HISTORY.name, Edit(inserted=transaction_history(_around(batch, source))))
+    return writer.stage_edit(
+        HISTORY.name, Edit(inserted=transaction_history(_around(batch, source)))
+    )
 
 
 def _add_to_activity(writer: SnapshotWriter, source: Snapshot, batch: DataFrame) -> StoredTable:
@@ -58,7 +60,9 @@ def _add_to_activity(writer: SnapshotWriter, source: Snapshot, batch: DataFrame)
     arrived = materialize(monthly_customer_activity(_around(batch, source)))
     so_far = writer.latest.read(name, arrived.select(*key))
     sums = (F.sum(measure).alias(measure) for measure in ("transaction_count", "turnover"))
-    return writer.stage_patch(name, materialize(so_far.unionByName(arrived).groupBy(*key).agg(*sums)))
+    return writer.stage_patch(
+        name, materialize(so_far.unionByName(arrived).groupBy(*key).agg(*sums))
+    )
 
 
 HISTORY = LiveTable(

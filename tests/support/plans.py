@@ -4,7 +4,9 @@ import re
 
 
 def plan_text(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
 
 
 def assert_scales(plan):
@@ -14,7 +16,7 @@ def assert_scales(plan):
 
 
 def shuffled_scans(node, key=None, shuffled=False):
-    """The paths whose rows reach a shuffle before a broadcast join or a filter on ``key`` thins them."""
+    """The paths whose rows are shuffled before a broadcast join or a test of ``key`` cuts them."""
     name = node.nodeName()
     if name == "AdaptiveSparkPlan":
         return shuffled_scans(node.executedPlan(), key)

@@ -15,7 +15,9 @@ from tests.support.banks import read_rows, write_rows
 from tests.support.plans import assert_scales, plan_text, shuffled_scans
 
 READ_ONLY = [
-    name for name, job in jobs().items() if not {"output_dir", "model_dir"} & set(job.__annotations__)
+    name
+    for name, job in jobs().items()
+    if not {"output_dir", "model_dir"} & set(job.__annotations__)
 ]
 
 

@@ -79,7 +79,9 @@ def test_closing_a_branch_does_not_free_its_requests_ids(spark, make_bank, outpu
 
 
 def test_later_passes_decide_only_what_a_deletion_affects(spark, make_bank, monkeypatch):
-    commands = [*[opening(1)] * 20, command("delete_branch", branch_id=2), opening(2), update(21, 1)]
+    commands = [
+        *[opening(1)] * 20, command("delete_branch", branch_id=2), opening(2), update(21, 1)
+    ]
     again, find = [], replay.affected_commands
 
     def watched(*arguments):
@@ -87,7 +89,9 @@ def test_later_passes_decide_only_what_a_deletion_affects(spark, make_bank, monk
         return affected
 
     monkeypatch.setattr(replay, "affected_commands", watched)
-    outcomes = changes.apply_command_journal(spark, make_bank(**TWO_BRANCHES, bank_commands=commands))
+    outcomes = changes.apply_command_journal(
+        spark, make_bank(**TWO_BRANCHES, bank_commands=commands)
+    )
     assert again == [[(22,), (23,)]] == [sorted(tuples(outcomes.where("NOT accepted"), "seq"))]
 
 
@@ -108,7 +112,9 @@ def test_a_journal_in_which_everything_meets_everything(spark, make_bank, output
                 *[command("add_feedback", document_number=f"i{any_of(8)}", rating=3)] * 2,
                 command("delete_branch", branch_id=any_of(6)),
                 command("delete_customer", customer_id=any_of(8)),
-                load("customers", customer_id=any_of(8), identification_code_number=f"i{any_of(8)}"),
+                load(
+                    "customers", customer_id=any_of(8), identification_code_number=f"i{any_of(8)}"
+                ),
                 load("branches", branch_id=any_of(6)),
                 load("employees", employee_id=any_of(8), branch_id=any_of(6)),
                 load("service_requests", request_id=request, branch_id=any_of(6), **people),

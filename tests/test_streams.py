@@ -113,7 +113,8 @@ def test_history_resumes_without_repeating_a_row(spark, messy_dir, output_dir, t
 
 
 def test_a_new_command_behind_an_applied_one_is_refused(spark, make_bank, output_dir, tmp_path):
-    bank, inbox = make_bank(transaction_types=TYPES, accounts=[{}], bank_cards=[{}]), tmp_path / "in"
+    bank = make_bank(transaction_types=TYPES, accounts=[{}], bank_cards=[{}])
+    inbox = tmp_path / "inbox"
     for number, seqs in enumerate([(1, 5), (1, 3, 6), (3, 4)]):
         commands = [posting(CREDIT, seq) | {"seq": seq} for seq in seqs]
         write_rows(inbox / f"{number}.parquet", "bank_commands", commands)

@@ -50,7 +50,9 @@ def test_numbers_pass_from_card_to_card_across_runs(spark, make_bank, output_dir
     bank = make_bank(bank_cards=cards, bank_commands=orders)
     write_rows(tmp_path / "first.parquet", "bank_commands", orders[:100])
     changes.replace_cards(spark, bank, output_dir, tmp_path / "first.parquet")
-    assert_same_outcomes(changes.replace_cards(spark, bank, output_dir), replaced_one_by_one(bank)[0])
+    assert_same_outcomes(
+        changes.replace_cards(spark, bank, output_dir), replaced_one_by_one(bank)[0]
+    )
 
 
 def test_archiving_after_a_stop_loses_no_row_and_moves_none_twice(spark, sample_dir, output_dir):
@@ -64,7 +66,9 @@ def test_archiving_after_a_stop_loses_no_row_and_moves_none_twice(spark, sample_
     for account in model.rows("accounts", account_status="Closed"):
         archived = account["balance"] == 0
         cards = model.cards_of[account["account_id"]] * archived
-        paid = [t for c in cards for t in model.rows("card_transactions", bank_card_id=c["card_id"])]
+        paid = [
+            t for c in cards for t in model.rows("card_transactions", bank_card_id=c["card_id"])
+        ]
         for rows, more in zip(moved.values(), ([account] * archived, cards, paid)):
             rows += more
         own = (account[name] for name in ("account_id", "customer_id", "balance"))
@@ -80,7 +84,9 @@ def test_cleaning_sets_aside_faults_and_their_dependants(spark, bank_dir, output
     for name, table in TABLES.items():
         for row in sorted(read_rows(bank_dir, name), key=lambda row: row[table.key]):
             values = {(name, c, row[c]) for c in table.unique_columns if row[c] is not None}
-            parents = {(f.parent, row[f.name]) for f in table.foreign_keys if row[f.name] is not None}
+            parents = {
+                (f.parent, row[f.name]) for f in table.foreign_keys if row[f.name] is not None
+            }
             faults = {
                 "bad_value": any(rules_broken(field, row[field.name]) for field in table.fields),
                 "duplicate_key": values & kept,
