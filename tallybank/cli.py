@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tallybank.plans import (
     analytics,
     changes,
+    enquiries,
     lookups,
     quality,
     report_pack,
@@ -23,7 +24,18 @@ from tallybank.plans import (
 from tallybank.session import build_session
 from tallybank.sources.scratch import scratch_scope
 
-_MODULES = (reports, report_pack, lookups, quality, changes, streams, analytics, storage, upkeep)
+_MODULES = (
+    reports,
+    report_pack,
+    lookups,
+    quality,
+    changes,
+    enquiries,
+    streams,
+    analytics,
+    storage,
+    upkeep,
+)
 
 # How to read each argument that a job may have, and what it means.
 _OPTIONS = {

@@ -53,19 +53,22 @@ def look_up_greatest(commands: DataFrame, rows: DataFrame, key: str, value: str)
         return skew_join(commands, rows.groupBy(key).agg(greatest), key, "left")
 
     asked = commands.groupBy(key).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
-    tiles = (
-        skew_join(rows, asked, key)
-        .selectExpr(
-            key, value, "greatest(inserted_at, first) AS first", "least(deleted_at, last) AS last"
-        )
-        .where("first <= last")
+    spans = skew_join(rows, asked, key).selectExpr(
+        key, value, "greatest(inserted_at, first) AS first", "least(deleted_at, last) AS last"
+    )
+    tiles = tiles_of_range(spans).groupBy(key, "bits", "tile").agg(greatest)
+    probes = tiles_around(skew_join(commands.select("seq", key), asked, key), "seq")
+    found = skew_join(probes, tiles, [key, "bits", "tile"]).groupBy("seq").agg(greatest)
+    return commands.join(found, "seq", "left")
+
+
+def tiles_of_range(rows: DataFrame) -> DataFrame:
+    """A row for each ``tile`` of ``2**bits`` numbers in the fewest that make up first to last."""
+    return (
+        rows.where("first <= last")
         .selectExpr("*", _TILE_SIZES)
         .selectExpr(
-            key,
-            value,
-            "bits",
-            "shiftright(first - 1, bits) + 1 AS low",
-            "shiftright(last + 1, bits) - 1 AS high",
+            "*", "shiftright(first - 1, bits) + 1 low", "shiftright(last + 1, bits) - 1 high"
         )
         .where("low <= high")
         # Of the tiles that fit, those at either end are kept unless a larger tile covers them.
@@ -73,13 +76,9 @@ def look_up_greatest(commands: DataFrame, rows: DataFrame, key: str, value: str)
             "*", "explode(array(if(low % 2 <> 0, low, NULL), if(high % 2 = 0, high, NULL))) AS tile"
         )
         .where("tile IS NOT NULL")
-        .groupBy(key, "bits", "tile")
-        .agg(greatest)
-    )
-    probes = (
-        skew_join(commands.select("seq", key), asked, key)
-        .selectExpr("seq", key, _TILE_SIZES)
-        .selectExpr("*", "shiftright(seq, bits) AS tile")
     )
-    found = skew_join(probes, tiles, [key, "bits", "tile"]).groupBy("seq").agg(greatest)
-    return commands.join(found, "seq", "left")
+
+
+def tiles_around(rows: DataFrame, point: str) -> DataFrame:
+    """A row for each ``tile`` that holds ``point``, of all sizes up to that of first to last."""
+    return rows.selectExpr("*", _TILE_SIZES).selectExpr("*", f"shiftright({point}, bits) AS tile")

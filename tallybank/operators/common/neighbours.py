@@ -1,4 +1,4 @@
-"""The previous or next value among the commands on one key, without a window over the whole key.
+"""Neighbours and running totals among the commands on one key, without a window over all of them.
 
 Commands are cut into blocks by the square root of their ``seq``. One window runs inside each block
 and a second over one row per block. As ``seq`` is unique, neither sees more than about ``2 *
@@ -7,9 +7,9 @@ sqrt(seq)`` rows at once: two million when a key has a trillion commands.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -27,16 +27,36 @@ def with_next(commands: DataFrame, keys: Sequence[str], name: str, value: Column
     return _with_nearest(commands, keys, name, value, F.bitwise_not("seq"))
 
 
+def with_totals_before(
+    commands: DataFrame, keys: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each of the ``values`` over the key's earlier commands; 0 if there is none."""
+    blocks = commands.withColumns({**values, "_block": block_of(F.col("seq"))})
+
+    def sum_before(name: str, partition: Sequence[str], by: str) -> Column:
+        return F.coalesce(F.sum(name).over(_earlier(partition, by)), F.lit(0))
+
+    carried = (
+        blocks.groupBy(*keys, "_block")
+        .agg(*(F.sum(name).alias(name) for name in values))
+        .select(*keys, "_block", *(sum_before(n, keys, "_block").alias(f"_{n}") for n in values))
+    )
+    totals = {n: F.col(f"_{n}") + sum_before(n, [*keys, "_block"], "seq") for n in values}
+    joined = blocks.join(carried, [*keys, "_block"])
+    return joined.withColumns(totals).select(*commands.columns, *values)
+
+
+def _earlier(partition: Sequence[str], by: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _with_nearest(
     commands: DataFrame, keys: Sequence[str], name: str, value: Column, order: Column
 ) -> DataFrame:
     blocks = commands.withColumns({"_value": value, "_order": order, "_block": block_of(order)})
 
     def last_before(partition: Sequence[str], by: str) -> Column:
-        earlier = (
-            Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return F.last("_value", ignorenulls=True).over(earlier)
+        return F.last("_value", ignorenulls=True).over(_earlier(partition, by))
 
     carried = (
         blocks.groupBy(*keys, "_block")

@@ -65,12 +65,17 @@ def _transactions_asked(
 
 
 def _activity_of(
-    bank: Bank, questions: DataFrame, first_day: Column, last_day: Column, *more_keys: Column
+    bank: Bank,
+    questions: DataFrame,
+    first_day: Column,
+    last_day: Column,
+    *more_keys: Column,
+    counted: Column | str = "true",
 ) -> DataFrame:
     """``activity_per_card`` with its ``customer_id``, for the customers and days asked about."""
     cards = _cards_of(bank, questions)
     asked = _transactions_asked(bank, cards, questions, first_day, last_day)
-    return activity_per_card(asked, *more_keys).join(cards, "bank_card_id")
+    return activity_per_card(asked.where(counted), *more_keys).join(cards, "bank_card_id")
 
 
 def count_transactions_by_month_and_year(bank: Bank, questions: DataFrame) -> DataFrame:
@@ -88,13 +93,23 @@ def count_transactions_by_month_and_year(bank: Bank, questions: DataFrame) -> Da
 
 
 def calculate_transaction_sum(bank: Bank, questions: DataFrame) -> DataFrame:
-    """The gross turnover of ``customer_id`` from ``date_from`` to ``date_to``; null if none.
+    """The gross turnover of ``customer_id`` from ``date_from`` to ``date_to``; null if none."""
+    total = F.when(F.col("transaction_count") > 0, F.col("turnover")).cast(TOTAL)
+    answers = activity_in_periods(bank, questions)
+    return answers.select(*questions.columns, total.alias("total_amount"))
 
-    It is the turnover from the first day onwards less that from the day after the last.
+
+def activity_in_periods(
+    bank: Bank, questions: DataFrame, counted: Column | str = "true"
+) -> DataFrame:
+    """Add the ``transaction_count`` and ``turnover`` of the customer's ``counted`` transactions.
+
+    Each is the total from ``date_from`` onwards less that from the day after ``date_to``.
     """
     measures = ("transaction_count", "turnover")
     period = F.col("date_from"), F.col("date_to")
-    daily = _activity_of(bank, questions, *period, F.col("transaction_date").alias("day"))
+    per_day = F.col("transaction_date").alias("day")
+    daily = _activity_of(bank, questions, *period, per_day, counted=counted)
     ends = {"from_start": F.col("date_from"), "after_end": F.date_add("date_to", 1)}
     asked = questions.select("customer_id", F.explode(F.array(*ends.values())).alias("day"))
     onwards = totals_from_day(daily, asked, "customer_id", measures)
@@ -103,10 +118,8 @@ def calculate_transaction_sum(bank: Bank, questions: DataFrame) -> DataFrame:
     for end, day in ends.items():
         totals = onwards.select("customer_id", "day", F.struct(*measures).alias(end))
         answers = skew_join(answers.withColumn("day", day), totals, ["customer_id", "day"], "left")
-    count, turnover = (F.col("from_start")[name] - F.col("after_end")[name] for name in measures)
-    return answers.select(
-        *questions.columns, F.when(count > 0, turnover).cast(TOTAL).alias("total_amount")
-    )
+    within = (f"from_start.{name} - after_end.{name} AS {name}" for name in measures)
+    return answers.selectExpr(*questions.columns, *within)
 
 
 def card_statement(bank: Bank, questions: DataFrame) -> DataFrame:

@@ -76,8 +76,8 @@ def cluster_transactions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the transactions for lookups by card and date, and total each card from the copy."""
-    source = open_snapshot(spark, input_dir)
-    copy = layout.write_clustered(source, output_folder(spark, output_dir))
+    writer = SnapshotWriter(spark, output_folder(spark, output_dir))
+    copy = layout.write_clustered(open_snapshot(spark, input_dir), writer)
     return copy.read(layout.CLUSTERED).groupBy("bank_card_id").agg(
         F.count("*").alias("transaction_count"),
         F.min("transaction_date").alias("first_date"),

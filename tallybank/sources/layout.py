@@ -13,7 +13,13 @@ from tallybank.schema import CARD_TRANSACTIONS
 from tallybank.sources.snapshots import CLUSTERED, Snapshot, SnapshotWriter
 
 
-def write_clustered(source: Snapshot, output_dir: str) -> Snapshot:
+def is_current(snapshot: Snapshot) -> bool:
+    """Whether there is an arranged copy that holds all the transactions."""
+    copy, stored = snapshot.tables.get(CLUSTERED), snapshot.tables[CARD_TRANSACTIONS.name]
+    return copy is not None and set(copy.covers) == set(stored.folders)
+
+
+def write_clustered(source: Snapshot, writer: SnapshotWriter) -> Snapshot:
     """Publish the bank together with an arranged copy, in place of any earlier one.
 
     The result serves as the input of any job. Lookups use the copy, also after further postings.
@@ -22,7 +28,6 @@ def write_clustered(source: Snapshot, output_dir: str) -> Snapshot:
     order = ["month_start", "bank_card_id", "transaction_date", "transaction_id"]
     dated = source.bank.card_transactions.select("*", month_start("transaction_date"))
     arranged = dated.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = SnapshotWriter(source.spark, output_dir)
     copy = writer.stage_table(CLUSTERED, arranged, ["month_start"])
     covered = source.tables[CARD_TRANSACTIONS.name].folders
     return writer.publish({**source.tables, CLUSTERED: replace(copy, covers=covered)})

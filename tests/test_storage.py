@@ -100,7 +100,8 @@ def test_the_arranged_copy_holds_the_same_rows_after_a_rerun(spark, bank_dir, ou
 
 
 def test_a_card_lookup_can_skip_other_months_and_cards(spark, sample_dir, output_dir, capsys):
-    copy = layout.write_clustered(open_snapshot(spark, sample_dir), output_dir)
+    storage.cluster_transactions(spark, sample_dir, output_dir)
+    copy = open_snapshot(spark, output_dir)
     first, last = date(2023, 1, 15), date(2023, 3, 1)
     asked = question(spark, card_id=1, date_from=first, date_to=last)
     statement = card_statement(copy.bank, asked).drop(*asked.columns)
