@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,11 +52,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions of the modules in ``tallybank.plans``."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name: the public functions of the modules, by default ``tallybank.plans``."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -63,19 +64,19 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="tallybank", description="Run a job on a retail bank's tables."
-    )
+def _parser(
+    prog: str, purpose: str, modules: Sequence[ModuleType], options: Mapping[str, tuple]
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=prog, description=purpose)
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = subcommands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            convert, meaning = _OPTIONS[parameter.name]
+            convert, meaning = options[parameter.name]
             required = parameter.default is parameter.empty or parameter.name == "output_dir"
             default = None if required else parameter.default
             command.add_argument(
@@ -91,8 +92,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None,
+    prog: str = "tallybank",
+    purpose: str = "Run a job on a retail bank's tables.",
+    modules: Sequence[ModuleType] = _MODULES,
+    options: Mapping[str, tuple] = _OPTIONS,
+) -> None:
+    arguments = vars(_parser(prog, purpose, modules, options).parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result_dir")
     spark = build_session()
     with scratch_scope(spark):
