@@ -10,7 +10,7 @@ from __future__ import annotations
 import operator
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.llm.expressions import cut_out, find_all, let, scan
@@ -71,3 +71,22 @@ def parse(formatted: Column) -> Column:
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped."""
     return F.array_join(F.transform(cut_out(formatted, loss_spans), lambda t: unescape(t)), "")
+
+
+def digests(chats: DataFrame) -> DataFrame:
+    """Read formatted chats back, and give checksums of their turns and of the masked text."""
+    read_back = chats.select(
+        "conv_id",
+        "formatted",
+        parse(F.col("formatted")).alias("turns"),
+        trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

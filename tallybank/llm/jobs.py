@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybank.llm import chat_template, pii, url_filter
+from tallybank.llm import pii, url_filter
 from tallybank.llm.decontamination import flag_contaminated
 from tallybank.llm.html_extraction import extract_main_text, train_labeller
 from tallybank.llm.jaccard_join import similar_documents
@@ -111,25 +111,6 @@ def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
     return format_reply_trees(thread_turns(read_table(spark, input_dir, "conversations")))
 
 
-def chat_digests(chats: DataFrame) -> DataFrame:
-    """Read formatted chats back, and give checksums of their turns and of the masked text."""
-    read_back = chats.select(
-        "conv_id",
-        "formatted",
-        chat_template.parse(F.col("formatted")).alias("turns"),
-        chat_template.trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
-    )
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-
-
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow or block every page by the default rules, following redirects and canonical links."""
     pages = read_table(spark, input_dir, "pages")

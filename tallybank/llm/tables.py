@@ -14,16 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybank.sources import filesystem
 
-# Below this, spreading a table over the cores costs more than it saves.
-WORTH_SPREADING_BYTES = 2 << 20
+# A single file between these sizes is worth several cores, but mostly too small for Spark to split.
+SMALLEST_SPREAD, LARGEST_SPREAD = 2 << 20, 32 << 20
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A whole table. Work on text is dear, so one that is too small to be split is dealt out."""
+    """A whole table. Work on text is dear, so one that a single task would read is dealt out."""
     path = f"{input_dir}/{name}.parquet"
-    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    one_split = 16 * WORTH_SPREADING_BYTES
-    if filesystem.is_file(spark, path):
-        if WORTH_SPREADING_BYTES < filesystem.size_in_bytes(spark, path) < one_split:
-            return table.repartition(cores)
+    table = spark.read.parquet(path)
+    size = filesystem.size_in_bytes(spark, path) if filesystem.is_file(spark, path) else 0
+    if SMALLEST_SPREAD < size < LARGEST_SPREAD:
+        return table.repartition(spark.sparkContext.defaultParallelism)
     return table

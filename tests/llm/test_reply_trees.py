@@ -105,7 +105,7 @@ def test_job_on_the_sample(spark, sample_dir):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    digests = jobs.chat_digests(jobs.formatted_chats(spark, sample_dir))
+    digests = chat_template.digests(jobs.formatted_chats(spark, sample_dir))
     assert rows_of(digests.drop("formatted_chars")) == Counter(
         (n, len(own), digest("".join(own)), len(trained[n]), digest(trained[n]))
         for n, own in lines.items()
