@@ -8,7 +8,7 @@ columns of the documents pass through all stages but the last.
 
 from __future__ import annotations
 
-from functools import partial
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from tallybank.llm.pii import redact_pii
 from tallybank.llm.quality import drop_low_quality
 from tallybank.llm.tables import read_table
 from tallybank.llm.tokenizing import Vocabulary
-from tallybank.sources.scratch import materialize_result
+from tallybank.sources.filesystem import temporary_folder
+from tallybank.sources.scratch import materialize_result, scratch_scope, shared_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +59,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` of a corpus folder through all stages; return the packed pieces."""
-
-    def all_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        *filters, (_, last) = STAGES
-        for _, stage in filters:
-            docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
-
-    return materialize_result(spark, all_stages)
+    """Take the ``documents`` of a corpus folder through all stages; return the packed pieces.
+
+    A stage's table is removed once the next is written, so there are never more than two.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    *filters, (_, last) = STAGES
+    with ExitStack() as previous:
+        for name, stage in filters:
+            with ExitStack() as current, scratch_scope(spark):
+                folder = current.enter_context(temporary_folder(spark, shared_folder(spark)))
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+                docs = spark.read.parquet(f"{folder}/{name}")
+                previous.close()
+                previous.push(current.pop_all())
+        return materialize_result(spark, lambda: last(spark, docs, sf_dir))
