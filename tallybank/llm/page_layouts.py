@@ -60,28 +60,40 @@ class Composer:
 
     def _article(self, headline: str) -> str:
         pick, chance = self.random.choice, self._chance
-        paragraph = pick(("<p>{}</p>",) * 6 + ("<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"))
-        longest, parts = pick((20, 100, 150, 150, 150, 300)), []
-        for _ in range(pick((1, 1, 2, 3, 4, 6, 9, 14))):
-            parts.append(paragraph.format(self._linked_prose(longest)))
-            if chance(0.2):
-                parts.append(self._insert())
-            if chance(0.08):
-                parts.append(
-                    self._furniture(pick(("advert", "sidebar", "teaser", "form", "notice")))
-                )
-            if chance(0.06):
-                parts[-2:] = [f"<section>{''.join(parts[-2:])}</section>"]
-        body = self._element("content", "".join(parts)) if chance(0.3) else "".join(parts)
-        title = pick(("<h1>{}</h1>",) * 5 + ("<h2>{}</h2>", "", "")).format(headline)
-        title += self._furniture("byline") if title and chance(0.2 * self.candour) else ""
+        paragraph = pick(
+            ("<p>{}</p>",) * 6 + ("<div>{}</div>",) * 2 + ("<div><p>{}</p></div>", "{}<br>")
+        )
+        longest = pick((20, 100, 150, 150, 150, 300))
+        if chance(0.15):
+            parts = (self._passage(paragraph, longest, 3) for _ in range(pick((2, 3, 5))))
+            body = "".join(f"<section><h2>{self._prose(1, 9)}</h2>{p}</section>" for p in parts)
+        else:
+            body = self._passage(paragraph, longest, pick((1, 2, 4, 6, 10, 10, 16, 40)))
+        body = self._element("content", body) if chance(0.3) else body
+        title = pick(("<h1>{}</h1>",) * 4 + ("<h2>{}</h2>", "", "", "")).format(headline)
+        title += self._embedded("byline") if title and chance(0.2) else ""
         title = self._element("header", title) if chance(0.2) else title
-        ending = self._some(0.1, "teaser", "footer", "comment")
-        if chance(0.2):
+        ending = "".join(self._embedded(k) for k in ("teaser", "footer", "comment") if chance(0.1))
+        if chance(0.15):
             return f"<body {LABEL_ATTRIBUTE}>{title}{body}"
         kind = pick(("article", "article", "content", "main"))
         return self._element(kind, title + body + ending, "yes")
 
+    def _passage(self, paragraph: str, longest: int, most_paragraphs: int) -> str:
+        parts = []
+        for _ in range(self.random.randint(1, most_paragraphs)):
+            parts.append(paragraph.format(self._linked_prose(5 if self._chance(0.2) else longest)))
+            if self._chance(0.15):
+                parts.append(self._insert())
+            if self._chance(0.1):
+                kinds = "advert", "sidebar", "teaser", "form", "notice"
+                parts.append(self._embedded(self.random.choice(kinds)))
+        return "".join(parts)
+
+    def _embedded(self, kind: str) -> str:
+        """Furniture within an article. Unless its markup gives it away, it would be part of it."""
+        return self._furniture(kind) if self.candour == 1 or kind == "teaser" else ""
+
     def _insert(self) -> str:
         """A part of an article that is not a paragraph."""
         text, rows = self._linked_prose, range(self.random.randint(2, 4))
@@ -142,7 +154,7 @@ class Composer:
                 ("{}", "<a>{}</a> | "), ("{}", "<p><a>{}</a>")
             )
         )
-        count = self.random.randint(2, 6)
+        count = self.random.randint(2, 40 if self._chance(0.03) else 6)
         return frame.format("".join(item.format(self._phrase(most_words)) for _ in range(count)))
 
     def _element(self, kind: str, inner: str, label: str | None = None) -> str:
@@ -165,7 +177,7 @@ class Composer:
         return "".join(self._furniture(kind) for kind in shuffled if self._chance(probability))
 
     def _linked_prose(self, most: int) -> str:
-        text = self._prose(1 if self._chance(0.2) else most // 6 + 1, most)
+        text = self._prose(1 if self._chance(0.3) else most // 6 + 1, most)
         if self._chance(0.2):
             return f"{text} <a>{self._prose(1, 4)}</a> {self._prose(1, 9)}"
         return text
