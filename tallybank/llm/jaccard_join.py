@@ -1,10 +1,10 @@
 """An exact Jaccard self-join on word shingles, by count-vector R-trees.
 
-The sets are divided into ``neighbourhoods``, and these are cut into *tiles* that fit one task. A task
-indexes a tile's count vectors in an R-tree, searches it for each set of the same or another tile,
-and verifies the pairs that survive the bound on their real shingles. It returns a spanning forest,
-never the pairs, and it skips pairs that are connected already. A huge group of near copies is thus
-merged tile by tile, and its tiles are never compared with each other.
+The sets are divided into ``neighbourhoods``, and these are cut into *tiles* that fit one task. A
+task indexes a tile's count vectors in an R-tree, searches it for each set of the same or another
+tile, and verifies the pairs that survive the bound on their real shingles. It returns a spanning
+forest, never the pairs, and it skips pairs that are connected already. A huge group of near copies
+is thus merged tile by tile, and its tiles are never compared with each other.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tallybank.llm.batches import offsets_of, ranges
 from tallybank.llm.count_tree import CountTree, count_vectors, is_similar
-from tallybank.llm.neighbourhoods import neighbourhoods, row_key, sieve, sketches
+from tallybank.llm.neighbourhoods import candidate_sets, neighbourhoods, row_key, sieve
+from tallybank.llm.selection import with_suspicion, without
 from tallybank.operators.common.components import star_forest, with_component
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.sources.scratch import materialize, materialize_result
@@ -39,8 +40,8 @@ def similar_documents(
 ) -> DataFrame:
     """For each row, ``doc_id``, ``n_shingles``, ``component_id`` and the hash ``row_key``.
 
-    A document's set is its distinct runs of ``k`` words; fewer words are one run. Two documents link
-    if their sets' intersection is at least ``percent`` of their union, ties included, and
+    A document's set is its distinct runs of ``k`` words; fewer words are one run. Two documents
+    link if their sets' intersection is at least ``percent`` of their union, ties included, and
     ``component_id`` is the lowest ``doc_id`` that links lead to. ``is_first`` marks the row that
     stands for its component. ``count_links`` adds ``n_links``, the number of rows linked directly;
     that takes a comparison for every pair within a group of near copies.
@@ -53,13 +54,13 @@ def similar_documents(
         raise ValueError("k must be positive and percent between 1 and 100")
 
     def join() -> DataFrame:
-        rows = sketches(documents, k, percent)
+        rows = sieve(documents, k, percent)
         copies = rows.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
-        sets = sieve(documents, rows, k, percent)
+        sets = candidate_sets(documents, rows, k)
         members = neighbourhoods(sets, percent)
         tiles = TileJoin(sets, percent, tile_shingles, copies if count_links else None)
         links = tiles.all_links(members) if count_links else tiles.spanning_links(members)
-        placed = with_component(rows.drop("shingles"), "set_id", _components(links), "component")
+        placed = with_component(rows, "set_id", _components(links), "component")
         if count_links:
             linked = union_all([links, copies.selectExpr("set_id", "copies - 1 AS n_links")])
             totals = linked.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
@@ -71,15 +72,15 @@ def similar_documents(
 
 def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     """One row of each component, that with the lowest ``doc_id``, with all its columns."""
-    firsts = similar_documents(documents, **settings).where("is_first")
-    kept = materialize(firsts.groupBy("row_key").count())
+    rows = similar_documents(documents, **settings).groupBy("row_key", "is_first").count()
+    surplus = materialize(rows.where("NOT is_first OR count > 1"))
+    singles = without(documents, row_key(), surplus.select("row_key"))
+    if (repeated := surplus.where("is_first")).isEmpty():
+        return singles
+    # A first row that is there several times over has gone altogether, and comes back once.
     keyed = documents.select(F.struct("*").alias("row"), row_key())
-    rows = skew_join(keyed, kept.where("count = 1"), "row_key", "left_semi")
-    # Only a row that is there several times over needs the further shuffle that picks one.
-    if not (repeated := kept.where("count > 1")).isEmpty():
-        twins = skew_join(keyed, repeated, "row_key", "left_semi")
-        rows = rows.unionByName(twins.dropDuplicates(["row_key"]))
-    return rows.select("row.*")
+    twins = skew_join(keyed, repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return singles.union(twins.select("row.*"))
 
 
 class TileJoin:
@@ -94,8 +95,8 @@ class TileJoin:
         """Enough links to connect each component.
 
         Each tile is joined with itself. Where a neighbourhood has several, the roots of the groups
-        found go on to a round of their own, until they fit one tile. Whatever is still apart in such
-        a neighbourhood is then compared in full.
+        found go on to a round of their own, until they fit one tile. Whatever is still apart in
+        such a neighbourhood is then compared in full.
         """
         rounds, active, crowded = [], members, None
         while True:
@@ -109,7 +110,9 @@ class TileJoin:
             active = split.join(rounds[-1].where("set_id = root"), "set_id", "left_semi")
         if crowded:
             stars = _components(union_all(rounds))
-            rounds.append(self._between_tiles(with_component(crowded, "set_id", stars, "component")))
+            rounds.append(
+                self._between_tiles(with_component(crowded, "set_id", stars, "component"))
+            )
         return union_all(rounds)
 
     def all_links(self, members: DataFrame) -> DataFrame:
@@ -119,8 +122,8 @@ class TileJoin:
     def _between_tiles(self, members: DataFrame) -> DataFrame:
         """Join each pair of tiles of a neighbourhood that may hold a link between two components.
 
-        This is the top level of the index. A large component gets tiles of its own, which are not
-        paired with each other, and tiles hold sets of like size, so that their sizes rule out pairs.
+        This is the top level of the index. Sets of like size form a block, and two blocks meet only
+        if their sizes allow a link. A large component gets blocks of its own, which do not meet.
         """
         large = (
             members.groupBy("component")
@@ -131,7 +134,7 @@ class TileJoin:
         size_class = F.floor(F.log("size") / math.log(200 / self.percent))
         classed = skew_join(members, large, "component", "left").withColumn("class", size_class)
         tiled = self._tiled(classed, ["hood", "only_component", "class"])
-        boxes = tiled.groupBy("hood", "tile", "only_component").agg(
+        boxes = tiled.groupBy("hood", "block", "n_tiles", "only_component").agg(
             F.min("size").alias("least"), F.max("size").alias("most")
         )
         may_link = f"""
@@ -139,10 +142,14 @@ class TileJoin:
             AND 100 * least(a.most, b.most) >= {self.percent} * greatest(a.least, b.least)
         """
         pairs = boxes.alias("a").join(boxes.alias("b"), F.expr(may_link))
-        return self._join(tiled.join(pairs.selectExpr("a.tile", "b.tile AS other"), "tile"))
+        partners = pairs.selectExpr("a.block", "b.block AS other_block", "b.n_tiles AS n_others")
+        visits = skew_join(tiled, partners, "block").selectExpr(
+            "*", "explode(sequence(0L, n_others - 1)) AS part"
+        )
+        return self._join(visits.withColumn("other", F.xxhash64("other_block", "part")))
 
     def _tiled(self, members: DataFrame, keys: list[str], salt: int = 0) -> DataFrame:
-        """Add ``tile``: the sets that agree in ``keys`` are dealt to as many as their weight needs."""
+        """Add ``tile``: a ``block`` of sets that agree in ``keys`` gets as many as it needs."""
         blocks = members.withColumn("block", F.xxhash64(F.to_json(F.struct(*keys))))
         needed = F.ceil(F.sum(F.least(_weight(), F.lit(self.tile_shingles))) / self.tile_shingles)
         counted = skew_join(blocks, blocks.groupBy("block").agg(needed.alias("n_tiles")), "block")
@@ -150,15 +157,17 @@ class TileJoin:
         return materialize(counted.withColumn("tile", F.xxhash64("block", part)))
 
     def _join(self, assigned: DataFrame) -> DataFrame:
-        """Bring each set to the task for its ``tile`` and each ``other`` tile, and join them there."""
+        """Bring each set to the task that joins its ``tile`` with an ``other``."""
         percent, counting = self.percent, self.counting
-        rows = assigned.select("set_id", "tile", "other", "component").join(self.payload, "set_id")
+        needed = with_suspicion(self.payload, assigned.select("set_id")).where("suspect")
+        rows = assigned.select("set_id", "tile", "other", "component").join(needed, "set_id")
         pairs = rows.select(
             "*", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b")
         )
         return materialize(
             pairs.groupBy("a", "b").applyInArrow(
-                lambda sets: _link_sets(sets, percent, counting), "set_id long, root long, n_links long"
+                lambda sets: _link_sets(sets, percent, counting),
+                "set_id long, root long, n_links long",
             )
         )
 
@@ -177,7 +186,9 @@ def _link_sets(sets: pa.Table, percent: int, counting: bool) -> pa.Table:
     tokens = shingles.flatten().dictionary_encode().indices.to_numpy()
     holders = np.bincount(tokens)
     # The most typical set asks first: it connects the most, and so becomes the root.
-    typical_first = np.argsort(-np.add.reduceat(holders[tokens], starts[:-1]) / sizes, kind="stable")
+    typical_first = np.argsort(
+        -np.add.reduceat(holders[tokens], starts[:-1]) / sizes, kind="stable"
+    )
 
     indexed = np.flatnonzero(tile == b)
     tree, held = CountTree(points[indexed]), np.zeros(len(holders), bool)

@@ -1,7 +1,7 @@
 """Dividing the shingle sets of a corpus into neighbourhoods that no similar pair crosses.
 
-Both steps are exact filters: they rule out only what cannot reach the similarity. Equal sets are one
-set, named by a hash of its content, so exact copies are compared once. Shingles are only ever
+Both steps are exact filters: they rule out only what cannot reach the similarity. Equal sets are
+one set, named by a hash of its content, so exact copies are compared once. Shingles are only ever
 counted or looked up, which tasks can do in parts however common a shingle is.
 """
 
@@ -12,17 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybank.functions.bitmaps import bit_of, is_set, word_of
 from tallybank.llm.batches import chunks, select, to_lists
+from tallybank.llm.selection import with_suspicion
 from tallybank.llm.words import shingle_sets
 from tallybank.operators.common.components import star_forest
 from tallybank.operators.common.frames import skew_join
-from tallybank.sources.scratch import materialize
+from tallybank.sources.scratch import materialize, materialize_result
 
 # The sieve looks at this many times the share of a set's shingles that a similar set may lack.
 SIEVE_MARGIN = 1.3
-# The size of the broadcast filter for the rows that pass the sieve: two million 64-bit words at most.
-FILTER_BITS = 1 << 27
 
 
 def row_key() -> Column:
@@ -54,45 +52,44 @@ def shingled(documents: DataFrame, k: int, share: float = 1.0) -> DataFrame:
     )
 
 
-def sketches(documents: DataFrame, k: int, percent: int) -> DataFrame:
-    """The written table of all rows, with as many of their shingles as the sieve needs."""
-    return _numbered(shingled(documents, k, SIEVE_MARGIN * (100 - percent) / 100))
-
-
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Write rows with a ``number`` each. Beside every shingle, it takes far less room than a hash."""
+    """Write rows with a ``number`` each, which takes far less room beside a shingle than a hash."""
     return materialize(rows.withColumn("number", F.monotonically_increasing_id()))
 
 
-def sieve(documents: DataFrame, sketched: DataFrame, k: int, percent: int) -> DataFrame:
-    """The distinct sets that may have a partner, with all their ``shingles``.
+def sieve(documents: DataFrame, k: int, percent: int) -> DataFrame:
+    """Each row's ``set_id`` and ``size``, and whether it ``may_link`` with another.
 
-    A set has none if more of its shingles are its alone than a partner could lack. Sketches hold
-    every occurrence of the shingles they cover, so they prove this for most of a corpus at a third
-    of the cost; a set for which they prove nothing stays.
+    It cannot if more of its shingles are its alone than a partner could lack. All occurrences of
+    the shingles in a third of the hash range are counted, which proves this for most of a corpus. A
+    row for which it proves nothing may link.
     """
-    private = (
-        sketched.selectExpr("number", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(F.min("number").alias("number"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("number")
-        .agg(F.count("*").alias("n_private"))
-    )
-    wanted = materialize(
-        sketched.join(private, "number", "left")
-        .where(f"size > 0 AND 100 * (size - coalesce(n_private, 0)) >= {percent} * size")
-        .groupBy("set_id")
-        .agg(F.min("row_key").alias("row_key"))
-    )
-    # A bitmap of fixed size drops other rows as they are scanned; the join drops any it lets through.
-    slot = f"pmod(row_key, {FILTER_BITS})"
-    word = F.expr(word_of(slot)).alias("word")
-    bitmap = wanted.groupBy(word).agg(F.expr(f"bit_or({bit_of(slot)}) AS bits"))
-    keyed = documents.select("doc_id", "text", row_key()).select("*", word)
-    likely = keyed.join(F.broadcast(bitmap), "word").where(is_set("bits", slot))
-    sets = shingled(likely, k).select("set_id", "size", "shingles").dropDuplicates(["set_id"])
-    return _numbered(sets.join(wanted, "set_id", "left_semi"))
+
+    def sieved() -> DataFrame:
+        sketches = _numbered(shingled(documents, k, SIEVE_MARGIN * (100 - percent) / 100))
+        private = (
+            sketches.selectExpr("number", "explode(shingles) AS shingle")
+            .groupBy("shingle")
+            .agg(F.min("number").alias("number"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("number")
+            .agg(F.count("*").alias("n_private"))
+        )
+        may_link = f"size > 0 AND 100 * (size - coalesce(n_private, 0)) >= {percent} * size"
+        return sketches.join(private, "number", "left").selectExpr(
+            "doc_id", "row_key", "set_id", "size", f"{may_link} AS may_link"
+        )
+
+    return materialize_result(documents.sparkSession, sieved)
+
+
+def candidate_sets(documents: DataFrame, sieved: DataFrame, k: int) -> DataFrame:
+    """The distinct sets that may link, each with all its ``shingles``."""
+    one_each = sieved.where("may_link").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
+    wanted = materialize(one_each)
+    texts = with_suspicion(documents.select("doc_id", "text", row_key()), wanted.select("row_key"))
+    sets = shingled(texts.where("suspect"), k).select("set_id", "size", "shingles")
+    return _numbered(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
 def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
@@ -100,8 +97,8 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
 
     With shingles ordered rarest first, the first one that two similar sets share comes early in
     both, and earlier still in the smaller (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). Sets that meet in that way are neighbours. Boilerplate comes late in
-    the order, so it does not bring strangers together.
+    Duplicate Detection", 2008). Sets that meet in that way are neighbours. Boilerplate comes late
+    in the order, so it does not bring strangers together.
     """
     postings = sets.selectExpr("number", "explode(shingles) AS shingle")
     shared = materialize(
@@ -113,7 +110,7 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     rank = ["holders", "first_holder"]
     commonest_first = Window.partitionBy("number").orderBy(*map(F.desc, rank))
     early = materialize(
-        skew_join(postings, shared, "shingle")
+        postings.join(shared, "shingle")
         .groupBy("number", *rank)
         .count()
         .join(sets.drop("shingles"), "number")
