@@ -40,7 +40,7 @@ from tallybank.llm.batches import (
     to_binary,
 )
 from tallybank.llm.huffman import CanonicalCode, code_lengths
-from tallybank.llm.tokenizing import Vocabulary, tokenize
+from tallybank.llm.tokenizing import Vocabulary, id_and_text, token_kernel
 from tallybank.sources import filesystem
 from tallybank.sources.scratch import materialize, scratch_scope
 
@@ -68,15 +68,14 @@ def write_token_files(
 
     Documents are coded before they are sorted, so only compressed bytes are shuffled.
 
-    Every row is written, repeated ones too. A null or empty text is ``end_id`` alone, and a long one
-    is never cut. Rows without a ``doc_id`` come first; rows that share one are ordered by their
+    Every row is written, repeated ones too. A null or empty text is ``end_id`` alone, and a long
+    one is never cut. Rows without a ``doc_id`` come first; rows that share one are ordered by their
     content. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = documents.sparkSession
     folder = filesystem.absolute(spark, folder)
     with scratch_scope(spark):
-        tokens = materialize(tokenize(documents, vocabulary, end_id))
-        counts = _id_counts(tokens, vocabulary)
+        tokens, counts = _tokens_and_counts(documents, vocabulary, end_id)
         lengths = code_lengths(counts, max_code_bits)
 
         def write(batches):
@@ -157,21 +156,34 @@ def _blocks(offsets: np.ndarray, block_tokens: int) -> tuple[np.ndarray, np.ndar
     return ranges(offsets[:-1], counts, block_tokens), counts
 
 
-def _id_counts(tokens: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each id occurs. No more rows are collected than the vocabulary has ids."""
-    size, dtype = vocabulary.size, vocabulary.dtype
-
-    def count(batches):
-        counts = np.zeros(size, np.int64)
-        for chunk in chunks(batches, "ids"):
-            counts += np.bincount(from_binary(chunk["ids"], dtype)[0], minlength=size)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+def _tokens_and_counts(
+    documents: DataFrame, vocabulary: Vocabulary, end_id: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The written table of each document's ``ids``, and how often each id occurs in it.
 
-    totals = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n")
+    Each task writes its counts as a last row, so that the ids need not be read again to count them.
+    No more rows are collected than the vocabulary has ids.
+    """
+    size, dtype = vocabulary.size, vocabulary.dtype
+    encode = token_kernel(documents.sparkSession, vocabulary, end_id)
+
+    def encode_and_count(batches):
+        counts, layout = np.zeros(size, np.int64), None
+        for batch in encode(batches):
+            counts += np.bincount(from_binary(batch["ids"], dtype)[0], minlength=size)
+            batch = batch.append_column("counts", pa.nulls(len(batch), pa.list_(pa.int64())))
+            layout = batch.schema
+            yield batch
+        if layout is not None:
+            yield pa.RecordBatch.from_pylist([{"counts": counts}], layout)
+
+    columns = "doc_id long, ids binary, counts array<long>"
+    written = materialize(id_and_text(documents).mapInArrow(encode_and_count, columns))
+    per_task = written.selectExpr("posexplode(counts) AS (id, n)").where("n > 0")
     counts = np.zeros(size, np.int64)
-    for token_id, total in totals.collect():
+    for token_id, total in per_task.groupBy("id").sum("n").collect():
         counts[token_id] = total
-    return counts
+    return written.where("counts IS NULL").drop("counts"), counts
 
 
 def _shard_bounds(tokens: DataFrame, n_shards: int) -> np.ndarray:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -48,7 +49,7 @@ class Vocabulary:
 
 
 def _splits_at_spaces(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose tokens never run on into the next word."""
+    """Whether this is a plain byte-level tokenizer, whose tokens never span two words."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         not settings.get("normalizer")
@@ -78,17 +79,22 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = from_binary(texts)
-        cuts = _word_boundaries(data, offsets)
-        # A text that spells a special token stays whole, so that the library recognises it.
-        for special in self.tokenizer.get_added_tokens_decoder().values():
-            if data.tobytes().find(special.content.encode()) >= 0:
-                whole = np.asarray(pc.match_substring(texts, special.content).fill_null(False))
-                rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-                cuts = np.union1d(cuts[:-1][~whole[rows]], offsets)
+        cuts = self._sparing_special_tokens(_word_boundaries(data, offsets), data, offsets)
         words = to_binary(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _sparing_special_tokens(
+        self, cuts: np.ndarray, data: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """A text that spells a special token stays whole, so that the library recognises it."""
+        for special in self.tokenizer.get_added_tokens_decoder().values():
+            if special.content.encode() in data.tobytes():
+                whole = np.asarray(pc.match_substring(to_binary(data, offsets), special.content))
+                rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
+                cuts = np.union1d(cuts[:-1][~whole[rows]], offsets)
+        return cuts
+
     def _forget(self) -> None:
         self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
@@ -99,11 +105,12 @@ class WordEncoder:
         rows = np.full(len(words), -1)
         rows[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         data, offsets = from_binary(words)
+        # In the order of their first bytes, the words that start with a space are side by side.
         unknown = np.flatnonzero(rows < 0)
         unknown = unknown[np.argsort(data[offsets[unknown]], kind="stable")]
         rows[unknown], new = len(self.words) + np.arange(len(unknown)), words.take(unknown)
-        self.words = pa.concat_arrays([self.words, new])
         self.ids = pa.concat_arrays([self.ids, self._encode_apart(new)])
+        self.words = pa.concat_arrays([self.words, new])
         return self.ids.take(rows)
 
     def _encode_apart(self, words: pa.Array) -> pa.Array:
@@ -165,10 +172,20 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataF
 
     The ids are packed as ``vocabulary.dtype``. A null text is empty and gives ``end_id`` alone.
     """
+    encode = token_kernel(documents.sparkSession, vocabulary, end_id)
+    return id_and_text(documents).mapInArrow(encode, "doc_id long, ids binary")
+
+
+def id_and_text(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), "text")
+
+
+def token_kernel(spark: SparkSession, vocabulary: Vocabulary, end_id: int) -> Callable:
+    """The function with which a task of ``tokenize`` turns batches of texts into batches of ids."""
     if not 0 <= end_id < vocabulary.size:
         raise ValueError(f"the end id {end_id} is not in a vocabulary of {vocabulary.size} ids")
     # A worker keeps a broadcast value from task to task, and with it the words its encoder knows.
-    shared = documents.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
+    shared = spark.sparkContext.broadcast({"definition": vocabulary.definition})
     dtype, kind = vocabulary.dtype, WordEncoder if vocabulary.splits_at_spaces else TextEncoder
 
     def encode(batches):
@@ -182,8 +199,7 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataF
             packed = to_binary(ended, offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": packed})
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return encode
 
 
 def _whole_text_tokenizer(definition: str) -> Tokenizer:
