@@ -20,9 +20,9 @@ from tallybank.llm.batches import chunks, from_binary, offsets_of, to_binary, to
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A task forgets the words it has encoded once it knows this many bytes' worth of them.
-MEMORY_BYTES = 48 << 20
-CHUNK_BYTES = 6 << 20
+# A worker forgets the words it has encoded once it knows this many bytes' worth of them.
+MEMORY_BYTES = 32 << 20
+CHUNK_BYTES = 3 << 20
 WORDS_PER_STRING, STRINGS_PER_CALL = 64, 64
 
 
@@ -75,6 +75,7 @@ class WordEncoder:
         spellings = tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
         self.token_bytes[list(spellings.values())] = list(map(len, spellings))
+        self.dtype = np.min_scalar_type(len(self.token_bytes))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +97,8 @@ class WordEncoder:
         return cuts
 
     def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        id_type = pa.from_numpy_dtype(self.dtype)
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(id_type))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self.words.nbytes + self.ids.nbytes > MEMORY_BYTES:
@@ -128,7 +130,7 @@ class WordEncoder:
                 add_special_tokens=False,
             )
             flat += encoding.ids
-        ids = np.array(flat, np.uint32)
+        ids = np.array(flat, self.dtype)
         # Tokens spell their words byte for byte, so a word's last token ends where the word does.
         return to_lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), ends))
 
