@@ -22,9 +22,9 @@ def star_forest(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataF
     """Turn ``(higher, lower)`` links into one from each node to the lowest of its component."""
     links = materialize(links.select("higher", "lower"))
     tasks = links.count() // links_per_task + 1
-    # At first either end may be a hub, so the links are dealt by both. From then on a hub is the
+    # At first either end may be a hub, so the links are dealt in turn. From then on a hub is the
     # lower end of its links, and a node is the higher end of at most one link per task.
-    dealt = links.repartition(tasks, "higher", "lower")
+    dealt = links.repartition(tasks)
     while True:
         links = materialize(_merge_within_partitions(dealt))
         nodes = (
