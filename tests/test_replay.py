@@ -7,7 +7,7 @@ import pytest
 from tallybank import open_snapshot
 from tallybank.operators.changes import replay
 from tallybank.plans import changes
-from tests.support.banks import complete, tuples, write_rows
+from tests.support.banks import tuples, write_bank, write_rows
 from tests.support.commands import CREDIT, TYPES, command, issue, load, posting
 from tests.support.one_by_one import OneByOne
 from tests.support.outcomes import assert_same_outcomes, assert_same_tables
@@ -55,47 +55,8 @@ STORY = [
 ]
 
 
-@pytest.mark.parametrize("ends", [[len(STORY)], [4, len(STORY)]], ids=["whole", "cut"])
-def test_new_rows_can_be_used_at_once_and_no_id_comes_twice(
-    spark, make_bank, output_dir, tmp_path, ends
-):
-    commands = [given for given, *_ in STORY]
-    bank = make_bank(**TWO_BRANCHES, bank_commands=commands)
-    for end in ends:
-        write_rows(journal := tmp_path / f"{end}.parquet", "bank_commands", commands[:end])
-        outcomes = changes.apply_command_journal(spark, bank, output_dir, journal)
-    assert tuples(outcomes.orderBy("seq"), "reason", "row_id") == [step[1:] for step in STORY]
-    model = OneByOne(bank, real_ids=True)
-    model.run(complete("bank_commands", commands))
-    assert_same_tables(open_snapshot(spark, output_dir), model, bank)
-
-
-def test_closing_a_branch_does_not_free_its_requests_ids(spark, make_bank, output_dir):
-    commands = [command("delete_branch", branch_id=2), opening(1)]
-    requests = [{"branch_id": 2, "employee_id": None}]
-    bank = make_bank(**TWO_BRANCHES, service_requests=requests, bank_commands=commands)
-    changes.delete_branches(spark, bank, output_dir)
-    assert tuples(changes.append_service_requests(spark, bank, output_dir), "request_id") == [(2,)]
-
-
-def test_later_passes_decide_only_what_a_deletion_affects(spark, make_bank, monkeypatch):
-    commands = [
-        *[opening(1)] * 20, command("delete_branch", branch_id=2), opening(2), update(21, 1)
-    ]
-    again, find = [], replay.affected_commands
-
-    def watched(*arguments):
-        again.append(sorted(tuples(affected := find(*arguments))))
-        return affected
-
-    monkeypatch.setattr(replay, "affected_commands", watched)
-    outcomes = changes.apply_command_journal(
-        spark, make_bank(**TWO_BRANCHES, bank_commands=commands)
-    )
-    assert again == [[(22,), (23,)]] == [sorted(tuples(outcomes.where("NOT accepted"), "seq"))]
-
-
-def test_a_journal_in_which_everything_meets_everything(spark, make_bank, output_dir):
+def tangled_bank():
+    """Few keys and many commands, so that rows keep being made, used, deleted and made again."""
     dice = random.Random(11)
 
     def any_of(count):
@@ -122,14 +83,71 @@ def test_a_journal_in_which_everything_meets_everything(spark, make_bank, output
             ]
         )
 
-    bank = make_bank(
-        cities=[{}],
-        branches=[{}] * 6,
-        employees=[{"branch_id": n} for n in range(1, 7)],
-        customers=[{}] * 6,
-        bank_commands=[random_command(n) for n in range(120)],
-    )
+    return {
+        "cities": [{}],
+        "branches": [{}] * 6,
+        "employees": [{"branch_id": n} for n in range(1, 7)],
+        "customers": [{}] * 6,
+        "bank_commands": [random_command(n) for n in range(120)],
+    }
+
+
+@pytest.fixture(scope="module")
+def replays(spark, background, tmp_path_factory):
+    """Replays side by side, each in one run or more: its outcomes, bank and output folder."""
+
+    def run(folder, tables, ends):
+        bank = write_bank(folder / "bank", **tables)
+        for end in ends:
+            journal = folder / f"{end}.parquet"
+            write_rows(journal, "bank_commands", tables["bank_commands"][:end])
+            outcomes = changes.apply_command_journal(spark, bank, folder / "output", journal)
+        return outcomes, bank, folder / "output"
+
+    story = TWO_BRANCHES | {"bank_commands": [given for given, *_ in STORY]}
+    cases = {
+        "whole": (story, [None]), "cut": (story, [4, None]), "tangled": (tangled_bank(), [None])
+    }
+    return {
+        name: background.submit(run, tmp_path_factory.mktemp(name), *case)
+        for name, case in cases.items()
+    }
+
+
+@pytest.mark.parametrize("case", ["whole", "cut"])
+def test_new_rows_can_be_used_at_once_and_no_id_comes_twice(replays, case):
+    outcomes, _, _ = replays[case].result()
+    assert tuples(outcomes.orderBy("seq"), "reason", "row_id") == [step[1:] for step in STORY]
+
+
+@pytest.mark.parametrize("case", ["whole", "cut", "tangled"])
+def test_verdicts_ids_and_tables_are_those_of_one_command_at_a_time(spark, replays, case):
+    outcomes, bank, output_dir = replays[case].result()
     model = OneByOne(bank, real_ids=True)
-    outcomes = changes.apply_command_journal(spark, bank, output_dir)
     assert_same_outcomes(outcomes, model.run(model.commands(*replay.KINDS)))
     assert_same_tables(open_snapshot(spark, output_dir), model, bank)
+
+
+def test_closing_a_branch_does_not_free_its_requests_ids(spark, make_bank, output_dir):
+    commands = [command("delete_branch", branch_id=2), opening(1)]
+    requests = [{"branch_id": 2, "employee_id": None}]
+    bank = make_bank(**TWO_BRANCHES, service_requests=requests, bank_commands=commands)
+    changes.delete_branches(spark, bank, output_dir)
+    assert tuples(changes.append_service_requests(spark, bank, output_dir), "request_id") == [(2,)]
+
+
+def test_later_passes_decide_only_what_a_deletion_affects(spark, make_bank, monkeypatch):
+    commands = [
+        *[opening(1)] * 20, command("delete_branch", branch_id=2), opening(2), update(21, 1)
+    ]
+    again, find = [], replay.affected_commands
+
+    def watched(*arguments):
+        again.append(sorted(tuples(affected := find(*arguments))))
+        return affected
+
+    monkeypatch.setattr(replay, "affected_commands", watched)
+    outcomes = changes.apply_command_journal(
+        spark, make_bank(**TWO_BRANCHES, bank_commands=commands)
+    )
+    assert again == [[(22,), (23,)]] == [sorted(tuples(outcomes.where("NOT accepted"), "seq"))]
