@@ -1,28 +1,46 @@
-"""Picking documents by a table of 64-bit hashes, without shuffling the texts of all the others."""
+"""Picking rows by a table of 64-bit hashes, without shuffling the texts of all the others.
+
+The hashes go into a Bloom filter that keeps all bits of a key in one word (Putze et al., "Cache-,
+Hash- and Space-Efficient Bloom Filters", 2007). It is a table of *pages*, arrays of such words, and
+is broadcast, so a row is tested in the task that reads it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybank.functions.bitmaps import bit_of, is_set, word_of
+from tallybank.functions.bitmaps import bit_of
 from tallybank.operators.common.frames import skew_join
 from tallybank.sources.scratch import materialize
 
-# However many keys there are, the broadcast bitmap has at most half a million 64-bit words.
-FILTER_BITS = 1 << 25
+BITS_PER_KEY = 5
+PAGE_WORDS = 64
+# The filter has a word for each key, and then errs once in 10,000 tests, but it stops growing at
+# 64 MB. With fifty million keys it errs about twice in a hundred.
+MAX_PAGES = 1 << 17
 
 
 def with_suspicion(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``suspect``: true if the one column of ``keys`` has the row's value, and seldom if not.
 
-    The more keys, the more often it is true in vain, so an exact join has to follow.
+    An exact join has to follow. ``keys`` is read twice, so it should be a written table.
     """
-    slot = f"pmod({keys.columns[0]}, {FILTER_BITS})"
-    word = F.expr(word_of(slot)).alias("word")
-    bitmap = keys.groupBy(word).agg(F.expr(f"bit_or({bit_of(slot)}) AS bits"))
-    probed = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
-    return probed.selectExpr(*rows.columns, f"({is_set('bits', slot)}) IS TRUE AS suspect")
+    key, n_pages = keys.columns[0], min(keys.count() // PAGE_WORDS + 1, MAX_PAGES)
+    # Six bits of the hash choose each bit to set, and those left over choose the word.
+    mask = " | ".join(bit_of(f"shiftright({key}, {6 * n})") for n in range(BITS_PER_KEY))
+    place = f"pmod(shiftright({key}, {6 * BITS_PER_KEY}), {n_pages * PAGE_WORDS})"
+    page, word = F.expr(f"{place} DIV {PAGE_WORDS} AS page"), f"int({place} % {PAGE_WORDS})"
+    pages = (
+        keys.dropna()
+        .groupBy(page, F.expr(f"{word} AS word"))
+        .agg(F.expr(f"bit_or({mask}) AS bits"))
+        .groupBy("page")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS used"))
+        .selectExpr("page", f"transform(sequence(0, {PAGE_WORDS - 1}), n -> nvl(used[n], 0)) bits")
+    )
+    probed = rows.select("*", page).join(F.broadcast(pages), "page", "left")
+    return probed.selectExpr(*rows.columns, f"((({mask}) & ~bits[{word}]) = 0) IS TRUE AS suspect")
 
 
 def without(documents: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
