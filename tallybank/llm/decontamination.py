@@ -17,13 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.llm.expressions import find_all, let, text_or_empty
-from tallybank.llm.selection import without
+from tallybank.llm.selection import with_suspicion, without
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.sources.scratch import materialize, materialize_result
 
-# Seeds of the benchmark are broadcast in blocks of about this many, at some 300 bytes each.
-SEEDS_PER_BLOCK = 250_000
-
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -39,10 +36,7 @@ class Tolerance:
 
 
 def find_overlaps(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    tolerance: Tolerance = Tolerance(),
-    seeds_per_block: int = SEEDS_PER_BLOCK,
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
     """A row for each distinct text and benchmark item that overlap.
 
@@ -51,19 +45,18 @@ def find_overlaps(
     unchanged; one shorter than the solid mask is no evidence and matches nothing. Items with the
     same words count as one, under their lowest ``item_id``.
 
-    The corpus is never shuffled. It is scanned once for each block of benchmark seeds, and a hit is
-    verified in the task that finds it, because a seed carries the words around it.
+    The corpus is scanned once, however large the benchmark, and is never shuffled. Only the words
+    around a seed that passes a Bloom filter of the benchmark's go on. Equal excerpts are verified
+    once, so a passage that a million texts quote costs a single comparison with each item.
     """
 
     def overlaps() -> DataFrame:
         seeds = materialize(_benchmark_seeds(benchmark, tolerance))
-        n_blocks = seeds.count() // seeds_per_block + 1
-        block = F.pmod(F.xxhash64("item_key", "seed", "item_at"), F.lit(n_blocks))
-        found = (
-            materialize(_verified_hits(documents, seeds.where(block == number), tolerance))
-            for number in range(n_blocks)
-        )
-        return _best(union_all(found)).drop("item_key")
+        excerpts = materialize(_suspect_excerpts(documents, seeds, tolerance))
+        hits = skew_join(excerpts.drop("text_key").distinct(), seeds, "seed")
+        quoted = excerpts.select("text_key", "excerpt_key").distinct()
+        found = skew_join(quoted, _best(_verified(hits, tolerance), "excerpt_key"), "excerpt_key")
+        return _best(found, "text_key").drop("item_key")
 
     return materialize_result(documents.sparkSession, overlaps)
 
@@ -113,26 +106,32 @@ def _with_seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return places.selectExpr("*", f"stack({len(masks)}, {', '.join(seeds)}) AS seed")
 
 
+def _with_surroundings(places: DataFrame, window: int) -> DataFrame:
+    """Add ``around``, the words of all windows over the place, ``lead`` of which come before it."""
+    return places.withColumn("lead", F.least("at", F.lit(window - 1))).withColumn(
+        "around", F.expr(f"slice(words, at - lead + 1, lead + {window})")
+    )
+
+
 def _benchmark_seeds(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The seeds of the items. ``around`` has the words of all windows over a seed's first word."""
-    window = tolerance.window
     items = benchmark.groupBy(_word_hashes().alias("words")).agg(F.min("item_id").alias("item_id"))
-    return (
-        _with_seeds(items.withColumn("item_key", F.xxhash64("words")), tolerance.masks)
-        .where("seed IS NOT NULL")
-        .withColumn("lead", F.least("at", F.lit(window - 1)))
-        .selectExpr(
-            "seed",
-            "item_id",
-            "item_key",
-            "at AS item_at",
-            "lead",
-            f"slice(words, at - lead + 1, lead + {window}) AS around",
-        )
+    places = _with_seeds(items.withColumn("item_key", F.xxhash64("words")), tolerance.masks)
+    seeds = _with_surroundings(places.where("seed IS NOT NULL"), tolerance.window)
+    return seeds.select("seed", "item_id", "item_key", "lead", "around")
+
+
+def _suspect_excerpts(documents: DataFrame, seeds: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each ``seed`` that an item may have too, ``at`` its place in the ``words`` around it."""
+    texts = documents.select(F.xxhash64("text").alias("text_key"), _word_hashes().alias("words"))
+    places = with_suspicion(_with_seeds(texts, tolerance.masks), seeds.select("seed"))
+    excerpts = _with_surroundings(places.where("suspect"), tolerance.window)
+    return excerpts.selectExpr(
+        "text_key", "seed", "lead AS at", "around AS words", "xxhash64(lead, around) AS excerpt_key"
     )
 
 
-def _verified_hits(documents: DataFrame, seeds: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _verified(hits: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The hits around which excerpt and item agree well enough, with their ``similarity``."""
     window = F.least(F.size("around"), F.lit(tolerance.window))
     allowed = F.when(window == tolerance.window, tolerance.substitutions).otherwise(0)
     # Null where the item reaches beyond the text, and so for every window that does.
@@ -144,23 +143,11 @@ def _verified_hits(documents: DataFrame, seeds: DataFrame, tolerance: Tolerance)
 
         return F.array_max(F.transform(F.sequence(F.lit(1), F.size(equal) - window + 1), total))
 
-    texts = documents.select(F.xxhash64("text").alias("text_key"), _word_hashes().alias("words"))
-    hits = _with_seeds(texts, tolerance.masks).join(F.broadcast(seeds), "seed")
-    # Only the words around a hit go on, so a long text is not copied for each of its hits.
-    nearby = hits.withColumn("first", F.greatest(F.col("at") - F.col("lead"), F.lit(0))).selectExpr(
-        "text_key",
-        "item_id",
-        "item_key",
-        "around",
-        "lead",
-        "at - first AS at",
-        "slice(words, first + 1, size(around)) AS words",
-    )
-    scored = nearby.select("*", F.explode(F.array(let(agreement, best_window))).alias("equal"))
+    scored = hits.select("*", F.explode(F.array(let(agreement, best_window))).alias("equal"))
     overlapping = scored.where(F.col("equal") >= window - allowed)
-    return _best(overlapping.withColumn("similarity", F.col("equal") / window))
+    return overlapping.withColumn("similarity", F.col("equal") / window)
 
 
-def _best(overlaps: DataFrame) -> DataFrame:
-    pairs = overlaps.groupBy("text_key", "item_id", "item_key")
+def _best(overlaps: DataFrame, key: str) -> DataFrame:
+    pairs = overlaps.groupBy(key, "item_id", "item_key")
     return pairs.agg(F.max("similarity").alias("similarity"))

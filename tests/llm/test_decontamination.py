@@ -9,8 +9,13 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallybank.llm import jobs
-from tallybank.llm.decontamination import Tolerance, drop_contaminated, flag_contaminated
+from tallybank.llm import jobs, selection
+from tallybank.llm.decontamination import (
+    Tolerance,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
 from tests.llm.support import documents, odd_rows, prose, rows_of, sample_rows, with_clashes
 
 
@@ -39,8 +44,13 @@ def test_some_mask_fits_between_any_substitutions():
         assert any(placement.isdisjoint(changed) for placement in placements)
 
 
-@pytest.mark.parametrize("seeds_per_block", [10**6, 200])
-def test_flags_equal_those_of_all_window_pairs(spark, seeds_per_block):
+@pytest.mark.parametrize("oversized", [False, True])
+def test_flags_equal_those_of_all_window_pairs(spark, configure, monkeypatch, oversized):
+    if oversized:
+        # As for a benchmark that cannot be broadcast and fills up the Bloom filter.
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(selection, "MAX_PAGES", 1)
+        monkeypatch.setattr(selection, "PAGE_WORDS", 2)
     dice, items = random.Random(2), [prose(n, f"item {n}") for n in (4, 7, 13, 14, 30, 50)]
     texts = []
     for n in range(300):
@@ -49,17 +59,30 @@ def test_flags_equal_those_of_all_window_pairs(spark, seeds_per_block):
         leak = " ".join("other" if dice.random() < share else word for word in words)
         around = (prose(dice.choice([0, 0, 2, 20]), f"{n} {side}") for side in range(2))
         texts.append(f" {leak.upper().replace(' ', ', ', 3)}!\n".join(around))
-    flags = flag_contaminated(
-        documents(spark, enumerate(texts)),
-        _benchmark(spark, enumerate(items)),
-        seeds_per_block=seeds_per_block,
-    )
+    benchmark = _benchmark(spark, enumerate(items))
+    flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark)
     scores = [[plain_similarity(text, item) for item in items] for text in texts]
     wanted = [(n, any(own), np.count_nonzero(own), max(own)) for n, own in enumerate(scores)]
     assert rows_of(flags) == Counter(wanted)
     assert len({max(own) for own in scores}) == 5
 
 
+def test_a_large_benchmark_takes_one_scan_of_the_corpus(spark):
+    items = [prose(60, f"item {n}") for n in range(1200)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    table = documents(spark, [(1, prose(90, "clean")), (2, items[7]), (3, f"See {items[-1]}")])
+    found = find_overlaps(
+        table.mapInArrow(counted, table.schema), _benchmark(spark, enumerate(items))
+    )
+    assert rows_of(found, "item_id") == {(7,): 1, (1199,): 1} and rows_read.value == 3
+
+
 def test_odd_rows_go_by_their_own_text(spark):
     rows = odd_rows()
     tail, second = " ".join(rows[-1][1].split()[-15:]), prose(60, "second")
