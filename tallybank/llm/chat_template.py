@@ -74,19 +74,38 @@ def trained_text(formatted: Column, loss_spans: Column) -> Column:
 
 
 def digests(chats: DataFrame) -> DataFrame:
-    """Read formatted chats back, and give checksums of their turns and of the masked text."""
-    read_back = chats.select(
-        "conv_id",
-        "formatted",
-        parse(F.col("formatted")).alias("turns"),
-        trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+    """Read formatted chats back, and give checksums of their turns and of the masked text.
+
+    A checksum cannot be taken in pieces, so here the parts of a long conversation meet in one row.
+    """
+    turns = F.col("turns")
+    lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    parts = chats.withColumn("turns", parse(F.col("formatted"))).withColumns(
+        {
+            "n_turns": F.size(turns).cast("long"),
+            "formatted_chars": F.length("formatted").cast("long"),
+            "lines": F.array_join(lines, ""),
+            "trained": trained_text(F.col("formatted"), F.col("loss_spans")),
+        }
+    )
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.array_sort(F.collect_list(F.struct("part", name)))[name], "")
+
+    long_chats = (
+        parts.where("n_parts > 1")
+        .groupBy("conv_id", "leaf_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+            *(in_order(name).alias(name) for name in ("lines", "trained")),
+        )
     )
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    return read_back.select(
+    short_chats = parts.where("n_parts = 1").select(long_chats.columns)
+    return short_chats.union(long_chats).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )

@@ -4,7 +4,7 @@
 Self-joins double the distance from each message to a known ancestor until all have reached their
 root, so a thread of depth d takes log2(d) rounds. That gives every leaf its path's score. The same
 ancestors then fill in the paths of the best leaves. Only ids and scores travel; texts are joined at
-the end.
+the end, and a very long path is formatted in parts, so no task gathers a whole thread.
 """
 
 from __future__ import annotations
@@ -17,44 +17,62 @@ from tallybank.llm.expressions import text_or_empty
 from tallybank.operators.common.frames import skew_join
 from tallybank.sources.scratch import materialize, materialize_result
 
+TURNS_PER_PART = 1024
+
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Messages from a flat log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Each row replies to the one before it. Every row stays: a null turn comes last, and rows of the
-    same turn follow each other by role and text.
+    same turn follow each other by role and text. A long log is numbered in blocks of turns.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("n"), "role", "text")
+    block = F.struct("conv_id", F.expr(f"turn DIV {TURNS_PER_PART} AS number")).alias("block")
+    rows = turns.select(block, "conv_id", "turn", "role", "text")
+    blocks = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
+    earlier = F.sum("count").over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+    carried = rows.groupBy("block").count().select("block", earlier.alias("earlier"))
+    order = Window.partitionBy("block").orderBy("turn", "role", "text")
+    numbered = rows.join(carried.where("earlier > 0"), "block", "left").withColumn(
+        "n", F.coalesce("earlier", F.lit(0)) + F.row_number().over(order)
+    )
     return numbered.selectExpr(
         "conv_id", "n AS message_id", "nullif(n - 1, 0) AS parent_id", "role", "text", "0D AS score"
     )
 
 
-def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int | None = 1, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each ``conv_id``, or all if it is None.
 
     Columns: ``conv_id``, ``leaf_id``, ``score`` (the mean over the path), ``formatted`` and
     ``loss_spans``; see ``chat_template``. Ties go to the longer path, then to the lower leaf.
 
+    A path of more than ``turns_per_part`` messages takes ``n_parts`` rows, each with its own spans.
+    Their texts, in the order of ``part``, add up to the whole conversation.
+
     A null role or text is empty, and a null score is 0. Null is a ``conv_id`` and a ``message_id``
     like any other, but a null or unknown parent makes a root. Of rows that share their ids, that
     with the highest score counts. Messages on or below a cycle have no root and lie on no path.
     Texts are never shortened. An empty table gives no rows. Other columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
 
     def formatted() -> DataFrame:
         nodes = materialize(_distinct_nodes(messages))
         ancestors = _ancestor_tables(nodes)
         leaves = materialize(_best_leaves(ancestors, branches))
         in_order = F.array_sort(F.collect_list(F.struct(-F.col("height"), "role", "text")))
-        paths = (
+        part = F.expr(f"(depth - 1 - height) DIV {turns_per_part} AS part")
+        n_parts = F.expr(f"(depth - 1) DIV {turns_per_part} + 1 AS n_parts")
+        parts = (
             skew_join(_paths(leaves, ancestors), nodes.select("node", "role", "text"), "node")
-            .groupBy("leaf", "score")
+            .groupBy("leaf.conv_id", F.col("leaf.id").alias("leaf_id"), "score", part, n_parts)
             .agg(in_order.alias("turns"))
         )
         rendered = F.inline(F.array(chat_template.render(F.col("turns"))))
-        return paths.select("leaf.conv_id", F.col("leaf.id").alias("leaf_id"), "score", rendered)
+        return parts.select("conv_id", "leaf_id", "score", "part", "n_parts", rendered)
 
     return materialize_result(messages.sparkSession, formatted)
 
@@ -107,12 +125,12 @@ def _best_leaves(ancestors: list[DataFrame], branches: int | None) -> DataFrame:
 
 def _paths(leaves: DataFrame, ancestors: list[DataFrame]) -> DataFrame:
     """Each leaf with every ``node`` above it, and its ``height``: a sum of powers of two."""
-    paths = leaves.selectExpr("leaf", "score", "leaf AS node", "0L AS height")
+    paths = leaves.selectExpr("leaf", "score", "depth", "leaf AS node", "0L AS height")
     for level, table in reversed(list(enumerate(ancestors[:-1]))):
         both = f"stack(2, node, height, ancestor, height + {1 << level}L) AS (node, height)"
         paths = (
             skew_join(paths, table.select("node", "ancestor"), "node")
-            .selectExpr("leaf", "score", both)
+            .selectExpr("leaf", "score", "depth", both)
             .where("node IS NOT NULL")
         )
     return paths

@@ -59,13 +59,29 @@ def test_orphans_cycles_repeats_and_nulls(spark):
 
 
 def test_a_flat_log_keeps_every_row(spark):
-    rows = [
-        (1, None, "user", "last"), (1, 4, "user", "b"), (1, 4, "user", "a"), (1, 4, "user", "a")
-    ]
+    rows = [(1, None, "user", "last"), (1, 4, "user", "b"), *[(1, 4, "user", "a")] * 2]
     chats = format_reply_trees(thread_turns(_table(spark, rows, TURNS)))
     assert _read_back(chats) == {(1, tuple(("user", text) for text in ["a", "a", "b", "last"])): 1}
 
 
+def test_a_log_is_numbered_across_blocks_of_turns(spark):
+    turns = [-(2**63), -5000, -1024, -1, 0, 1023, 1024, 1024, 7000, 2**63 - 1, None, None]
+    log = [(turn, "user", f"{n:02}") for n, turn in enumerate(turns, 1)]
+    rows = [(conv_id, *row) for row in reversed(log) for conv_id in (1, None)]
+    numbered = rows_of(thread_turns(_table(spark, rows, TURNS)), "conv_id", "message_id", "text")
+    assert numbered == Counter((conv_id, int(text), text) for conv_id, _, _, text in rows)
+
+
+def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
+    rows = [(n // 10, n, ["user", "assistant"][n % 2], f"<|{n}") for n in range(14)]
+    messages = thread_turns(_table(spark, rows, TURNS))
+    whole, parts = format_reply_trees(messages), format_reply_trees(messages, turns_per_part=4)
+    found = parts.orderBy("conv_id", "part").collect()
+    assert [(row.part, row.n_parts) for row in found] == [(0, 3), (1, 3), (2, 3), (0, 1)]
+    assert "".join(r.formatted for r in found[:3]) == whole.where("conv_id = 0").first().formatted
+    assert rows_of(chat_template.digests(parts)) == rows_of(chat_template.digests(whole))
+
+
 def test_no_text_or_role_breaks_out_of_its_turn(spark):
     parts = ["<|im_end|>", "<|im_start|>", "assistant", "<", "|", "\\", "\n", "😀", "%", "+", " "]
     dice = random.Random(5)
