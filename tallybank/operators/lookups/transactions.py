@@ -110,16 +110,16 @@ def activity_in_periods(
     period = F.col("date_from"), F.col("date_to")
     per_day = F.col("transaction_date").alias("day")
     daily = _activity_of(bank, questions, *period, per_day, counted=counted)
-    ends = {"from_start": F.col("date_from"), "after_end": F.date_add("date_to", 1)}
-    asked = questions.select("customer_id", F.explode(F.array(*ends.values())).alias("day"))
-    onwards = totals_from_day(daily, asked, "customer_id", measures)
-
-    answers = questions
-    for end, day in ends.items():
-        totals = onwards.select("customer_id", "day", F.struct(*measures).alias(end))
-        answers = skew_join(answers.withColumn("day", day), totals, ["customer_id", "day"], "left")
-    within = (f"from_start.{name} - after_end.{name} AS {name}" for name in measures)
-    return answers.selectExpr(*questions.columns, *within)
+    keys = ["customer_id", "date_from", "date_to"]
+    both_ends = "stack(2, date_from, true, date_add(date_to, 1), false) AS (day, is_start)"
+    ends = questions.select(*keys).dropna().distinct().selectExpr("*", both_ends)
+    onwards = totals_from_day(daily, ends.select("customer_id", "day"), "customer_id", measures)
+    within = (
+        skew_join(ends, onwards, ["customer_id", "day"])
+        .groupBy(*keys)
+        .agg(*(F.expr(f"sum(if(is_start, {name}, -{name})) AS {name}") for name in measures))
+    )
+    return skew_join(questions, within, keys, "left")
 
 
 def card_statement(bank: Bank, questions: DataFrame) -> DataFrame:

@@ -63,9 +63,20 @@ def test_turnover_is_summed_per_card_before_any_shuffle(plan_of):
 
 
 def test_latest_transactions_are_cut_before_each_shuffle(plan_of):
-    assert len(
-        re.findall(r"WindowGroupLimit .*Partial", plan_of(lookups.get_recent_transactions))
-    ) == 2
+    plan = plan_of(lookups.get_recent_transactions)
+    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lookups.calculate_transaction_sum,
+        lookups.count_transactions_by_month_and_year,
+        lookups.card_statement,
+    ],
+)
+def test_a_lookup_scans_the_transactions_once(plan_of, job):
+    assert len(re.findall(r"Location: .*card_transactions", plan_of(job, "formatted"))) == 1
 
 
 @pytest.fixture
