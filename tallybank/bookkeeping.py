@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybank.edits import Edit
 from tallybank.operators.changes.rule import Rule, of_kind, with_verdict
 from tallybank.operators.common.frames import skew_join, union_all
-from tallybank.session import in_parallel
+from tallybank.session import in_parallel, side_by_side
 from tallybank.sources.journal import commands_of
 from tallybank.sources.scratch import materialize, scratch_scope
 from tallybank.sources.snapshots import OUTCOMES, Snapshot, SnapshotWriter, StoredTable
@@ -71,8 +71,10 @@ def apply_commands(
                 return writer.stage_patch(name, materialize(edit.revised.where(edit.changed)))
             return writer.stage_edit(name, edit)
 
-        staged = in_parallel(spark, stage, edits)
-        for name, last_id in rule.last_ids(bank, outcomes).items():
+        staged, last_ids = side_by_side(
+            spark, lambda: in_parallel(spark, stage, edits), lambda: rule.last_ids(bank, outcomes)
+        )
+        for name, last_id in last_ids.items():
             staged[name] = replace(staged.get(name, before.tables[name]), last_id=last_id)
     return writer.publish({OUTCOMES: log, **staged})
 

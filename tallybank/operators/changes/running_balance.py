@@ -101,9 +101,9 @@ def _summed(entries: DataFrame) -> DataFrame:
         f"{overruled} AND card_since <> {unset} AND synced_at <= card_since AS in_doubt",
     )
     rows = _with_earlier(
-        rows, net=("sum", "if(admitted, adds_cents, 0)"), last_seq=(
-            "last", "if(admitted, seq, NULL)"
-        )
+        rows,
+        net=("sum", "if(admitted, adds_cents, 0)"),
+        last_seq=("last", "if(admitted, seq, NULL)"),
     )
     rows = _with_earlier(
         rows, base=("last", f"if(admitted, nullif(sets_cents, {unset}) - net, NULL)")
@@ -138,9 +138,8 @@ def _with_earlier(rows: DataFrame, **wanted: tuple[str, str]) -> DataFrame:
     """
 
     def earlier(how: str, value: str, partition: list[str], order: str):
-        frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
+        in_order = Window.partitionBy(*partition).orderBy(order)
+        frame = in_order.rowsBetween(Window.unboundedPreceding, -1)
         if how == "sum":
             return F.coalesce(F.sum(F.expr(value)).over(frame), F.lit(0))
         return F.last(F.expr(value), ignorenulls=True).over(frame)
