@@ -62,9 +62,8 @@ def test_exact_passages_are_located_to_the_word_and_cut_out(spark):
         (4, 1, 90, 140, 30, 80, 0),
         (4, 1, 160, 210, 30, 80, 0),
     }
-    rows[1], rows[3] = (2, f"{prose(10, 2)}\n{prose(25, 3)}"), (
-        4, f"{prose(20, 5)} {prose(20, 6)} "
-    )
+    rows[1] = 2, f"{prose(10, 2)}\n{prose(25, 3)}"
+    rows[3] = 4, f"{prose(20, 5)} {prose(20, 6)} "
     assert rows_of(drop_repeated_passages(table, found)) == rows_of(documents(spark, rows))
 
 
