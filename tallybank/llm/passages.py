@@ -5,13 +5,15 @@
    million documents thus gives a million matches, not all their pairs.
 3. The matches between two documents are chained; see ``chaining``.
 4. The words around each promising chain are fetched from both documents and aligned.
+5. The first holder of a seed may have only part of the passage. So the same is done with every run
+   of ``min_words`` words that no passage covers yet, whose first holder has all of it.
 
 Words are split at white space, compare without regard to ASCII case, and are counted from 0.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -66,9 +68,17 @@ def repeated_passages(documents: DataFrame, sensitivity: Sensitivity = Sensitivi
         raise ValueError("min_identity must lie between 0 and 1")
     texts = documents.where("doc_id IS NOT NULL").select(*_document_key(), "text")
 
+    def along(matches: DataFrame, seeding: Sensitivity) -> DataFrame:
+        chains = materialize(_chains(matches, seeding))
+        return _aligned(_with_words(chains, texts, seeding.margin), seeding)
+
     def find() -> DataFrame:
-        chains = materialize(_chains(_matches(_seeds(texts, sensitivity)), sensitivity))
-        return _aligned(_with_words(chains, texts, sensitivity.margin), sensitivity).distinct()
+        found = materialize(along(_matches(_seeds(texts, sensitivity)), sensitivity))
+        whole = replace(sensitivity, k=sensitivity.min_words, window=1)
+        inside = F.expr(f"start <= at AND at + {whole.k} <= end")
+        spans = found.select(*_DOCUMENT, "start", "end")
+        left = skew_join(_matches(_seeds(texts, whole)), spans, _DOCUMENT, "left_anti", inside)
+        return found.union(along(left, whole)).distinct()
 
     return materialize_result(documents.sparkSession, find)
 

@@ -85,6 +85,14 @@ def test_a_passage_in_many_documents_gives_one_row_for_each(spark):
     assert found == {(n, 0): 1 for n in range(1, 300)}
 
 
+def test_a_passage_is_found_although_earlier_documents_quote_parts_of_it(spark):
+    words = prose(55, "quoted").split()
+    rows = [(0, " ".join(words[:49])), (1, " ".join(words[-49:]))]
+    rows += [(n, f"{prose(30, n)} {' '.join(words)}") for n in range(2, 8)]
+    found = rows_of(repeated_passages(documents(spark, rows)), *PLACES)
+    assert found == {(n, 2, 30, 85, 30, 85, 0): 1 for n in range(3, 8)}
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows += [
