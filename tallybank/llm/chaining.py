@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ GAP_COST = 0.1
 MAX_SEED_DISTANCE = 32
 # An alignment gives up once it has fallen this many edits behind its best.
 PATIENCE_EDITS = 8
+# At this price of an edit, an alignment grows for as long as most words agree.
+EVEN_PENALTY = 2
 
 
 class Passage(NamedTuple):
@@ -107,8 +110,21 @@ def extend(
     the furthest point within ``e`` edits (Zhang et al., "A Greedy Algorithm for Aligning DNA
     Sequences", 2000), so equal stretches cost one comparison a word.
     """
+    found = _extensions(words, source, places, source_places, penalty, PATIENCE_EDITS)
+    return max(found, key=lambda end: (end[0] + end[1]) / 2 - penalty * end[2])
+
+
+def _extensions(
+    words: Sequence[int],
+    source: Sequence[int],
+    places: range,
+    source_places: range,
+    penalty: float,
+    patience: float,
+) -> list[tuple[int, int, int]]:
+    """Each alignment that was as good as any before it, on the way to the result of ``extend``."""
     n, m = len(places), len(source_places)
-    best_score, best, reached, edits = 0.0, (0, 0, 0), {0: 0}, 0
+    best_score, best, reached, edits = 0.0, [(0, 0, 0)], {0: 0}, 0
     while reached:
         following: dict[int, int] = {}
         for shift, i in reached.items():
@@ -116,9 +132,10 @@ def extend(
             while i < n and j < m and words[places[i]] == source[source_places[j]]:
                 i, j = i + 1, j + 1
             score = (i + j) / 2 - penalty * edits
-            if score > best_score:
-                best_score, best = score, (i, j, edits)
-            if score >= best_score - penalty * PATIENCE_EDITS:
+            if score >= best_score:
+                best_score = score
+                best.append((i, j, edits))
+            if score >= best_score - penalty * patience and score + min(n - i, m - j) >= best_score:
                 for own, their in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
                     if own <= n and their <= m and own > following.get(their - own, -1):
                         following[their - own] = own
@@ -144,17 +161,103 @@ def align(
             forth = extend(words, source, range(i, len(words)), range(j, len(source)), penalty)
             end = i + forth[0]
             passage = Passage(i - back[0], end, j - back[1], j + forth[1], back[2] + forth[2])
-            if found and (both := _bridged(found[-1], passage, penalty)):
+            if found and (both := _bridged(words, source, found[-1], passage, penalty)):
                 found[-1] = both
             else:
                 found.append(passage)
     return found
 
 
-def _bridged(first: Passage, second: Passage, penalty: float) -> Passage | None:
+def _bridged(
+    words: Sequence[int], source: Sequence[int], first: Passage, second: Passage, penalty: float
+) -> Passage | None:
     gaps = second.start - first.end, second.source_start - first.source_end
-    edits = first.n_edits + max(gaps) + second.n_edits
+    if min(gaps) < 0 or max(gaps) > MAX_SEED_DISTANCE:
+        return None
+    between = words[first.end : second.start], source[first.source_end : second.source_start]
+    edits = first.n_edits + _edit_distance(*between) + second.n_edits
     length = (second.end - first.start + second.source_end - first.source_start) / 2
-    if min(gaps) < 0 or max(gaps) > MAX_SEED_DISTANCE or penalty * edits > length:
+    if penalty * edits > length:
         return None
     return Passage(first.start, second.end, first.source_start, second.source_end, edits)
+
+
+def _edit_distance(words: Sequence[int], source: Sequence[int]) -> int:
+    row = list(range(len(source) + 1))
+    for i, word in enumerate(words, 1):
+        above, row = row, [i]
+        for j, other in enumerate(source):
+            row.append(min(above[j] + (word != other), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+def most_edits(length: float | np.ndarray, min_identity: float) -> float | np.ndarray:
+    """The edits that so many words allow, with room for the rounding of ``min_identity``."""
+    return length * (1 - min_identity + 1e-12)
+
+
+def may_align(words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> bool:
+    """False if there can be no passage, as each word that the source lacks takes an edit."""
+    known = np.sort(source)
+    lacking = known.take(np.searchsorted(known, words), mode="clip") != words
+    spare = most_edits(np.arange(len(words) + 1), min_identity) - np.append(0, lacking.cumsum())
+    return bool((spare[min_words:] >= np.minimum.accumulate(spare)[:-min_words]).any())
+
+
+def align_uncovered(
+    words: Sequence[int],
+    source: Sequence[int],
+    covered: Sequence[bool],
+    k: int,
+    min_words: int,
+    min_identity: float,
+) -> Iterator[Passage]:
+    """The longest passage through each run of ``k`` shared words that is not covered yet.
+
+    Unlike in ``align``, edits may crowd, so long as the whole keeps ``min_identity``. Only an end
+    in which most words differ is left off.
+    """
+    holders: dict[tuple, list[int]] = {}
+    for j in range(len(source) - k + 1):
+        holders.setdefault(tuple(source[j : j + k]), []).append(j)
+    pricing = EVEN_PENALTY, 2 * most_edits(min_words, min_identity)
+    covered, tried = list(covered), set()
+    bounds, source_bounds = _bounds(words, set(source)), _bounds(source, set(words))
+    for i in range(len(words) - k + 1):
+        start, end = bounds[i]
+        is_open = end - start >= min_words and not any(covered[i : i + k])
+        starts = holders.get(tuple(words[i : i + k]), []) if is_open else []
+        continued, tried = tried, set(starts)
+        for j in starts:
+            source_start, source_end = source_bounds[j]
+            if j - 1 in continued or source_end - source_start < min_words * min_identity:
+                continue
+            before = range(i - 1, start - 1, -1), range(j - 1, source_start - 1, -1)
+            back = _extensions(words, source, *before, *pricing)
+            forth = _extensions(words, source, range(i, end), range(j, source_end), *pricing)
+            passage = _longest(i, j, back, np.array(forth[1:]), min_identity)
+            if passage.end - passage.start >= min_words:
+                covered[i : passage.end], tried = [True] * (passage.end - i), set()
+                yield passage
+                break
+
+
+def _bounds(words: Sequence[int], known: set[int]) -> list[tuple[int, int]]:
+    """How far an alignment can grow from each place, if all ``known`` words were to agree."""
+    scores = list(accumulate((1 if word in known else -1 for word in words), initial=0))
+    places = range(len(scores))
+    starts = accumulate(places, lambda best, at: at if scores[at] < scores[best] else best)
+    ends = accumulate(places[::-1], lambda best, at: at if scores[at] > scores[best] else best)
+    return list(zip(starts, list(ends)[::-1]))
+
+
+def _longest(i: int, j: int, back: list, forth: np.ndarray, min_identity: float) -> Passage:
+    """The longest passage that an extension to either side of two places makes."""
+    found = []
+    for before in back:
+        n, m, edits = (forth + before).T
+        allowed = np.flatnonzero(edits <= most_edits((n + m) / 2, min_identity))
+        if len(allowed):
+            n, m, edits = forth[allowed[n[allowed].argmax()]].tolist()
+            found.append(Passage(i - before[0], i + n, j - before[1], j + m, before[2] + edits))
+    return max(found, key=lambda passage: passage.end - passage.start)

@@ -5,25 +5,39 @@
    million documents thus gives a million matches, not all their pairs.
 3. The matches between two documents are chained; see ``chaining``.
 4. The words around each promising chain are fetched from both documents and aligned.
-5. The first holder of a seed may have only part of the passage. So the same is done with every run
-   of ``min_words`` words that no passage covers yet, whose first holder has all of it.
+
+That settles most copies cheaply, but not one whose edits spoil these few seeds, or whose seeds
+first occur in a document with only part of it. The text still uncovered is searched again:
+
+5. Its keys, which every passage has (see ``dense_seeds``), are aligned with their first holder.
+6. Those that are still uncovered, and as long as a passage, are aligned with every earlier holder.
 
 Words are split at white space, compare without regard to ASCII case, and are counted from 0.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybank.llm.batches import chunks, from_binary, ranges, to_binary
-from tallybank.llm.chaining import Passage, align, anchors_of, chains_of
+from tallybank.llm.chaining import (
+    Passage,
+    align,
+    align_uncovered,
+    anchors_of,
+    chains_of,
+    may_align,
+    most_edits,
+)
+from tallybank.llm.dense_seeds import keys_of, shared_seeds, with_every_holder, with_first_holder
 from tallybank.llm.expressions import WORD, find_all, gaps_between, let
 from tallybank.llm.words import gram_hashes, word_hashes
 from tallybank.operators.common.frames import skew_join
@@ -32,11 +46,14 @@ from tallybank.sources.scratch import materialize, materialize_result
 # A version is a checksum of the text, which tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _PAIR = [*_DOCUMENT, "source_doc_id", "source_version"]
+_PASSAGES = "doc_id long, version int, source_doc_id long, source_version int, " + ", ".join(
+    f"{name} int" for name in Passage._fields
+)
 
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """What counts as a passage, and how densely texts are seeded.
+    """What counts as a passage, and how densely the first search seeds texts.
 
     Any ``k + window - 1`` equal words share a seed. A chain is aligned if it spans
     ``min_chain_words``, and its passage may reach ``min_words`` beyond either end.
@@ -52,6 +69,26 @@ class Sensitivity:
     def margin(self) -> int:
         return self.min_words + self.k
 
+    @property
+    def shortest_source(self) -> int:
+        return self.min_words - int(most_edits(self.min_words, self.min_identity))
+
+    @property
+    def dense_k(self) -> int:
+        """The longest run, up to ``k`` words, that every passage has unchanged."""
+        return max((k for k in range(1, self.k + 1) if self._intact_runs(k) > 0), default=1)
+
+    @property
+    def fewest_seeds(self) -> int:
+        return max(self._intact_runs(self.dense_k), 1)
+
+    def _intact_runs(self, k: int) -> int:
+        """The fewest unchanged runs of ``k`` words in a passage. An edit spoils ``k`` at most."""
+        if k * most_edits(1, self.min_identity) >= 1:
+            return 0
+        lengths = range(self.min_words, 2 * self.min_words)
+        return min(n - k + 1 - k * int(most_edits(n, self.min_identity)) for n in lengths)
+
 
 def repeated_passages(documents: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """A row for each passage of a document that aligns with one of a document with a lower id.
@@ -59,6 +96,8 @@ def repeated_passages(documents: DataFrame, sensitivity: Sensitivity = Sensitivi
     Columns: ``doc_id``, ``source_doc_id``, the words ``start`` to ``end`` (exclusive) and
     ``source_start`` to ``source_end``, ``n_edits`` between them, and both texts' versions.
 
+    A repeat is reported once: a further source is named only if it adds ``dense_k`` words in a row.
+
     Whole texts count. Null, empty and short ones have no passage. Rows without a ``doc_id`` are
     neither earlier nor later than others, and take no part. Rows that share an id do not repeat
     each other, and equal rows are reported once. An empty table gives no rows. Other columns are
@@ -68,26 +107,24 @@ def repeated_passages(documents: DataFrame, sensitivity: Sensitivity = Sensitivi
         raise ValueError("min_identity must lie between 0 and 1")
     texts = documents.where("doc_id IS NOT NULL").select(*_document_key(), "text")
 
-    def along(matches: DataFrame, seeding: Sensitivity) -> DataFrame:
-        chains = materialize(_chains(matches, seeding))
-        return _aligned(_with_words(chains, texts, seeding.margin), seeding)
-
     def find() -> DataFrame:
-        found = materialize(along(_matches(_seeds(texts, sensitivity)), sensitivity))
-        whole = replace(sensitivity, k=sensitivity.min_words, window=1)
-        inside = F.expr(f"start <= at AND at + {whole.k} <= end")
-        spans = found.select(*_DOCUMENT, "start", "end")
-        left = skew_join(_matches(_seeds(texts, whole)), spans, _DOCUMENT, "left_anti", inside)
-        return found.union(along(left, whole)).distinct()
+        chains = materialize(_chains(_matches(_seeds(texts, sensitivity)), sensitivity))
+        words = materialize(_words(texts))
+        chains = _with_words(_with_bounds(chains), words, sensitivity.margin)
+        found = materialize(_aligned(chains, sensitivity).distinct())
+        seeded = materialize(shared_seeds(_with_spans(words, found), sensitivity))
+        for with_holder in with_first_holder, partial(with_every_holder, sensitivity=sensitivity):
+            matches = with_holder(keys_of(_with_spans(seeded, found), sensitivity))
+            regions = materialize(_regions(matches, found, sensitivity.margin))
+            regions = _with_spans(_with_words(regions, words, sensitivity.margin), found)
+            found = materialize(_merged(found, materialize(_realigned(regions, sensitivity))))
+        return found
 
     return materialize_result(documents.sparkSession, find)
 
 
 def drop_repeated_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents`` with the ``repeated_passages`` cut from their text. First occurrences stay."""
-    spans = passages.groupBy(*_DOCUMENT).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
 
     def remainder(words: Column) -> Column:
         gaps = F.filter(
@@ -100,7 +137,14 @@ def drop_repeated_passages(documents: DataFrame, passages: DataFrame) -> DataFra
     shortened = F.when(F.col("spans").isNotNull(), let(find_all(text, rf"{WORD}\s*"), remainder))
     keyed = documents.select(F.struct("*").alias("row"), *_document_key())
     changed = F.col("row").withField("text", shortened.otherwise(text)).alias("row")
-    return skew_join(keyed, spans, _DOCUMENT, "left").select(changed).select("row.*")
+    return _with_spans(keyed, passages).select(changed).select("row.*")
+
+
+def _with_spans(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    spans = passages.groupBy(*_DOCUMENT).agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    )
+    return skew_join(rows, spans, _DOCUMENT, "left")
 
 
 def _document_key() -> tuple[Column, Column]:
@@ -169,25 +213,38 @@ def _chains(matches: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     )
 
 
-def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
-    """Add to each chain both documents' word hashes, from ``margin`` before it to as far after."""
-
+def _words(texts: DataFrame) -> DataFrame:
     def hashed(batches):
         for chunk in chunks(batches, "text"):
             words, offsets = word_hashes(chunk["text"])
             packed = to_binary(words.astype(np.uint32), offsets)
             yield chunk.select(_DOCUMENT).append_column("words", packed)
 
+    return texts.mapInArrow(hashed, "doc_id long, version int, words binary")
+
+
+def _with_bounds(chains: DataFrame) -> DataFrame:
+    last = "element_at(anchors, -1)"
+    return chains.selectExpr(
+        "*",
+        "anchors[0][0] AS start",
+        f"{last}[0] + {last}[2] AS end",
+        "anchors[0][1] AS source_start",
+        f"{last}[1] + {last}[2] AS source_end",
+    )
+
+
+def _with_words(chains: DataFrame, words: DataFrame, margin: int) -> DataFrame:
+    """Add to each chain both documents' word hashes, from ``margin`` before it to as far after."""
     chains = chains.withColumn("chain_id", F.xxhash64(*chains.columns))
     sides = (
-        f"{side}, {prefix}doc_id, {prefix}version, greatest(anchors[0][{side}] - {margin}, 0), "
-        f"element_at(anchors, -1)[{side}] + element_at(anchors, -1)[2] + {margin}"
+        f"{side}, {prefix}doc_id, {prefix}version, greatest({prefix}start - {margin}, 0), "
+        f"{prefix}end + {margin}"
         for side, prefix in enumerate(("", "source_"))
     )
     wanted = chains.selectExpr(
         "chain_id", f"stack(2, {', '.join(sides)}) AS (side, doc_id, version, first, last)"
     )
-    words = texts.mapInArrow(hashed, "doc_id long, version int, words binary")
     excerpts = (
         skew_join(wanted, words, _DOCUMENT)
         .selectExpr("chain_id", "side", "substring(words, 4 * first + 1, 4 * (last - first)) words")
@@ -215,10 +272,76 @@ def _aligned(chains: DataFrame, sensitivity: Sensitivity) -> DataFrame:
                         rows.append(row)
                         found.append(np.add(passage, (first, first, source_first, source_first, 0)))
             if found:
-                yield pa.record_batch(
-                    {name: chunk[name].take(rows) for name in _PAIR}
-                    | dict(zip(Passage._fields, np.array(found, np.int32).T.copy()))
+                yield _passage_batch(chunk, rows, found)
+
+    return chains.mapInArrow(passages, _PASSAGES)
+
+
+def _regions(matches: DataFrame, found: DataFrame, margin: int) -> DataFrame:
+    """The stretches in which two documents match, with any passage of theirs that these adjoin."""
+    bounds = [
+        F.expr(f"{extreme}({prefix}{name}) AS {prefix}{name}")
+        for prefix in ("", "source_")
+        for extreme, name in (("min", "start"), ("max", "end"))
+    ]
+    blocks = matches.groupBy(*_PAIR, F.expr(f"start DIV {margin} AS block")).agg(*bounds)
+    in_order = Window.partitionBy(*_PAIR).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        blocks.unionByName(found, allowMissingColumns=True)
+        .withColumn("apart", F.col("start") > reached + margin)
+        .withColumn("region", F.count_if("apart").over(in_order))
+        .groupBy(*_PAIR, "region")
+        .agg(*bounds, F.count("block").alias("n_blocks"))
+        .where("n_blocks > 0")
+        .drop("region", "n_blocks")
+    )
+
+
+def _realigned(regions: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The passages that add to a document's ``spans``, each from the earliest source with one."""
+    k, margin = sensitivity.dense_k, sensitivity.margin
+    demands = sensitivity.min_words, sensitivity.min_identity
+
+    def passages(batches):
+        current, spans = None, []
+        for chunk in chunks(batches, "words"):
+            words, offsets = from_binary(chunk["words"], np.uint32)
+            sources, source_offsets = from_binary(chunk["source"], np.uint32)
+            rows, found = [], []
+            for row in range(len(chunk)):
+                own = words[offsets[row] : offsets[row + 1]]
+                source = sources[source_offsets[row] : source_offsets[row + 1]]
+                if not may_align(own, source, *demands):
+                    continue
+                if (document := [chunk[name][row].as_py() for name in _DOCUMENT]) != current:
+                    current, spans = document, chunk["spans"][row].as_py() or []
+                first, source_first = (
+                    max(chunk[name][row].as_py() - margin, 0) for name in ("start", "source_start")
                 )
+                covered = np.zeros(len(own), bool)
+                for span in spans:
+                    covered[max(span["start"] - first, 0) : max(span["end"] - first, 0)] = True
+                for passage in align_uncovered(own.tolist(), source.tolist(), covered, k, *demands):
+                    spans.append({"start": passage.start + first, "end": passage.end + first})
+                    rows.append(row)
+                    found.append(np.add(passage, (first, first, source_first, source_first, 0)))
+            if found:
+                yield _passage_batch(chunk, rows, found)
+
+    ordered = regions.repartition(*_DOCUMENT).sortWithinPartitions(*_PAIR, "start")
+    return ordered.mapInArrow(passages, _PASSAGES)
+
+
+def _passage_batch(pairs: pa.RecordBatch, rows: list[int], found: list) -> pa.RecordBatch:
+    return pa.record_batch(
+        {name: pairs[name].take(rows) for name in _PAIR}
+        | dict(zip(Passage._fields, np.array(found, np.int32).T.copy()))
+    )
+
 
-    places = ", ".join(f"{name} int" for name in Passage._fields)
-    return chains.mapInArrow(passages, f"{chains.select(_PAIR).schema.toDDL()}, {places}")
+def _merged(found: DataFrame, more: DataFrame) -> DataFrame:
+    """Both sets of passages, without those of the first that the second has lengthened."""
+    longer = more.selectExpr(*_PAIR, "start AS new_start", "end AS new_end")
+    inside = F.expr("new_start <= start AND end <= new_end")
+    return skew_join(found, longer, _PAIR, "left_anti", inside).unionByName(more)

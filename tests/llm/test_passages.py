@@ -1,5 +1,7 @@
 """Chaining and alignment against quadratic programs, and the search against planted passages."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -93,6 +95,37 @@ def test_a_passage_is_found_although_earlier_documents_quote_parts_of_it(spark):
     assert found == {(n, 2, 30, 85, 30, 85, 0): 1 for n in range(3, 8)}
 
 
+def replaced(text, places, mark="changed"):
+    """The text with made-up words at some places."""
+    return " ".join(f"{mark}{at}" if at in places else w for at, w in enumerate(text.split()))
+
+
+def test_passages_with_up_to_a_fifth_of_their_words_replaced_are_found(spark):
+    dice = random.Random(1)
+    cases = [(60, dice.sample(range(2, 58), n)) for n in (6, 9, 12) for _ in range(20)]
+    cases += [(n, range(step - 1, n, step)) for n in (60, 100, 700) for step in (5, 8, 10)]
+    cases += [(50, range(3, 40, 4)), (50, range(20, 30)), (100, range(40, 60))]
+    too_edited = [(50, range(3, 44, 4)), (50, range(20, 31))]
+    texts = []
+    for n, (length, places) in enumerate(cases + too_edited):
+        copied = replaced(prose(length, n), places)
+        texts.append(f"{prose(40, f'above {n}')} {prose(length, n)} {prose(40, f'below {n}')}")
+        texts.append(f"{prose(30, f'before {n}')} {copied} {prose(30, f'after {n}')}")
+    found = rows_of(repeated_passages(documents(spark, enumerate(texts))), *PLACES)
+    assert sorted(row[:2] for row in found) == [(2 * n + 1, 2 * n) for n in range(len(cases))]
+    for doc_id, source, start, end, source_start, source_end, edits in found:
+        pair = texts[doc_id].split()[start:end], texts[source].split()[source_start:source_end]
+        assert end - start >= 50 and edit_distances(*pair)[-1][-1] == edits <= (end - start) / 5
+
+
+def test_an_edited_passage_is_found_behind_documents_that_hold_only_its_seeds(spark):
+    passage, places = prose(50, "passage"), range(6, 44, 4)
+    rows = [(n, replaced(passage, range(6, 43), f"other{n}-")) for n in range(4)]
+    rows += [(4, passage), (5, replaced(passage, places))]
+    found = rows_of(repeated_passages(documents(spark, rows)), *PLACES)
+    assert found == {(5, 4, 0, 50, 0, 50, 10): 1}
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows += [
