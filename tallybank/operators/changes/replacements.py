@@ -2,17 +2,18 @@
 
 A new number must not be on another card at that moment, and the old one becomes free. Most orders
 ask for a number that no other card ever has, or for one that is plainly taken for good; they are
-decided at once. The others run in order, within each group of cards that compete for numbers.
+decided at once. Parallel passes then follow each contested number from holder to holder. Only the
+chains of conflicts that outlast them run in order, within each group of cards that compete.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
@@ -20,14 +21,17 @@ from tallybank.edits import Edit
 from tallybank.functions.rules import any_of, first_reason, unfit
 from tallybank.operators.changes.cards import KIND
 from tallybank.operators.changes.rule import Rule, as_outcomes, with_verdict
+from tallybank.operators.common.claims import PARALLEL_PASSES
 from tallybank.operators.common.components import star_forest, with_component
 from tallybank.operators.common.frames import skew_join, union_all
-from tallybank.operators.common.lifetimes import BEGINNING, look_up_greatest
-from tallybank.operators.common.neighbours import with_previous
+from tallybank.operators.common.lifetimes import BEGINNING, END, look_up_greatest
+from tallybank.operators.common.neighbours import with_next, with_previous
 from tallybank.schema import BANK_CARDS
 from tallybank.sources.journal import NEW_CARD, commands_of
 from tallybank.sources.scratch import materialize
 
+_MOVE = ("seq", "card_id", "card_number")
+
 
 def _decide(bank: Bank, journal: DataFrame) -> DataFrame:
     orders = look_up_greatest(commands_of(journal, KIND), bank.bank_cards, "account_id", "card_id")
@@ -63,14 +67,80 @@ def _clashes(moves: DataFrame) -> DataFrame:
         skew_join(moves, contested, "card_number", "left").withColumn("out", shut_out)
     )
 
-    # Of a card's moves to other numbers, only one that follows a contested one can free anything.
-    is_open = F.expr("first.may_leave IS TRUE")
-    flagged = with_previous(moves.where("NOT out"), ["card_id"], "after_open", is_open)
-    telling = materialize(flagged.where(is_open | F.col("after_open")))
+    refused = [moves.where("out").select("seq")]
+    moves, n_before = _telling(moves.where("NOT out"), F.expr("first.may_leave IS TRUE")), 0
+    for passes in count(1):
+        standing = materialize(_standing(moves))
+        refused.append(standing.where("out").select("seq"))
+        n_waiting = standing.where("NOT out AND NOT granted").count()
+        if not n_waiting:
+            return union_all(refused)
+        moves = materialize(_released(standing))
+        # Further passes pay for as long as each settles a tenth of what was waiting.
+        if passes >= PARALLEL_PASSES and n_waiting > 0.9 * n_before:
+            break
+        n_before = n_waiting
+
+    is_open = F.col("card_number").isNotNull()
+    telling = _telling(moves, is_open)
     ends = "card_id", F.xxhash64("card_number")
     links = telling.where(is_open).select(F.greatest(*ends), F.least(*ends)).toDF("higher", "lower")
     grouped = with_component(telling, "card_id", star_forest(links), "group")
-    return union_all([moves.where("out").select("seq"), _clashes_in_order(grouped)])
+    return union_all([*refused, _clashes_in_order(grouped)])
+
+
+def _telling(moves: DataFrame, is_open: Column) -> DataFrame:
+    """The open moves and those that follow one. No other can free a contested number."""
+    flagged = with_previous(moves, ["card_id"], "after_open", is_open)
+    return materialize(flagged.where(is_open | F.col("after_open")).select(*_MOVE))
+
+
+def _standing(moves: DataFrame) -> DataFrame:
+    """Decide the moves to each number up to the moment when its first holder may leave it.
+
+    Those are ``granted`` or ``out``. A granted one holds at least until the move ``leaves_at``.
+    """
+    moves = with_next(moves, ["card_id"], "next", F.struct("seq", "card_number")).selectExpr(
+        *_MOVE, f"coalesce(next.seq, {END}) AS next_seq", "next.card_number <=> card_number stays"
+    )
+    contested = (
+        moves.where("card_number IS NOT NULL")
+        .groupBy("card_number", "card_id")
+        .agg(
+            F.expr("min(seq) AS since"),
+            F.expr("min(if(stays, NULL, next_seq)) AS until"),
+            F.expr(f"max(if(seq = {BEGINNING}, next_seq, NULL)) AS stored_until"),
+        )
+        .groupBy("card_number")
+        .agg(
+            F.expr("min(struct(since, ~until AS longest_first, until, card_id)) AS first"),
+            # Stored cards may share a number. They then shut out each other's orders for it too.
+            F.expr("count(stored_until) > 1 AS shared"),
+            F.expr("max(stored_until) AS shared_until"),
+            F.expr("count(*) AS cards"),
+        )
+        .where("cards > 1")
+    )
+    in_tenure = f"seq > {BEGINNING} AND seq <= first.until"
+    return skew_join(moves, contested, "card_number", "left").selectExpr(
+        "seq",
+        "card_id",
+        "if(first IS NULL, NULL, card_number) AS card_number",
+        f"({in_tenure} AND (card_id <> first.card_id OR seq < shared_until)) IS TRUE AS out",
+        f"first IS NULL OR seq = {BEGINNING} "
+        f"OR ({in_tenure} AND card_id = first.card_id AND NOT shared) AS granted",
+        "if(shared, next_seq, first.until) AS leaves_at",
+    )
+
+
+def _released(standing: DataFrame) -> DataFrame:
+    """The moves that are not out. One whose card is sure to leave again forgets its number."""
+    sure = standing.where(f"granted AND seq > {BEGINNING}").selectExpr(
+        "card_id", "seq AS leaves_at", "true AS leaves"
+    )
+    return skew_join(standing.where("NOT out"), sure, ["card_id", "leaves_at"], "left").selectExpr(
+        "seq", "card_id", "if(granted AND leaves, NULL, card_number) AS card_number"
+    )
 
 
 def _clashes_in_order(moves: DataFrame) -> DataFrame:

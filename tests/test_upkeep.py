@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tallybank import open_snapshot
+from tallybank.operators.changes import replacements
 from tallybank.plans import changes, quality, upkeep
 from tallybank.schema import TABLES
 from tallybank.sources.snapshots import SnapshotWriter
@@ -55,6 +56,23 @@ def test_numbers_pass_from_card_to_card_across_runs(spark, make_bank, output_dir
     )
 
 
+def test_a_much_wanted_number_is_settled_without_the_ordered_loop(
+    spark, make_bank, output_dir, monkeypatch
+):
+    looped, loop = [], replacements._clashes_in_order
+    monkeypatch.setattr(
+        replacements, "_clashes_in_order", lambda moves: looped.append(moves.count()) or loop(moves)
+    )
+    cards = [{"account_id": n, "card_number": str(n)} for n in range(1, 101)]
+    rush = [(n, "1") for n in range(2, 101)]
+    wishes = [*rush, (1, "1"), (1, "200"), *rush, *rush, (2, "201"), *rush[::-1]]
+    bank = make_bank(bank_cards=cards, bank_commands=[issue(*wish) for wish in wishes])
+    assert_same_outcomes(
+        changes.replace_cards(spark, bank, output_dir), replaced_one_by_one(bank)[0]
+    )
+    assert sum(looped) == 0
+
+
 def test_archiving_after_a_stop_loses_no_row_and_moves_none_twice(spark, sample_dir, output_dir):
     with stop_at(SnapshotWriter, "publish"), pytest.raises(Stop):
         upkeep.archive_closed_accounts(spark, sample_dir, output_dir)
