@@ -2,13 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallybank.llm import jobs
+from tallybank.llm import chaining, jobs, recurrence
 from tallybank.llm.chaining import GAP_COST, chain_scores, extend
 from tallybank.llm.passages import drop_repeated_passages, repeated_passages
+from tallybank.llm.recurrence import as_records, later_need
 from tests.llm.support import documents, edited, odd_rows, prose, rows_of, sample_rows
 
 PLACES = "doc_id", "source_doc_id", "start", "end", "source_start", "source_end", "n_edits"
@@ -126,6 +128,49 @@ def test_an_edited_passage_is_found_behind_documents_that_hold_only_its_seeds(sp
     assert found == {(5, 4, 0, 50, 0, 50, 10): 1}
 
 
+def test_records_are_shuffled_in_waves_and_all_that_recur_are_kept(spark, monkeypatch):
+    waves, write = [], recurrence.materialize
+    monkeypatch.setattr(recurrence, "materialize", lambda rows: waves.append(rows) or write(rows))
+    monkeypatch.setattr(recurrence, "SMALLEST_WAVE_BYTES", 1600)
+    record = np.dtype([("doc_id", "i8"), ("key", "i8")])
+
+    def records_of(batches, wave):
+        for batch in batches:
+            keys = batch["key"].to_numpy().view(np.uint64)
+            yield keys[wave.places(keys)], as_records(record, batch, wave.places(keys))
+
+    def recurring(records):
+        return records[later_need(records["key"], records["doc_id"], True)]
+
+    rows = spark.range(300).selectExpr("id AS doc_id", "id % 250 AS key")
+    kept = recurrence.sifted(rows, records_of, recurring, record, n_records=300, n_words=0)
+    assert rows_of(kept) == {(n, n % 250): 1 for n in range(300) if n % 250 < 50}
+    assert len(waves) == 3
+
+
+def uncovered_passages(words, source):
+    return list(chaining.align_uncovered(words, source, [False] * len(words), 4, 50, 0.8))
+
+
+def test_stuttering_texts_are_not_aligned_from_every_pair_of_places(monkeypatch):
+    calls, grow = [], chaining._extensions
+    monkeypatch.setattr(chaining, "_extensions", lambda *args: calls.append(args) or grow(*args))
+    assert not uncovered_passages([1] * 19 + [2] * 18 + [1] * 19, [1] * 200)
+    assert len(calls) < 10
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_ruling_out_starts_loses_no_passage(monkeypatch, seed):
+    dice = random.Random(seed)
+    words, source = (
+        [word for _ in range(8) for word in [dice.randrange(3)] * dice.randrange(1, 20)]
+        for _ in range(2)
+    )
+    found = uncovered_passages(words, source)
+    monkeypatch.setattr(chaining, "MAX_TABLE_CELLS", 0)
+    assert found == uncovered_passages(words, source)
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows += [
