@@ -11,6 +11,7 @@ from tallybank.edits import Edit
 from tallybank.operators.changes.ledger import RUN_LEDGER
 from tallybank.operators.lookups.enquiries import KINDS, Ledger
 from tallybank.schema import CARD_TRANSACTIONS
+from tallybank.session import without_broadcasts
 from tallybank.sources import layout
 from tallybank.sources.journal import commands_of, read_journal
 from tallybank.sources.scratch import materialize, output_folder, scratch_scope
@@ -45,7 +46,8 @@ def answer_ledger_enquiries(
 
     run = Run(RUN_LEDGER, origin, writer.latest)
     ledger = Ledger(run.before.bank, run.after.bank, run.outcomes)
-    with scratch_scope(spark):
+    # Both sides of every join from here on grow with the bank or with the journal.
+    with scratch_scope(spark), without_broadcasts(spark):
         asked = commands_of(commands, *KINDS)
         waiting = materialize(asked.join(run.after.read(ANSWERS), "seq", "left_anti"))
         if not waiting.isEmpty():

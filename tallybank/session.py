@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +31,13 @@ SETTINGS = {
 
 CONCURRENT_ACTIONS = 8
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
+# Per session, how many blocks are running without broadcasts, and the setting from before them.
+_open_blocks: Counter[SparkSession] = Counter()
+_own_thresholds: dict[SparkSession, str] = {}
+_blocks_lock = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing are left to ``spark-submit``."""
@@ -35,6 +45,28 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Have the actions in this block shuffle their joins, so that no side is collected first.
+
+    Spark judges a side by its files' size and its share of their columns, which is far too little
+    for exploded rows or the ids of a sparse log. The setting is the whole session's, and is put
+    back when the last such block ends.
+    """
+    with _blocks_lock:
+        _own_thresholds.setdefault(spark, spark.conf.get(BROADCAST_SETTING))
+        spark.conf.set(BROADCAST_SETTING, "-1")
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _blocks_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                spark.conf.set(BROADCAST_SETTING, _own_thresholds.pop(spark))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that a small one never idles the cluster.
 

@@ -2,12 +2,16 @@
 
 from collections import defaultdict
 
+from pyspark.sql import DataFrameWriter
+
 from tallybank import open_snapshot
 from tallybank.operators.changes import ledger
 from tallybank.operators.lookups.enquiries import KINDS
-from tallybank.plans.enquiries import STATEMENT_LINES, answer_ledger_enquiries
+from tallybank.plans.enquiries import ANSWERS, STATEMENT_LINES, answer_ledger_enquiries
+from tallybank.session import BROADCAST_SETTING
 from tests.support.banks import bag
 from tests.support.one_by_one import OneByOne
+from tests.support.plans import plan_text
 
 
 def answered_one_by_one(folder):
@@ -50,3 +54,17 @@ def test_answers_are_right_and_given_once(spark, bank_dir, output_dir):
         seq: count for seq, kind, _, count, _ in expected if kind == "ask_statement" and count
     }
     assert dict(lines.collect()) == wanted
+
+
+def test_neither_postings_nor_questions_are_broadcast(spark, messy_dir, configure, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans[path.split("/")[-2]] = plan_text(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    configure({BROADCAST_SETTING: "20m"})
+    answer_ledger_enquiries(spark, messy_dir)
+    assert "BroadcastExchange" not in plans[STATEMENT_LINES] + plans[ANSWERS]
+    assert spark.conf.get(BROADCAST_SETTING) == "20m"
