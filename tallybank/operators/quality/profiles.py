@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,9 @@ _COLUMNS = [(table, field) for table in TABLES.values() for field in table.field
 # How to map each type but text to whole numbers, one to one.
 _AS_NUMBER = {T.DateType: "unix_date({})", T.DecimalType: "{} * 100", T.StringType: "NULL"}
 
+# A table and its copy are cut into this many parts, by the hash of the id, to be compared.
+COMPARED_PARTS = 1024
+
 
 def _cells(rows: DataFrame, table: Table) -> DataFrame:
     """Each value as a ``number`` or a ``text``, beside its ``column`` in ``_COLUMNS``."""
@@ -56,28 +59,66 @@ def profile_columns(bank: Bank) -> DataFrame:
     return names.join(figures, "column", "left").drop("column").fillna(0)
 
 
+def _in_changed_parts(original: DataFrame, copy: DataFrame, table: Table) -> Column:
+    """A test for the parts whose row counts or checksums differ, or that have a row without id."""
+    part = F.pmod(F.hash(table.key), COMPARED_PARTS)
+    # The hash passes over nulls, so on its own it would miss a value that moved into one.
+    checksum = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+    signed = union_all(
+        rows.select(
+            part.alias("part"),
+            F.isnull(table.key).alias("unnamed"),
+            checksum.alias("checksum"),
+            F.lit(sign).alias("sign"),
+        )
+        for rows, sign in ((original, 1), (copy, -1))
+    )
+    # Summing the halves of the checksums keeps clear of an overflow.
+    differs = """bool_or(unnamed) OR sum(sign) <> 0
+        OR sum(sign * shiftright(checksum, 32)) <> 0
+        OR sum(sign * shiftright(shiftleft(checksum, 32), 32)) <> 0"""
+    parts = signed.groupBy("part").agg(F.expr(differs).alias("differs")).where("differs").collect()
+    return part.isin([row.part for row in parts]) if parts else F.lit(False)
+
+
 def compare_copy(original: DataFrame, copy: DataFrame, table: Table) -> DataFrame:
-    """Each column's rows, nulls and text length in a copy, and the rows it lost or changed."""
+    """Each column's rows, nulls and text length in a copy, and the rows it lost or changed.
+
+    Every row enters a 64-bit checksum of its part. Only the rows of parts that differ are shuffled,
+    to be matched by id.
+    """
+
+    def changes(name: str) -> str:
+        return f"count_if(present IS NULL OR NOT copy.{name} <=> original.{name}) AS changed_{name}"
+
+    def contents(field: Field) -> list[str]:
+        name = field.name
+        length = f"coalesce(sum(length({name})), 0)" if field.type == TEXT else "bigint(NULL)"
+        return [f"count(*) - count({name}) AS nulls_{name}", f"{length} AS length_{name}"]
 
-    def figures(field: Field) -> str:
-        ours, theirs = f"copy.{field.name}", f"original.{field.name}"
-        length = f"coalesce(sum(length({ours})), 0)" if field.type == TEXT else "bigint(NULL)"
+    def figures(name: str) -> str:
         return f"""struct(
             '{table.name}' AS table_name,
-            '{field.name}' AS column_name,
-            count(copy.present) AS row_count,
-            count(copy.present) - count({ours}) AS null_count,
-            {length} AS total_length,
-            count_if(original.present AND (copy.present IS NULL OR NOT {ours} <=> {theirs}))
-                AS changed_count
+            '{name}' AS column_name,
+            coalesce(max(row_count), 0) AS row_count,
+            coalesce(max(nulls_{name}), 0) AS null_count,
+            max(length_{name}) AS total_length,
+            coalesce(max(changed_{name}), 0) AS changed_count
         )"""
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("*", "true AS present").alias(name)
-
+    suspect = _in_changed_parts(original, copy, table)
+    copied = copy.where(suspect).selectExpr("*", "true AS present").alias("copy")
+    changed = (
+        original.where(suspect)
+        .alias("original")
+        .join(copied, F.expr(f"original.{table.key} = copy.{table.key}"), "left")
+        .selectExpr(*map(changes, table.columns))
+    )
+    held = copy.selectExpr(
+        "count(*) AS row_count", *(figure for field in table.fields for figure in contents(field))
+    )
     return (
-        side(original, "original")
-        .join(side(copy, "copy"), F.expr(f"original.{table.key} = copy.{table.key}"), "full")
-        .selectExpr(f"array({', '.join(map(figures, table.fields))}) AS columns")
+        union_all([held, changed])
+        .selectExpr(f"array({', '.join(map(figures, table.columns))}) AS columns")
         .select(F.inline("columns"))
     )

@@ -64,10 +64,12 @@ def reload_bank_files(
 
     def there_and_back(file_format: str) -> DataFrame:
         dump = f"{dumps}/{file_format}"
-        text_dump.write_dump(bank, dump, file_format)
+        text_dump.write_dump(bank, dump, file_format, gzip=True)
         loaded = text_dump.load_dump(spark, dump, file_format, f"{folder}/from_{file_format}").bank
-        figures = union_all(compare_copy(bank[name], loaded[name], TABLES[name]) for name in TABLES)
-        return figures.select(F.lit(file_format).alias("file_format"), "*")
+        figures = in_parallel(
+            spark, lambda name: compare_copy(bank[name], loaded[name], TABLES[name]), TABLES
+        )
+        return union_all(figures.values()).select(F.lit(file_format).alias("file_format"), "*")
 
     return union_all(in_parallel(spark, there_and_back, text_dump.FORMATS).values())
 

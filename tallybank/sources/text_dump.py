@@ -20,7 +20,7 @@ from tallybank.sources.snapshots import Snapshot, SnapshotWriter, StoredTable, d
 FORMATS = ("csv", "json")
 UNPARSED = "unparsed_record"
 
-# A CSV file whose values may span lines cannot be split, so no file is allowed to grow large.
+# Neither a gzip file nor a CSV file whose values may span lines can be split, so none grows large.
 MAX_RECORDS_PER_FILE = 2_000_000
 
 _COMMON = {"dateFormat": "yyyy-MM-dd", "lineSep": "\n"}
@@ -34,6 +34,7 @@ _OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
     },
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def quarantine_name(table: str) -> str:
@@ -41,14 +42,15 @@ def quarantine_name(table: str) -> str:
     return f"{table}_unparsed"
 
 
-def write_dump(bank: Bank, folder: str, file_format: str) -> None:
-    """Write each table to ``folder/NAME``, which must not exist yet."""
+def write_dump(bank: Bank, folder: str, file_format: str, gzip: bool = False) -> None:
+    """Write each table to ``folder/NAME``, which must not exist yet, as plain or gzip files."""
+    options = _OPTIONS[file_format] | (_GZIP if gzip else {})
 
     def write(name: str) -> None:
         writer = (
             bank[name].write.format(file_format).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         )
-        writer.options(**_OPTIONS[file_format]).save(f"{folder}/{name}")
+        writer.options(**options).save(f"{folder}/{name}")
 
     in_parallel(bank.cities.sparkSession, write, TABLES)
 

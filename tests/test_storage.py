@@ -1,5 +1,6 @@
 """Text dumps, the copy arranged by card, the report pack and the SQL names."""
 
+import gzip
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -10,12 +11,14 @@ import pytest
 from tallybank import open_snapshot
 from tallybank.plain_sql import plain_sql
 from tallybank.operators.lookups.transactions import card_statement
+from tallybank.operators.quality.profiles import compare_copy
 from tallybank.plans import report_pack, storage
 from tallybank.schema import TABLES, TEXT
 from tallybank.sources import filesystem, layout, text_dump
 from tallybank.sources.journal import question
 from tests.support.banks import bag, read_rows, run_sql, tuples
 from tests.support.faults import Stop, stop_at
+from tests.support.plans import plan_text
 
 # Made-up comments: every short mix of the characters that text formats treat specially.
 AWKWARD_TEXTS = [
@@ -59,6 +62,32 @@ def test_awkward_values_survive_both_text_formats(spark, make_bank):
     assert bag(storage.reload_bank_files(spark, bank).collect()) == bag(_expected_figures(bank))
 
 
+def test_the_round_trip_goes_through_gzip_files(spark, make_bank, output_dir):
+    storage.reload_bank_files(spark, make_bank(cities=[{}]), output_dir)
+    for file_format, start in ("csv", b"city_id,"), ("json", b'{"city_id":1,'):
+        (file,) = Path(output_dir).glob(f"dump-*/{file_format}/cities/part-*")
+        assert gzip.decompress(file.read_bytes()).startswith(start)
+
+
+def test_only_the_changed_parts_of_a_copy_are_joined(spark):
+    table = TABLES["transaction_counterparts"]
+    # Made-up counterparts. The copy loses one, adds two, and changes or moves the values of two.
+    same = [(n, str(n), "name") for n in range(10, 60)]
+    original, copy = (
+        spark.createDataFrame(same + rows, table.schema)
+        for rows in (
+            [(1, "1", "lost"), (2, "2", None), (3, "3", None)],
+            [(2, None, "2"), (3, "3", ""), (4, "4", "new"), (5, "5", "new")],
+        )
+    )
+    assert "Join" not in plan_text(compare_copy(original, original, table))
+    assert [row[1:] for row in tuples(compare_copy(original, copy, table))] == [
+        ("counterpart_id", 54, 0, None, 1),
+        ("counterpart_card_number", 54, 1, 103, 2),
+        ("counterpart_name", 54, 0, 207, 3),
+    ]
+
+
 @pytest.mark.parametrize(
     # Deliberately damaged records, made up for the test.
     ("file_format", "header", "damaged"),
