@@ -33,8 +33,11 @@ def transaction_history(bank: Bank) -> DataFrame:
     The widest columns are joined last, so that no shuffle carries them. ``bank.card_transactions``
     may be a stream.
     """
+    counterparts = bank.transaction_counterparts.withColumnRenamed("counterpart_id", "known_id")
+    # Transactions without a counterpart travel by their own id, or all would meet in one task.
+    named = F.expr("nvl(counterpart_id, transaction_id) = known_id AND counterpart_id IS NOT NULL")
     return (
-        bank.card_transactions.join(bank.transaction_counterparts, "counterpart_id", "left")
+        bank.card_transactions.join(counterparts, named, "left")
         .join(card_owners(bank), "bank_card_id")
         .join(bank.transaction_types, "transaction_type_id")
         .select(

@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallybank import open_snapshot
+from tallybank import open_bank, open_snapshot
 from tallybank.operators.changes import balance_fold, running_balance
 from tallybank.operators.common import claims
 from tallybank.operators.common.frames import skew_join
 from tallybank.operators.common.lifetimes import BEGINNING, END, look_up_greatest
 from tallybank.operators.common.neighbours import with_next, with_previous
+from tallybank.operators.reports.transactions import transaction_history
 from tallybank.plans import changes
 from tallybank.schema import TABLES
 from tests.support.banks import bag, tuples
@@ -211,3 +212,24 @@ def test_joining_a_summary_back_splits_the_hot_key(spark, configure):
     )
     assert len(joined.collect()) == 5001
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_transactions_without_a_counterpart_are_spread_over_the_tasks(spark, make_bank, configure):
+    def shuffles(node):
+        if node.nodeName().endswith("QueryStage"):
+            if node.nodeName() == "ShuffleQueryStage":
+                yield node
+            yield from shuffles(node.plan())
+        for n in range(node.children().size()):
+            yield from shuffles(node.children().apply(n))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = dict.fromkeys(TABLES, [{}]) | {"card_transactions": [{"counterpart_id": None}] * 2000}
+    history = transaction_history(open_bank(spark, make_bank(**tables)))
+    assert bag(tuples(history, "counterpart_name")) == {("N/A",): 2000}
+    (sizes,) = (
+        list(stage.mapStats().get().bytesByPartitionId())
+        for stage in shuffles(history._jdf.queryExecution().executedPlan().executedPlan())
+        if "counterpart_id" in stage.outputPartitioning().toString()
+    )
+    assert max(sizes) < sum(sizes) / 4
