@@ -17,6 +17,7 @@ from tallybank.operators.common.frames import skew_join
 from tallybank.operators.common.ownership import activity_per_card, card_owners
 from tallybank.operators.lookups.periods import totals_from_day
 from tallybank.session import side_by_side
+from tallybank.sources.scratch import materialize
 
 # More cards than this are spread over all files anyway, and are left to the join that follows.
 MAX_LISTED_CARDS = 1000
@@ -161,10 +162,26 @@ def _latest_per(transactions: DataFrame, key: str, top: int) -> DataFrame:
     return ranked.where(F.col("recency_rank") <= top)
 
 
+def _with_stored_counterpart(bank: Bank, transactions: DataFrame) -> DataFrame:
+    """The transactions whose counterpart exists.
+
+    The ids that name none are written first. Unless they are very many, Spark then drops their
+    transactions during the scan, and no task has to gather those of a busy counterpart.
+    """
+    payments = transactions.where("counterpart_id IS NOT NULL")
+    named = payments.select("counterpart_id").distinct()
+    stored = bank.transaction_counterparts.hint("merge")
+    unknown = materialize(named.join(stored, "counterpart_id", "left_anti"))
+    return payments.join(unknown, "counterpart_id", "left_anti")
+
+
 def get_recent_transactions(
     bank: Bank, questions: DataFrame | None = None, top: int = 5
 ) -> DataFrame:
-    """The latest transactions with a counterpart, per ``customer_id`` asked about or for all."""
+    """The latest transactions with a counterpart, per ``customer_id`` asked about or for all.
+
+    Only the transactions that are kept are given their counterpart's number.
+    """
     owners, types = card_owners(bank), bank.transaction_types
     transactions = bank.transactions_by_month()
     if questions is not None:
@@ -172,11 +189,12 @@ def get_recent_transactions(
         transactions = transactions.where(_on_cards(owners)).join(
             owners, "bank_card_id", "left_semi"
         )
-    typed = transactions.join(types, "transaction_type_id", "left_semi")
-    payments = typed.join(bank.transaction_counterparts, "counterpart_id")
-    candidates = _latest_per(payments, "bank_card_id", top).join(owners, "bank_card_id")
+    payments = _with_stored_counterpart(bank, transactions)
+    typed = payments.join(types, "transaction_type_id", "left_semi")
+    candidates = _latest_per(typed, "bank_card_id", top).join(owners, "bank_card_id")
     latest = _latest_per(candidates, "customer_id", top)
-    return latest.join(types, "transaction_type_id").select(
+    numbered = latest.join(bank.transaction_counterparts, "counterpart_id")
+    return numbered.join(types, "transaction_type_id").select(
         "customer_id",
         "recency_rank",
         F.col("type_name").alias("transaction_type"),

@@ -67,6 +67,18 @@ def test_latest_transactions_are_cut_before_each_shuffle(plan_of):
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == 2
 
 
+def test_latest_transactions_are_cut_as_they_are_scanned(spark, sample_dir, large_tables):
+    def paths_to_scan(node, above=()):
+        if node.nodeName().startswith("Scan parquet") and "amount" in node.schema().fieldNames():
+            yield above
+        for n in range(node.children().size()):
+            yield from paths_to_scan(node.children().apply(n), (node.nodeName(), *above))
+
+    latest = lookups.get_recent_transactions(spark, sample_dir)
+    (steps,) = paths_to_scan(latest._jdf.queryExecution().executedPlan().executedPlan())
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "job",
     [
