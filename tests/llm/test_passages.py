@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallybank.llm import chaining, jobs, recurrence
+from tallybank.llm import chaining, jobs, passages, recurrence
 from tallybank.llm.chaining import GAP_COST, chain_scores, extend
 from tallybank.llm.passages import drop_repeated_passages, repeated_passages
 from tallybank.llm.recurrence import as_records, later_need
@@ -171,6 +171,59 @@ def test_ruling_out_starts_loses_no_passage(monkeypatch, seed):
     assert found == uncovered_passages(words, source)
 
 
+def test_refrains_that_differ_too_much_are_not_aligned_from_every_pair_of_repeats(monkeypatch):
+    calls, grow = [], chaining._extensions
+
+    def counted(*args):
+        calls.append(args)
+        assert len(calls) < 800
+        return grow(*args)
+
+    monkeypatch.setattr(chaining, "_extensions", counted)
+    refrain = list(range(30))
+    variant = [-word if word > 5 and word % 3 == 0 else word for word in refrain]
+    assert not uncovered_passages(refrain * 40, variant * 40)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_passing_over_starts_like_a_fruitless_one_loses_no_passage(monkeypatch, seed):
+    dice = random.Random(seed)
+    refrain = [dice.randrange(20) for _ in range(dice.randrange(15, 30))]
+    variant = refrain[:4] + [word if dice.random() < 0.7 else -1 for word in refrain[4:]]
+    words, source = refrain * 12, variant * 8 + refrain * dice.randrange(3) + variant * 3
+    found = uncovered_passages(words, source)
+    monkeypatch.setattr(chaining, "STEPS_PER_ROW", np.inf)
+    monkeypatch.setattr(chaining._Fruitless, "add", lambda *args: None)
+    assert found == uncovered_passages(words, source)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_ruling_out_words_loses_no_passage(seed):
+    dice = random.Random(seed)
+    words, source = (
+        [word for _ in range(n) for word in [dice.randrange(4)] * dice.randrange(1, 45)]
+        for n in (10, 4)
+    )
+    ruled_out = ~chaining.may_align(np.array(words), np.array(source), 50, 0.8)
+    found = list(chaining.align_uncovered(words, source, ruled_out, 4, 50, 0.8))
+    assert found == uncovered_passages(words, source)
+
+
+def test_keys_of_covered_copies_do_not_become_rows_to_find_a_first_holder(spark, monkeypatch):
+    holders, match = set(), passages.with_first_holder
+
+    def watched(keys):
+        holders.update(row.doc_id for row in keys.select("doc_id").distinct().collect())
+        return match(keys)
+
+    monkeypatch.setattr(passages, "with_first_holder", watched)
+    licence = prose(60, "licence")
+    rows = [(n, licence) for n in range(5)]
+    rows += [(5, replaced(licence, [30])), (6, " ".join(licence.split()[:20]))]
+    found = rows_of(repeated_passages(documents(spark, rows)), "doc_id", "source_doc_id")
+    assert found == {(n, 0): 1 for n in range(1, 6)} and holders == {0, 6}
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows += [
