@@ -9,7 +9,7 @@ per block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybank.bank import Bank
@@ -29,22 +29,25 @@ NUMBERED_TABLES = {
 _OUT_OF_REACH = 2**62
 
 
-def drawn_ids(bank: Bank, commands: DataFrame) -> DataFrame:
-    """``seq`` and ``drawn_id`` of each command that numbers a row.
+def drawn_ids(bank: Bank, commands: DataFrame, tables: list[str]) -> DataFrame:
+    """``seq`` and ``drawn_id`` of each command that numbers a row of the ``tables``.
 
     Each of the ``commands`` is there once, and loads have their own ``fault``.
     """
-    return _counters(bank, commands).where("draws").selectExpr("seq", "counter AS drawn_id")
+    events = _within_blocks(commands, tables)
+    draws = events.where("draws").join(_blocks(events).drop("drawn", "lead"), ["table", "block"])
+    return draws.select("seq", _counter(bank, tables).alias("drawn_id"))
 
 
 def last_ids(bank: Bank, outcomes: DataFrame) -> dict[str, int]:
     """Where the counters stand after the commands with these outcomes."""
     fault = F.when(F.col("reason").isin(*loading.FAULTS), F.col("reason"))
+    tables = list(NUMBERED_TABLES.values())
+    blocks = _blocks(_within_blocks(outcomes.withColumn("fault", fault), tables))
     finals = (
-        F.max(F.when(F.col("table") == name, F.col("counter"))).alias(name)
-        for name in NUMBERED_TABLES.values()
+        F.max(F.when(F.col("table") == name, F.col("counter"))).alias(name) for name in tables
     )
-    reached = _counters(bank, outcomes.withColumn("fault", fault)).agg(*finals)
+    reached = blocks.withColumn("counter", _counter(bank, tables)).agg(*finals)
     unmoved = (F.coalesce(name, bank.last_id(name)).alias(name) for name in reached.columns)
     return reached.select(*unmoved).first().asDict()
 
@@ -69,15 +72,19 @@ def refuse_ids_in_use(outcomes: DataFrame, kind: str) -> DataFrame:
     return union_all([outcomes.where(~is_rival.eqNullSafe(True)), decided.drop("id", "in_use")])
 
 
-def _counters(bank: Bank, commands: DataFrame) -> DataFrame:
-    """The ``counter`` of its ``table`` after each command that moves one."""
-    tables = list(NUMBERED_TABLES.values())
-    numbered = F.create_map(*(F.lit(name) for pair in NUMBERED_TABLES.items() for name in pair))
+def _counter(bank: Bank, tables: list[str]) -> Column:
+    """The number of draws plus the greatest lead that a stored or loaded id has had over it."""
     start = F.coalesce(*(F.when(F.col("table") == name, bank.last_id(name)) for name in tables))
+    lead = F.greatest(start, "lead_before", F.col("lead") - F.col("drawn_before"))
+    return lead + F.col("drawn_before") + F.col("drawn")
+
+
+def _within_blocks(commands: DataFrame, tables: list[str]) -> DataFrame:
+    """Each command that moves a counter, with the ids ``drawn`` and the ``lead`` in its block."""
+    numbered = F.create_map(*(F.lit(name) for pair in NUMBERED_TABLES.items() for name in pair))
     given = F.when(F.col("fault").isNull() & (F.col("kind") == loading.KIND), loading.raw_id())
     in_block = Window.partitionBy("table", "block").orderBy("seq")
-    # The counter is the number of draws plus the greatest lead that a loaded id has had over it.
-    events = (
+    return (
         commands.select(
             "seq",
             block_of(F.col("seq")).alias("block"),
@@ -90,16 +97,16 @@ def _counters(bank: Bank, commands: DataFrame) -> DataFrame:
         .withColumn("drawn", F.count_if("draws").over(in_block))
         .withColumn("lead", F.max(F.col("given") - F.col("drawn")).over(in_block))
     )
+
+
+def _blocks(events: DataFrame) -> DataFrame:
+    """The same at the end of each block, and for all blocks before it."""
     earlier = Window.partitionBy("table").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carried = (
+    return (
         events.groupBy("table", "block")
         .agg(F.max("drawn").alias("drawn"), F.max("lead").alias("lead"))
         .withColumn("drawn_before", F.coalesce(F.sum("drawn").over(earlier), F.lit(0)))
         .withColumn("lead_before", F.max(F.col("lead") - F.col("drawn_before")).over(earlier))
-        .drop("drawn", "lead")
     )
-    lead = F.greatest(start, "lead_before", F.col("lead") - F.col("drawn_before"))
-    counter = lead + F.col("drawn_before") + F.col("drawn")
-    return events.join(carried, ["table", "block"]).withColumn("counter", counter)

@@ -34,7 +34,7 @@ from tallybank.operators.changes import (
     reviews,
 )
 from tallybank.operators.changes.inserts import ID_COLUMN, id_claim, with_key_conflicts
-from tallybank.operators.changes.ripples import affected_commands
+from tallybank.operators.changes.ripples import affected_commands, readers_of
 from tallybank.operators.changes.rule import Rule, as_outcomes, of_kind, with_verdict
 from tallybank.operators.changes.timeline import (
     DELETED_BY,
@@ -46,6 +46,7 @@ from tallybank.operators.common.claims import MARKS
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.operators.common.lifetimes import BEGINNING, END, look_up
 from tallybank.schema import BANK_CARDS, TABLES
+from tallybank.session import in_parallel, side_by_side
 from tallybank.sources.journal import ARGUMENTS, OUTCOME_SCHEMA, commands_of
 from tallybank.sources.scratch import materialize
 
@@ -54,6 +55,7 @@ KINDS = tuple(kind for kind in ARGUMENTS if not kind.startswith("ask_"))
 # The tables whose inserts can decide a deletion. The others are decided once, afterwards.
 _INTERLOCKED = ("cities", "customers", "accounts", "feedback", *branches.CASCADE)
 _REQUEST_CHANGES = {requests.ASSIGNMENT, requests.UPDATE}
+_DELETIONS = {branches.KIND, customers.DELETION}
 
 
 def replay_journal(today: date) -> Rule:
@@ -64,9 +66,14 @@ def replay_journal(today: date) -> Rule:
 
 @dataclass(frozen=True)
 class _Replay:
-    """The written tables that all passes read. A step for which no command is due is left out."""
+    """The written tables that all passes read. A step for which no command is due is left out.
+
+    Of the ``journal``, ``commands`` holds only the desk's work and the deletions, and ``drawn`` no
+    id of a posting. The ledger is most of a journal, and no pass has to move it.
+    """
 
     bank: Bank
+    journal: DataFrame
     commands: DataFrame
     kinds: set[str]
     inserts: DataFrame
@@ -82,10 +89,11 @@ class _Replay:
         """
         commands, inserts, kinds = self.commands, self.inserts.where("interlocked"), self.kinds
         if affected is not None:
-            commands, inserts = (
-                rows.join(affected, "seq", "left_semi") for rows in (commands, inserts)
+            due = (rows.join(affected, "seq", "left_semi") for rows in (commands, inserts))
+            commands, inserts = side_by_side(
+                affected.sparkSession, *(partial(materialize, rows) for rows in due)
             )
-            kinds = _kinds_in(commands)
+            kinds = _kinds_in(commands, inserts)
         known = [kept]
 
         def timeline() -> Bank:
@@ -95,27 +103,47 @@ class _Replay:
             keyed = loading.keyed_columns(_INTERLOCKED)
             known.append(_decide_inserts(timeline(), inserts, guess, keyed))
         if kinds & _REQUEST_CHANGES:
-            known.append(materialize(requests.decide_together(timeline(), commands)))
+            so_far = timeline()
+            if affected is not None:
+                asked = of_kind(commands, *_REQUEST_CHANGES).select("request_id")
+                named = skew_join(so_far.service_requests, asked, "request_id", "left_semi")
+                so_far = so_far.with_tables(service_requests=named)
+            known.append(materialize(requests.decide_together(so_far, commands)))
         if reviews.KIND in kinds:
             so_far = timeline()
             history = self._with_states(so_far, union_all(known), _reviewable(so_far, commands))
-            known.append(self._numbered(reviews.decide_reviews(history, commands, self.today)))
+            reviewed = reviews.decide_reviews(history, commands, self.today)
+            known.append(_numbered(reviewed, self.drawn))
         return materialize(self._refuse_ids_in_use(union_all(known), reviews.KIND))
 
-    def decide_deletions(self, guess: DataFrame, decided: DataFrame) -> DataFrame:
+    def leavers(self) -> Bank:
+        """The stored customers whom a command would delete, and the rows that refer to them."""
+        if customers.DELETION not in self.kinds:
+            return self.bank
+        attempts = of_kind(self.commands, customers.DELETION)
+        named = materialize(attempts.select("customer_id").distinct())
+
+        def rows_of(name: str) -> DataFrame:
+            return materialize(skew_join(self.bank[name], named, "customer_id", "left_semi"))
+
+        tables = ("customers", *customers.DEPENDENT_TABLES)
+        return self.bank.narrowed_to(**in_parallel(named.sparkSession, rows_of, tables))
+
+    def decide_deletions(self, guess: DataFrame, decided: DataFrame, leavers: Bank) -> DataFrame:
         """The outcomes of the deletions, given those of ``decide_interlocked`` under ``guess``."""
         timeline, outcomes = timeline_of(self.bank, guess, decided), [self.no_outcomes()]
+        leavers = timeline_of(leavers, guess, decided)
         if branches.KIND in self.kinds:
             closing = of_kind(self.commands, branches.KIND).select("branch_id").distinct()
             staff = materialize(timeline.employees.join(closing, "branch_id", "left_semi"))
             named = skew_join(timeline.service_requests, staff, "employee_id", "left_semi")
             history = self._with_states(timeline, decided, named).with_tables(employees=staff)
             closures, unforeseen = branches.decide_from_history(history, self.commands)
-            remaining = branches.ended_by(unforeseen, timeline.service_requests, "branch_id")
-            timeline = timeline.with_tables(service_requests=remaining)
+            remaining = branches.ended_by(unforeseen, leavers.service_requests, "branch_id")
+            leavers = leavers.with_tables(service_requests=remaining)
             outcomes.append(closures)
         if customers.DELETION in self.kinds:
-            outcomes.append(customers.DELETE_CUSTOMERS.decide(timeline, self.commands))
+            outcomes.append(customers.DELETE_CUSTOMERS.decide(leavers, self.commands))
         return materialize(union_all(outcomes))
 
     def decide_rest(self, deletions: DataFrame, decided: DataFrame) -> DataFrame:
@@ -128,19 +156,19 @@ class _Replay:
             outcomes.append(_decide_inserts(timeline, inserts, deletions, keyed))
             timeline = timeline_of(self.bank, deletions, union_all([decided, *outcomes]))
         if self.kinds & set(ledger.KINDS):
-            outcomes.append(self._numbered(ledger.RUN_LEDGER.decide(timeline, self.commands)))
+            posted, drawn = side_by_side(
+                self.journal.sparkSession,
+                partial(ledger.RUN_LEDGER.decide, timeline, self.journal),
+                partial(_drawn_by, self.bank, self.journal, self.inserts, ledger.POSTING),
+            )
+            outcomes.append(_numbered(posted, drawn))
         if customers.UPDATE in self.kinds:
-            outcomes.append(customers.UPDATE_CONTACTS.decide(timeline, self.commands))
+            outcomes.append(customers.UPDATE_CONTACTS.decide(timeline, self.journal))
         return self._refuse_ids_in_use(union_all(outcomes), ledger.POSTING)
 
     def no_outcomes(self) -> DataFrame:
         return self.commands.sparkSession.createDataFrame([], OUTCOME_SCHEMA).limit(0)
 
-    def _numbered(self, outcomes: DataFrame) -> DataFrame:
-        """The written outcomes, with the ids that were drawn for them."""
-        found = outcomes.join(self.drawn, "seq", "left")
-        return materialize(as_outcomes(found, new_id=F.when(F.col("accepted"), F.col("drawn_id"))))
-
     def _with_states(self, timeline: Bank, decided: DataFrame, wanted: DataFrame) -> Bank:
         """The timeline with the first states of only the ``wanted`` requests, and all changes."""
         narrowed = timeline.with_tables(service_requests=wanted)
@@ -156,41 +184,69 @@ class _Replay:
 
 
 def _decide(bank: Bank, journal: DataFrame, today: date) -> DataFrame:
-    replay = _prepared(bank, materialize(commands_of(journal, *KINDS)), today)
+    replay = _prepared(bank, of_kind(journal, *KINDS), today)
     deletions = replay.no_outcomes()
     guess = deletions_in(deletions)
-    decided = replay.decide_interlocked(guess, replay.no_outcomes())
-    while replay.kinds & {branches.KIND, customers.DELETION}:
-        deletions = replay.decide_deletions(guess, decided)
+    first_pass = partial(replay.decide_interlocked, guess, replay.no_outcomes())
+    if not replay.kinds & _DELETIONS:
+        decided = first_pass()
+        return as_outcomes(union_all([decided, replay.decide_rest(guess, decided)]))
+
+    decided, leavers, readers = side_by_side(
+        journal.sparkSession,
+        first_pass,
+        replay.leavers,
+        partial(readers_of, bank, replay.inserts.where("interlocked"), replay.commands),
+    )
+    while True:
+        deletions = replay.decide_deletions(guess, decided, leavers)
         tried, guess = guess, materialize(deletions_in(deletions.where("accepted")))
         changed = union_all([tried, guess]).groupBy("fate", "deleted_at").count().where("count = 1")
         if (changed := materialize(changed.select("fate"))).isEmpty():
             break
-        inserts = replay.inserts.where("interlocked")
-        if (affected := affected_commands(bank, inserts, replay.commands, changed)).isEmpty():
+        if (affected := affected_commands(readers, changed)).isEmpty():
             break
         kept = decided.join(affected, "seq", "left_anti")
         decided = replay.decide_interlocked(guess, kept, affected)
     return as_outcomes(union_all([decided, deletions, replay.decide_rest(guess, decided)]))
 
 
-def _kinds_in(commands: DataFrame) -> set[str]:
-    return {kind for (kind,) in commands.select("kind").distinct().collect()}
+def _kinds_in(*tables: DataFrame) -> set[str]:
+    kinds = union_all(commands.select("kind") for commands in tables)
+    return {kind for (kind,) in kinds.distinct().collect()}
+
+
+def _drawn_by(bank: Bank, journal: DataFrame, inserts: DataFrame, *kinds: str) -> DataFrame:
+    """The written ids that these kinds draw. The loads among ``inserts`` move the counters."""
+    draws = of_kind(journal, *kinds).select("seq", "kind").distinct()
+    moves = union_all([of_kind(inserts, loading.KIND), draws])
+    tables = [numbering.NUMBERED_TABLES[kind] for kind in kinds]
+    return materialize(numbering.drawn_ids(bank, moves, tables))
+
+
+def _numbered(outcomes: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The written outcomes, with the ids that were drawn for them."""
+    found = outcomes.join(drawn, "seq", "left")
+    return materialize(as_outcomes(found, new_id=F.when(F.col("accepted"), F.col("drawn_id"))))
 
 
-def _prepared(bank: Bank, commands: DataFrame, today: date) -> _Replay:
+def _prepared(bank: Bank, journal: DataFrame, today: date) -> _Replay:
     """Draw the ids, and give loads, card issues and openings their claims."""
     # A loaded card may be its account's second, but no card can be issued after it.
     is_card = F.col("target_table") == BANK_CARDS.name
     account = F.when(is_card, loading.raw_id(BANK_CARDS.columns.index("account_id")))
     slot = F.array_append("claims", id_claim("bank_cards", "account_id", account, MARKS))
-    loads = materialize(
-        loading.as_inserts(of_kind(commands, loading.KIND)).withColumn("claims", slot)
+    loads = loading.as_inserts(commands_of(journal, loading.KIND)).withColumn("claims", slot)
+    commands = commands_of(journal, reviews.KIND, *sorted(_REQUEST_CHANGES | _DELETIONS))
+    loads, commands, kinds = side_by_side(
+        journal.sparkSession,
+        partial(materialize, loads),
+        partial(materialize, commands),
+        partial(_kinds_in, journal),
     )
 
-    numbering_rows = of_kind(commands, *numbering.NUMBERED_TABLES)
-    drawn = materialize(numbering.drawn_ids(bank, union_all([loads, numbering_rows])))
-    numbered = commands.join(drawn, "seq")
+    drawn = _drawn_by(bank, journal, loads, cards.KIND, requests.OPENING, reviews.KIND)
+    numbered = commands_of(journal, cards.KIND, requests.OPENING).join(drawn, "seq")
     own_id = F.array_append("claims", id_claim("bank_cards", ID_COLUMN, F.col("drawn_id"), MARKS))
     issues = cards.as_inserts(of_kind(numbered, cards.KIND)).withColumn("claims", own_id)
     openings = requests.as_inserts(of_kind(numbered, requests.OPENING))
@@ -203,7 +259,7 @@ def _prepared(bank: Bank, commands: DataFrame, today: date) -> _Replay:
             "interlocked": interlocked.eqNullSafe(True),
         }
     )
-    return _Replay(bank, commands, _kinds_in(commands), materialize(inserts), drawn, today)
+    return _Replay(bank, journal, commands, kinds, materialize(inserts), drawn, today)
 
 
 def _decide_inserts(

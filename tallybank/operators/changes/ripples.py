@@ -13,7 +13,7 @@ from tallybank.bank import Bank
 from tallybank.operators.changes import requests, reviews
 from tallybank.operators.changes.inserts import ID_COLUMN, KEY_OF_CLAIM
 from tallybank.operators.changes.rule import of_kind
-from tallybank.operators.changes.timeline import DELETED_BY
+from tallybank.operators.changes.timeline import DELETED_BY, deletions_in
 from tallybank.operators.common.claims import NEEDS
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.schema import TABLES
@@ -25,15 +25,30 @@ _CUSTOMER, _EMPLOYEE, _REQUEST = (
 _CODE = "customers.identification_code_number"
 
 
-def affected_commands(
-    bank: Bank, inserts: DataFrame, commands: DataFrame, fates: DataFrame
-) -> DataFrame:
-    """The ``seq`` of the ``inserts`` and desk ``commands`` that a change of ``fates`` reaches."""
+def readers_of(bank: Bank, inserts: DataFrame, commands: DataFrame) -> DataFrame:
+    """A written table of who reads each ``key`` that a deletion or anyone else can touch.
+
+    It holds for any verdicts, so one serves all passes. Keys are hashed; where two collide, a
+    command is merely decided again without need.
+    """
+    fates = deletions_in(commands).select("fate").distinct()
     actors = union_all([_stored_rows(bank, fates, commands), _inserts(inserts), _desk(commands)])
-    readers = materialize(
-        actors.selectExpr("seq", "explode(array_compact(reads)) AS key", "touches")
+    hashed = "transform(array_compact({0}), key -> xxhash64(key)) AS {0}"
+    actors = materialize(actors.selectExpr("seq", *map(hashed.format, ("reads", "touches"))))
+    touched = (
+        union_all([actors, _deletions(fates)])
+        .selectExpr("seq", "explode(touches) AS key")
+        .groupBy("key")
+        .agg(F.expr("if(count(*) = 1, max(seq), NULL) AS only_by"))
     )
-    seen, reached = [], [fates.selectExpr("bigint(NULL) AS seq", "array(fate) AS touches")]
+    readers = actors.selectExpr("seq", "explode(reads) AS key", "touches")
+    by_another = F.expr("(only_by = seq) IS NOT TRUE")
+    return materialize(skew_join(readers, touched, "key", "left_semi", by_another))
+
+
+def affected_commands(readers: DataFrame, fates: DataFrame) -> DataFrame:
+    """The ``seq`` of the inserts and desk commands that a change of ``fates`` reaches."""
+    seen, reached = [], [_deletions(fates)]
     while not reached[-1].isEmpty():
         keys = reached[-1].selectExpr("explode(touches) AS key").distinct()
         fresh = keys.join(union_all(seen), "key", "left_anti") if seen else keys
@@ -42,6 +57,10 @@ def affected_commands(
     return materialize(union_all(reached).select("seq").dropna().distinct())
 
 
+def _deletions(fates: DataFrame) -> DataFrame:
+    return fates.selectExpr("bigint(NULL) AS seq", "array(xxhash64(fate)) AS touches")
+
+
 def _key(place: str, value: str) -> str:
     return f"'{place}=' || string({value})"
 

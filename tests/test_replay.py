@@ -151,3 +151,35 @@ def test_later_passes_decide_only_what_a_deletion_affects(spark, make_bank, monk
         spark, make_bank(**TWO_BRANCHES, bank_commands=commands)
     )
     assert again == [[(22,), (23,)]] == [sorted(tuples(outcomes.where("NOT accepted"), "seq"))]
+
+
+def test_passes_share_one_table_of_readers_and_leave_the_ledger_out(spark, make_bank, monkeypatch):
+    commands = [
+        command("delete_branch", branch_id=2),
+        load("branches", branch_id=2),
+        command("delete_branch", branch_id=2),
+        opening(2),
+        opening(1),
+        issue(1, "n"),
+        posting(CREDIT, 5),
+    ]
+    tables, readers, carried = [], set(), set()
+    find, decide = replay.affected_commands, replay._Replay.decide_deletions
+
+    def watched_search(table, *arguments):
+        tables.append(table)
+        readers.update(tuples(table.dropna(subset="seq"), "seq"))
+        return find(table, *arguments)
+
+    def watched_pass(self, *arguments):
+        carried.update(tuples(self.commands, "kind"))
+        assert carried == {("delete_branch",)}
+        return decide(self, *arguments)
+
+    monkeypatch.setattr(replay, "affected_commands", watched_search)
+    monkeypatch.setattr(replay._Replay, "decide_deletions", watched_pass)
+    outcomes = changes.apply_command_journal(
+        spark, make_bank(**TWO_BRANCHES, bank_commands=commands)
+    )
+    assert tuples(outcomes.where("NOT accepted"), "seq", "reason") == [(4, "branch_not_found")]
+    assert len(tables) == 2 and tables[0] is tables[1] and readers == {(2,), (4,)}
