@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallybank.llm import chaining, jobs, passages, recurrence
+from tallybank.llm import chaining, dense_seeds, jobs, passages, recurrence
 from tallybank.llm.chaining import GAP_COST, chain_scores, extend
 from tallybank.llm.passages import drop_repeated_passages, repeated_passages
 from tallybank.llm.recurrence import as_records, later_need
@@ -224,6 +224,64 @@ def test_keys_of_covered_copies_do_not_become_rows_to_find_a_first_holder(spark,
     assert found == {(n, 0): 1 for n in range(1, 6)} and holders == {0, 6}
 
 
+def shuffled_keys(spark, monkeypatch, rows):
+    """The pairs of documents with a passage, and how many keys were shuffled to find them."""
+    n_keys, sift = spark.sparkContext.accumulator(0), dense_seeds.sifted
+
+    def watched(table, records_of, keep, record, *sizes, **options):
+        def counted(records):
+            n_keys.add(len(records) * ("key" in record.names))
+            return keep(records)
+
+        return sift(table, records_of, counted, record, *sizes, **options)
+
+    monkeypatch.setattr(dense_seeds, "sifted", watched)
+    found = rows_of(repeated_passages(documents(spark, rows)), "doc_id", "source_doc_id")
+    return found, n_keys.value
+
+
+def test_seeds_that_recur_in_different_documents_form_hardly_any_keys(spark, monkeypatch):
+    phrases = [prose(4, n) for n in range(400)]
+    rows = enumerate([*phrases, " ".join(phrases)])
+    found, n_keys = shuffled_keys(spark, monkeypatch, rows)
+    assert not found and n_keys < 2 * len(phrases)
+
+
+def test_documents_that_share_only_stock_phrases_fetch_no_excerpts(spark, monkeypatch):
+    fetched, realign = [], passages._realigned
+
+    def watched(regions, sensitivity):
+        fetched.append(regions.count())
+        return realign(regions, sensitivity)
+
+    monkeypatch.setattr(passages, "_realigned", watched)
+    rows = [(n, f"{prose(10, 'head')} {prose(55, n)} {prose(10, 'foot')}") for n in range(40)]
+    assert repeated_passages(documents(spark, rows)).isEmpty() and fetched == [0, 0]
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-20, 20), st.booleans())))
+def test_masks_hold_the_earlier_holders_and_the_later_ones_that_ask(records):
+    def masks(rows):
+        table = np.array(rows, [("key", "i4"), ("doc_id", "i8"), ("asks", "?")])
+        return list(zip(*recurrence.other_holders(table["key"], table["doc_id"], table["asks"])))
+
+    bit = {doc_id: masks([(0, doc_id, True), (0, 99, True)])[1][0] for _, doc_id, _ in records}
+    for (key, doc_id, _), found in zip(records, masks(records), strict=True):
+        holders = [(other, asks) for its_key, other, asks in records if its_key == key]
+        assert found == (
+            sum({bit[other] for other, _ in holders if other < doc_id}),
+            sum({bit[other] for other, asks in holders if other > doc_id and asks}),
+            sum(other == doc_id for other, _ in holders) > 1,
+        )
+
+
+def test_a_task_passes_on_a_covered_key_only_for_its_first_holder():
+    keys = np.zeros(6, dense_seeds._KEY)
+    keys["doc_id"], keys["key"], keys["open"][1] = [5, 9, 7, 3, 4, 8], [1, 1, 2, 1, 1, 2], True
+    kept = np.concatenate(list(dense_seeds._combined([keys[:3], keys[:0], keys[3:]])))
+    assert sorted(kept["doc_id"]) == [3, 7, 9]
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows += [
