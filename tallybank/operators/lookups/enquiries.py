answer_ledger_enquiries: fetch the transactions asked about once

Symptom: Statements, totals and postings each scanned the arranged copy on their own, the customers' cards were joined up several times, and the postings and balance changes of every account were windowed although few are asked about.
Evidence: On 0.10 GB the job read 46.0 million rows, 13.1 million of them in four scans of the copy; the query that writes the answers took 54 stages and 409 of the 869 MB shuffled.
Fix: Work out the cards and days asked about once, fetch their transactions from the copy in one scan, and answer all kinds from those. Running totals and balances now see only the cards and accounts asked about.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1510 -> 1293 s, shuffle 8.12 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 4.58 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 5658 -> 4467 s, shuffle 48.05 -> 32.58 GB, spill 0.00 -> 0.00 GB, read 31.12 -> 26.83 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 4213 -> 4441 s, shuffle 50.50 -> 48.14 GB, spill 5.11 -> 5.09 GB, read 6.27 -> 5.60 GB, longest task 708 -> 810 s, peak JVM execution memory of a task 974 -> 941 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from tallybank.operators.changes.rule import of_kind
 from tallybank.operators.common.frames import skew_join, union_all
 from tallybank.operators.common.lifetimes import BEGINNING, tiles_around, tiles_of_range
 from tallybank.operators.common.neighbours import with_previous, with_totals_before
-from tallybank.operators.common.ownership import card_owners
-from tallybank.operators.lookups.transactions import activity_in_periods, card_statement
+from tallybank.operators.lookups.transactions import activity_in_periods, card_statement, cards_of
+from tallybank.sources.scratch import materialize
 
 KINDS = ("ask_balance", "ask_statement", "ask_sum", "ask_count")
 
@@ -25,11 +25,30 @@ _MEASURES = ("transaction_count", "turnover")
 
 @dataclass(frozen=True)
 class Ledger:
-    """The bank ``before`` and ``after`` some postings and account updates, and their outcomes."""
+    """The bank ``before`` and ``after`` some postings and account updates, and their outcomes.
+
+    ``cards`` are those of the customers asked about, once the ledger is narrowed to some enquiries.
+    """
 
     before: Bank
     after: Bank
     outcomes: DataFrame
+    cards: DataFrame | None = None
+
+    def narrowed_to(self, enquiries: DataFrame) -> Ledger:
+        """The ledger with only the transactions that these enquiries can cover, fetched together.
+
+        One statement per card, from the first to the last day asked about, serves all of them.
+        """
+        periods = _periods(enquiries)
+        cards = materialize(cards_of(self.after, periods).select("bank_card_id", "customer_id"))
+        summed = skew_join(cards, _widest(periods, "customer_id"), "customer_id")
+        listed = of_kind(enquiries, "ask_statement").where("date_from <= date_to")
+        asked = union_all([listed, summed.withColumnRenamed("bank_card_id", "card_id")])
+        covered = card_statement(self.after, materialize(_widest(asked, "card_id")))
+        transactions = materialize(covered.select(*self.after.card_transactions.columns))
+        after = self.after.with_tables(card_transactions=transactions)
+        return replace(self, after=after, cards=cards)
 
     def statement_lines(self, enquiries: DataFrame) -> DataFrame:
         """Each statement's ``seq`` beside the transactions that it showed when it was asked for."""
@@ -44,7 +63,7 @@ class Ledger:
         """Per enquiry, its ``balance``, or its ``transaction_count`` and ``total_amount``."""
         lines = statement_lines.selectExpr("seq", "1L AS transaction_count", "amount AS turnover")
         totals = (
-            union_all([lines, self._activity(of_kind(enquiries, "ask_sum", "ask_count"))])
+            union_all([lines, self._activity(_periods(enquiries))])
             .groupBy("seq")
             .agg(*(F.sum(name).alias(name) for name in _MEASURES))
         )
@@ -66,35 +85,51 @@ class Ledger:
     def _balances(self, enquiries: DataFrame) -> DataFrame:
         stored = self.before.bank_cards.join(self.before.accounts, "account_id")
         asked = enquiries.join(stored, "card_id").select("seq", "account_id", "balance")
+        asked = materialize(asked)
         moves = self.outcomes.where("accepted").select("seq", "account_id", "balance_after")
+        moves = skew_join(moves, asked.select("account_id").distinct(), "account_id", "left_semi")
         latest = with_previous(
-            union_all([asked, moves]), ["account_id"], "moved", F.col("balance_after")
+            union_all([asked, materialize(moves)]), ["account_id"], "moved", F.col("balance_after")
         )
         return latest.where("balance IS NOT NULL").selectExpr("seq", "nvl(moved, balance) balance")
 
-    def _activity(self, enquiries: DataFrame) -> DataFrame:
+    def _activity(self, periods: DataFrame) -> DataFrame:
         """Rows whose measures add up, per ``seq``, to the customer's activity in the period."""
-        month = F.expr(FIRST_OF_MONTH.format(year="target_year", month="target_month"))
-        periods = enquiries.select(
-            "seq",
-            "customer_id",
-            F.coalesce("date_from", month).alias("date_from"),
-            F.coalesce("date_to", F.last_day(month)).alias("date_to"),
-        ).where("date_from <= date_to")
+        cards = self.cards or cards_of(self.after, periods)
         first_new_id = self._posted().agg(F.min("transaction_id")).first()[0]
         is_new = F.lit(False) if first_new_id is None else F.col("transaction_id") >= first_new_id
-        stored = activity_in_periods(self.after, periods, ~is_new)
-        postings = (
-            self.after.transactions_by_month()
-            .where(is_new)
+        stored = activity_in_periods(self.after, periods, ~is_new, cards)
+        postings = materialize(
+            skew_join(self.after.transactions_by_month().where(is_new), cards, "bank_card_id")
             .join(self._posted(), "transaction_id", "left")
             .fillna({"posted_at": BEGINNING})
-            .join(card_owners(self.after), "bank_card_id")
             .selectExpr("posted_at seq", "customer_id", "unix_date(transaction_date) day", "amount")
         )
         return union_all([stored, _posted_before(postings, periods)]).select("seq", *_MEASURES)
 
 
+def _periods(enquiries: DataFrame) -> DataFrame:
+    """The customer and the days of each turnover or count enquiry that covers any days."""
+    month = F.expr(FIRST_OF_MONTH.format(year="target_year", month="target_month"))
+    return (
+        of_kind(enquiries, "ask_sum", "ask_count")
+        .select(
+            "seq",
+            "customer_id",
+            F.coalesce("date_from", month).alias("date_from"),
+            F.coalesce("date_to", F.last_day(month)).alias("date_to"),
+        )
+        .where("date_from <= date_to")
+    )
+
+
+def _widest(periods: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the one period that spans all of its periods."""
+    return periods.groupBy(key).agg(
+        F.min("date_from").alias("date_from"), F.max("date_to").alias("date_to")
+    )
+
+
 def _posted_before(postings: DataFrame, periods: DataFrame) -> DataFrame:
     """The measures of the earlier postings in each period, without pairing the two.
 

@@ -26,7 +26,7 @@ MAX_LISTED_CARDS = 1000
 MONTH_CYCLE = 60
 
 
-def _cards_of(bank: Bank, questions: DataFrame) -> DataFrame:
+def cards_of(bank: Bank, questions: DataFrame) -> DataFrame:
     """The cards of the customers asked about."""
     ids = questions.select("customer_id").distinct()
     asked = {
@@ -72,9 +72,10 @@ def _activity_of(
     last_day: Column,
     *more_keys: Column,
     counted: Column | str = "true",
+    cards: DataFrame | None = None,
 ) -> DataFrame:
     """``activity_per_card`` with its ``customer_id``, for the customers and days asked about."""
-    cards = _cards_of(bank, questions)
+    cards = cards or cards_of(bank, questions)
     asked = _transactions_asked(bank, cards, questions, first_day, last_day)
     return activity_per_card(asked.where(counted), *more_keys).join(cards, "bank_card_id")
 
@@ -101,16 +102,17 @@ def calculate_transaction_sum(bank: Bank, questions: DataFrame) -> DataFrame:
 
 
 def activity_in_periods(
-    bank: Bank, questions: DataFrame, counted: Column | str = "true"
+    bank: Bank, questions: DataFrame, counted: Column | str = "true", cards: DataFrame | None = None
 ) -> DataFrame:
     """Add the ``transaction_count`` and ``turnover`` of the customer's ``counted`` transactions.
 
-    Each is the total from ``date_from`` onwards less that from the day after ``date_to``.
+    Each is the total from ``date_from`` onwards less that from the day after ``date_to``. A caller
+    that already has the questions' ``cards_of`` can pass them as ``cards``.
     """
     measures = ("transaction_count", "turnover")
     period = F.col("date_from"), F.col("date_to")
     per_day = F.col("transaction_date").alias("day")
-    daily = _activity_of(bank, questions, *period, per_day, counted=counted)
+    daily = _activity_of(bank, questions, *period, per_day, counted=counted, cards=cards)
     keys = ["customer_id", "date_from", "date_to"]
     both_ends = "stack(2, date_from, true, date_add(date_to, 1), false) AS (day, is_start)"
     ends = questions.select(*keys).dropna().distinct().selectExpr("*", both_ends)
@@ -185,7 +187,7 @@ def get_recent_transactions(
     owners, types = card_owners(bank), bank.transaction_types
     transactions = bank.transactions_by_month()
     if questions is not None:
-        owners = _cards_of(bank, questions)
+        owners = cards_of(bank, questions)
         transactions = transactions.where(_on_cards(owners)).join(
             owners, "bank_card_id", "left_semi"
         )

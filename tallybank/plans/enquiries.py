@@ -51,6 +51,7 @@ def answer_ledger_enquiries(
         asked = commands_of(commands, *KINDS)
         waiting = materialize(asked.join(run.after.read(ANSWERS), "seq", "left_anti"))
         if not waiting.isEmpty():
+            ledger = ledger.narrowed_to(waiting)
             lines = writer.stage_edit(
                 STATEMENT_LINES, Edit(inserted=ledger.statement_lines(waiting))
             )

@@ -3,10 +3,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybank import build_session
 from tests.support.banks import write_bank
 from tests.support.messy import messy_bank
+from tests.support.plans import scanned_paths
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +71,26 @@ def output_dir(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """A list that gains a path for each scan in the queries that are written or collected."""
+    paths, frame = [], type(spark.range(0))
+
+    def record(owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def recorded(self, *args, **kwargs):
+            paths.extend(scanned_paths(rows_of(self)))
+            return action(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(frame, "collect", lambda rows: rows)
+    for name in ("parquet", "save"):
+        record(DataFrameWriter, name, lambda writer: writer._df)
+    return paths
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -9,6 +9,11 @@ def plan_text(rows):
     )
 
 
+def scanned_paths(rows):
+    """The path that each scan of files in the plan starts from."""
+    return re.findall(r"Location: \w+ \[([^,\]]+)", plan_text(rows))
+
+
 def assert_scales(plan):
     """The plan has no product of tables, no row-by-row Python and no window over all rows."""
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -9,7 +9,9 @@ from tallybank.operators.changes import ledger
 from tallybank.operators.lookups.enquiries import KINDS
 from tallybank.plans.enquiries import ANSWERS, STATEMENT_LINES, answer_ledger_enquiries
 from tallybank.session import BROADCAST_SETTING
-from tests.support.banks import bag
+from tallybank.sources.snapshots import CLUSTERED
+from tests.support.banks import bag, tuples
+from tests.support.commands import CREDIT, TYPES, command, posting
 from tests.support.one_by_one import OneByOne
 from tests.support.plans import plan_text
 
@@ -68,3 +70,60 @@ def test_neither_postings_nor_questions_are_broadcast(spark, messy_dir, configur
     answer_ledger_enquiries(spark, messy_dir)
     assert "BroadcastExchange" not in plans[STATEMENT_LINES] + plans[ANSWERS]
     assert spark.conf.get(BROADCAST_SETTING) == "20m"
+
+
+def test_all_enquiries_share_one_scan_of_the_arranged_copy(spark, messy_dir, scans):
+    answer_ledger_enquiries(spark, messy_dir)
+    assert sum(f"/{CLUSTERED}/" in path for path in scans) == 1
+    assert sum(path.endswith("/customers.parquet") for path in scans) == 1
+
+
+def test_null_keys_repeated_ids_and_far_apart_periods(spark, make_bank):
+    def between(kind, first, last, **subject):
+        return command(kind, date_from=first, date_to=last, **subject)
+
+    bank = make_bank(
+        transaction_types=TYPES,
+        customers=[{}, {}, {"customer_id": 2}],
+        accounts=[{}, {"customer_id": 2}, {"customer_id": None}],
+        bank_cards=[{}, {"account_id": 2}, {"account_id": 3}],
+        card_transactions=[
+            {"transaction_date": "2013-06-01", "amount": 1},
+            {"transaction_date": "2018-06-01", "amount": 2},
+            *[{"transaction_id": 3, "amount": 4}] * 2,
+            {"transaction_id": 5, "amount": None},
+            {"transaction_id": 6, "transaction_date": None},
+            {"transaction_id": 7, "bank_card_id": None},
+            {"transaction_id": 8, "bank_card_id": 2, "amount": 8},
+            {"transaction_id": 9, "bank_card_id": 3, "amount": 16},
+        ],
+        bank_commands=[
+            between("ask_statement", "2013-06-01", "2013-06-01", card_id=1),
+            command("ask_count", customer_id=1, target_year=2023, target_month=6),
+            posting(CREDIT, 32),
+            posting(CREDIT, 64, card_id=2),
+            between("ask_sum", "2023-06-02", "9999-12-31", customer_id=1),
+            between("ask_sum", "0001-01-01", "9999-12-31", customer_id=2),
+            between("ask_sum", "2023-01-01", "2023-12-31", customer_id=None),
+            between("ask_statement", "2023-01-01", "2023-12-31", card_id=3),
+            between("ask_statement", "2023-01-01", "2023-12-31", card_id=None),
+            between("ask_statement", None, "2023-12-31", card_id=1),
+            command("ask_count", customer_id=1, target_year=2023, target_month=13),
+            command("ask_balance", card_id=1),
+            command("ask_balance", card_id=None),
+        ],
+    )
+    answers = answer_ledger_enquiries(spark, bank).orderBy("seq")
+    assert tuples(answers, "seq", "balance", "transaction_count", "total_amount") == [
+        (1, None, 1, 1),
+        (2, None, 3, 8),
+        (5, None, 1, 32),
+        (6, None, 4, 144),
+        (7, None, 0, None),
+        (8, None, 1, 16),
+        (9, None, 0, None),
+        (10, None, 0, None),
+        (11, None, 0, None),
+        (12, 42, None, None),
+        (13, None, None, None),
+    ]
