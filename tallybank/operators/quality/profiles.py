@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybank.bank import Bank
 from tallybank.functions.bitmaps import bit_of, word_of
 from tallybank.operators.common.frames import union_all
-from tallybank.schema import TABLES, TEXT, Field, Table
+from tallybank.schema import TABLES, TEXT, Table
 
 _COLUMNS = [(table, field) for table in TABLES.values() for field in table.fields]
 
@@ -59,66 +59,81 @@ def profile_columns(bank: Bank) -> DataFrame:
     return names.join(figures, "column", "left").drop("column").fillna(0)
 
 
-def _in_changed_parts(original: DataFrame, copy: DataFrame, table: Table) -> Column:
-    """A test for the parts whose row counts or checksums differ, or that have a row without id."""
-    part = F.pmod(F.hash(table.key), COMPARED_PARTS)
+def _part_of(table: Table) -> Column:
+    return F.pmod(F.hash(table.key), COMPARED_PARTS)
+
+
+def part_totals(rows: DataFrame, table: Table, *more: Column) -> dict[int, Row]:
+    """Per part, its ``rows``, those without id, their checksum and any ``more`` aggregates."""
     # The hash passes over nulls, so on its own it would miss a value that moved into one.
     checksum = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
-    signed = union_all(
-        rows.select(
-            part.alias("part"),
-            F.isnull(table.key).alias("unnamed"),
-            checksum.alias("checksum"),
-            F.lit(sign).alias("sign"),
+    totals = (
+        rows.withColumn("checksum", checksum)
+        .groupBy(_part_of(table).alias("part"))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr(f"bool_or({table.key} IS NULL) AS unnamed"),
+            # Summing the halves of the checksums keeps clear of an overflow.
+            F.expr("sum(shiftright(checksum, 32)) AS high"),
+            F.expr("sum(shiftright(shiftleft(checksum, 32), 32)) AS low"),
+            *more,
         )
-        for rows, sign in ((original, 1), (copy, -1))
     )
-    # Summing the halves of the checksums keeps clear of an overflow.
-    differs = """bool_or(unnamed) OR sum(sign) <> 0
-        OR sum(sign * shiftright(checksum, 32)) <> 0
-        OR sum(sign * shiftright(shiftleft(checksum, 32), 32)) <> 0"""
-    parts = signed.groupBy("part").agg(F.expr(differs).alias("differs")).where("differs").collect()
-    return part.isin([row.part for row in parts]) if parts else F.lit(False)
+    return {row.part: row for row in totals.collect()}
+
+
+def _in_changed_parts(
+    original: dict[int, Row], copy: dict[int, Row], table: Table
+) -> Column | None:
+    """A test for the parts, if any, whose totals differ or that have a row without id."""
+
+    def agrees(ours: Row | None, theirs: Row | None) -> bool:
+        if ours is None or theirs is None or ours.unnamed or theirs.unnamed:
+            return False
+        return (ours.rows, ours.high, ours.low) == (theirs.rows, theirs.high, theirs.low)
+
+    parts = [part for part in original | copy if not agrees(original.get(part), copy.get(part))]
+    return _part_of(table).isin(parts) if parts else None
 
 
-def compare_copy(original: DataFrame, copy: DataFrame, table: Table) -> DataFrame:
+def _changed_counts(original: DataFrame, copy: DataFrame, table: Table) -> dict[str, int]:
+    """Per column, the rows of ``original`` that ``copy`` lacks or holds with another value."""
+    copied = copy.selectExpr("*", "true AS present").alias("copy")
+    paired = original.alias("original").join(
+        copied, F.expr(f"original.{table.key} = copy.{table.key}"), "left"
+    )
+    changes = "count_if(present IS NULL OR NOT copy.{0} <=> original.{0}) AS {0}"
+    return paired.selectExpr(*map(changes.format, table.columns)).first().asDict()
+
+
+def compare_copy(
+    original: DataFrame, copy: DataFrame, table: Table, totals: dict[int, Row] | None = None
+) -> DataFrame:
     """Each column's rows, nulls and text length in a copy, and the rows it lost or changed.
 
-    Every row enters a 64-bit checksum of its part. Only the rows of parts that differ are shuffled,
-    to be matched by id.
+    One scan measures the copy and enters every row in a 64-bit checksum of its part. Only the rows
+    of parts that differ are read again, to be matched by id. The original's ``part_totals`` can be
+    passed as ``totals``, so that it is scanned once for any number of copies.
     """
+    texts = [field.name for field in table.fields if field.type == TEXT]
+    nulls = [F.expr(f"count_if({name} IS NULL) AS nulls_{name}") for name in table.columns]
+    lengths = [F.expr(f"coalesce(sum(length({name})), 0) AS length_{name}") for name in texts]
+    held = part_totals(copy, table, *nulls, *lengths)
+    totals = part_totals(original, table) if totals is None else totals
 
-    def changes(name: str) -> str:
-        return f"count_if(present IS NULL OR NOT copy.{name} <=> original.{name}) AS changed_{name}"
+    changed = dict.fromkeys(table.columns, 0)
+    if (suspect := _in_changed_parts(totals, held, table)) is not None:
+        changed = _changed_counts(original.where(suspect), copy.where(suspect), table)
 
-    def contents(field: Field) -> list[str]:
-        name = field.name
-        length = f"coalesce(sum(length({name})), 0)" if field.type == TEXT else "bigint(NULL)"
-        return [f"count(*) - count({name}) AS nulls_{name}", f"{length} AS length_{name}"]
+    def total(figure: str) -> str:
+        return f"{sum(part[figure] for part in held.values())}L"
 
     def figures(name: str) -> str:
-        return f"""struct(
-            '{table.name}' AS table_name,
-            '{name}' AS column_name,
-            coalesce(max(row_count), 0) AS row_count,
-            coalesce(max(nulls_{name}), 0) AS null_count,
-            max(length_{name}) AS total_length,
-            coalesce(max(changed_{name}), 0) AS changed_count
-        )"""
+        length = total(f"length_{name}") if name in texts else "bigint(NULL)"
+        counts = f"{total('rows')}, {total(f'nulls_{name}')}, {length}, {changed[name]}L"
+        return f"('{table.name}', '{name}', {counts})"
 
-    suspect = _in_changed_parts(original, copy, table)
-    copied = copy.where(suspect).selectExpr("*", "true AS present").alias("copy")
-    changed = (
-        original.where(suspect)
-        .alias("original")
-        .join(copied, F.expr(f"original.{table.key} = copy.{table.key}"), "left")
-        .selectExpr(*map(changes, table.columns))
-    )
-    held = copy.selectExpr(
-        "count(*) AS row_count", *(figure for field in table.fields for figure in contents(field))
-    )
-    return (
-        union_all([held, changed])
-        .selectExpr(f"array({', '.join(map(figures, table.columns))}) AS columns")
-        .select(F.inline("columns"))
+    return copy.sparkSession.sql(
+        f"""VALUES {", ".join(map(figures, table.columns))}
+            AS t(table_name, column_name, row_count, null_count, total_length, changed_count)"""
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybank import catalog
+from tallybank.bank import Bank
 from tallybank.functions.money import card_sum
 from tallybank.operators.common.frames import union_all
-from tallybank.operators.quality.profiles import compare_copy
+from tallybank.operators.quality.profiles import compare_copy, part_totals
 from tallybank.schema import TABLES
 from tallybank.session import in_parallel
 from tallybank.sources import filesystem, layout, text_dump
@@ -62,16 +63,24 @@ def reload_bank_files(
     bank, folder = open_bank(spark, input_dir), output_folder(spark, output_dir)
     dumps = filesystem.fresh_path(folder, "dump")
 
-    def there_and_back(file_format: str) -> DataFrame:
+    def there_and_back(file_format: str) -> Bank:
         dump = f"{dumps}/{file_format}"
         text_dump.write_dump(bank, dump, file_format, gzip=True)
-        loaded = text_dump.load_dump(spark, dump, file_format, f"{folder}/from_{file_format}").bank
-        figures = in_parallel(
-            spark, lambda name: compare_copy(bank[name], loaded[name], TABLES[name]), TABLES
+        return text_dump.load_dump(spark, dump, file_format, f"{folder}/from_{file_format}").bank
+
+    loaded = in_parallel(spark, there_and_back, text_dump.FORMATS)
+
+    def compare(name: str) -> DataFrame:
+        totals = part_totals(bank[name], TABLES[name])
+        return union_all(
+            compare_copy(bank[name], copy[name], TABLES[name], totals).select(
+                F.lit(file_format).alias("file_format"), "*"
+            )
+            for file_format, copy in loaded.items()
         )
-        return union_all(figures.values()).select(F.lit(file_format).alias("file_format"), "*")
 
-    return union_all(in_parallel(spark, there_and_back, text_dump.FORMATS).values())
+    # The figures are constants by now, a row per format and column, and not worth a task each.
+    return union_all(in_parallel(spark, compare, TABLES).values()).coalesce(1)
 
 
 def cluster_transactions(

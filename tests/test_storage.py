@@ -88,6 +88,45 @@ def test_only_the_changed_parts_of_a_copy_are_joined(spark):
     ]
 
 
+def test_a_reload_checks_each_original_and_each_copy_in_one_scan(
+    spark, messy_dir, output_dir, scans
+):
+    storage.reload_bank_files(spark, messy_dir, output_dir).collect()
+    for name in TABLES:
+        dumped_and_checked = len(text_dump.FORMATS) + 1
+        assert sum(path.endswith(f"/{name}.parquet") for path in scans) == dumped_and_checked
+        for file_format in text_dump.FORMATS:
+            assert sum(f"/from_{file_format}/{name}/" in path for path in scans) == 1
+
+
+@pytest.mark.parametrize(
+    # Made-up counterparts, and per column the copy's rows, nulls, text length and changed rows.
+    ("original", "copy", "expected"),
+    [
+        ([], [], [(0, 0, None, 0), (0, 0, 0, 0), (0, 0, 0, 0)]),
+        ([(1, "1", None)], [], [(0, 0, None, 1), (0, 0, 0, 1), (0, 0, 0, 1)]),
+        ([], [(1, "1", None)], [(1, 0, None, 0), (1, 0, 1, 0), (1, 1, 0, 0)]),
+        ([(None, "1", "")], [(None, "1", "")], [(1, 1, None, 1), (1, 0, 1, 1), (1, 0, 0, 1)]),
+        (
+            [(1, "1", "a"), (1, "2", "a")],
+            [(1, "2", "a"), (1, "1", "a")],
+            [(2, 0, None, 0), (2, 0, 2, 0), (2, 0, 2, 0)],
+        ),
+        (
+            [(1, "1", "a"), (1, "2", "a")],
+            [(1, "1", "a")],
+            [(1, 0, None, 0), (1, 0, 1, 1), (1, 0, 1, 0)],
+        ),
+    ],
+)
+def test_comparing_empty_tables_and_null_or_repeated_ids(spark, original, copy, expected):
+    table = TABLES["transaction_counterparts"]
+    frames = (spark.createDataFrame(rows, table.schema) for rows in (original, copy))
+    figures = compare_copy(*frames, table)
+    assert [row[2:] for row in tuples(figures)] == expected
+    assert [kind for _, kind in figures.dtypes] == ["string"] * 2 + ["bigint"] * 4
+
+
 @pytest.mark.parametrize(
     # Deliberately damaged records, made up for the test.
     ("file_format", "header", "damaged"),
