@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +18,23 @@ from tallybank.sources.scratch import materialize
 _NO_HOLDS = "key string, held_from bigint, held_until bigint"
 
 
-def judge_rows(bank: Bank) -> dict[str, DataFrame]:
+def judge_rows(
+    bank: Bank, write: Callable[[str, DataFrame], DataFrame] = lambda name, rows: materialize(rows)
+) -> dict[str, DataFrame]:
     """Each table with the ``reason`` for which a row is set aside, or null if it is kept.
 
     The reasons are ``bad_value``, ``duplicate_key`` (a kept row with a lower id has one of its
     unique values) and ``missing_parent`` (it refers to no kept row); the first that applies is
-    given.
+    given. ``write`` stores a judged table and returns the stored rows, which the tables that refer
+    to it then read.
     """
     judged: dict[str, DataFrame] = {}
+
+    def judge(name: str) -> DataFrame:
+        return write(name, _judge(bank[name], TABLES[name], judged))
+
     for names in _generations():
-        judged |= in_parallel(
-            bank.cities.sparkSession, lambda name: _judge(bank[name], TABLES[name], judged), names
-        )
+        judged |= in_parallel(bank.cities.sparkSession, judge, names)
     return judged
 
 
@@ -54,9 +59,10 @@ def _judge(rows: DataFrame, table: Table, judged: dict[str, DataFrame]) -> DataF
         orphaned.append(F.expr(f"{field.name} IS NOT NULL AND has_{field.name} IS NULL"))
     tests = (t for f in table.fields for t in broken_rules(f, f.name, VALUE_RULES).values())
     reason = first_reason(bad_value=any_of(tests), missing_parent=any_of(orphaned))
-    rows = materialize(rows.select(*table.columns, reason.alias("reason")))
+    rows = rows.select(*table.columns, reason.alias("reason"))
     if not table.unique_columns:
         return rows
+    rows = materialize(rows)
     marked = rows.join(materialize(_duplicates(rows, table)), table.key, "left")
     return marked.select(*table.columns, F.coalesce("clash", "reason").alias("reason"))
 

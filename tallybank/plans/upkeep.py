@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tallybank.operators.common.frames import union_all
 from tallybank.operators.quality.cleaning import judge_rows
 from tallybank.schema import TABLES
 from tallybank.session import in_parallel
+from tallybank.sources.drafts import drafts_for
 from tallybank.sources.scratch import output_folder, scratch_scope
 from tallybank.sources.snapshots import Snapshot, SnapshotWriter, StoredTable, open_snapshot
 
@@ -25,14 +27,21 @@ def _with_side_tables(origin: Snapshot, names: dict[str, str], more_columns: str
 
 
 def _publish_split(
-    writer: SnapshotWriter, staying: dict[str, DataFrame], leaving: dict[str, DataFrame]
+    writer: SnapshotWriter,
+    staying: Mapping[str, DataFrame | StoredTable],
+    leaving: Mapping[str, DataFrame],
 ) -> None:
-    """Rewrite some tables and add to others. The ids of the rows that leave stay used."""
-    edits = {name: Edit(revised=rows) for name, rows in staying.items()}
+    """Rewrite some tables and add to others. The ids of the rows that leave stay used.
+
+    A table in ``staying`` that is staged already is published as it is.
+    """
+    revised = [name for name, rows in staying.items() if isinstance(rows, DataFrame)]
+    edits = {name: Edit(revised=staying[name]) for name in revised}
     edits |= {name: Edit(inserted=rows) for name, rows in leaving.items()}
     staged = in_parallel(writer.spark, lambda name: writer.stage_edit(name, edits[name]), edits)
-    last_ids = writer.spark.range(1).select(*map(writer.latest.bank.last_id, staying)).first()
-    writer.publish(staged | {n: replace(staged[n], last_id=i) for n, i in zip(staying, last_ids)})
+    last_ids = writer.spark.range(1).select(*map(writer.latest.bank.last_id, revised)).first()
+    staged |= {n: replace(staged[n], last_id=i) for n, i in zip(revised, last_ids)}
+    writer.publish({**staying, **staged})
 
 
 def archive_closed_accounts(
@@ -52,9 +61,9 @@ def clean_bank(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     """Move faulty rows, and all that depend on them, to ``set_aside_`` tables, and list them."""
     origin = _with_side_tables(open_snapshot(spark, input_dir), SET_ASIDE, ", reason string")
     writer = SnapshotWriter(spark, output_folder(spark, output_dir), origin)
-    with scratch_scope(spark):
-        judged = judge_rows(writer.latest.bank).items()
-        kept = {name: rows.where("reason IS NULL") for name, rows in judged}
+    with scratch_scope(spark), drafts_for(writer) as drafts:
+        judged = judge_rows(writer.latest.bank, drafts.write).items()
+        kept = in_parallel(spark, drafts.stage_kept, TABLES)
         faulty = {SET_ASIDE[name]: rows.where("reason IS NOT NULL") for name, rows in judged}
         _publish_split(writer, kept, faulty)
     return union_all(

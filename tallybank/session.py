clean_bank: write each judged table once, split by reason

Symptom: Every judged table was written, then read in full for its kept rows and again for its faulty ones; the input was scanned once more for the highest id, and each reader repeated the join with the duplicates.
Evidence: On 0.08 GB the job read 26.9 million rows for a bank of 6.2 million, in 127 scans and 189 stages; the transactions were read four times and written twice.
Fix: Write a judged table once with a folder per reason, without a sort, and note its highest id on the way. The folder of kept rows is renamed into the new version, dependent tables read only that folder, and the quarantine reads only the others.
Effect: at 1 GB of input CPU 832 -> 737 s, shuffle 3.69 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.37 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 571 -> 337 MB; at 6 GB of input CPU 2917 -> 2502 s, shuffle 22.31 -> 22.31 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 8.12 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 834 -> 716 s, shuffle 3.56 -> 1.84 GB, spill 0.34 -> 0.12 GB, read 3.07 -> 1.33 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 940 -> 671 MB.

@@ -33,9 +33,9 @@ CONCURRENT_ACTIONS = 8
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
-# Per session, how many blocks are running without broadcasts, and the setting from before them.
-_open_blocks: Counter[SparkSession] = Counter()
-_own_thresholds: dict[SparkSession, str] = {}
+# Per session and setting, how many blocks are overriding it, and its value from before them.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str] = {}
 _blocks_lock = Lock()
 
 
@@ -45,6 +45,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting of the whole session, and put it back when the last such block ends."""
+    key = spark, setting
+    with _blocks_lock:
+        _own_values.setdefault(key, spark.conf.get(setting))
+        spark.conf.set(setting, value)
+        _open_blocks[key] += 1
+    try:
+        yield
+    finally:
+        with _blocks_lock:
+            _open_blocks[key] -= 1
+            if not _open_blocks[key]:
+                del _open_blocks[key]
+                spark.conf.set(setting, _own_values.pop(key))
+
+
 @contextmanager
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Have the actions in this block shuffle their joins, so that no side is collected first.
@@ -53,18 +71,8 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     for exploded rows or the ids of a sparse log. The setting is the whole session's, and is put
     back when the last such block ends.
     """
-    with _blocks_lock:
-        _own_thresholds.setdefault(spark, spark.conf.get(BROADCAST_SETTING))
-        spark.conf.set(BROADCAST_SETTING, "-1")
-        _open_blocks[spark] += 1
-    try:
+    with overriding(spark, BROADCAST_SETTING, "-1"):
         yield
-    finally:
-        with _blocks_lock:
-            _open_blocks[spark] -= 1
-            if not _open_blocks[spark]:
-                del _open_blocks[spark]
-                spark.conf.set(BROADCAST_SETTING, _own_thresholds.pop(spark))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

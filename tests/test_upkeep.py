@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallybank import open_snapshot
@@ -10,7 +12,7 @@ from tallybank.operators.changes import replacements
 from tallybank.plans import changes, quality, upkeep
 from tallybank.schema import TABLES
 from tallybank.sources.snapshots import SnapshotWriter
-from tests.support.banks import bag, read_rows, write_rows
+from tests.support.banks import bag, read_rows, tuples, write_rows
 from tests.support.commands import issue
 from tests.support.faults import Stop, stop_at
 from tests.support.one_by_one import OneByOne, rules_broken
@@ -116,3 +118,47 @@ def test_cleaning_sets_aside_faults_and_their_dependants(spark, bank_dir, output
                 kept |= values | {(name, row[table.key])}
     assert bag(upkeep.clean_bank(spark, bank_dir, output_dir).collect()) == bag(expected)
     assert quality.audit_bank(spark, output_dir).isEmpty()
+
+
+def test_cleaning_scans_each_stored_table_once(spark, messy_dir, output_dir, scans):
+    upkeep.clean_bank(spark, messy_dir, output_dir)
+    stored = [Path(path).stem for path in scans if messy_dir in path]
+    assert sorted(stored) == sorted(TABLES)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_cleaning_null_and_repeated_ids_and_tables_left_empty(spark, make_bank, output_dir):
+    bank = make_bank(
+        cities=[{}, {"city_id": 1}, {"city_id": None}, {"city_id": 9, "region": "Nowhere"}],
+        branches=[{}, {"city_id": None}, {"city_id": 9}],
+        customers=[{"city_id": 9}],
+        transaction_types=[{"transaction_type_id": -5}],
+    )
+    with stop_at(SnapshotWriter, "publish"), pytest.raises(Stop):
+        upkeep.clean_bank(spark, bank, output_dir)
+    assert not open_snapshot(spark, output_dir).version
+    assert bag(upkeep.clean_bank(spark, bank, output_dir).collect()) == bag(
+        [
+            ("cities", None, "bad_value"),
+            ("cities", 9, "bad_value"),
+            ("branches", 2, "bad_value"),
+            ("branches", 3, "missing_parent"),
+            ("customers", 1, "missing_parent"),
+        ]
+    )
+
+    published = open_snapshot(spark, output_dir)
+    published.verify_schemas()
+    kept = {"cities": [1, 1], "branches": [1, 1], "transaction_types": [-5]}
+    last_ids = {"cities": 9, "branches": 3, "customers": 1, "transaction_types": -5}
+    for name, table in TABLES.items():
+        (folder,) = published.tables[name].folders
+        rows = pq.read_table(folder.removeprefix("file:"))
+        assert rows.column_names == table.columns
+        assert rows[table.key].to_pylist() == kept.get(name, [])
+        assert published.tables[name].last_id == last_ids.get(name, 0)
+    assert tuples(published.read("set_aside_customers"), "city_id", "reason") == [
+        (9, "missing_parent")
+    ]
+    left = {path.name for path in Path(output_dir).iterdir()}
+    assert left == {"_versions", *TABLES, *upkeep.SET_ASIDE.values()}
